@@ -1,0 +1,42 @@
+"""Counting the distinct items that an owner reaches through groups, such as orders."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopmill.operators.joins import hot_keys, lookup, pair_up
+from shopmill.session import materialize
+
+
+def count_reachable(memberships: DataFrame, contents: DataFrame, name: str) -> DataFrame:
+    """From (owner, group) and (group, item) rows, count each owner's distinct items.
+
+    Joining the two would multiply the owners of a crowded group by its items. So owners that
+    belong to the same crowded groups are treated as one *crowd*, whose items are listed once;
+    an owner then adds only the items from other groups that the crowd does not have.
+    """
+    owner, group = memberships.columns
+    item = contents.columns[1]
+    memberships, contents = memberships.dropna(), contents.dropna()
+    crowded = hot_keys(memberships, [group])
+    is_crowded = F.xxhash64(group).isin(crowded)
+
+    def reached(holders: DataFrame, holder: str) -> DataFrame:
+        pairs = pair_up(holders.distinct(), contents, [group], skew_of=(holders, contents))
+        return pairs.select(holder, item).distinct()
+
+    own = reached(memberships.where(~is_crowded), owner)
+    if not crowded:
+        return own.groupBy(owner).agg(F.count("*").alias(name))
+
+    crowd = F.sort_array(F.collect_set(group)).alias("crowd")
+    crowds = materialize(memberships.where(is_crowded).groupBy(owner).agg(crowd))
+    groups_of_crowds = crowds.select("crowd").distinct().withColumn(group, F.explode("crowd"))
+    common = materialize(reached(groups_of_crowds, "crowd"))
+
+    from_crowd = lookup(crowds, common.groupBy("crowd").count(), ["crowd"], "inner")
+    further = lookup(own, crowds, [owner], skew_of=memberships)
+    further = further.join(common, ["crowd", item], "left_anti").withColumn("count", F.lit(1))
+    counts = from_crowd.select(owner, "count").unionByName(further.select(owner, "count"))
+    return counts.groupBy(owner).agg(F.sum("count").alias(name))
