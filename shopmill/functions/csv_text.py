@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # The quantifiers are possessive, so a long field needs neither backtracking nor stack.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = f',((?:"{_INSIDE_QUOTES})?+[^,]*+)'
-_QUOTED_START = rf'\A"({_INSIDE_QUOTES})"?'
+_QUOTED_AND_REST = f'(?s)"({_INSIDE_QUOTES})"?(.*)'
 
 
 def is_blank(line: Column) -> Column:
@@ -28,5 +28,6 @@ def split_fields(line: Column) -> Column:
 
 def field_text(field: Column) -> Column:
     """The text that a field stands for; null if it is empty, quoted or not."""
-    unquoted = F.replace(F.regexp_replace(field, _QUOTED_START, "$1"), F.lit('""'), F.lit('"'))
+    inside, rest = (F.regexp_extract(field, _QUOTED_AND_REST, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
     return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 
 from shopmill.functions.columns import quoted
 from shopmill.functions.dates import time_literal, utc_now
@@ -74,6 +74,8 @@ def ingest(lake: Lake, feed: Feed, run_time: datetime | None = None) -> int:
     """Append the files that earlier runs have not seen, and return the number of their records."""
     lines = landing.stream_lines(lake.spark, lake.folder("landing", feed.name), feed.batch_bytes)
     table, decode = _decoder(lake, feed)
+    if not table.columns:
+        return 0
     bronze, quarantine = lake.bronze(feed.name), lake.quarantine("bronze", feed.name)
     bronze.declare(table.bronze_schema)
     if feed.quarantine:
@@ -106,16 +108,16 @@ def ingest(lake: Lake, feed: Feed, run_time: datetime | None = None) -> int:
 def inferred_columns(lake: Lake, name: str) -> DataFrame:
     """The column names and types of a CSV landing folder.
 
-    They are inferred from all of its files the first time, and remembered from then on, so that
-    a later misfit is rescued instead of changing the type of a stored column.
+    They are inferred from all of its files once there are any, and remembered from then on, so
+    that a later misfit is rescued instead of changing the type of a stored column.
     """
     remembered = lake.snapshots("state", f"inferred_{name}")
     if not remembered.exists():
         lines = landing.read_lines(lake.spark, lake.folder("landing", name))
-        columns = infer_columns(profile_files(*landing.split_headers(lines)))
-        if lines.isEmpty():
-            return columns
-        remembered.replace(columns)
+        with cached(infer_columns(profile_files(*landing.split_headers(lines)))) as columns:
+            if columns.isEmpty():
+                return columns
+            remembered.replace(columns.coalesce(1))
     return remembered.read()
 
 
@@ -135,14 +137,13 @@ def _inferred_decoder(lake: Lake, name: str) -> tuple[TableSpec, Decoder]:
     """Read each file by its own header, so its columns may come in any order."""
     found = inferred_columns(lake, name).orderBy(F.desc("file_count"), "column_name")
     columns = found.take(MAX_INFERRED_COLUMNS + 1)
-    if not 0 < len(columns) <= MAX_INFERRED_COLUMNS:
-        raise ValueError(f"The files of {name} must name 1 to {MAX_INFERRED_COLUMNS} columns.")
-    stored_names = _storable_names([column.column_name for column in columns])
-    by_stored_name = dict(zip(stored_names, columns, strict=True))
-    schema = StructType.fromDDL(
-        ", ".join(f"{quoted(key)} {each.inferred_type}" for key, each in by_stored_name.items())
-    )
-    header_of = {key: each.column_name for key, each in by_stored_name.items()}
+    if len(columns) > MAX_INFERRED_COLUMNS:
+        raise ValueError(f"The files of {name} name more than {MAX_INFERRED_COLUMNS} columns.")
+    schema, header_of = StructType(), {}
+    stored_names = _storable_names(column.column_name for column in columns)
+    for stored_name, column in zip(stored_names, columns, strict=True):
+        schema.add(stored_name, DataType.fromDDL(column.inferred_type))
+        header_of[stored_name] = column.column_name
 
     def decode(lines: DataFrame) -> DataFrame:
         headers, records = landing.split_headers(lines)

@@ -128,21 +128,17 @@ class FactLoad(Consumer):
         start: Start = Start.EARLIEST,
     ) -> None:
         super().__init__(lake, topics, start)
-        self.name = f"silver_{table.name}"
+        self.name = table.name
         self.table = table
         self.target = lake.facts(table.name)
         self.quarantine = lake.quarantine("silver", table.name)
         self._messages = 0
 
-    def run(self) -> Outcome:
-        """Work off the backlog and audit the outcome."""
-
-        def load() -> tuple[str, int]:
-            self._messages = 0
-            self.drain()
-            return "Loaded from the topic", self._messages
-
-        return self.lake.audit.run(self.table.name, load)
+    def drain(self) -> int:
+        """Counts what was written: Spark's progress reports cover only the last hundred batches."""
+        self._messages = 0
+        super().drain()
+        return self._messages
 
     def rows(self) -> DataFrame:
         messages = self.messages(self.table)

@@ -119,6 +119,8 @@ class Lake:
         if table.strategy is not Strategy.APPEND:
             return self.dimension(table.name).read()
         facts = self.facts(table.name)
-        if not self.spark.catalog.tableExists(facts.name):
+        if self.spark.catalog.tableExists(facts.name):
+            self.spark.catalog.refreshTable(facts.name)
+        else:
             facts.declare(facts.schema())
         return self.spark.table(facts.name).select(*table.columns)

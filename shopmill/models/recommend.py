@@ -5,8 +5,8 @@ category. A customer's taste is the share of their purchases in each category, s
 the shop's overall shares, so someone without purchases gets the best sellers.
 
 Under this model a customer's best products are among the most popular ones they have not bought,
-either overall or in a category they have bought from. Reading those lists just far enough gives
-the exact top products, in time proportional to the purchases rather than customers x products.
+either overall or in a category they have bought from. Reading those *shelves* just far enough
+gives the exact top products, in time proportional to the purchases, not customers x products.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmill.operators.joins import lookup, pair_up
+from shopmill.operators.joins import lookup
 from shopmill.operators.rows import number_rows, with_count_rank
+from shopmill.plans.purchases import Purchases, find_purchases
 from shopmill.plans.star import Star
 from shopmill.session import materialize
 
@@ -25,34 +26,29 @@ PRIOR_PURCHASES = 8.0
 _ALL_PRODUCTS = "all"
 
 
-def purchases(star: Star) -> DataFrame:
-    """The distinct (``customer_id``, ``product_id``) pairs in orders and their transactions."""
-    orders = star.orders.where(F.isnotnull("customer_id"))
-    buyers = orders.select("order_id", "customer_id").dropna()
-    lines = star.transactions.select("order_id", "product_id").dropna()
-    charged = pair_up(buyers.distinct(), lines, ["order_id"], skew_of=(buyers, lines))
-    named = orders.select("customer_id", "product_id").dropna()
-    return named.unionByName(charged.drop("order_id")).distinct()
-
-
 def recommend_products(star: Star, count: int = 10) -> DataFrame:
     """For each customer with an order, the ``count`` best current products they have not bought.
 
-    ``score`` is the model's probability that the product is the customer's next pick.
+    ``score`` is the model's probability that the product is the customer's next pick. An order
+    that a whole crowd shares rules its products out for all of them, but shapes nobody's taste.
     """
-    bought = materialize(purchases(star))
-    shelves = materialize(_ranked_shelves(star, bought))
-    tastes = materialize(_tastes(star, bought, shelves))
-
-    # Among a list's first (bought + count) products, at least ``count`` have not been bought.
-    wanted = number_rows(tastes.withColumn("depth", F.col("bought") + count), "depth", "place")
-    offers = lookup(wanted, shelves, ["shelf", "place"], "inner").select(
-        "customer_id", "product_id", (F.col("weight") * F.col("buyers")).alias("score")
-    )
+    purchases = find_purchases(star)
+    named = star.orders.select("customer_id", "product_id")
+    bought = materialize(named.unionByName(purchases.own.drop("revenue")).dropna().distinct())
+    shelves = materialize(_stocked_shelves(star, bought))
+    # Among a shelf's first (bought + count) products, at least ``count`` have not been bought.
+    tastes = _tastes(star, bought, shelves).withColumn("depth", F.col("bought") + count)
+    tastes = materialize(tastes.drop("bought"))
+    if not purchases.crowds.isEmpty():
+        tastes, shelves = _with_shelves_for_crowds(tastes, shelves, purchases)
+
+    score = F.col("weight") * F.col("buyers")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        offers.groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"))
+        _read_shelves(_with_score_to_beat(tastes, shelves), shelves)
+        .where(score >= F.col("to_beat"))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(score).alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= count)
@@ -60,38 +56,84 @@ def recommend_products(star: Star, count: int = 10) -> DataFrame:
     )
 
 
-def _ranked_shelves(star: Star, bought: DataFrame) -> DataFrame:
-    """Each current product's ``place`` by popularity, on its category's list and the overall one.
+def _stocked_shelves(star: Star, bought: DataFrame) -> DataFrame:
+    """Each current product on its category's shelf and on the overall one.
 
     Every product starts with one buyer, so that one that never sold can still be recommended.
     """
     category_shelf = F.to_json(F.array("category"))
-    listed = star.catalogue.join(bought.groupBy("product_id").count(), "product_id", "left").select(
+    sold = bought.groupBy("product_id").count()
+    stock = star.catalogue.join(sold, "product_id", "left").select(
+        F.explode(F.array(F.lit(_ALL_PRODUCTS), category_shelf)).alias("shelf"),
         "product_id",
         (F.coalesce("count", F.lit(0)) + 1).alias("buyers"),
-        F.explode(F.array(F.lit(_ALL_PRODUCTS), category_shelf)).alias("shelf"),
     )
-    return with_count_rank(listed, "shelf", "buyers", "product_id", "place")
+    return _by_popularity(stock)
+
+
+def _by_popularity(stock: DataFrame) -> DataFrame:
+    return with_count_rank(stock, "shelf", "buyers", "product_id", "place")
+
+
+def _read_shelves(readers: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Give each reader the products in the first ``depth`` places of its shelf."""
+    return lookup(number_rows(readers, "depth", "place"), shelves, ["shelf", "place"], "inner")
+
+
+def _with_score_to_beat(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Enough products score at least as high as the last one read from any full shelf."""
+    last_read = shelves.select("shelf", F.col("place").alias("depth"), "buyers")
+    assured = F.col("weight") * F.coalesce("buyers", F.lit(0))
+    to_beat = F.max(assured).over(Window.partitionBy("customer_id"))
+    with_last = lookup(tastes, last_read, ["shelf", "depth"])
+    return with_last.select(*tastes.columns, to_beat.alias("to_beat"))
+
+
+def _shelved(purchased: DataFrame, shelves: DataFrame) -> DataFrame:
+    return lookup(purchased, shelves.select("product_id", "shelf"), ["product_id"], "inner")
 
 
 def _tastes(star: Star, bought: DataFrame, shelves: DataFrame) -> DataFrame:
-    """For each customer and list: the products ``bought``, and the ``weight`` of one buyer."""
+    """For each customer and shelf: the products ``bought``, and the ``weight`` of one buyer."""
     sizes = shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     is_overall = F.col("shelf") == _ALL_PRODUCTS
     all_buyers = shelves.where(is_overall).agg(F.sum("buyers")).first()[0] or 1
 
-    listed = lookup(bought, shelves.select("product_id", "shelf"), ["product_id"], "inner")
     everyone = star.orders.where(F.isnotnull("customer_id")).select(
         "customer_id", F.lit(_ALL_PRODUCTS).alias("shelf")
     )
     counts = (
-        listed.unionByName(everyone, allowMissingColumns=True)
+        _shelved(bought, shelves)
+        .unionByName(everyone, allowMissingColumns=True)
         .groupBy("customer_id", "shelf")
         .agg(F.count("product_id").alias("bought"))
     )
     own_taste = F.when(is_overall, 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
     all_bought = F.max("bought").over(Window.partitionBy("customer_id"))
     weight = (own_taste + PRIOR_PURCHASES / all_buyers) / (all_bought + PRIOR_PURCHASES)
-    return counts.join(sizes, "shelf").select(
+    return lookup(counts, sizes, ["shelf"], "inner", skew_of=everyone).select(
         "customer_id", "shelf", "bought", weight.alias("weight")
     )
+
+
+def _with_shelves_for_crowds(
+    tastes: DataFrame, shelves: DataFrame, purchases: Purchases
+) -> tuple[DataFrame, DataFrame]:
+    """Point the members of each crowd at copies of the shelves that lack the crowd's products."""
+    tastes = lookup(tastes, purchases.crowds, ["customer_id"])
+    taken = _shelved(purchases.shared, shelves).groupBy("crowd", "shelf").count()
+    readers = (
+        tastes.where(F.isnotnull("crowd"))
+        .groupBy("crowd", "shelf")
+        .agg(F.max("depth").alias("depth"))
+        .join(taken, ["crowd", "shelf"], "left")
+        .withColumn("depth", F.col("depth") + F.coalesce("count", F.lit(0)))
+    )
+    own_copy = F.concat_ws(" for ", "shelf", "crowd").alias("shelf")
+    left_over = (
+        _read_shelves(readers, shelves)
+        .join(purchases.shared, ["crowd", "product_id"], "left_anti")
+        .select(own_copy, "product_id", "buyers")
+    )
+    copies = materialize(_by_popularity(left_over))
+    return tastes.withColumn("shelf", own_copy).drop("crowd"), shelves.unionByName(copies)

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from datetime import date
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.dates import time_literal
-from shopmill.plans.customers import order_totals, placed_orders
+from shopmill.operators.joins import lookup
+from shopmill.plans.kpis import revenue_per_order
 from shopmill.plans.star import Star
 from shopmill.session import cached, concurrently, materialize
 
 MEASURES = ("recency_days", "order_count", "revenue")
-RESTARTS = 3
+RESTARTS = 2
 # The width of a grid cell, in standard deviations.
-CELL_WIDTH = 0.05
+CELL_WIDTH = 0.1
+_CELLS_PER_TASK = 20_000
 
 
 def segment_customers(star: Star, as_of: date, segments: int = 5) -> DataFrame:
     """Put each customer who ordered before ``as_of`` into a segment; 0 has the least revenue."""
-    orders = placed_orders(star).where(F.col("order_date") < time_literal(as_of))
-    recency = F.datediff(time_literal(as_of), "last_order_date")
-    customers = materialize(
-        order_totals(star, orders)
-        .withColumn("recency_days", recency)
-        .select("customer_id", *MEASURES)
-    )
+    customers = materialize(customer_measures(star, as_of))
     point = _standardized(customers)
     distances = [
         sum((axis - value) * (axis - value) for axis, value in zip(point, centre, strict=True))
@@ -42,6 +39,22 @@ def segment_customers(star: Star, as_of: date, segments: int = 5) -> DataFrame:
     )
 
 
+def customer_measures(star: Star, as_of: date) -> DataFrame:
+    """The three measures of each customer, over their distinct orders before ``as_of``."""
+    earlier = star.orders.where(F.col("order_date") < time_literal(as_of))
+    placed = earlier.dropna(subset=["customer_id", "order_id"])
+    orders = placed.groupBy("order_id", "customer_id").agg(F.max("order_date").alias("day"))
+    return (
+        lookup(orders, revenue_per_order(star), ["order_id"], skew_of=placed)
+        .groupBy("customer_id")
+        .agg(
+            F.datediff(time_literal(as_of), F.max("day")).alias("recency_days"),
+            F.count("*").alias("order_count"),
+            F.coalesce(F.sum("order_revenue"), F.lit(0.0)).alias("revenue"),
+        )
+    )
+
+
 def _standardized(customers: DataFrame) -> list[Column]:
     """The logarithm of each measure, scaled to mean 0 and variance 1."""
     logs = [
@@ -66,12 +79,14 @@ def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[l
     grid = customers.groupBy(*cell).agg(*means, F.count("*").alias("weight"))
     features = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
     with cached(features.transform(grid).select("features", "weight")) as cells:
-        if cells.count() == 0:
+        tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
+        if not tasks:
             return [[0.0] * len(MEASURES)]
-        fits = [
-            partial(KMeans(k=segments, weightCol="weight", seed=seed, maxIter=60, tol=0.01).fit, cells)
-            for seed in range(RESTARTS)
-        ]
-        models = concurrently(customers.sparkSession, fits)
+
+        def fit(seed: int) -> KMeansModel:
+            kmeans = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=40, tol=0.02)
+            return kmeans.fit(cells.coalesce(tasks))
+
+        models = concurrently(cells.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])

@@ -6,9 +6,9 @@ with millions of rows reaches the shuffle as one row from each task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,18 +17,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     The remaining columns break ties from left to right, so the choice never depends on chance.
     """
-    return _one_per_key(rows, keys, order, F.max)
-
-
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The counterpart of :func:`greatest_per_key`."""
-    return _one_per_key(rows, keys, order, F.min)
-
-
-def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
     columns = rows.columns
     ranked = [*order, *(column for column in columns if column not in (*keys, *order))]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*ranked)).alias("_picked"))
+    picked = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_picked"))
     return picked.select(*[name if name in keys else f"_picked.{name}" for name in columns])

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType
 
 from shopmill.functions.columns import any_null, names_where
 from shopmill.functions.json_text import parse_sealed, sealed_record
+from shopmill.operators.joins import hot_keys
 from shopmill.tables import RESCUED_DATA, SOURCE_FILE, TableSpec, schema_of
 
 NULL_COUNTS = "null_counts"
@@ -26,7 +27,7 @@ def quality_metrics(rows: DataFrame, table: TableSpec) -> DataFrame:
 
 def tally_keys(rows: DataFrame, table: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """Count rows and nulls for each key value. Tallies of several batches can be added up."""
-    nulls = [F.count_if(F.isnull(name)).alias(f"_nulls_{name}") for name in table.columns]
+    nulls = [F.expr(f"count_if({name} IS NULL) AS _nulls_{name}") for name in table.columns]
     return rows.groupBy(*by, *table.keys).agg(F.count("*").alias("_rows"), *nulls)
 
 
@@ -37,12 +38,16 @@ def add_tallies(tallies: DataFrame, table: TableSpec, by: Sequence[str] = ()) ->
 
 def metrics_from_tallies(tallies: DataFrame, table: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """Rows of ``METRIC_SCHEMA`` for each group. All null keys together are one key value."""
-    metrics = [_metric(NULL_COUNTS, name, F.sum(f"_nulls_{name}")) for name in table.columns]
+    metrics = [(NULL_COUNTS, name, f"sum(_nulls_{name})") for name in table.columns]
     if table.keys:
-        metrics.append(_metric(DUPLICATE_KEYS, None, F.count_if(F.col("_rows") > 1)))
-    metrics.append(_metric(ROW_COUNT, None, F.sum("_rows")))
-    totals = tallies.groupBy(*by).agg(F.array(*metrics).alias("metrics"))
-    return totals.select(*by, F.inline("metrics"))
+        metrics.append((DUPLICATE_KEYS, "", "count_if(_rows > 1)"))
+    metrics.append((ROW_COUNT, "", "sum(_rows)"))
+    entries = ", ".join(
+        f"struct('{metric}', nullif('{column}', ''), coalesce({value}, 0))"
+        for metric, column, value in metrics
+    )
+    totals = tallies.groupBy(*by).agg(F.expr(f"array({entries}) AS metrics"))
+    return totals.select(*by, F.inline("metrics").alias(*METRIC_SCHEMA.names))
 
 
 def rows_with_nulls(rows: DataFrame) -> DataFrame:
@@ -55,19 +60,25 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], identifier: str) -> Data
     """The key values that occur more than once, null being a value like any other.
 
     ``distinct_rows`` is 1 where a row was merely sent again, and ``distinct_ids`` counts the
-    non-null values of ``identifier``. The counts are rolled up step by step, which spreads a
-    frequent key over all tasks and avoids copying every row for each distinct count.
+    non-null values of ``identifier``. Ordinary keys are shuffled once, and dropped at once if they
+    are unique. Hot keys are rolled up step by step instead, which spreads each over all tasks.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
-    per_id = copies.groupBy(*keys, identifier).agg(
-        F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows")
-    )
-    per_key = per_id.groupBy(*keys).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum("distinct_rows").alias("distinct_rows"),
-        F.count(identifier).alias("distinct_ids"),
-    )
-    return per_key.where(F.col("row_count") > 1)
+
+    def roll_up(part: DataFrame) -> DataFrame:
+        copies = part.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+        per_id = copies.groupBy(*keys, identifier).agg(
+            F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows")
+        )
+        return per_id.groupBy(*keys).agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("distinct_rows").alias("distinct_rows"),
+            F.count(identifier).alias("distinct_ids"),
+        )
+
+    is_hot = F.xxhash64(*keys).isin(hot_keys(rows, keys))
+    occurrences = F.count("*").over(Window.partitionBy(*keys))
+    ordinary = rows.where(~is_hot).withColumn("_occurrences", occurrences).where("_occurrences > 1")
+    return roll_up(ordinary).unionByName(roll_up(rows.where(is_hot))).where("row_count > 1")
 
 
 def orphan_counts(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -110,11 +121,3 @@ def rescued_fields(bronze: DataFrame, table: TableSpec) -> DataFrame:
         "rescued_rows",
         "file_rows",
     )
-
-
-def _metric(name: str, column: str | None, value: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("metric"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.coalesce(value, F.lit(0)).alias("metric_value"),
-    )

@@ -9,49 +9,26 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.components import connected_components
 from shopmill.operators.joins import lookup
-from shopmill.operators.reach import count_reachable
-from shopmill.plans.kpis import revenue_per_order
+from shopmill.plans.purchases import find_purchases
 from shopmill.plans.star import Star
 
 PLACEHOLDER_DOMAIN = ".invalid"
 
 
-def placed_orders(star: Star) -> DataFrame:
-    """The order rows that name both an order and a customer."""
-    return star.orders.dropna(subset=["customer_id", "order_id"])
-
-
-def order_totals(star: Star, orders: DataFrame) -> DataFrame:
-    """Order count, first and last date and revenue of each customer, each order counted once."""
-    distinct_orders = orders.groupBy("customer_id", "order_id").agg(
-        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")
-    )
-    return (
-        lookup(distinct_orders, revenue_per_order(star), ["order_id"], skew_of=orders)
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("order_count"),
-            F.min("first_date").alias("first_order_date"),
-            F.max("last_date").alias("last_order_date"),
-            F.coalesce(F.sum("order_revenue"), F.lit(0.0)).alias("revenue"),
-        )
-    )
-
-
 def customer_summary(star: Star) -> DataFrame:
-    """One row of lifetime figures for every known customer, buyer or not."""
-    orders = placed_orders(star)
-    products = count_reachable(
-        orders.select("customer_id", "order_id"),
-        star.transactions.select("order_id", "product_id"),
-        "product_count",
+    """One row of lifetime figures for every known customer, each of their orders counted once."""
+    known = star.customers.where(F.isnotnull("customer_id"))
+    placed = star.orders.dropna(subset=["customer_id", "order_id"])
+    ordering = placed.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("order_count"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     return (
-        star.customers.where(F.isnotnull("customer_id"))
-        .groupBy("customer_id")
+        known.groupBy("customer_id")
         .agg(F.min("join_date").alias("join_date"))
-        .join(order_totals(star, orders), "customer_id", "left")
-        .join(products, "customer_id", "left")
+        .join(ordering, "customer_id", "left")
+        .join(_spending(star), "customer_id", "left")
         .withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
         .fillna(0, ["order_count", "product_count"])
     )
@@ -112,3 +89,23 @@ def identity_groups(accounts: DataFrame) -> DataFrame:
         .fillna(1, "group_size")
         .select("customer_id", "group_id", "group_size")
     )
+
+
+def _spending(star: Star) -> DataFrame:
+    """Each customer's revenue and distinct products: their crowd's, plus what they add to it."""
+    purchases = find_purchases(star)
+    of_crowds = purchases.shared.groupBy("crowd").agg(
+        F.sum("revenue").alias("revenue"), F.count("product_id").alias("products")
+    )
+    shared = lookup(purchases.crowds, of_crowds, ["crowd"], "inner")
+    counted = purchases.shared.select("crowd", "product_id", F.lit(True).alias("counted"))
+    own = (
+        lookup(purchases.own, purchases.crowds, ["customer_id"], skew_of=star.orders)
+        .join(counted, ["crowd", "product_id"], "left")
+        .withColumn("products", (F.isnotnull("product_id") & F.isnull("counted")).cast("long"))
+    )
+    return (
+        shared.unionByName(own.select(*shared.columns))
+        .groupBy("customer_id")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("products").alias("product_count"))
+    )

@@ -95,6 +95,12 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                     spark.conf.set(key, value)
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """``defaults``, except where the session has been given a value of its own."""
+    with _conf_lock:
+        return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -21,7 +21,7 @@ from shopmill.sources.audit_log import AUDIT_SCHEMA
 from shopmill.sources.topics import MESSAGE_SCHEMA
 from shopmill.tables import TableSpec, schema_of
 
-_LINE_SCHEMA = schema_of(file_name=StringType(), line_no=LongType(), line_text=StringType())
+LINE_SCHEMA = schema_of(file_name=StringType(), line_no=LongType(), line_text=StringType())
 _LINES = {"customers": "customer_csv", "products": "product_csv", "orders": "order_jsonl"}
 _MESSAGES = {"orders": "order_messages", "transactions": "transaction_messages"}
 
@@ -37,7 +37,7 @@ class Archive:
         return self._path(f"{layer}_{table.name}")
 
     def lines(self, table: TableSpec) -> DataFrame:
-        return self._read(_LINES[table.name], _LINE_SCHEMA)
+        return self._read(_LINES[table.name], LINE_SCHEMA)
 
     def messages(self, table: TableSpec) -> DataFrame:
         return self._read(_MESSAGES[table.name], MESSAGE_SCHEMA)

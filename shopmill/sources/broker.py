@@ -20,13 +20,17 @@ _LOGIN_MODULES = {
 
 @dataclass(frozen=True)
 class Broker:
-    """An authenticated connection over TLS. ``options`` go to the connector as they are."""
+    """An authenticated connection over TLS.
+
+    ``connector`` names the Spark data source, and ``options`` go to it as they are.
+    """
 
     servers: str
     username: str
     password: str = field(repr=False)
     mechanism: str = "PLAIN"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def connection_options(self) -> dict[str, str]:
         if self.mechanism not in _LOGIN_MODULES:
@@ -65,7 +69,7 @@ class BrokerTopic:
         }
         if self.batch_messages:
             options["maxOffsetsPerTrigger"] = str(self.batch_messages)
-        records = spark.readStream.format("kafka").options(**options).load()
+        records = spark.readStream.format(self.broker.connector).options(**options).load()
         since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("timestamp")
         return records.select(
             F.col("partition").cast("long").alias("msg_partition"),

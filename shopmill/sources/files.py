@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Any
 
@@ -96,11 +97,24 @@ class Journal:
     folder: str
 
     def latest(self) -> dict[str, Any]:
-        """The last note with its ``number``; empty if there is none."""
-        notes = [name for name in children(self.spark, self.folder) if name.endswith(".json")]
-        return read_json(self.spark, f"{self.folder}/{notes[-1]}") if notes else {}
+        """The last note with its ``number``; empty if there is none.
+
+        Numbers have no gaps, so the last is found by bisection instead of a long listing.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return read_json(self.spark, self._path(last)) if last else {}
 
     def add(self, note: dict[str, Any], *, after: dict[str, Any]) -> None:
         """Add the note that follows ``after``; fails if another writer got there first."""
         number = after.get("number", 0) + 1
-        write_json(self.spark, f"{self.folder}/{number:010d}.json", {**note, "number": number})
+        write_json(self.spark, self._path(number), {**note, "number": number})
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"

@@ -21,7 +21,14 @@ class MartTable:
     path: str
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make ``rows`` the whole content of the table."""
+        """Make ``rows`` the whole content of the table.
+
+        A folder name cannot tell an empty string from null, so such a partition value is refused.
+        """
+        for name in partition_by:
+            refuse = F.raise_error(f"{self.name} cannot be partitioned by an empty {name}.")
+            is_empty = F.col(name).cast("string") == ""
+            rows = rows.withColumn(name, F.when(is_empty, refuse).otherwise(F.col(name)))
         return self._overwrite(rows, partition_by, "static")
 
     def replace_periods(self, rows: DataFrame, date_column: str | None = None) -> int:

@@ -50,9 +50,20 @@ class Consumer(ABC):
         """Session settings that apply to this stream alone."""
         return {}
 
-    def drain(self) -> None:
-        """Work off what has arrived since the last run, then stop."""
-        self.job.drain()
+    def run(self, every: str | None = None) -> Outcome:
+        """Work off the backlog, or with ``every`` go on until stopped; then audit the outcome."""
+
+        def consume() -> tuple[str, int]:
+            if every is None:
+                return "Loaded from the topic", self.drain()
+            self.start(every).awaitTermination()
+            return "Stopped", 0
+
+        return self.lake.audit.run(self.name, consume)
+
+    def drain(self) -> int:
+        """Work off what has arrived since the last run, and stop. Returns the messages read."""
+        return self.job.drain()
 
     def start(self, every: str = "0 seconds") -> StreamingQuery:
         """Keep running in the background until the returned query is stopped."""

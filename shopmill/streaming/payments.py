@@ -130,27 +130,29 @@ class UnpaidOrders(OrdersAndCharges):
         waiting = self.lake.snapshots("state", self.name)
         with cached(batch):
             # The batch is read even if it is a repeat: that is what commits the state store.
-            clock = self._advance_clock(batch.agg(F.max("last_charge")).first()[0])
+            before, clock = self._advance_clock(batch.agg(F.max("last_charge")).first()[0])
             if waiting.last_batch() == label:
                 return
             changed = batch.where(F.isnotnull("first_seen")).drop("last_charge")
             unchanged = waiting.read(if_missing=self.schema).join(changed, "order_id", "left_anti")
             orders = unchanged.unionByName(changed)
             is_due = F.col("deadline") < time_literal(clock)
-            self.flags.upsert(orders.where(is_due), label)
+            maybe_flagged = F.col("deadline") < time_literal(before)
+            self.flags.upsert(orders.where(is_due & F.col("unpaid") | maybe_flagged), label)
             waiting.replace(orders.where(~is_due & F.col("unpaid")), label)
 
     def read(self) -> DataFrame:
         return self.flags.read().where("unpaid").drop("unpaid", "messages")
 
-    def _advance_clock(self, latest_charge: datetime | None) -> datetime:
+    def _advance_clock(self, latest_charge: datetime | None) -> tuple[datetime, datetime]:
+        """The clock before and after a batch."""
         clocks = files.Journal(self.lake.spark, self.lake.folder("state", f"{self.name}_clock"))
         note = clocks.latest()
         clock = datetime.fromisoformat(note["clock"]) if note else datetime.min
         if latest_charge is None or latest_charge <= clock:
-            return clock
+            return clock, clock
         clocks.add({"clock": latest_charge.isoformat()}, after=note)
-        return latest_charge
+        return clock, latest_charge
 
 
 def _near(days: list[date]) -> Column:

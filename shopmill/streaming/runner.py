@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopmill.session import scoped_settings
+from shopmill.session import scoped_settings, unless_set
+from shopmill.sources import files
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -16,12 +17,18 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 # partition of it costs files in every batch.
 SMALL_STATE = {_PARTITIONS: "2"}
 
+# On a mounted file system, renames are atomic and files have checksums already. Spark's own
+# safeguards would start several processes for every checkpoint file there.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-def keyed_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for state with one row for each id: it lives on disk, in RocksDB.
 
-    What the session sets explicitly takes precedence.
-    """
+def keyed_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state with one row for each id: it lives on disk, in RocksDB."""
     defaults = {
         _PARTITIONS: str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": (
@@ -30,7 +37,7 @@ def keyed_state(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
-    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+    return unless_set(spark, defaults)
 
 
 @dataclass(frozen=True)
@@ -48,9 +55,11 @@ class StreamJob:
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def drain(self) -> None:
-        """Work off what has arrived since the last run, then stop."""
-        self._start(availableNow=True).awaitTermination()
+    def drain(self) -> int:
+        """Work off what has arrived since the last run, and stop. Returns the rows read."""
+        query = self._start(availableNow=True)
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress)
 
     def start(self, every: str = "0 seconds") -> StreamingQuery:
         """Keep running in the background until the returned query is stopped."""
@@ -69,6 +78,8 @@ class StreamJob:
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
+        is_mounted = files.absolute(spark, self.checkpoint).startswith("file:")
+        defaults = unless_set(spark, _MOUNTED_CHECKPOINT) if is_mounted else {}
         # A stream copies the session's settings when it starts.
-        with scoped_settings(spark, self.settings):
+        with scoped_settings(spark, {**defaults, **self.settings}):
             return writer.start()

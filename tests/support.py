@@ -27,13 +27,16 @@ _SPARK_TYPES = {
 }
 
 
+def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pyarrow.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame that lives in the JVM, so that using it starts no Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def hours(count: float) -> datetime:
