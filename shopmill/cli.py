@@ -10,6 +10,7 @@ from datetime import datetime
 from shopmill.jobs import gold
 from shopmill.jobs.bronze import Feed, ingest_all
 from shopmill.jobs.medallion import run_medallion
+from shopmill.jobs.recovery import Recovery
 from shopmill.jobs.silver import FactLoad, load_dimension, repair_dimension
 from shopmill.lake import ZONES, Lake
 from shopmill.session import build_session
@@ -70,6 +71,10 @@ def _load(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     ]
 
 
+def _recover(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
+    return [Recovery(lake, TABLES[name]).run() for name in options.tables]
+
+
 def _repair(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     return [repair_dimension(lake, PRODUCTS, options.run_time)]
 
@@ -129,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("tables", nargs="+", choices=list(TABLES))
     load.set_defaults(command=_load)
 
+    recover = commands.add_parser("recover", help="mend quarantined messages and load them")
+    recover.add_argument("tables", nargs="+", choices=[ORDERS.name, TRANSACTIONS.name])
+    recover.set_defaults(command=_recover)
+
     repair = commands.add_parser("repair", help="give every product one current version")
     repair.set_defaults(command=_repair)
 

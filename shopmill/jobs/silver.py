@@ -68,7 +68,7 @@ def load_dimension(
         checks = [
             batch.count,
             lambda: quarantine.write(rejected, label),
-            lambda: store_quality(lake, table, batch, label),
+            lambda: store_quality(lake.quality(table.name), table, batch, label),
         ]
         source_rows.append(concurrently(lake.spark, checks)[0])
         target.update(lambda stored: merged(stored, batch), table.silver_schema, label)
@@ -103,11 +103,11 @@ def extend_dated_history(lake: Lake, table: TableSpec, loads: DataFrame) -> Snap
     return history
 
 
-def store_quality(lake: Lake, table: TableSpec, rows: DataFrame, label: str) -> None:
+def store_quality(quality: BatchTable, table: TableSpec, rows: DataFrame, label: str) -> None:
+    """Measure the source rows of one batch of a load, and keep the counts."""
     metrics = quality_metrics(rows, table).withColumns(
         {"batch": F.lit(label), "measured_at": time_literal(utc_now())}
     )
-    quality = lake.quality(table.name)
     quality.declare(QUALITY_SCHEMA)
     quality.write(metrics, label)
 
@@ -126,12 +126,14 @@ class FactLoad(Consumer):
         table: TableSpec,
         topics: Mapping[str, Topic] | None = None,
         start: Start = Start.EARLIEST,
+        name: str | None = None,
     ) -> None:
+        """A second load into the same table needs its own ``name``, for its own progress."""
         super().__init__(lake, topics, start)
-        self.name = table.name
+        self.name = name or table.name
         self.table = table
         self.target = lake.facts(table.name)
-        self.quarantine = lake.quarantine("silver", table.name)
+        self.quarantine = lake.quarantine("silver", self.name)
         self._messages = 0
 
     def drain(self) -> int:
@@ -160,7 +162,7 @@ class FactLoad(Consumer):
             writes = [
                 lambda: self.target.write(accepted, label),
                 lambda: self.quarantine.write(rejected, label),
-                lambda: store_quality(self.lake, self.table, batch, label),
+                lambda: store_quality(self.lake.quality(self.name), self.table, batch, label),
             ]
             stored, set_aside, _ = concurrently(self.lake.spark, writes)
         self._messages += stored + set_aside

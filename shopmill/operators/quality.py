@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +50,19 @@ def metrics_from_tallies(tallies: DataFrame, table: TableSpec, by: Sequence[str]
     return totals.select(*by, F.inline("metrics").alias(*METRIC_SCHEMA.names))
 
 
+def rule_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """For each named SQL condition, the rows it could be checked on and those that break it.
+
+    A condition that is null for a row, because a value is missing, is not checked on that row.
+    """
+    counts = [
+        f"struct('{rule}', count({condition}), count_if(NOT ({condition})))"
+        for rule, condition in rules.items()
+    ]
+    totals = rows.selectExpr(f"array({', '.join(counts)}) AS counts")
+    return totals.select(F.inline("counts").alias("rule", "checked_rows", "violations"))
+
+
 def rows_with_nulls(rows: DataFrame) -> DataFrame:
     """The rows that lack a value, with the missing columns named in ``null_columns``."""
     missing = names_where({name: F.isnull(name) for name in rows.columns})

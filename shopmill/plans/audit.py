@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.operators.rows import with_nearest_time
 from shopmill.sources.audit_log import FAILED, SUCCESS
 
+MIN_DAYS_TO_COMPARE = 7
+
 
 def daily_history(trail: DataFrame) -> DataFrame:
     """Runs, failures and loaded records for each table and day, and how the day ended.
@@ -26,6 +28,25 @@ def daily_history(trail: DataFrame) -> DataFrame:
     )
 
 
+def unusual_volumes(trail: DataFrame, days: int = 28) -> DataFrame:
+    """The days on which a table loaded far more or far fewer records than on its previous ones.
+
+    The expected range reaches one and a half interquartile ranges beyond the quartiles of the
+    previous ``days`` days with records, on a logarithmic scale, so it is tight for a steady table
+    and wide for an erratic one. This finds loads that succeed on a cut-off or doubled delivery.
+    """
+    previous = Window.partitionBy("table_name").orderBy("run_date").rowsBetween(-days, -1)
+    low, high = (F.percentile("records_loaded", share).over(previous) for share in (0.25, 0.75))
+    margin = F.when(F.count("*").over(previous) >= MIN_DAYS_TO_COMPARE, F.pow(high / low, 1.5))
+    return (
+        daily_history(trail)
+        .where("records_loaded > 0")
+        .select("table_name", "run_date", "records_loaded")
+        .withColumns({"least_expected": low / margin, "most_expected": high * margin})
+        .where("records_loaded NOT BETWEEN least_expected AND most_expected")
+    )
+
+
 def outages(trail: DataFrame) -> DataFrame:
     """Each stretch of failed runs of a table, with the time of the next success, if any."""
     status = F.col("status")

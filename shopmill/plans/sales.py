@@ -11,6 +11,7 @@ from shopmill.operators.joins import lookup
 from shopmill.operators.picking import greatest_per_key
 from shopmill.operators.rows import stack_labelled
 from shopmill.plans.star import Star
+from shopmill.tables import ORDER_STATUSES, TRANSACTIONS
 
 # A day number later than that of any date.
 _FOREVER = 2**31 - 1
@@ -109,6 +110,63 @@ def top_products_per_category(star: Star, count: int = 10) -> DataFrame:
     )
 
 
+def order_outcomes(star: Star) -> DataFrame:
+    """One row for each order id: its earliest date and the furthest ``status`` among its rows.
+
+    Case and padding of a status are ignored here; an order without a known one has null.
+    """
+    statuses = F.lit(list(ORDER_STATUSES))
+    furthest = F.max(F.array_position(statuses, F.upper(F.trim("status"))))
+    return (
+        star.orders.where(F.isnotnull("order_id"))
+        .groupBy("order_id")
+        .agg(F.min("order_date").alias("order_date"), F.get(statuses, furthest - 1).alias("status"))
+    )
+
+
+def monthly_order_outcomes(star: Star) -> DataFrame:
+    """How each month's orders ended. Unlike in the KPIs, every order counts exactly once."""
+    in_month = F.sum("order_count").over(Window.partitionBy(*PERIOD))
+    return (
+        order_outcomes(star)
+        .groupBy(*period_of("order_date"), "status")
+        .agg(F.count("*").alias("order_count"))
+        .withColumn("share", F.col("order_count") / in_month)
+    )
+
+
+def monthly_net_revenue(star: Star) -> DataFrame:
+    """From the revenue that the KPIs report to the revenue that the shop keeps.
+
+    The copies of a transaction row beyond the first are taken off, and then the lines of cancelled
+    orders. Rows without a transaction id are never taken for copies. Returns need no step of their
+    own, because refunds are lines with a negative quantity.
+    """
+    copies = F.when(F.isnotnull("transaction_id"), F.col("count") - 1).otherwise(0)
+    by_order = (
+        star.transactions.groupBy(*TRANSACTIONS.columns)
+        .count()
+        .groupBy("order_id", *period_of("transaction_date"))
+        .agg(
+            F.sum(line_total() * F.col("count")).alias("gross"),
+            F.sum(line_total() * copies).alias("resent"),
+        )
+    )
+    cancelled = order_outcomes(star).where(F.col("status") == "CANCELLED")
+    once = F.col("gross") - F.col("resent")
+    steps = {
+        "gross_revenue": F.col("gross"),
+        "resent_revenue": F.col("resent"),
+        "cancelled_revenue": F.when(F.isnotnull("status"), once),
+        "net_revenue": F.when(F.isnull("status"), once),
+    }
+    return (
+        by_order.join(cancelled, "order_id", "left")
+        .groupBy(*PERIOD)
+        .agg(*[F.coalesce(F.sum(step), F.lit(0.0)).alias(name) for name, step in steps.items()])
+    )
+
+
 def _versions_by_last_day(star: Star) -> DataFrame:
     """Each ``version`` under the last ``day`` at whose start it was in force."""
     is_current = F.col("is_current")

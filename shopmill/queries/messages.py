@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shopmill.jobs.recovery import Recovery
 from shopmill.jobs.silver import FactLoad
 from shopmill.lake import Lake
 from shopmill.operators.decoding import decode_messages
@@ -53,6 +54,17 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recover_quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected transactions that reach silver once their numbers and dates are mended."""
+    lake = Lake.scratch(spark)
+    next(arrivals(lake, data_dir, [TRANSACTIONS], groups=[]))
+    load = FactLoad(lake, TRANSACTIONS)
+    require_success(load.run(), Recovery(lake, TRANSACTIONS).run())
+    position = ["msg_partition", "msg_offset"]
+    recovered = load.target.read().join(load.quarantine.read().drop("msg_time"), position)
+    return recovered.select(*position, *TRANSACTIONS.columns, "bad_fields")
+
+
 def decode_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction message as typed columns, with nulls for whatever cannot be read."""
     decoded = decode_messages(Archive(spark, data_dir).messages(TRANSACTIONS), TRANSACTIONS)

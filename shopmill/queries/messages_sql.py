@@ -5,6 +5,7 @@ from shopmill.queries.formats_sql import (
     ACCEPTED_TRANSACTIONS,
     DECODED_ORDERS,
     DECODED_TRANSACTIONS,
+    read_text,
 )
 
 _ORDER = "order_id, customer_id, product_id, order_date, status"
@@ -29,6 +30,23 @@ FROM (
 WHERE id IS NULL OR bad_fields IS NOT NULL
 """
 
+RECOVER_QUARANTINED_TRANSACTIONS = rf"""
+SELECT msg_partition, msg_offset, transaction_id, order_id, product_id,
+       {read_text("units", "int")} AS quantity, {read_text("amount", "double")} AS price,
+       {read_text("day", "date")} AS transaction_date, bad_fields
+FROM (
+    SELECT * EXCLUDE (quantity, price, transaction_date),
+           regexp_replace(doc ->> 'quantity', ' pcs$', '') AS units,
+           regexp_replace(
+               regexp_replace(doc ->> 'price', '^(-?\d+),(\d\d?)$', '\1.\2'), '^[$]', ''
+           ) AS amount,
+           regexp_replace(doc ->> 'transaction_date', '^(..)/(..)/(....)$', '\3-\2-\1') AS day
+    FROM ({DECODED_TRANSACTIONS}) WHERE bad_fields IS NOT NULL AND transaction_id IS NOT NULL
+)
+WHERE (units IS NULL) = (quantity IS NULL) AND (amount IS NULL) = (price IS NULL)
+  AND (day IS NULL) = (transaction_date IS NULL)
+"""
+
 DECODE_JSON_EVENTS = f"""
 SELECT msg_partition, msg_offset, {_TRANSACTION} FROM ({DECODED_TRANSACTIONS})
 """

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmill.operators import quality
 from shopmill.operators.rows import stack_labelled
 from shopmill.plans import audit
-from shopmill.queries.staging import star_of
+from shopmill.plans.rules import silver_violations
+from shopmill.queries.staging import RUN_TIME, star_of
 from shopmill.sources.archive import Archive
 from shopmill.tables import CUSTOMERS, ORDERS, PRODUCTS, TRANSACTIONS
 
+EARLIEST_PLAUSIBLE_DAY = date(2020, 1, 1)
+
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, repeated keys and rows of the bronze dimensions and the silver facts."""
@@ -55,6 +60,11 @@ def dq_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dq_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many silver rows have a malformed id, an unknown status or an implausible value."""
+    return silver_violations(star_of(spark, data_dir), EARLIEST_PLAUSIBLE_DAY, RUN_TIME.date())
+
+
 def rescued_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields of which delivered files did not fit the schema, and how often."""
     archive = Archive(spark, data_dir)
@@ -73,3 +83,8 @@ def audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of failed loads of a table, and when the table recovered."""
     return audit.outages(Archive(spark, data_dir).audit_log())
+
+
+def audit_unusual_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a table loaded far more or far fewer records than it usually does."""
+    return audit.unusual_volumes(Archive(spark, data_dir).audit_log())

@@ -52,6 +52,33 @@ DQ_ORPHAN_REFERENCES = " UNION ALL ".join(
     )
 )
 
+_PLAUSIBLE = "BETWEEN DATE '2020-01-01' AND DATE '2025-07-01'"
+
+DQ_RULE_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}_{rule}' AS rule, count({column}) AS checked_rows,
+           count(*) FILTER (NOT ({column} {condition})) AS violations
+    FROM silver_{table} WHERE {"is_current" if table == "products" else "true"}
+    """
+    for table, column, rule, condition in (
+        ("customers", "customer_id", "format", "SIMILAR TO 'C[0-9]+'"),
+        ("customers", "email", "format", "SIMILAR TO '[^ ]+@[^ ]+[.][^ ]+'"),
+        ("customers", "join_date", "range", _PLAUSIBLE),
+        ("products", "product_id", "format", "SIMILAR TO 'P[0-9]+'"),
+        ("products", "category", "trimmed", "SIMILAR TO '[^ ](.*[^ ])?'"),
+        ("products", "price", "positive", "> 0"),
+        ("orders", "order_id", "format", "SIMILAR TO 'O[0-9]+'"),
+        ("orders", "customer_id", "format", "SIMILAR TO 'C[0-9]+'"),
+        ("orders", "status", "known", "SIMILAR TO 'PLACED|SHIPPED|DELIVERED|CANCELLED|RETURNED'"),
+        ("orders", "order_date", "range", _PLAUSIBLE),
+        ("transactions", "transaction_id", "format", "SIMILAR TO 'T[0-9]+'"),
+        ("transactions", "product_id", "format", "SIMILAR TO 'P[0-9]+'"),
+        ("transactions", "quantity", "not_zero", "!= 0"),
+        ("transactions", "price", "positive", "> 0"),
+        ("transactions", "transaction_date", "range", _PLAUSIBLE),
+    )
+)
+
 RESCUED_DATA_REPORT = """
 WITH delivered AS (
     SELECT 'customers' AS table_name, _source_file AS source_file, _rescued_data,
@@ -93,3 +120,18 @@ ASOF LEFT JOIN (FROM audit_log WHERE status = 'success') s
   ON f.table_name = s.table_name AND f.audit_time < s.audit_time
 GROUP BY ALL
 """
+
+AUDIT_UNUSUAL_VOLUMES = f"""
+SELECT table_name, run_date, records_loaded, low / pow(high / low, 1.5) AS least_expected,
+       high * pow(high / low, 1.5) AS most_expected
+FROM (
+    SELECT *, quantile_cont(records_loaded, 0.25) OVER previous AS low,
+           quantile_cont(records_loaded, 0.75) OVER previous AS high
+    FROM ({AUDIT_HISTORY}) WHERE records_loaded > 0
+    WINDOW previous AS (
+        PARTITION BY table_name ORDER BY run_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
+    )
+    QUALIFY count(*) OVER previous >= 7
+)
+WHERE records_loaded NOT BETWEEN least_expected AND most_expected
+"""

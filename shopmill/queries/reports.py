@@ -29,6 +29,16 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_reconciliation(star_of(spark, data_dir))
 
 
+def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue before and after taking off re-sent lines and cancelled orders."""
+    return sales.monthly_net_revenue(star_of(spark, data_dir))
+
+
+def monthly_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's distinct orders that were delivered, cancelled and so on."""
+    return sales.monthly_order_outcomes(star_of(spark, data_dir))
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most units in each category and month."""
     return sales.top_products_per_category(star_of(spark, data_dir))

@@ -38,6 +38,42 @@ SELECT joined_to,
 FROM matched GROUP BY ALL
 """
 
+_ORDER_OUTCOMES = """
+SELECT order_id, order_date, [
+    step FOR step IN ['RETURNED', 'CANCELLED', 'DELIVERED', 'SHIPPED', 'PLACED']
+    IF list_contains(seen, step)
+][1] AS status
+FROM (
+    SELECT order_id, min(order_date) AS order_date, list(upper(trim(status, ' '))) AS seen
+    FROM silver_orders WHERE order_id IS NOT NULL GROUP BY ALL
+)
+"""
+
+MONTHLY_ORDER_OUTCOMES = f"""
+SELECT *, order_count / sum(order_count) OVER (PARTITION BY year, month) AS share
+FROM (
+    SELECT year(order_date)::INT AS year, month(order_date)::INT AS month, status,
+           count(*) AS order_count
+    FROM ({_ORDER_OUTCOMES}) GROUP BY ALL
+)
+"""
+
+MONTHLY_NET_REVENUE = f"""
+SELECT year(transaction_date)::INT AS year, month(transaction_date)::INT AS month,
+       coalesce(sum(total), 0) AS gross_revenue,
+       coalesce(sum(total) FILTER (is_copy), 0) AS resent_revenue,
+       coalesce(sum(total) FILTER (NOT is_copy AND status = 'CANCELLED'), 0) AS cancelled_revenue,
+       coalesce(sum(total) FILTER (NOT is_copy AND status IS DISTINCT FROM 'CANCELLED'), 0)
+           AS net_revenue
+FROM (
+    SELECT *, price * quantity AS total,
+           transaction_id IS NOT NULL AND row_number() OVER (PARTITION BY t) > 1 AS is_copy
+    FROM silver_transactions t
+)
+LEFT JOIN ({_ORDER_OUTCOMES}) USING (order_id)
+GROUP BY ALL
+"""
+
 TOP_PRODUCTS_PER_CATEGORY = """
 SELECT year, month, category,
        (row_number() OVER (

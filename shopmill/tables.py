@@ -22,6 +22,9 @@ RESCUED_DATA = "_rescued_data"
 INGEST_TIME = "_ingest_time"
 SOURCE_FILE = "_source_file"
 
+# The statuses of an order; a later one supersedes an earlier one.
+ORDER_STATUSES = ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")
+
 
 class Strategy(Enum):
     """What a load does with a key that silver already holds."""

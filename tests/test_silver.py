@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shopmill.jobs.bronze import Feed, ingest
+from shopmill.jobs.recovery import Recovery
 from shopmill.jobs.silver import FactLoad, extend_dated_history, load_dimension
 from shopmill.lake import Lake
 from shopmill.operators import scd1, scd2
@@ -14,7 +17,7 @@ from shopmill.operators.schemas import SchemaIssue, schema_issues
 from shopmill.queries.messages import crash_before_commit
 from shopmill.session import materialize
 from shopmill.sources.archive import Archive
-from shopmill.tables import CUSTOMERS, ORDERS, PRODUCTS
+from shopmill.tables import CUSTOMERS, ORDERS, PRODUCTS, TRANSACTIONS
 from tests.support import assert_rows, hours, land, message, publish
 
 
@@ -131,6 +134,24 @@ def test_a_fact_load_stores_everything_once_across_a_crash(lake):
     assert_rows(counts.select("metric_value"), [(2,), (2,)])
 
 
+def test_mendable_messages_are_recovered_once_and_the_others_stay_out(lake):
+    faults = [
+        {"quantity": "2 pcs", "price": "3,50", "transaction_date": "02/04/2025"},
+        {"price": "$4"},
+        {"price": "1,234"},
+        {"transaction_date": "31/04/2025"},
+    ]
+    payloads = [{"transaction_id": f"T{n}", **fault} for n, fault in enumerate(faults)]
+    publish(lake, "transactions", [message(n, hours(0), each) for n, each in enumerate(payloads)])
+    FactLoad(lake, TRANSACTIONS).run()
+    assert [Recovery(lake, TRANSACTIONS).run().record_count for _ in range(2)] == [4, 0]
+    assert_rows(
+        lake.silver(TRANSACTIONS).drop("order_id", "product_id"),
+        [("T0", 2, 3.5, date(2025, 4, 2)), ("T1", None, 4.0, None)],
+    )
+    assert_rows(Recovery(lake, TRANSACTIONS).quarantine.read().select("msg_offset"), [(2,), (3,)])
+
+
 def test_a_missing_topic_is_audited_as_a_failure(lake):
     assert not FactLoad(lake, ORDERS).run().succeeded
     assert_rows(lake.audit.read().select("table_name", "status"), [("orders", "failed")])
