@@ -32,10 +32,12 @@ def read_as(text: Column, type_name: str) -> Column:
 
 def fitting_types(text: Column) -> Column:
     """A bit set of the types ``text`` can be read as. ``bit_and`` combines it over many rows."""
-    return sum(
+    fits = sum(
         F.when(read_as(text, type_name).isNotNull(), bit).otherwise(0)
         for type_name, bit in _TYPE_BITS.items()
     )
+    # Every shape starts with a minus or a digit, and those sort before the colon.
+    return F.when(text < ":", fits).otherwise(0)
 
 
 def narrowest_type(types: Column) -> Column:

@@ -20,7 +20,7 @@ from shopmill.operators import scd1, scd2
 from shopmill.operators.decoding import BAD_FIELDS, FAULT, decode_messages
 from shopmill.operators.quality import METRIC_SCHEMA, quality_metrics
 from shopmill.operators.schemas import require_schema
-from shopmill.session import cached, concurrently
+from shopmill.session import cached, concurrently, measured
 from shopmill.sources.audit_log import Outcome
 from shopmill.sources.batches import BatchTable
 from shopmill.sources.catalog import empty_table
@@ -58,7 +58,7 @@ def load_dimension(
     source_rows = []
 
     def merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        latest = scd1.latest_deliveries(batch.where(reason.isNull()), table)
+        latest = measured(scd1.latest_deliveries(batch.where(reason.isNull()), table))
         if table.strategy is Strategy.SCD1:
             return scd1.merge(stored, latest, table)
         return scd2.merge(stored, latest, table, run_time)

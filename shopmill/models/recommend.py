@@ -18,7 +18,7 @@ from shopmill.operators.joins import lookup
 from shopmill.operators.rows import number_rows, with_count_rank
 from shopmill.plans.purchases import Purchases, find_purchases
 from shopmill.plans.star import Star
-from shopmill.session import materialize
+from shopmill.session import materialize, measured
 
 # The shop's overall taste weighs as much as this many of a customer's own purchases.
 PRIOR_PURCHASES = 8.0
@@ -95,24 +95,26 @@ def _shelved(purchased: DataFrame, shelves: DataFrame) -> DataFrame:
 
 def _tastes(star: Star, bought: DataFrame, shelves: DataFrame) -> DataFrame:
     """For each customer and shelf: the products ``bought``, and the ``weight`` of one buyer."""
-    sizes = shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
+    sizes = measured(shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers")))
     is_overall = F.col("shelf") == _ALL_PRODUCTS
-    all_buyers = shelves.where(is_overall).agg(F.sum("buyers")).first()[0] or 1
+    all_buyers = sizes.agg(F.max("shelf_buyers")).first()[0] or 1
 
     everyone = star.orders.where(F.isnotnull("customer_id")).select(
         "customer_id", F.lit(_ALL_PRODUCTS).alias("shelf")
     )
     counts = (
-        _shelved(bought, shelves)
+        _shelved(bought, shelves.where(~is_overall))
         .unionByName(everyone, allowMissingColumns=True)
         .groupBy("customer_id", "shelf")
-        .agg(F.count("product_id").alias("bought"))
+        .agg(F.count("product_id").alias("in_category"))
     )
-    own_taste = F.when(is_overall, 0).otherwise(F.col("bought") / F.col("shelf_buyers"))
-    all_bought = F.max("bought").over(Window.partitionBy("customer_id"))
-    weight = (own_taste + PRIOR_PURCHASES / all_buyers) / (all_bought + PRIOR_PURCHASES)
+    in_all = F.sum("in_category").over(Window.partitionBy("customer_id"))
+    liking = F.col("in_category") / F.col("shelf_buyers") + PRIOR_PURCHASES / all_buyers
     return lookup(counts, sizes, ["shelf"], "inner", skew_of=everyone).select(
-        "customer_id", "shelf", "bought", weight.alias("weight")
+        "customer_id",
+        "shelf",
+        F.when(is_overall, in_all).otherwise(F.col("in_category")).alias("bought"),
+        (liking / (in_all + PRIOR_PURCHASES)).alias("weight"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
 from shopmill.operators.rows import stack
-from shopmill.session import materialize
+from shopmill.session import materialize, measured
 
 
 def frequent_itemsets(purchases: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
@@ -26,16 +26,17 @@ def frequent_itemsets(purchases: DataFrame, min_baskets: int, min_share: Fractio
     ``purchases`` has two columns: a basket id and an item. The result has the sorted ``items``,
     the number of ``baskets`` that contain them, and that number's share as ``support``.
     """
-    contents = materialize(purchases.toDF("basket", "item").dropna().distinct())
+    contents = purchases.toDF("basket", "item").dropna()
     total = contents.select("basket").distinct().count()
     is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(total * min_share))
 
+    # Rows are cheaper to count than baskets, and never fewer. At most (rows per basket / min_share)
+    # items pass, however large the data, and that bounds every list from here on.
     singles = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent)
-    # There are at most (mean basket size / min_share) frequent items, which bounds each list.
     baskets = (
-        lookup(contents, singles.select("item"), ["item"], "left_semi")
+        lookup(contents, measured(singles.select("item")), ["item"], "left_semi")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("suffix"))
+        .agg(F.sort_array(F.collect_set("item")).alias("suffix"))
         .select(F.array().cast("array<string>").alias("prefix"), "suffix", F.expr("1 AS baskets"))
     )
 

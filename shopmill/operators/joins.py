@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.dates import interval
+from shopmill.session import is_small
 
 # Session setting: a key with at least this many rows is spread over many tasks.
 HOT_KEY_ROWS = "spark.shopmill.hotKeyRows"
@@ -54,6 +55,8 @@ def pair_up(
     skew_of: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """An inner join in which either side may have many rows for a key."""
+    if is_small(left) or is_small(right):
+        return left.join(right, list(keys))
     hot_left, hot_right = (hot_keys(side, keys) for side in skew_of or (left, right))
     only_right = [key for key in hot_right if key not in hot_left]
     return _salted_join(left, right, keys, "inner", hot_left, only_right)
@@ -87,12 +90,6 @@ def pair_within(
     return pairs.where(event_time.between(opens, closes)).drop("_slot")
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` to be within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of at most a thousand keys that have too many rows for one task."""
     if is_small(rows):

@@ -17,6 +17,7 @@ from shopmill.functions.dates import time_literal
 from shopmill.operators.joins import lookup
 from shopmill.operators.picking import greatest_per_key
 from shopmill.operators.rows import number_rows, stack, with_nearest_time
+from shopmill.session import measured
 from shopmill.tables import INGEST_TIME, SOURCE_FILE, TableSpec, extended
 
 
@@ -48,7 +49,7 @@ def repair(history: DataFrame, table: TableSpec, run_time: datetime) -> DataFram
     current copy of its newest row.
     """
     version = F.struct("is_current", "updated_at", *table.values)
-    broken = (
+    broken = measured(
         history.where(~any_null(table.keys))
         .groupBy(*table.keys)
         .agg(F.max(version).alias("_best"), F.count_if("is_current").alias("_current"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.components import connected_components
 from shopmill.operators.joins import lookup
-from shopmill.plans.purchases import find_purchases
+from shopmill.plans.purchases import by_product, find_purchases
 from shopmill.plans.star import Star
 
 PLACEHOLDER_DOMAIN = ".invalid"
@@ -100,7 +100,8 @@ def _spending(star: Star) -> DataFrame:
     shared = lookup(purchases.crowds, of_crowds, ["crowd"], "inner")
     counted = purchases.shared.select("crowd", "product_id", F.lit(True).alias("counted"))
     own = (
-        lookup(purchases.own, purchases.crowds, ["customer_id"], skew_of=star.orders)
+        by_product(purchases.own, "customer_id")
+        .transform(lookup, purchases.crowds, ["customer_id"], skew_of=star.orders)
         .join(counted, ["crowd", "product_id"], "left")
         .withColumn("products", (F.isnotnull("product_id") & F.isnull("counted")).cast("long"))
     )

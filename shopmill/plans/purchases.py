@@ -26,7 +26,7 @@ MAX_CROWDED_ORDERS = 1_000
 
 @dataclass(frozen=True)
 class Purchases:
-    """``own`` has the ``revenue`` by customer and product, and ``shared`` by crowd and product.
+    """``own`` has lines of customer, product and ``revenue``; ``shared`` has sums by crowd.
 
     ``crowds`` maps customers to their crowd. Null products stay, because their revenue counts.
     """
@@ -50,22 +50,22 @@ def find_purchases(star: Star) -> Purchases:
     crowds = orders.where(is_crowded).groupBy("customer_id").agg(crowd)
     crowds = materialize(crowds) if crowded else crowds
     order_of_crowd = F.explode(F.from_json("crowd", "array<string>"))
-    shared = _by_product(
+    shared = by_product(
         crowds.select("crowd")
         .distinct()
         .withColumn("order_id", order_of_crowd)
-        .transform(pair_up, _by_product(lines.where(is_crowded), "order_id"), ["order_id"]),
+        .transform(pair_up, by_product(lines.where(is_crowded), "order_id"), ["order_id"]),
         "crowd",
     )
     shared = materialize(shared) if crowded else shared
-    return Purchases(_by_product(own, "customer_id"), shared, crowds)
+    return Purchases(own.drop("order_id"), shared, crowds)
+
+
+def by_product(lines: DataFrame, buyer: str) -> DataFrame:
+    return lines.groupBy(buyer, "product_id").agg(F.sum("revenue").alias("revenue"))
 
 
 def _crowded_orders(orders: DataFrame) -> list[str]:
     sizes = orders.groupBy("order_id").count().where(F.col("count") >= CROWD_SIZE)
     largest = sizes.orderBy(F.desc("count"), "order_id").take(MAX_CROWDED_ORDERS)
     return [order.order_id for order in largest]
-
-
-def _by_product(lines: DataFrame, buyer: str) -> DataFrame:
-    return lines.groupBy(buyer, "product_id").agg(F.sum("revenue").alias("revenue"))

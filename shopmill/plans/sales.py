@@ -11,6 +11,7 @@ from shopmill.operators.joins import lookup
 from shopmill.operators.picking import greatest_per_key
 from shopmill.operators.rows import stack_labelled
 from shopmill.plans.star import Star
+from shopmill.session import measured
 from shopmill.tables import ORDER_STATUSES, TRANSACTIONS
 
 # A day number later than that of any date.
@@ -37,7 +38,7 @@ def wide_sales(star: Star) -> DataFrame:
 
     own = ["transaction_id", "order_id", "product_id", "transaction_date"]
     lines = star.transactions.select(*own, line_total().alias("total_price"))
-    with_product = lookup(lines, star.catalogue, ["product_id"])
+    with_product = lookup(lines, measured(star.catalogue), ["product_id"])
     return lookup(with_product, orders, ["order_id"], skew_of=lines).select(
         *own, "total_price", "customer_id", "order_date", "join_date", "category", "list_price"
     )

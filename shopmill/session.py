@@ -30,7 +30,12 @@ def build_session(
     builder = SparkSession.builder.appName("shopmill")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording where each column expression was built slows down every micro-batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
@@ -68,6 +73,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark estimates ``rows`` to be within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Let Spark see the true size of a join side that is probably far below its estimate.
+
+    Adaptive execution would find out too, but only after it has begun to shuffle the large side.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in memory or on disk for the length of a ``with`` block."""

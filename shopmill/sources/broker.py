@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shopmill.sources.topics import Start
 
+_BATCH_MESSAGES_PER_CORE = 5_000_000
+
 # The login module of the Kafka client for each SASL mechanism.
 _LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
@@ -60,15 +62,15 @@ class BrokerTopic:
         self, spark: SparkSession, checkpoint: str, start: Start = Start.EARLIEST
     ) -> DataFrame:
         """The connector keeps its starting offsets in the checkpoint by itself."""
+        cores = spark.sparkContext.defaultParallelism
         options = {
             "subscribe": self.name,
             "startingOffsets": start.value,
+            "maxOffsetsPerTrigger": str(self.batch_messages or _BATCH_MESSAGES_PER_CORE * cores),
             # Lets several tasks share a topic partition that holds much of the traffic.
-            "minPartitions": str(spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
             **self.broker.connection_options(),
         }
-        if self.batch_messages:
-            options["maxOffsetsPerTrigger"] = str(self.batch_messages)
         records = spark.readStream.format(self.broker.connector).options(**options).load()
         since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros("timestamp")
         return records.select(

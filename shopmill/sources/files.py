@@ -14,6 +14,14 @@ from pyspark.sql import SparkSession
 # By default a file stream silently skips files that are a week older than its newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_BATCH_BYTES_PER_CORE = 2**30
+
+
+def stream_options(spark: SparkSession, batch_bytes: int | None) -> dict[str, str]:
+    """Options for a file stream that takes a long backlog in batches the cluster can hold."""
+    batch_bytes = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {**ANY_FILE_AGE, "maxBytesPerTrigger": str(batch_bytes)}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -36,6 +44,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     system, location = _locate(spark, folder)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.csv_text import is_blank
+from shopmill.session import measured
 from shopmill.sources import files
 from shopmill.tables import SOURCE_FILE
 
@@ -28,9 +29,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream that delivers each file once."""
-    reader = spark.readStream.options(**files.ANY_FILE_AGE)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.options(**files.stream_options(spark, batch_bytes))
     return _with_origin(reader.text(folder, recursiveFileLookup=True))
 
 
@@ -48,30 +47,28 @@ def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     numbered = lines.withColumn("position", F.monotonically_increasing_id())
     opening = numbered.where("in_first_block").groupBy(PATH)
-    starts = opening.agg(F.min("position").alias("position")).select("position")
+    starts = measured(opening.agg(F.min("position").alias("position")).select("position"))
     headers = numbered.join(starts, "position", "left_semi").select(PATH, SOURCE_FILE, LINE)
     return headers, record_lines(numbered.join(starts, "position", "left_anti"))
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    return text.select(
-        path.alias(PATH),
-        _delivery_name(path).alias(SOURCE_FILE),
+    uri, marker = F.col("_metadata.file_path"), f"/{DELIVERY}="
+    located = text.select(
+        uri.alias(PATH),
+        F.substring_index(uri, marker, -1).alias("_below"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
         F.col("value").alias(LINE),
     )
-
-
-def _delivery_name(uri: Column) -> Column:
-    marker = f"/{DELIVERY}="
-    folder = F.substring_index(F.substring_index(uri, marker, -1), "/", 1)
-    name = F.when(uri.contains(marker), _unescape(folder)).otherwise(
-        F.substring_index(uri, "/", -1)
-    )
-    return _unescape(name)
+    # A name is escaped once in the URI, and a delivery's name once more in its folder's.
+    delivery = _unescape(F.substring_index("_below", "/", 1))
+    file_name = F.substring_index(PATH, "/", -1)
+    name = F.when(F.col("_below") == F.col(PATH), file_name).otherwise(delivery)
+    named = located.withColumn(SOURCE_FILE, name).drop("_below")
+    return named.withColumn(SOURCE_FILE, _unescape(F.col(SOURCE_FILE)))
 
 
 def _unescape(text: Column) -> Column:
     """Undo %-escapes; unlike in a web form, a plus sign stays what it is."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

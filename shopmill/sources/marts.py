@@ -41,6 +41,9 @@ class MartTable:
             rows = rows.select("*", *period_of(date_column))
         return self._overwrite(rows, PERIOD, "dynamic")
 
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 

@@ -54,10 +54,8 @@ class FolderTopic:
     ) -> DataFrame:
         if not files.exists(spark, self.path):
             raise FileNotFoundError(f"There is no topic at {self.path}.")
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**files.ANY_FILE_AGE)
-        if self.batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        reader = spark.readStream.options(**files.stream_options(spark, self.batch_bytes))
+        messages = reader.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
         if start is Start.EARLIEST:
             return messages
         segment = F.regexp_extract("_metadata.file_path", f"/{SEGMENT}=([0-9]+)/[^/]+$", 1)

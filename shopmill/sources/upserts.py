@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from shopmill.operators.joins import lookup
 from shopmill.operators.picking import greatest_per_key
+from shopmill.session import measured
 from shopmill.sources import catalog, files
 from shopmill.sources.batches import BatchTable
 from shopmill.sources.snapshots import SnapshotTable
@@ -61,8 +62,8 @@ class UpsertTable:
             return base
         changed = changes.read()
         rows = base.unionByName(changed.drop("_replaces"))
-        replaced = changed.where("_replaces").select(*self.keys).distinct()
-        rivals = lookup(rows, replaced, self.keys, "left_semi")
+        replaced = measured(changed.where("_replaces").select(*self.keys).distinct())
+        rivals = lookup(rows.where(F.isnotnull(self.version[0])), replaced, self.keys, "left_semi")
         settled = lookup(rows, replaced, self.keys, "left_anti")
         winners = greatest_per_key(rivals, self.keys, self.version)
         return settled.unionByName(winners).select(*self.schema.names)

@@ -47,8 +47,8 @@ class ChargedOrders(OrdersAndCharges):
 
     A stream-to-stream join must either drop messages behind a watermark or keep all of them in
     executor state, with each order id in a single task. Here, messages wait in a Parquet table
-    instead. A batch reads only the days it can have partners in, so no pair is lost however late
-    a message is, and a batch's cost does not grow with the history.
+    instead, so no pair is lost however late a message is. A batch reads only the days in which it
+    can have partners.
     """
 
     name = "charged_orders"

@@ -10,12 +10,13 @@ import pytest
 from shopmill import cli
 from shopmill.jobs import gold
 from shopmill.jobs.medallion import run_medallion
+from shopmill.jobs.silver import FactLoad
 from shopmill.lake import Lake
 from shopmill.plans import kpis
 from shopmill.plans.star import Star
 from shopmill.queries import kpis_sql
 from shopmill.queries.staging import lake_with_silver
-from shopmill.tables import ORDERS, TABLES
+from shopmill.tables import ORDERS, TABLES, TRANSACTIONS
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -34,6 +35,13 @@ def charge(lake, offset, day, price):
     publish(lake, "transactions", [message(offset, hours(offset), payload)])
 
 
+def deliver_everything(lake):
+    land(lake, "customers", "a.csv", "header", "C1,Ann,,2025-01-01")
+    land(lake, "products", "a.csv", "header", "P1,Mat,Home,5")
+    publish(lake, "orders", [message(0, hours(0), {"order_id": "O1", "customer_id": "C1"})])
+    charge(lake, 0, "2025-04-01", 1.5)
+
+
 def test_every_published_mart_holds_exactly_its_kpi(spark, odd_archive):
     lake = lake_with_silver(spark, odd_archive, *TABLES.values())
     outcomes = gold.publish(lake)
@@ -75,15 +83,25 @@ def test_the_flow_stops_before_gold_if_a_load_fails(lake):
     assert not Path(lake.folder("gold", "total_revenue")).exists()
 
 
+def test_the_flow_publishes_again_only_when_silver_has_changed(lake):
+    deliver_everything(lake)
+    run_medallion(lake)
+    published = data_files(lake.folder("gold", ""))
+    run_medallion(lake)
+    assert data_files(lake.folder("gold", "")) == published
+
+    charge(lake, 1, "2025-05-01", 2.5)
+    FactLoad(lake, TRANSACTIONS).run()
+    run_medallion(lake)
+    assert_rows(lake.mart("total_revenue").read(), [(8.0,)])
+
+
 def test_commands_continue_each_others_work_in_a_new_catalog(spark, tmp_path, capsys):
     def command(name, *arguments):
         return cli.main(["--root", str(tmp_path), "--name", name, *arguments])
 
     lake = Lake(spark, str(tmp_path), "tuesday")
-    land(lake, "customers", "a.csv", "header", "C1,Ann,,2025-01-01")
-    land(lake, "products", "a.csv", "header", "P1,Mat,Home,5")
-    publish(lake, "orders", [message(0, hours(0), {"order_id": "O1", "customer_id": "C1"})])
-    charge(lake, 0, "2025-04-01", 1.5)
+    deliver_everything(lake)
     assert command("monday", "run") == 0
 
     land(lake, "products", "b.csv", "header", "P1,Mat,Garden,5")
