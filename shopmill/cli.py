@@ -10,7 +10,7 @@ from datetime import datetime
 from shopmill.jobs import gold
 from shopmill.jobs.bronze import Feed, ingest_all
 from shopmill.jobs.medallion import run_medallion
-from shopmill.jobs.recovery import Recovery
+from shopmill.jobs.recovery import Recovery, backfill
 from shopmill.jobs.silver import FactLoad, load_dimension, repair_dimension
 from shopmill.lake import ZONES, Lake
 from shopmill.session import build_session
@@ -58,7 +58,7 @@ def _run(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
 
 def _ingest(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     tables = [name if options.infer else TABLES.get(name, name) for name in options.tables]
-    feeds = [Feed(table, options.format, options.quarantine) for table in tables]
+    feeds = [Feed(table, options.format, options.quarantine, options.by_header) for table in tables]
     return ingest_all(lake, feeds, options.run_time)
 
 
@@ -71,6 +71,10 @@ def _load(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     ]
 
 
+def _backfill(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
+    return [backfill(lake, TABLES[name]) for name in options.tables]
+
+
 def _recover(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     return [Recovery(lake, TABLES[name]).run() for name in options.tables]
 
@@ -127,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("tables", nargs="+")
     ingest.add_argument("--format", choices=["csv", "json"], default="csv")
     ingest.add_argument("--infer", action="store_true", help="infer even a declared schema")
+    ingest.add_argument("--by-header", action="store_true", help="match CSV columns by name")
     ingest.add_argument("--quarantine", action="store_true", help="set misfit lines aside")
     ingest.set_defaults(command=_ingest)
 
@@ -134,6 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("tables", nargs="+", choices=list(TABLES))
     load.set_defaults(command=_load)
 
+    exports = commands.add_parser("backfill", help="add the facts that only bronze has to silver")
+    exports.add_argument("tables", nargs="+", choices=[ORDERS.name, TRANSACTIONS.name])
+    exports.set_defaults(command=_backfill)
+
     recover = commands.add_parser("recover", help="mend quarantined messages and load them")
     recover.add_argument("tables", nargs="+", choices=[ORDERS.name, TRANSACTIONS.name])
     recover.set_defaults(command=_recover)

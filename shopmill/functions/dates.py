@@ -41,13 +41,13 @@ def week_start(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "week")
 
 
-def within_any(column: str, ranges: Iterable[tuple[date, date]]) -> Column:
-    """True where ``column`` lies in one of the half-open ranges.
+def within_days(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """True where a date or time lies in one of some half-open ranges of ``unix_date`` numbers.
 
     Touching ranges are merged, and the result consists of plain comparisons, so Parquet can skip
     the files outside it.
     """
-    merged: list[list[date]] = []
+    merged: list[list[int]] = []
     for start, end in sorted(ranges):
         if merged and start <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
@@ -56,10 +56,10 @@ def within_any(column: str, ranges: Iterable[tuple[date, date]]) -> Column:
     return _within(F.col(column), merged) if merged else F.lit(False)
 
 
-def _within(value: Column, ranges: list[list[date]]) -> Column:
+def _within(value: Column, ranges: list[list[int]]) -> Column:
     """Halving keeps the expression shallow, however many ranges there are."""
     if len(ranges) == 1:
-        start, end = ranges[0]
-        return (value >= time_literal(start)) & (value < time_literal(end))
+        start, end = (F.date_from_unix_date(F.lit(day)) for day in ranges[0])
+        return (value >= start) & (value < end)
     middle = len(ranges) // 2
     return _within(value, ranges[:middle]) | _within(value, ranges[middle:])

@@ -17,7 +17,7 @@ from shopmill.lake import Lake
 from shopmill.operators.decoding import FAULT, decode_csv, decode_json, reject_reason
 from shopmill.operators.joins import lookup
 from shopmill.operators.schemas import header_names, infer_columns, profile_files
-from shopmill.session import cached, concurrently
+from shopmill.session import cached, concurrently, measured
 from shopmill.sources import landing
 from shopmill.sources.audit_log import Outcome, attempt
 from shopmill.streaming.runner import StreamJob
@@ -41,6 +41,8 @@ class Feed:
     """One landing folder and how to read it.
 
     ``table`` is a declared table, or only a name for CSV files whose schema is to be inferred.
+    A declared table takes CSV fields by position, or with ``by_header`` by their names.
+
     A line that does not fit stays in bronze with its text in ``_rescued_data``; with
     ``quarantine`` it is set aside instead, as is a line without a key. ``batch_bytes`` bounds
     how much of a backlog one micro-batch takes.
@@ -49,6 +51,7 @@ class Feed:
     table: TableSpec | str
     file_format: str = "csv"
     quarantine: bool = False
+    by_header: bool = False
     batch_bytes: int | None = None
 
     @property
@@ -90,7 +93,7 @@ def ingest(lake: Lake, feed: Feed, run_time: datetime | None = None) -> int:
     records = []
 
     def store(batch: DataFrame, label: str) -> None:
-        rows = decode(batch).withColumns(lineage)
+        rows = landing.with_source_file(decode(batch)).withColumns(lineage)
         if not feed.quarantine:
             records.append(bronze.write(rows.select(*columns), label))
             return
@@ -114,7 +117,7 @@ def inferred_columns(lake: Lake, name: str) -> DataFrame:
     remembered = lake.snapshots("state", f"inferred_{name}")
     if not remembered.exists():
         lines = landing.read_lines(lake.spark, lake.folder("landing", name))
-        with cached(infer_columns(profile_files(*landing.split_headers(lines)))) as columns:
+        with cached(infer_columns(profile_files(lines))) as columns:
             if columns.isEmpty():
                 return columns
             remembered.replace(columns.coalesce(1))
@@ -124,17 +127,29 @@ def inferred_columns(lake: Lake, name: str) -> DataFrame:
 def _decoder(lake: Lake, feed: Feed) -> tuple[TableSpec, Decoder]:
     match feed.table, feed.file_format:
         case str(name), "csv":
-            return _inferred_decoder(lake, name)
+            schema, header_of = _inferred_schema(lake, name)
+            return TableSpec(name, schema, keys=()), partial(_decode_by_header, schema, header_of)
+        case TableSpec() as table, "csv" if feed.by_header:
+            header_of = {name: name for name in table.columns}
+            return table, partial(_decode_by_header, table.schema, header_of)
         case TableSpec() as table, "csv":
-            return table, lambda lines: decode_csv(landing.split_headers(lines)[1], table.schema)
+            return table, lambda lines: decode_csv(landing.without_headers(lines), table.schema)
         case TableSpec() as table, "json":
             text = F.col(landing.LINE)
-            return table, lambda lines: decode_json(landing.record_lines(lines), text, table.schema)
+            return table, lambda lines: decode_json(landing.non_blank(lines), text, table.schema)
     raise ValueError(f"{feed.name} must be csv, or json with a declared table.")
 
 
-def _inferred_decoder(lake: Lake, name: str) -> tuple[TableSpec, Decoder]:
+def _decode_by_header(schema: StructType, header_of: dict[str, str], lines: DataFrame) -> DataFrame:
     """Read each file by its own header, so its columns may come in any order."""
+    layouts = measured(header_names(landing.first_lines(lines)))
+    records = landing.without_headers(lines)
+    with_layout = lookup(records, layouts, [landing.PATH], "inner", skew_of=lines)
+    return decode_csv(with_layout, schema, header=(F.col("_names"), header_of))
+
+
+def _inferred_schema(lake: Lake, name: str) -> tuple[StructType, dict[str, str]]:
+    """The schema to store, and what each of its columns is called in the headers."""
     found = inferred_columns(lake, name).orderBy(F.desc("file_count"), "column_name")
     columns = found.take(MAX_INFERRED_COLUMNS + 1)
     if len(columns) > MAX_INFERRED_COLUMNS:
@@ -144,14 +159,7 @@ def _inferred_decoder(lake: Lake, name: str) -> tuple[TableSpec, Decoder]:
     for stored_name, column in zip(stored_names, columns, strict=True):
         schema.add(stored_name, DataType.fromDDL(column.inferred_type))
         header_of[stored_name] = column.column_name
-
-    def decode(lines: DataFrame) -> DataFrame:
-        headers, records = landing.split_headers(lines)
-        layouts = header_names(headers).select(landing.PATH, "_names")
-        with_layout = lookup(records, layouts, [landing.PATH], "inner", skew_of=lines)
-        return decode_csv(with_layout, schema, header=(F.col("_names"), header_of))
-
-    return TableSpec(name, schema, keys=()), decode
+    return schema, header_of
 
 
 def _storable_names(names: Iterable[str]) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shopmill.functions.dates import PERIOD, within_any
+from shopmill.functions.dates import PERIOD, within_days
 from shopmill.lake import Lake
 from shopmill.operators.rows import stack
 from shopmill.plans import kpis, sales
@@ -33,8 +33,8 @@ class Mart:
     """One entry of a save plan.
 
     An overwrite mart is replaced whole. An append mart is stored by year and month: new months
-    are added, and a month that is published again replaces its earlier rows. A daily mart names
-    the ``date_column`` that its months come from.
+    are added, a month that is published again replaces its earlier rows, and other months stay. A
+    daily mart names the ``date_column`` that its months come from.
     """
 
     name: str
@@ -138,9 +138,10 @@ def refresh_months(
     even for distinct counts, and a refresh can be repeated. The filter reaches the Parquet scan.
     """
     first_day = F.trunc(date_column, "month")
-    months = new_facts.select(first_day, F.add_months(first_day, 1)).distinct().collect()
+    borders = [F.unix_date(first_day), F.unix_date(F.add_months(first_day, 1))]
+    months = new_facts.select(*borders).distinct().collect()
     dated = [(start, end) for start, end in months if start is not None]
-    touched = within_any(date_column, dated)
+    touched = within_days(date_column, dated)
     if len(dated) < len(months):
         touched |= F.isnull(date_column)
     return mart.replace_periods(summarize(facts.where(touched)))

@@ -1,4 +1,4 @@
-"""Giving quarantined messages a second chance, once their common faults are mended."""
+"""Getting lost facts into silver: from mended messages, and from file exports."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.functions.columns import any_null
 from shopmill.jobs.silver import FactLoad
 from shopmill.lake import Lake
+from shopmill.operators.joins import lookup
+from shopmill.operators.schemas import require_schema
+from shopmill.session import measured
+from shopmill.sources.audit_log import Outcome
 from shopmill.sources.batches import BatchTable
 from shopmill.sources.topics import POSITION, Start
-from shopmill.tables import TableSpec
+from shopmill.streaming.runner import StreamJob
+from shopmill.tables import RESCUED_DATA, TableSpec
 
 # For each type: how senders get it wrong, and how to write it properly. Dates with slashes are
 # day-first. "1,234" is left alone, because its comma might separate thousands.
@@ -59,3 +65,30 @@ class Recovery(FactLoad):
     def __init__(self, lake: Lake, table: TableSpec) -> None:
         rejected = MendedMessages(lake.quarantine("silver", table.name), table)
         super().__init__(lake, table, {table.name: rejected}, name=f"recovered_{table.name}")
+
+
+def backfill(lake: Lake, table: TableSpec) -> Outcome:
+    """Append the facts from bronze exports whose key never reached silver through the topic.
+
+    Exports overlap, so equal rows are added once. Rows that were rescued or lack a key stay behind
+    in bronze. The outcome counts the rows added.
+    """
+    target, added = lake.facts(table.name), []
+
+    def store(batch: DataFrame, label: str) -> None:
+        sound = batch.where(F.isnull(RESCUED_DATA) & ~any_null(table.keys))
+        exported = measured(sound.select(*table.columns).distinct())
+        # Silver is filtered by the exported keys first, so that it need not be shuffled whole.
+        stored = target.read_without(label).select(*table.keys)
+        known = lookup(stored, exported.select(*table.keys).distinct(), table.keys, "left_semi")
+        missing = lookup(exported, known.distinct(), table.keys, "left_anti")
+        added.append(target.write(missing, label))
+
+    def load() -> tuple[str, int]:
+        exports = lake.bronze(table.name).stream()
+        require_schema(exports.schema, table.bronze_schema)
+        target.declare(table.schema)
+        StreamJob(exports, store, lake.checkpoint(f"backfilled_{table.name}")).drain()
+        return "Backfilled from exports", sum(added)
+
+    return lake.audit.run(table.name, load)

@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from shopmill.functions.columns import any_null
@@ -80,6 +81,7 @@ def load_dimension(
         StreamJob(rows, store, lake.checkpoint(f"silver_{table.name}")).drain()
         if not target.exists():
             target.replace(empty_table(lake.spark, table.silver_schema))
+        target.register(lake.table_name("silver", table.name))
         return f"Loaded with {table.strategy.value}", sum(source_rows)
 
     return lake.audit.run(table.name, load)
@@ -91,6 +93,7 @@ def repair_dimension(lake: Lake, table: TableSpec, run_time: datetime | None = N
     def repair() -> tuple[str, int]:
         target = lake.dimension(table.name)
         target.replace(scd2.repair(target.read(), table, run_time or utc_now()))
+        target.register(lake.table_name("silver", table.name))
         return "Repaired current versions", 0
 
     return lake.audit.run(table.name, repair)
@@ -136,11 +139,10 @@ class FactLoad(Consumer):
         self.quarantine = lake.quarantine("silver", self.name)
         self._messages = 0
 
-    def drain(self) -> int:
-        """Counts what was written: Spark's progress reports cover only the last hundred batches."""
-        self._messages = 0
-        super().drain()
-        return self._messages
+    def count_messages(self, query: StreamingQuery) -> int:
+        """Exactly the messages stored or set aside since the last count."""
+        counted, self._messages = self._messages, 0
+        return counted
 
     def rows(self) -> DataFrame:
         messages = self.messages(self.table)

@@ -118,16 +118,16 @@ def _salted_join(
 ) -> DataFrame:
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
-    left = _with_salt(left, keys, spread=hot_left, copied=hot_right)
-    right = _with_salt(right, keys, spread=hot_right, copied=hot_left)
+    ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = _with_salt(left, keys, ways, spread=hot_left, copied=hot_right)
+    right = _with_salt(right, keys, ways, spread=hot_right, copied=hot_left)
     return left.join(right, [*keys, _SALT], how).drop(_SALT)
 
 
 def _with_salt(
-    rows: DataFrame, keys: Sequence[str], spread: list[int], copied: list[int]
+    rows: DataFrame, keys: Sequence[str], ways: int, spread: list[int], copied: list[int]
 ) -> DataFrame:
     """The salt is the input partition: it tells equal rows apart and is the same on a retry."""
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*keys)
     own = F.when(key.isin(spread), F.spark_partition_id() % ways).otherwise(0)
     if not copied:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shopmill.functions.csv_text import field_text, split_fields
 from shopmill.functions.text_values import fitting_types, narrowest_type
-from shopmill.sources.landing import LINE, PATH
+from shopmill.sources.landing import LINE, PATH, first_lines, non_blank, with_source_file
 from shopmill.tables import SOURCE_FILE
 
 MISSING = "missing"
@@ -59,33 +59,35 @@ def require_schema(actual: StructType, declared: StructType) -> None:
 
 
 def header_names(headers: DataFrame) -> DataFrame:
-    """Header lines with their column names as the array ``_names``."""
-    return headers.withColumn("_names", F.transform(split_fields(F.col(LINE)), field_text))
+    """For each file, the column names in its header line as the array ``_names``."""
+    return headers.select(PATH, F.transform(split_fields(F.col(LINE)), field_text).alias("_names"))
 
 
-def profile_files(headers: DataFrame, records: DataFrame) -> DataFrame:
+def profile_files(lines: DataFrame) -> DataFrame:
     """For each CSV file and column name: the ``types`` that fit all its ``value_count`` values.
 
-    Values are reduced by position first and meet the header's names afterwards, so only a few
-    rows for each file are shuffled. Of a name that a header repeats, the first position counts.
-    A header without names gives one row with a null ``column_name``.
+    The fields of all lines are counted by position and type, and those of the header are counted
+    off again, so only a few rows for each file are shuffled. Of a name that a header repeats, the
+    first position counts. A header without names gives one row with a null ``column_name``.
     """
-    fields = records.select(PATH, F.posexplode(split_fields(F.col(LINE))))
+    headers = first_lines(lines)
+    counted = non_blank(lines).withColumn("weight", F.lit(1))
+    counted_off = non_blank(headers).withColumn("weight", F.lit(-1))
     by_position = (
-        fields.select(PATH, "pos", field_text(F.col("col")).alias("text"))
-        .groupBy(PATH, "pos")
-        .agg(
-            F.bit_and(F.when(F.isnotnull("text"), fitting_types(F.col("text")))).alias("types"),
-            F.count("text").alias("value_count"),
-        )
+        counted.unionByName(counted_off)
+        .select(PATH, "weight", F.posexplode(split_fields(F.col(LINE))).alias("pos", "field"))
+        .withColumn("text", field_text(F.col("field")))
+        .groupBy(PATH, "pos", fitting_types(F.col("text")).alias("types"))
+        .agg(F.sum(F.when(F.isnotnull("text"), F.col("weight"))).alias("value_count"))
+        .where("value_count > 0")
     )
     names = (
         header_names(headers)
-        .select(PATH, SOURCE_FILE, "_names", F.posexplode("_names").alias("pos", "column_name"))
+        .select("*", F.posexplode_outer("_names").alias("pos", "column_name"))
         .where("column_name IS NULL OR array_position(_names, column_name) = pos + 1")
     )
     return (
-        names.join(by_position, [PATH, "pos"], "left")
+        with_source_file(names.join(by_position, [PATH, "pos"], "left"))
         .groupBy(SOURCE_FILE, "column_name")
         .agg(
             F.bit_and("types").alias("types"),

@@ -176,10 +176,10 @@ def _versions_by_last_day(star: Star) -> DataFrame:
     versions = star.product_history.where(F.isnotnull("product_id")).select(
         "product_id",
         F.when(is_current, _FOREVER).otherwise(last_day).alias("day"),
-        F.when(is_current, age).otherwise(-age).alias("preference"),
+        F.when(is_current, age).otherwise(-age).alias("priority"),
         F.struct("category", "price").alias("version"),
     )
-    return greatest_per_key(versions, ["product_id", "day"], ["preference"]).drop("preference")
+    return greatest_per_key(versions, ["product_id", "day"], ["priority"]).drop("priority")
 
 
 def _revenue_by_matches(transactions: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -86,7 +86,7 @@ def schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def gate(table: TableSpec) -> DataFrame:
         lines = landing.read_lines(spark, lake.folder("landing", table.name))
-        return gate_files(profile_files(*landing.split_headers(lines)), table.schema)
+        return gate_files(profile_files(lines), table.schema)
 
     return stack_labelled("table_name", {table.name: gate(table) for table in tables})
 

@@ -14,7 +14,7 @@ from shopmill.jobs.bronze import Feed
 from shopmill.jobs.medallion import inventory, run_medallion
 from shopmill.lake import Lake
 from shopmill.operators.decoding import accepted_messages
-from shopmill.queries.staging import RUN_TIME, arrivals, lake_with_silver, land_files
+from shopmill.queries.staging import RUN_TIME, lake_with_silver, land_files, publish_messages
 from shopmill.session import concurrently, materialize
 from shopmill.sources.archive import Archive
 from shopmill.sources.audit_log import require_success
@@ -44,7 +44,7 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     deliveries = [
         lambda: land_files(lake, data_dir, [Feed(CUSTOMERS), Feed(PRODUCTS)]),
-        lambda: next(arrivals(lake, data_dir, [ORDERS, TRANSACTIONS], groups=[])),
+        lambda: publish_messages(lake, data_dir, [ORDERS, TRANSACTIONS]),
     ]
     concurrently(spark, deliveries)
     for _ in range(2):

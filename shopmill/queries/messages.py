@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shopmill.jobs.recovery import Recovery
+from shopmill.jobs.bronze import Feed, ingest
+from shopmill.jobs.recovery import Recovery, backfill
 from shopmill.jobs.silver import FactLoad
 from shopmill.lake import Lake
 from shopmill.operators.decoding import decode_messages
 from shopmill.operators.rows import stack, stack_labelled
-from shopmill.queries.staging import arrivals
+from shopmill.queries.staging import arrivals, land_files, publish_messages
 from shopmill.session import concurrently
 from shopmill.sources.archive import Archive
 from shopmill.sources.audit_log import require_success
@@ -57,7 +58,7 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_quarantined_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected transactions that reach silver once their numbers and dates are mended."""
     lake = Lake.scratch(spark)
-    next(arrivals(lake, data_dir, [TRANSACTIONS], groups=[]))
+    publish_messages(lake, data_dir, [TRANSACTIONS])
     load = FactLoad(lake, TRANSACTIONS)
     require_success(load.run(), Recovery(lake, TRANSACTIONS).run())
     position = ["msg_partition", "msg_offset"]
@@ -65,6 +66,23 @@ def recover_quarantined_transactions(spark: SparkSession, data_dir: str) -> Data
     return recovered.select(*position, *TRANSACTIONS.columns, "bad_fields")
 
 
+def backfill_orders_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that silver gets from the weekly exports because the topic never brought them."""
+    lake, exports = Lake.scratch(spark), Feed(ORDERS, "json")
+
+    def load_topic() -> None:
+        publish_messages(lake, data_dir, [ORDERS])
+        require_success(FactLoad(lake, ORDERS).run())
+
+    def load_exports() -> None:
+        land_files(lake, data_dir, [exports])
+        ingest(lake, exports)
+
+    concurrently(spark, [load_topic, load_exports])
+    require_success(backfill(lake, ORDERS))
+    return lake.facts(ORDERS.name).read().where(F.isnull("msg_offset")).select(*ORDERS.columns)
+
+
 def decode_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction message as typed columns, with nulls for whatever cannot be read."""
     decoded = decode_messages(Archive(spark, data_dir).messages(TRANSACTIONS), TRANSACTIONS)

@@ -5,6 +5,7 @@ from shopmill.queries.formats_sql import (
     ACCEPTED_TRANSACTIONS,
     DECODED_ORDERS,
     DECODED_TRANSACTIONS,
+    ORDER_LINES,
     read_text,
 )
 
@@ -47,6 +48,11 @@ WHERE (units IS NULL) = (quantity IS NULL) AND (amount IS NULL) = (price IS NULL
   AND (day IS NULL) = (transaction_date IS NULL)
 """
 
+BACKFILL_ORDERS_FROM_EXPORTS = f"""
+SELECT DISTINCT {_ORDER} FROM ({ORDER_LINES}) ANTI JOIN ({LOAD_ORDERS}) USING (order_id)
+WHERE _rescued_data IS NULL AND order_id IS NOT NULL
+"""
+
 DECODE_JSON_EVENTS = f"""
 SELECT msg_partition, msg_offset, {_TRANSACTION} FROM ({DECODED_TRANSACTIONS})
 """

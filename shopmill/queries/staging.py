@@ -67,6 +67,11 @@ def arrivals(
     return zip(*[replay.arrivals() for replay in concurrently(lake.spark, replays)], strict=True)
 
 
+def publish_messages(lake: Lake, data_dir: str, tables: Sequence[TableSpec]) -> None:
+    """Publish all archived messages of some tables at once."""
+    next(arrivals(lake, data_dir, tables, groups=[]))
+
+
 def consume_with_restart(consumer: Consumer, data_dir: str, *tables: TableSpec) -> DataFrame:
     """Run a consumer over the first half of the messages, stop it, and restart it for the rest."""
     for _ in arrivals(consumer.lake, data_dir, tables):

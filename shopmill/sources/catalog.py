@@ -33,8 +33,10 @@ def register_table(
 ) -> None:
     """Create an external table over ``path`` unless the name is taken. No file is touched.
 
-    Without ``schema``, Spark reads it from the files.
+    Without ``schema``, Spark reads it and any partition columns from the files.
     """
+    if spark.catalog.tableExists(name):
+        return
     clauses = [f"CREATE TABLE IF NOT EXISTS {name}"]
     if schema is not None:
         clauses.append(f"({_column_list(schema.fields)})")
@@ -46,10 +48,19 @@ def register_table(
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
     clauses.append(f"LOCATION {_location(spark, path)}")
     spark.sql(" ".join(clauses))
-    if partition_by and files.children(spark, path):
+    if (partition_by or schema is None) and files.any_match(spark, f"{path}/*=*"):
         spark.catalog.recoverPartitions(name)
 
 
+def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Make ``name`` stand for the files at ``path``, whatever files it stood for before."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(spark, path)}")
+        add_missing_columns(spark, name, schema)
+    else:
+        register_table(spark, name, path, schema)
+
+
 def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> None:
     """Widen a named table to ``schema``. Existing files read the new columns as null."""
     known = spark.table(name).columns

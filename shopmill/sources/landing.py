@@ -6,7 +6,7 @@ it came. Large files are split between tasks as usual.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.csv_text import is_blank
@@ -23,49 +23,66 @@ PATH = "_path"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under ``folder``, with its ``_source_file``."""
-    return _with_origin(spark.read.text(folder, recursiveFileLookup=True))
+    """Every line of every file under ``folder``."""
+    return _located(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream that delivers each file once."""
     reader = spark.readStream.options(**files.stream_options(spark, batch_bytes))
-    return _with_origin(reader.text(folder, recursiveFileLookup=True))
+    return _located(reader.text(folder, recursiveFileLookup=True))
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not blank."""
-    return lines.where(~is_blank(F.col(LINE))).select(PATH, SOURCE_FILE, LINE)
+def non_blank(lines: DataFrame) -> DataFrame:
+    return lines.where(~is_blank(F.col(LINE))).select(PATH, LINE)
 
 
-def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate line 1 of each file from its other non-blank lines.
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Line 1 of each file, given the lines as they come from the scan."""
+    return _openings(_numbered(lines)).agg(F.min_by(LINE, "position").alias(LINE))
 
-    A header is known by its position alone, so a copy of it further down stays a record.
-    ``lines`` must come straight from the files: a scan yields its rows in the same order every
-    time, which keeps the positions stable when a task is repeated.
+
+def without_headers(batch: DataFrame) -> DataFrame:
+    """The non-blank lines of a micro-batch, except line 1 of each file.
+
+    A header is known by its position alone, so a copy of it further down stays a record. The
+    batch is scanned twice, which is sound because its partitions were fixed when it was planned.
+    An ordinary read will not do: it is split anew whenever the number of executors changes.
     """
-    numbered = lines.withColumn("position", F.monotonically_increasing_id())
-    opening = numbered.where("in_first_block").groupBy(PATH)
-    starts = measured(opening.agg(F.min("position").alias("position")).select("position"))
-    headers = numbered.join(starts, "position", "left_semi").select(PATH, SOURCE_FILE, LINE)
-    return headers, record_lines(numbered.join(starts, "position", "left_anti"))
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    uri, marker = F.col("_metadata.file_path"), f"/{DELIVERY}="
-    located = text.select(
-        uri.alias(PATH),
-        F.substring_index(uri, marker, -1).alias("_below"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.col("value").alias(LINE),
-    )
+    numbered = _numbered(batch)
+    starts = measured(_openings(numbered).agg(F.min("position").alias("position")).drop(PATH))
+    return non_blank(numbered.join(starts, "position", "left_anti"))
+
+
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """Add ``_source_file``: the name of the row's file, or of the delivery it is a part of."""
     # A name is escaped once in the URI, and a delivery's name once more in its folder's.
     delivery = _unescape(F.substring_index("_below", "/", 1))
     file_name = F.substring_index(PATH, "/", -1)
     name = F.when(F.col("_below") == F.col(PATH), file_name).otherwise(delivery)
-    named = located.withColumn(SOURCE_FILE, name).drop("_below")
-    return named.withColumn(SOURCE_FILE, _unescape(F.col(SOURCE_FILE)))
+    return (
+        rows.withColumn("_below", F.substring_index(PATH, f"/{DELIVERY}=", -1))
+        .withColumn(SOURCE_FILE, name)
+        .withColumn(SOURCE_FILE, _unescape(F.col(SOURCE_FILE)))
+        .drop("_below")
+    )
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        f"_metadata.file_path AS {PATH}",
+        "_metadata.file_block_start = 0 AS in_first_block",
+        f"value AS {LINE}",
+    )
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A task reads its lines in the same order every time, so a retry numbers them alike."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def _openings(numbered: DataFrame) -> GroupedData:
+    return numbered.where("in_first_block").groupBy(PATH)
 
 
 def _unescape(text: Column) -> Column:

@@ -67,6 +67,12 @@ class SnapshotTable:
             stored = self._read(note) if note else catalog.empty_table(self.spark, schema)
             self._publish(change(stored), batch, note)
 
+    def register(self, name: str) -> None:
+        """Let a name in the catalog stand for the version in force."""
+        note = self._note_in_force()
+        schema = StructType.fromJson(note["schema"])
+        catalog.point_table(self.spark, name, self._location(note), schema)
+
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which a retention policy may delete."""
         in_force = _prefix(self.version())

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopmill.lake import Lake
 from shopmill.operators.decoding import accepted_messages, decode_messages
+from shopmill.sources.audit_log import Outcome
 from shopmill.sources.topics import POSITION, Start, Topic
 from shopmill.streaming.runner import StreamJob
 from shopmill.tables import TableSpec
@@ -54,15 +55,18 @@ class Consumer(ABC):
         """Work off the backlog, or with ``every`` go on until stopped; then audit the outcome."""
 
         def consume() -> tuple[str, int]:
-            if every is None:
-                return "Loaded from the topic", self.drain()
-            self.start(every).awaitTermination()
-            return "Stopped", 0
+            query = self.start(every) if every else self.drain()
+            query.awaitTermination()
+            return "Loaded from the topic", self.count_messages(query)
 
         return self.lake.audit.run(self.name, consume)
 
-    def drain(self) -> int:
-        """Work off what has arrived since the last run, and stop. Returns the messages read."""
+    def count_messages(self, query: StreamingQuery) -> int:
+        """The messages that a run has read, as far as Spark's recent progress reports reach."""
+        return sum(progress.numInputRows for progress in query.recentProgress)
+
+    def drain(self) -> StreamingQuery:
+        """Work off what has arrived since the last run, and return the finished query."""
         return self.job.drain()
 
     def start(self, every: str = "0 seconds") -> StreamingQuery:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+import json
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
-from shopmill.functions.dates import interval, time_literal, within_any
+from shopmill.functions.dates import interval, time_literal, within_days
 from shopmill.functions.money import line_total
 from shopmill.operators.joins import pair_within
 from shopmill.session import cached
@@ -63,10 +64,12 @@ class ChargedOrders(OrdersAndCharges):
     def store(self, batch: DataFrame, label: str) -> None:
         seen = self.lake.batches("state", self.name)
         written = Observation()
-        days = F.collect_set(F.col("msg_time").cast("date").cast("string"))
-        seen.write(batch.observe(written, F.array_join(days, " ").alias("days")), label)
+        days = F.collect_set(F.unix_date(F.col("msg_time").cast("date")))
+        seen.write(batch.observe(written, F.to_json(days).alias("days")), label)
 
-        near = _near([date.fromisoformat(day) for day in written.get["days"].split()])
+        reach = max(EARLY_CHARGE, PAYMENT_TERM).days + 1
+        around = [(day - reach, day + reach + 1) for day in json.loads(written.get["days"])]
+        near = within_days("msg_time", around)
         new, earlier = seen.read_batch(label), seen.read_without(label).where(near)
         pairs = _pairs(new, earlier.unionByName(new)).unionByName(_pairs(earlier, new))
         self.lake.batches("silver", self.name).write(pairs, label)
@@ -155,14 +158,6 @@ class UnpaidOrders(OrdersAndCharges):
         return clock, latest_charge
 
 
-def _near(days: list[date]) -> Column:
-    """True for messages close enough in time to have a partner on one of the days."""
-    reach = max(EARLY_CHARGE, PAYMENT_TERM)
-    midnights = [datetime.combine(day, time()) for day in days]
-    ranges = [(midnight - reach, midnight + timedelta(days=1) + reach) for midnight in midnights]
-    return within_any("msg_time", ranges)
-
-
 def _pairs(with_orders: DataFrame, with_charges: DataFrame) -> DataFrame:
     """Match the orders among the first messages with the charges among the second."""
 

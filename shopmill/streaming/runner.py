@@ -22,7 +22,8 @@ SMALL_STATE = {_PARTITIONS: "2"}
 _MOUNTED_CHECKPOINT = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
 }
 
@@ -55,11 +56,11 @@ class StreamJob:
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def drain(self) -> int:
-        """Work off what has arrived since the last run, and stop. Returns the rows read."""
+    def drain(self) -> StreamingQuery:
+        """Work off what has arrived since the last run, and return the finished query."""
         query = self._start(availableNow=True)
         query.awaitTermination()
-        return sum(progress.numInputRows for progress in query.recentProgress)
+        return query
 
     def start(self, every: str = "0 seconds") -> StreamingQuery:
         """Keep running in the background until the returned query is stopped."""

@@ -77,5 +77,5 @@ def test_broker_records_reach_a_job_as_messages(spark, tmp_path, start):
     assert row[:4] == (3, 2**40, datetime(2025, 3, 9, 2, 30, 0, 1), "O1")
     options = json.loads(row.options)
     assert BROKER.connection_options().items() <= options.items()
-    subscription = [options[key] for key in ("subscribe", "startingoffsets", "maxoffsetspertrigger")]
-    assert subscription == ["shop.orders", start.value, "500"]
+    assert options["subscribe"] == "shop.orders"
+    assert (options["startingoffsets"], options["maxoffsetspertrigger"]) == (start.value, "500")

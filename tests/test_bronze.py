@@ -71,6 +71,14 @@ def test_a_strict_feed_puts_each_line_in_bronze_or_in_the_quarantine(lake):
     assert_rows(rejected.select("line_text", "reason"), faults.items())
 
 
+def test_reading_by_header_follows_reordered_and_missing_columns(lake):
+    land(lake, "products", "a.csv", "price,product_id", "1.5,P1")
+    land(lake, "products", "b.csv", "product_id,brand", "P2,Acme")
+    ingest(lake, Feed(PRODUCTS, by_header=True))
+    stored = lake.bronze("products").read().select(*PRODUCTS.columns, "_rescued_data")
+    assert_rows(stored, [("P1", None, None, 1.5, None), ("P2", None, None, None, "P2,Acme")])
+
+
 def test_failing_feeds_are_reported_and_stop_no_other(lake):
     land(lake, "products", "a.csv", "header", "P1,a,b,1")
     land(lake, "orders", "a.xml", "<order/>")

@@ -21,7 +21,7 @@ from tests.support import DAY_ONE, assert_rows, executed_plan, frame, message
 
 
 def test_every_short_line_splits_like_the_csv_module(spark):
-    lines = ["".join(line) for size in range(1, 7) for line in itertools.product('a," ', repeat=size)]
+    lines = ["".join(line) for n in range(1, 7) for line in itertools.product('a," ', repeat=n)]
     fields = F.transform(split_fields(F.col("line")), field_text)
     split = frame(spark, [(line,) for line in lines], "line string").select("line", fields)
     assert_rows(split, [(line, [f or None for f in next(csv.reader([line]))]) for line in lines])

@@ -68,7 +68,7 @@ def test_active_customers_are_within_five_percent(spark, data_dir):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
-    lines = silver(data_dir, "transactions").dropna(subset=["order_id", "total", "transaction_date"])
+    lines = silver(data_dir, "transactions")[["order_id", "total", "transaction_date"]].dropna()
     orders = lines.groupby("order_id").agg(total=("total", "sum"), day=("transaction_date", "min"))
     months = orders.groupby([orders.day.dt.year, orders.day.dt.month]).total.apply(sorted)
     found = estimates.approx_order_value_quantiles(spark, data_dir).collect()
@@ -145,7 +145,8 @@ def test_segmented_customers_have_their_exact_measures(spark, data_dir):
     distinct = orders.groupby(["customer_id", "order_id"], as_index=False).order_date.max()
     distinct["total"] = distinct.order_id.map(totals)
     distinct["age"] = (pd.Timestamp("2025-04-01") - distinct.order_date).dt.days
-    expected = distinct.groupby("customer_id").agg({"age": "min", "order_id": "size", "total": "sum"})
+    measures = {"age": "min", "order_id": "size", "total": "sum"}
+    expected = distinct.groupby("customer_id").agg(measures)
     assert_rows(estimates.customer_segments(spark, data_dir).drop("segment"), expected.itertuples())
 
 

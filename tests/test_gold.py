@@ -66,14 +66,14 @@ def test_a_refresh_rewrites_only_the_touched_months_and_can_be_repeated(spark, l
         return kpis.monthly_active_customers(Star.of(orders=rows))
 
     old = orders(("C1", date(2024, 1, 31)), ("C1", date(2025, 1, 1)), ("C1", None))
-    new = orders(("C1", date(2025, 1, 31)), ("C2", date(2025, 2, 1)), ("C2", None))
+    new = orders(("C1", date(2025, 1, 31)), ("C2", date.max), ("C2", None))
     mart = lake.mart("active")
     mart.replace_periods(summarize(old))
     untouched = data_files(f"{mart.path}/year=2024")
     for _ in range(2):
         assert gold.refresh_months(mart, summarize, old.union(new), new, "order_date") == 3
     assert untouched and data_files(f"{mart.path}/year=2024") == untouched
-    assert_rows(mart.read(), [(1, 2024, 1), (1, 2025, 1), (1, 2025, 2), (2, None, None)])
+    assert_rows(mart.read(), [(1, 2024, 1), (1, 2025, 1), (1, 9999, 12), (2, None, None)])
 
 
 def test_the_flow_stops_before_gold_if_a_load_fails(lake):

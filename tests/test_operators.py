@@ -5,13 +5,13 @@ from __future__ import annotations
 import itertools
 import random
 from collections import Counter
-from datetime import date, timedelta
+from datetime import timedelta
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopmill.functions.dates import within_any
+from shopmill.functions.dates import within_days
 from shopmill.operators.components import connected_components
 from shopmill.operators.itemsets import frequent_itemsets
 from shopmill.operators.joins import lookup, pair_up, pair_within
@@ -126,14 +126,11 @@ def test_the_nearest_time_is_found_within_and_across_hours(spark, later):
     assert_rows(found, [(key, time, ok, nearest(key, time)) for key, time, ok in rows])
 
 
-def test_date_ranges_may_overlap_touch_or_be_absent(spark):
-    days = frame(spark, [(date(2025, 1, day),) for day in range(1, 13)], "day date")
-    ranges = [(date(2025, 1, a), date(2025, 1, b)) for a, b in [(9, 10), (2, 6), (3, 4), (6, 7)]]
-    assert {row.day.day for row in days.where(within_any("day", ranges)).collect()} == {
-        *range(2, 7),
-        9,
-    }
-    assert days.where(within_any("day", [])).isEmpty()
+def test_day_ranges_may_overlap_touch_or_be_absent(spark):
+    days = spark.range(12).selectExpr("id", "date_from_unix_date(int(id)) AS day")
+    chosen = days.where(within_days("day", [(9, 10), (2, 6), (3, 4), (6, 7)]))
+    assert {row.id for row in chosen.collect()} == {2, 3, 4, 5, 6, 9}
+    assert days.where(within_days("day", [])).isEmpty()
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(shuffling_spark):

@@ -54,7 +54,7 @@ def test_orders_shared_by_a_crowd_are_not_multiplied_out(spark):
     size = 20_000
     people = spark.range(size).selectExpr("id", "string(id) AS customer_id", "date(NULL) AS day")
     orders = people.selectExpr(
-        "customer_id", "explode(array('A', if(id % 2 = 1, 'B', 'A'), customer_id)) AS order_id", "day"
+        "*", "explode(array('A', if(id % 2 = 1, 'B', 'A'), customer_id)) AS order_id"
     )
     lines = spark.range(size).selectExpr(
         "stack(3, 'A', id, 'B', id + 10000, string(id), id * 2) AS (order_id, product)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shopmill.jobs.bronze import Feed, ingest
-from shopmill.jobs.recovery import Recovery
+from shopmill.jobs.recovery import Recovery, backfill
 from shopmill.jobs.silver import FactLoad, extend_dated_history, load_dimension
 from shopmill.lake import Lake
 from shopmill.operators import scd1, scd2
@@ -46,8 +46,8 @@ def test_a_type_1_load_overwrites_measures_quarantines_and_audits(lake):
     assert_rows(lake.silver(CUSTOMERS), [("C1", "Ann", None, None), ("C2", "Bo", None, None)])
     rejected = lake.quarantine("silver", "customers").read().select("name", "reason")
     assert_rows(rejected, [("Nobody", "null_key"), ("Cy", "rescued")])
-    counts = lake.quality("customers").read().where("column_name IS NULL").orderBy("batch", "metric")
-    assert [row.metric_value for row in counts.collect()] == [1, 4, 0, 2]
+    counts = lake.quality("customers").read().where("column_name IS NULL")
+    assert [row.metric_value for row in counts.sort("batch", "metric").collect()] == [1, 4, 0, 2]
     trail = lake.audit.read().select("status", "message", "record_count")
     assert_rows(trail, [("success", "Loaded with SCD1", count) for count in (4, 2, 0)])
 
@@ -71,7 +71,8 @@ def test_a_type_2_load_expires_and_inserts_only_on_change(lake):
 def test_a_dimension_can_gain_a_column(lake, table):
     deliver(lake, table, 1, "X1,a,b,")
     assert deliver(lake, table.widened(note=StringType()), 2, "X2,a,b,,new").succeeded
-    assert_rows(lake.silver(table).select(*table.keys, "note"), [("X1", None), ("X2", "new")])
+    for rows in (lake.silver(table), lake.spark.table(f"{lake.name}_silver.{table.name}")):
+        assert_rows(rows.select(*table.keys, "note"), [("X1", None), ("X2", "new")])
 
 
 def test_a_wrong_schema_is_audited_and_leaves_the_target_alone(lake, tmp_path):
@@ -119,9 +120,10 @@ def test_a_dated_history_is_the_same_load_by_load_and_all_at_once(spark, lake, o
 
 
 def test_a_fact_load_stores_everything_once_across_a_crash(lake):
-    publish(lake, "orders", [message(0, hours(0), {"order_id": "O1"}), message(1, hours(0), None)])
+    order = {"order_id": "O1"}
+    publish(lake, "orders", [message(0, hours(0), order), message(1, hours(0), None)])
     assert FactLoad(lake, ORDERS).run().record_count == 2
-    publish(lake, "orders", [message(2, hours(1), {"order_id": "O1"}), message(3, hours(1), b"\xff")])
+    publish(lake, "orders", [message(2, hours(1), order), message(3, hours(1), b"\xff")])
     crash_before_commit(FactLoad(lake, ORDERS).job)
     assert lake.silver(ORDERS).count() == 2
     assert [FactLoad(lake, ORDERS).run().record_count for _ in range(2)] == [2, 0]
@@ -152,6 +154,18 @@ def test_mendable_messages_are_recovered_once_and_the_others_stay_out(lake):
     assert_rows(Recovery(lake, TRANSACTIONS).quarantine.read().select("msg_offset"), [(2,), (3,)])
 
 
+def test_a_backfill_adds_only_what_silver_lacks(lake):
+    publish(lake, "orders", [message(0, hours(0), {"order_id": "O1"})])
+    FactLoad(lake, ORDERS).run()
+    added = []
+    for week, ids in enumerate((["O1", "O2", "O2"], ["O2", "O3"])):
+        land(lake, "orders", f"{week}.json", "{}", *[f'{{"order_id": "{each}"}}' for each in ids])
+        ingest(lake, Feed(ORDERS, "json"))
+        added += [backfill(lake, ORDERS).record_count for _ in range(2)]
+    assert added == [1, 0, 1, 0]
+    assert_rows(lake.silver(ORDERS).select("order_id"), [("O1",), ("O2",), ("O3",)])
+
+
 def test_a_missing_topic_is_audited_as_a_failure(lake):
     assert not FactLoad(lake, ORDERS).run().succeeded
     assert_rows(lake.audit.read().select("table_name", "status"), [("orders", "failed")])

@@ -95,9 +95,11 @@ def test_a_partitioned_mart_is_replaced_whole_but_refuses_empty_partition_values
         mart.replace(frame(spark, [(5, "")], schema), ["status"])
 
 
-def test_registered_files_read_the_same_by_name(spark, lake, tmp_path):
+@pytest.mark.parametrize("partition_by", [[], ["parity"]])
+def test_registered_files_read_the_same_by_name(spark, lake, tmp_path, partition_by):
     folder = str(tmp_path / "it's here")
-    spark.range(5).write.parquet(folder)
+    numbers = spark.range(5).selectExpr("id", "id % 2 AS parity")
+    numbers.write.partitionBy(*partition_by).parquet(folder)
     before = data_files(folder)
     [name] = {lake.register("bronze", "numbers", folder) for _ in range(2)}
     assert_rows(spark.sql(f"SELECT * FROM {name}"), spark.read.parquet(folder).collect())
