@@ -15,7 +15,7 @@ from shopmill.functions.dates import PERIOD, within_days
 from shopmill.lake import Lake
 from shopmill.operators.rows import stack
 from shopmill.plans import kpis, sales
-from shopmill.plans.star import Star
+from shopmill.plans.star import SharedStar, Star
 from shopmill.session import concurrently
 from shopmill.sources.audit_log import Outcome, attempt
 from shopmill.sources.marts import MartTable
@@ -94,13 +94,12 @@ def publish(lake: Lake, plan: Sequence[Mart] = SAVE_PLAN) -> list[Outcome]:
     Marts are written side by side and share their sums over the transactions. One that fails, or
     that is planned without a KPI, is reported and does not stop the others.
     """
-    star = Star(lake.silver)
+    star = SharedStar(lake.silver)
 
     def publish_one(mart: Mart) -> Outcome:
         return attempt(mart.name, lambda: ("Published", write_mart(lake, mart, star)))
 
-    with star.sharing_sales():
-        outcomes = concurrently(lake.spark, [partial(publish_one, mart) for mart in plan])
+    outcomes = concurrently(lake.spark, [partial(publish_one, mart) for mart in plan])
     lake.audit.record(outcomes)
     return outcomes
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import sys
 from datetime import date
 from functools import partial
@@ -16,13 +15,12 @@ from shopmill.functions.dates import time_literal
 from shopmill.operators.joins import lookup
 from shopmill.plans.kpis import revenue_per_order
 from shopmill.plans.star import Star
-from shopmill.session import cached, concurrently, materialize
+from shopmill.session import concurrently, materialize
 
 MEASURES = ("recency_days", "order_count", "revenue")
 RESTARTS = 2
 # The width of a grid cell, in standard deviations.
 CELL_WIDTH = 0.1
-_CELLS_PER_TASK = 20_000
 
 
 def segment_customers(star: Star, as_of: date, segments: int = 5) -> DataFrame:
@@ -76,17 +74,14 @@ def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[l
     """
     cell = [F.floor(axis / CELL_WIDTH).alias(f"cell_{n}") for n, axis in enumerate(point)]
     means = [F.avg(axis).alias(name) for axis, name in zip(point, MEASURES, strict=True)]
-    grid = customers.groupBy(*cell).agg(*means, F.count("*").alias("weight"))
-    features = VectorAssembler(inputCols=list(MEASURES), outputCol="features")
-    with cached(features.transform(grid).select("features", "weight")) as cells:
-        tasks = math.ceil(cells.count() / _CELLS_PER_TASK)
-        if not tasks:
-            return [[0.0] * len(MEASURES)]
-
-        def fit(seed: int) -> KMeansModel:
-            kmeans = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=40, tol=0.02)
-            return kmeans.fit(cells.coalesce(tasks))
-
-        models = concurrently(cells.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
+    grid = materialize(customers.groupBy(*cell).agg(*means, F.count("*").alias("weight")))
+    if grid.isEmpty():
+        return [[0.0] * len(MEASURES)]
+    cells = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(grid)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="weight", seed=seed, maxIter=40, tol=0.02).fit(cells)
+
+    models = concurrently(cells.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])

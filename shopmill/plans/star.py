@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.money import line_total
 from shopmill.operators.picking import greatest_per_key
+from shopmill.session import materialize
 from shopmill.tables import CUSTOMERS, ORDERS, PRODUCTS, TRANSACTIONS, TableSpec
 
 
@@ -20,8 +20,6 @@ class Star:
 
     def __init__(self, read: Callable[[TableSpec], DataFrame]) -> None:
         self._read = read
-        self._shared: dict[str, DataFrame] | None = None
-        self._lock = threading.Lock()
 
     @classmethod
     def of(cls, **tables: DataFrame) -> Star:
@@ -58,35 +56,40 @@ class Star:
         return greatest_per_key(versions, ["product_id"], ["updated_at"]).drop("updated_at")
 
     @property
-    def sales(self) -> DataFrame:
-        """Dated rows whose ``revenue``, ``quantity`` and ``transactions`` add up to the totals."""
-        return self._lines() if self._shared is None else self.sales_by("transaction_date")
-
-    def sales_by(self, key: str) -> DataFrame:
-        """Those three sums for each transaction date, product id or order id."""
-        if self._shared is None:
-            return self._sums(key)
-        with self._lock:
-            if key not in self._shared:
-                self._shared[key] = self._sums(key).persist()
-            return self._shared[key]
-
-    @contextmanager
-    def sharing_sales(self) -> Iterator[None]:
-        """Cache the sums, so that all KPIs of the same grain share one scan and one shuffle."""
-        shared = self._shared = {}
-        try:
-            yield
-        finally:
-            self._shared = None
-            for sums in shared.values():
-                sums.unpersist()
-
-    def _lines(self) -> DataFrame:
+    def lines(self) -> DataFrame:
+        """The transactions with three measures: ``revenue``, ``quantity`` and ``transactions``."""
         return self.transactions.withColumns(
             {"revenue": line_total(), "transactions": F.isnotnull("transaction_id").cast("long")}
         )
 
-    def _sums(self, key: str) -> DataFrame:
+    @property
+    def sales(self) -> DataFrame:
+        """Dated rows whose measures add up to those of all lines."""
+        return self.lines
+
+    def sales_by(self, key: str) -> DataFrame:
+        """The measures summed for each transaction date, product id or order id."""
         sums = [F.sum(name).alias(name) for name in ("revenue", "quantity", "transactions")]
-        return self._lines().groupBy(key).agg(*sums)
+        return self.lines.groupBy(key).agg(*sums)
+
+
+class SharedStar(Star):
+    """A star for many KPIs at once: all those of one grain share a scan and a shuffle.
+
+    The first thread that needs the sums of a grain writes them to scratch space.
+    """
+
+    def __init__(self, read: Callable[[TableSpec], DataFrame]) -> None:
+        super().__init__(read)
+        self._sums: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
+
+    @property
+    def sales(self) -> DataFrame:
+        return self.sales_by("transaction_date")
+
+    def sales_by(self, key: str) -> DataFrame:
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._sums:
+                self._sums[key] = materialize(super().sales_by(key))
+        return self._sums[key]
