@@ -46,7 +46,8 @@ def load_dimension(
 
     The dimension changes in one step or not at all, and is created if it is missing. Rows without
     a key go to the quarantine; with ``reject_rescued``, so do rows that did not fit the schema.
-    ``source`` names another bronze folder than the lake's own.
+    ``source`` names another bronze folder than the lake's own. Files that a later run finds count
+    as later deliveries.
     """
     if table.strategy is Strategy.APPEND:
         raise ValueError(f"{table.name} is not a dimension.")
@@ -157,6 +158,8 @@ class FactLoad(Consumer):
 
     def store(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
+            # Counting fills the cache, so the three writes do not each decode the messages.
+            messages = batch.count()
             accepted = batch.where(F.isnull(FAULT)).select(*self.table.columns, *POSITION)
             rejected = batch.where(F.isnotnull(FAULT)).selectExpr(
                 *MESSAGE_SCHEMA.names, f"{FAULT} AS reason", f"{BAD_FIELDS} AS bad_fields"
@@ -166,8 +169,8 @@ class FactLoad(Consumer):
                 lambda: self.quarantine.write(rejected, label),
                 lambda: store_quality(self.lake.quality(self.name), self.table, batch, label),
             ]
-            stored, set_aside, _ = concurrently(self.lake.spark, writes)
-        self._messages += stored + set_aside
+            concurrently(self.lake.spark, writes)
+        self._messages += messages
 
     def read(self) -> DataFrame:
         return self.lake.silver(self.table)

@@ -7,6 +7,7 @@ in a sample and salt them. The sample decides only how rows are spread, never wh
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -14,17 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.dates import interval
-from shopmill.session import is_small
+from shopmill.session import is_small, shuffle_partitions
 
-# Session setting: a key with at least this many rows is spread over many tasks.
+# Session setting: a key with fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = "spark.shopmill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
+_SAMPLED_ROWS_OF_HOT_KEY = 100
 # A key that is not among this many largest holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
-_SAMPLED_ROWS_OF_HOT_KEY = 100
+# Hot keys are cut so finely that a task can get a few pieces without standing out.
+_PIECES_PER_TASK = 4
 
 _SALT = "_salt"
 
+# The ``xxhash64`` of each hot key, and the number of pieces to cut it into.
+HotKeys = dict[int, int]
+
 
 def lookup(
     rows: DataFrame,
@@ -38,13 +44,13 @@ def lookup(
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'; null keys match nothing. If the table
     is within the session's broadcast threshold, Spark broadcasts it. Otherwise the rows of each
-    hot key are spread over all tasks, and the table's row for that key is copied to each.
+    hot key are cut into pieces, and every piece gets a copy of the table's row for that key.
     ``skew_of`` is a cheaper DataFrame with the same hot keys as ``rows``, to sample in its place.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    hot = [] if is_small(table) else hot_keys(rows if skew_of is None else skew_of, keys)
-    return _salted_join(rows, table, keys, how, hot, [])
+    hot = {} if is_small(table) else hot_keys(rows if skew_of is None else skew_of, keys)
+    return _salted_join(rows, table, keys, how, hot, {})
 
 
 def pair_up(
@@ -58,8 +64,11 @@ def pair_up(
     if is_small(left) or is_small(right):
         return left.join(right, list(keys))
     hot_left, hot_right = (hot_keys(side, keys) for side in skew_of or (left, right))
-    only_right = [key for key in hot_right if key not in hot_left]
-    return _salted_join(left, right, keys, "inner", hot_left, only_right)
+    for key in hot_left.keys() & hot_right.keys():
+        # Its pairs far outnumber its rows, so all tasks have to share them.
+        hot_left[key] = shuffle_partitions(left.sparkSession) * _PIECES_PER_TASK
+        del hot_right[key]
+    return _salted_join(left, right, keys, "inner", hot_left, hot_right)
 
 
 def pair_within(
@@ -90,22 +99,22 @@ def pair_within(
     return pairs.where(event_time.between(opens, closes)).drop("_slot")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of at most a thousand keys that have too many rows for one task."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that would weigh noticeably on the task they are shuffled to."""
     if is_small(rows):
-        return []
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+        return {}
+    spark = rows.sparkSession
+    hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
-    largest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
-    return [row.key for row in largest]
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
+    large = sample.rollup("key").count().where(F.col("count") >= hot_rows * fraction)
+    sizes = dict(large.orderBy(F.desc("count"), "key").take(_MAX_HOT_KEYS + 1))
+    piece = sizes.pop(None, 0) / shuffle_partitions(spark) / _PIECES_PER_TASK
+    return {key: math.ceil(size / piece) for key, size in sizes.items() if size > piece}
+
+
+def is_among(keys: Sequence[str], hot: HotKeys) -> Column:
+    return F.xxhash64(*keys).isin(list(hot))
 
 
 def _salted_join(
@@ -113,24 +122,26 @@ def _salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_left: list[int],
-    hot_right: list[int],
+    hot_left: HotKeys,
+    hot_right: HotKeys,
 ) -> DataFrame:
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
-    ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = _with_salt(left, keys, ways, spread=hot_left, copied=hot_right)
-    right = _with_salt(right, keys, ways, spread=hot_right, copied=hot_left)
+    left = _with_salt(left, keys, cut=hot_left, copied=hot_right)
+    right = _with_salt(right, keys, cut=hot_right, copied=hot_left)
     return left.join(right, [*keys, _SALT], how).drop(_SALT)
 
 
-def _with_salt(
-    rows: DataFrame, keys: Sequence[str], ways: int, spread: list[int], copied: list[int]
-) -> DataFrame:
+def _with_salt(rows: DataFrame, keys: Sequence[str], cut: HotKeys, copied: HotKeys) -> DataFrame:
     """The salt is the input partition: it tells equal rows apart and is the same on a retry."""
-    key = F.xxhash64(*keys)
-    own = F.when(key.isin(spread), F.spark_partition_id() % ways).otherwise(0)
+    salt = F.spark_partition_id() % _pieces(keys, cut) if cut else F.lit(0)
+    salted = rows.withColumn(_SALT, salt)
     if not copied:
-        return rows.withColumn(_SALT, own)
-    salts = F.when(key.isin(copied), F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(own))
-    return rows.withColumn(_SALT, salts).withColumn(_SALT, F.explode(_SALT))
+        return salted
+    last = F.col(_SALT) + _pieces(keys, copied) - 1
+    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+
+
+def _pieces(keys: Sequence[str], hot: HotKeys) -> Column:
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {pieces}' for key, pieces in hot.items())})")
+    return F.when(is_among(keys, hot), by_hash[F.xxhash64(*keys)]).otherwise(1)

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, MapType, StringType
 
 from shopmill.functions.columns import any_null, names_where
 from shopmill.functions.json_text import parse_sealed, sealed_record
-from shopmill.operators.joins import hot_keys
+from shopmill.operators.joins import hot_keys, is_among
 from shopmill.tables import RESCUED_DATA, SOURCE_FILE, TableSpec, schema_of
 
 NULL_COUNTS = "null_counts"
@@ -88,7 +88,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], identifier: str) -> Data
             F.count(identifier).alias("distinct_ids"),
         )
 
-    is_hot = F.xxhash64(*keys).isin(hot_keys(rows, keys))
+    is_hot = is_among(keys, hot_keys(rows, keys))
     occurrences = F.count("*").over(Window.partitionBy(*keys))
     ordinary = rows.where(~is_hot).withColumn("_occurrences", occurrences).where("_occurrences > 1")
     return roll_up(ordinary).unionByName(roll_up(rows.where(is_hot))).where("row_count > 1")

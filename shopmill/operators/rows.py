@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.functions.dates import hour_start
+from shopmill.session import shuffle_partitions
 
 _CHUNK_ROWS = 10_000
 _TIE_CELLS = 256
@@ -33,7 +34,7 @@ def number_rows(rows: DataFrame, copies: str, name: str, chunk: int = _CHUNK_ROW
     return (
         rows.where(count > 0)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, first)
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, first)
         .withColumn(name, F.explode(F.sequence(first, F.least(count, first + chunk - 1))))
         .drop(copies, "_first")
     )

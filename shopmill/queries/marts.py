@@ -18,6 +18,7 @@ from shopmill.queries.staging import RUN_TIME, lake_with_silver, land_files, pub
 from shopmill.session import concurrently, materialize
 from shopmill.sources.archive import Archive
 from shopmill.sources.audit_log import require_success
+from shopmill.sources.topics import spread
 from shopmill.tables import CUSTOMERS, ORDERS, PRODUCTS, TABLES, TRANSACTIONS, TableSpec
 
 
@@ -93,7 +94,7 @@ def _refreshed(
 ) -> DataFrame:
     archive, mart = Archive(spark, data_dir), Lake.scratch(spark).mart(summarize.__name__)
     old = archive.silver(table).withColumn("msg_offset", F.lit(None).cast("long"))
-    received = accepted_messages(archive.messages(table), table).select(*old.columns)
+    received = accepted_messages(spread(archive.messages(table)), table).select(*old.columns)
     steps = [lambda: materialize(received), lambda: mart.replace_periods(summarize(old))]
     new, _ = concurrently(spark, steps)
     gold.refresh_months(mart, summarize, old.unionByName(new), new, date_column)

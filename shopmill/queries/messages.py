@@ -21,7 +21,7 @@ from shopmill.queries.staging import arrivals, land_files, publish_messages
 from shopmill.session import concurrently
 from shopmill.sources.archive import Archive
 from shopmill.sources.audit_log import require_success
-from shopmill.sources.topics import Start
+from shopmill.sources.topics import Start, spread
 from shopmill.streaming.consumer import MessageLog
 from shopmill.streaming.receipts import Receipts
 from shopmill.streaming.runner import StreamJob
@@ -85,7 +85,8 @@ def backfill_orders_from_exports(spark: SparkSession, data_dir: str) -> DataFram
 
 def decode_json_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction message as typed columns, with nulls for whatever cannot be read."""
-    decoded = decode_messages(Archive(spark, data_dir).messages(TRANSACTIONS), TRANSACTIONS)
+    messages = spread(Archive(spark, data_dir).messages(TRANSACTIONS))
+    decoded = decode_messages(messages, TRANSACTIONS)
     return decoded.select("msg_partition", "msg_offset", *TRANSACTIONS.columns)
 
 

@@ -18,6 +18,7 @@ from shopmill.sources import files
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 8
 
 _conf_lock = threading.RLock()
@@ -73,10 +74,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    with _conf_lock:
+        return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a plain read is the size of the files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark estimates ``rows`` to be within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.dates import time_literal
 from shopmill.sources import files
 from shopmill.sources.landing import DELIVERY
-from shopmill.sources.topics import MESSAGE_SCHEMA, SEGMENT, FolderTopic
+from shopmill.sources.topics import MESSAGE_SCHEMA, SEGMENT, FolderTopic, spread
 
 LINES_PER_PART = 500_000
 
@@ -83,7 +83,8 @@ class MessageReplay:
         """Group messages by ``msg_time``; each of ``cuts`` starts a new group."""
         spark = messages.sparkSession
         passed = [(F.col("msg_time") >= time_literal(cut)).cast("int") for cut in cuts]
-        grouped = messages.select(*MESSAGE_SCHEMA.names, sum(passed, F.lit(0)).alias(SEGMENT))
+        group = sum(passed, F.lit(0)).alias(SEGMENT)
+        grouped = spread(messages).select(*MESSAGE_SCHEMA.names, group)
         waiting = _beside(topic.path)
         grouped.write.partitionBy(SEGMENT).parquet(waiting)
         files.make_folder(spark, topic.path)

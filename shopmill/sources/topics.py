@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, TimestampNTZType
 
+from shopmill.session import estimated_bytes
 from shopmill.sources import files
 from shopmill.tables import extended, schema_of
 
@@ -24,6 +25,21 @@ MESSAGE_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
 SEGMENT = "segment"
 
+_WORTH_A_TASK_BYTES = 256 * 2**10
+_SPLITS_WELL_BYTES = 4 * 2**20
+
+
+def spread(messages: DataFrame) -> DataFrame:
+    """Share stored messages out among the cores if their files are too small to split that far.
+
+    Messages compress well but are costly to decode. A large input is left as it is.
+    """
+    cores, size = messages.sparkSession.sparkContext.defaultParallelism, estimated_bytes(messages)
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    if tasks < 2 or size > cores * _SPLITS_WELL_BYTES:
+        return messages
+    return messages.repartition(tasks, *POSITION)
+
 
 class Start(Enum):
     """Where a consumer without saved progress begins."""

@@ -8,14 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopmill.session import scoped_settings, unless_set
+from shopmill.session import SHUFFLE_PARTITIONS, scoped_settings, unless_set
 from shopmill.sources import files
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # State with one row for each calendar day stays tiny however many messages there are, and every
 # partition of it costs files in every batch.
-SMALL_STATE = {_PARTITIONS: "2"}
+SMALL_STATE = {SHUFFLE_PARTITIONS: "2"}
 
 # On a mounted file system, renames are atomic and files have checksums already. Spark's own
 # safeguards would start several processes for every checkpoint file there.
@@ -31,7 +29,7 @@ _MOUNTED_CHECKPOINT = {
 def keyed_state(spark: SparkSession) -> dict[str, str]:
     """Settings for state with one row for each id: it lives on disk, in RocksDB."""
     defaults = {
-        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
+        SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

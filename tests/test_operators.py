@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.dates import within_days
 from shopmill.operators.components import connected_components
 from shopmill.operators.itemsets import frequent_itemsets
-from shopmill.operators.joins import lookup, pair_up, pair_within
+from shopmill.operators.joins import hot_keys, lookup, pair_up, pair_within
 from shopmill.operators.picking import greatest_per_key
 from shopmill.operators.rows import number_rows, with_count_rank, with_nearest_time
 from shopmill.session import scoped_settings
@@ -50,6 +50,12 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(shuffling_spark, hot):
     assert largest_share(lookup(rows, table, ["key"])) < 1 / 4
 
 
+def test_only_keys_that_matter_to_a_task_are_cut_and_only_as_needed(shuffling_spark):
+    keys = shuffling_spark.range(3_200).selectExpr("CASE WHEN id < 1000 THEN -1 ELSE id % 50 END k")
+    assert list(hot_keys(keys, ["k"]).values()) == [10]
+    assert list(hot_keys(keys.where("k = -1"), ["k"]).values()) == [32]
+
+
 def test_a_lookup_broadcasts_only_within_the_threshold(spark, shuffling_spark):
     def plan(session):
         return executed_plan(lookup(skewed(session, "7"), session.range(9).toDF("key"), ["key"]))
