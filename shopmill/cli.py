@@ -6,19 +6,24 @@ import argparse
 import os
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from shopmill.jobs import gold
 from shopmill.jobs.bronze import Feed, ingest_all
 from shopmill.jobs.medallion import run_medallion
 from shopmill.jobs.recovery import Recovery, backfill
+from shopmill.jobs.refresh import refresh
 from shopmill.jobs.silver import FactLoad, load_dimension, repair_dimension
 from shopmill.lake import ZONES, Lake
 from shopmill.session import build_session
 from shopmill.sources.audit_log import Outcome
 from shopmill.sources.broker import Broker, BrokerTopic
 from shopmill.sources.topics import Start, Topic
+from shopmill.streaming.consumer import MessageLog
 from shopmill.streaming.keyed import CurrentOrders, UniqueTransactions
 from shopmill.streaming.payments import ChargedOrders, UnpaidOrders
+from shopmill.streaming.quality import WeeklyQuality
+from shopmill.streaming.receipts import Receipts
 from shopmill.streaming.totals import DailyRevenue, HourlyCategoryRevenue, LateArrivals
 from shopmill.tables import ORDERS, PRODUCTS, TABLES, TRANSACTIONS, Strategy
 
@@ -26,18 +31,21 @@ from shopmill.tables import ORDERS, PRODUCTS, TABLES, TRANSACTIONS, Strategy
 USERNAME_VARIABLE = "SHOPMILL_BROKER_USERNAME"
 PASSWORD_VARIABLE = "SHOPMILL_BROKER_PASSWORD"
 
-_MARTS = {mart.name: mart for mart in (*gold.SAVE_PLAN, gold.DAILY_ORDERS, gold.WIDE_SALES)}
+_FACTS = (ORDERS, TRANSACTIONS)
+_CONSUMERS = (
+    ChargedOrders,
+    CurrentOrders,
+    DailyRevenue,
+    HourlyCategoryRevenue,
+    LateArrivals,
+    UniqueTransactions,
+    UnpaidOrders,
+)
 _STREAMS = {
-    consumer.name: consumer
-    for consumer in (
-        ChargedOrders,
-        CurrentOrders,
-        DailyRevenue,
-        HourlyCategoryRevenue,
-        LateArrivals,
-        UniqueTransactions,
-        UnpaidOrders,
-    )
+    **{consumer.name: consumer for consumer in _CONSUMERS},
+    **{f"{table.name}_messages": partial(MessageLog, table=table) for table in _FACTS},
+    **{f"weekly_{table.name}": partial(WeeklyQuality, table=table) for table in _FACTS},
+    "receipts": partial(Receipts, tables=_FACTS),
 }
 
 
@@ -79,17 +87,21 @@ def _recover(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     return [Recovery(lake, TABLES[name]).run() for name in options.tables]
 
 
+def _refresh(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
+    return [refresh(lake, TABLES[name]) for name in options.tables]
+
+
 def _repair(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     return [repair_dimension(lake, PRODUCTS, options.run_time)]
 
 
 def _publish(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
-    chosen = [_MARTS.get(name, gold.Mart(name, kpi=None)) for name in options.marts]
+    chosen = [gold.MARTS.get(name, gold.Mart(name, kpi=None)) for name in options.marts]
     return gold.publish(lake, chosen or gold.SAVE_PLAN)
 
 
 def _stream(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
-    consumer = _STREAMS[options.job](lake, _topics(options), Start(options.start))
+    consumer = _STREAMS[options.job](lake, topics=_topics(options), start=Start(options.start))
     return [consumer.run(options.every)]
 
 
@@ -139,13 +151,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("tables", nargs="+", choices=list(TABLES))
     load.set_defaults(command=_load)
 
-    exports = commands.add_parser("backfill", help="add the facts that only bronze has to silver")
-    exports.add_argument("tables", nargs="+", choices=[ORDERS.name, TRANSACTIONS.name])
-    exports.set_defaults(command=_backfill)
-
-    recover = commands.add_parser("recover", help="mend quarantined messages and load them")
-    recover.add_argument("tables", nargs="+", choices=[ORDERS.name, TRANSACTIONS.name])
-    recover.set_defaults(command=_recover)
+    for name, command, summary in (
+        ("backfill", _backfill, "add the facts that only bronze has to silver"),
+        ("recover", _recover, "mend quarantined messages and load them"),
+        ("refresh", _refresh, "rewrite the months of the marts that new facts touch"),
+    ):
+        on_facts = commands.add_parser(name, help=summary)
+        on_facts.add_argument("tables", nargs="+", choices=[table.name for table in _FACTS])
+        on_facts.set_defaults(command=command)
 
     repair = commands.add_parser("repair", help="give every product one current version")
     repair.set_defaults(command=_repair)

@@ -1,4 +1,4 @@
-"""Silver to gold: publishing the KPIs as named tables, and refreshing them month by month."""
+"""Silver to gold: publishing the KPIs as named tables, by a save plan."""
 
 from __future__ import annotations
 
@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shopmill.functions.dates import PERIOD, within_days
+from shopmill.functions.dates import PERIOD
 from shopmill.lake import Lake
 from shopmill.operators.rows import stack
 from shopmill.plans import kpis, sales
 from shopmill.plans.star import SharedStar, Star
 from shopmill.session import concurrently
 from shopmill.sources.audit_log import Outcome, attempt
-from shopmill.sources.marts import MartTable
 
 
 class SaveMode(Enum):
@@ -52,7 +51,7 @@ class Mart:
         return cls(kpi.__name__, kpi, SaveMode.APPEND, date_column)
 
 
-# No mart is partitioned by its own key: that would make a folder for every row.
+# No mart is partitioned by an id: that would make a folder for every customer, order or product.
 SAVE_PLAN = (
     Mart.by_month(kpis.revenue_by_day, "transaction_date"),
     Mart.by_month(kpis.daily_revenue_growth, "transaction_date"),
@@ -87,6 +86,8 @@ SAVE_PLAN = (
 DAILY_ORDERS = Mart.by_month(kpis.daily_orders_and_customers, "order_date")
 WIDE_SALES = Mart.by_month(sales.wide_sales, "transaction_date")
 
+MARTS = {mart.name: mart for mart in (*SAVE_PLAN, DAILY_ORDERS, WIDE_SALES)}
+
 
 def publish(lake: Lake, plan: Sequence[Mart] = SAVE_PLAN) -> list[Outcome]:
     """Publish every mart of a plan from silver, and audit each.
@@ -123,29 +124,6 @@ def read_mart(lake: Lake, mart: Mart) -> DataFrame:
     return rows.select(*leading, *(name for name in rows.columns if name not in leading))
 
 
-def refresh_months(
-    mart: MartTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    facts: DataFrame,
-    new_facts: DataFrame,
-    date_column: str,
-) -> int:
-    """Rewrite only the months of a mart that ``new_facts`` touch, that of null dates included.
-
-    ``facts`` holds old and new rows, and ``summarize`` turns them into the mart's rows with their
-    ``year`` and ``month``. The touched months are computed in full, so the result equals a rebuild
-    even for distinct counts, and a refresh can be repeated. The filter reaches the Parquet scan.
-    """
-    first_day = F.trunc(date_column, "month")
-    borders = [F.unix_date(first_day), F.unix_date(F.add_months(first_day, 1))]
-    months = new_facts.select(*borders).distinct().collect()
-    dated = [(start, end) for start, end in months if start is not None]
-    touched = within_days(date_column, dated)
-    if len(dated) < len(months):
-        touched |= F.isnull(date_column)
-    return mart.replace_periods(summarize(facts.where(touched)))
-
-
 def manifest(lake: Lake, plan: Iterable[Mart] = SAVE_PLAN) -> DataFrame:
     """The row count and the total of the measure of each stored mart, as a check on a run."""
     marts = {(mart.name, mart.save_mode.value): read_mart(lake, mart) for mart in plan}

@@ -95,7 +95,7 @@ def repair_dimension(lake: Lake, table: TableSpec, run_time: datetime | None = N
         target = lake.dimension(table.name)
         target.replace(scd2.repair(target.read(), table, run_time or utc_now()))
         target.register(lake.table_name("silver", table.name))
-        return "Repaired current versions", 0
+        return "Repaired current versions", target.read().count()
 
     return lake.audit.run(table.name, repair)
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.dates import PERIOD, period_of
+from shopmill.functions.dates import period_of
 from shopmill.functions.money import line_total
 from shopmill.jobs import gold
 from shopmill.jobs.bronze import Feed
 from shopmill.jobs.medallion import inventory, run_medallion
+from shopmill.jobs.refresh import refresh_months
 from shopmill.lake import Lake
 from shopmill.operators.decoding import accepted_messages
+from shopmill.plans.star import Star
 from shopmill.queries.staging import RUN_TIME, lake_with_silver, land_files, publish_messages
 from shopmill.session import concurrently, materialize
 from shopmill.sources.archive import Archive
@@ -56,23 +58,22 @@ def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_refresh_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue mart after the months that new transactions touch were rewritten."""
 
-    def daily_revenue(transactions: DataFrame) -> DataFrame:
-        days = transactions.groupBy("transaction_date", *period_of("transaction_date"))
+    def daily_revenue(star: Star) -> DataFrame:
+        days = star.transactions.groupBy("transaction_date")
         return days.agg(F.sum(line_total()).alias("daily_revenue"), _new_rows())
 
-    mart = _refreshed(spark, data_dir, TRANSACTIONS, "transaction_date", daily_revenue)
-    return mart.drop(*PERIOD)
+    mart = gold.Mart.by_month(daily_revenue, "transaction_date")
+    return _refreshed(spark, data_dir, mart, TRANSACTIONS)
 
 
 def mart_refresh_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active customers mart after the months that new orders touch were rewritten."""
 
-    def active_customers(orders: DataFrame) -> DataFrame:
-        months = orders.groupBy(*period_of("order_date"))
+    def active_customers(star: Star) -> DataFrame:
+        months = star.orders.groupBy(*period_of("order_date"))
         return months.agg(F.count_distinct("customer_id").alias("active_customers"), _new_rows())
 
-    mart = _refreshed(spark, data_dir, ORDERS, "order_date", active_customers)
-    return mart.select(*PERIOD, "active_customers", "new_rows")
+    return _refreshed(spark, data_dir, gold.Mart.by_month(active_customers), ORDERS)
 
 
 def _published(lake: Lake, mart: gold.Mart) -> DataFrame:
@@ -85,17 +86,11 @@ def _new_rows() -> Column:
     return F.count("msg_offset").alias("new_rows")
 
 
-def _refreshed(
-    spark: SparkSession,
-    data_dir: str,
-    table: TableSpec,
-    date_column: str,
-    summarize: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    archive, mart = Archive(spark, data_dir), Lake.scratch(spark).mart(summarize.__name__)
+def _refreshed(spark: SparkSession, data_dir: str, mart: gold.Mart, table: TableSpec) -> DataFrame:
+    lake, archive = Lake.scratch(spark), Archive(spark, data_dir)
     old = archive.silver(table).withColumn("msg_offset", F.lit(None).cast("long"))
     received = accepted_messages(spread(archive.messages(table)), table).select(*old.columns)
-    steps = [lambda: materialize(received), lambda: mart.replace_periods(summarize(old))]
-    new, _ = concurrently(spark, steps)
-    gold.refresh_months(mart, summarize, old.unionByName(new), new, date_column)
-    return mart.read()
+    publish_old = partial(gold.write_mart, lake, mart, Star.of(**{table.name: old}))
+    new, _ = concurrently(spark, [partial(materialize, received), publish_old])
+    refresh_months(lake, [mart], table, old.unionByName(new), new)
+    return gold.read_mart(lake, mart)

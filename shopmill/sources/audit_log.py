@@ -50,12 +50,15 @@ class Outcome:
 def attempt(table_name: str, job: Callable[[], tuple[str, int]]) -> Outcome:
     """Run a job that returns its message and record count; an error becomes a failed outcome."""
     try:
-        return Outcome(table_name, SUCCESS, *job())
+        message, record_count = job()
     except Exception as error:
-        message = str(error) or type(error).__name__
-        log.error("The job for %s failed: %s", table_name, message.splitlines()[0])
+        message = str(error).strip() or type(error).__name__
+        details = [message.splitlines()[0], *getattr(error, "__notes__", ())]
+        log.error("The job for %s failed: %s", table_name, "; ".join(details))
         log.debug("Where the job for %s failed:", table_name, exc_info=True)
         return Outcome(table_name, FAILED, message)
+    log.info("%s: %s, %d records", table_name, message, record_count)
+    return Outcome(table_name, SUCCESS, message, record_count)
 
 
 def require_success(*outcomes: Outcome) -> None:

@@ -64,7 +64,8 @@ class FileReplay:
             yield drop
 
     def drop_all(self) -> None:
-        next(self.drops(1))
+        """Deliver all files at once, with a single rename."""
+        files.move(self.spark, self.waiting, f"{self.folder}/{self.waiting.rpartition('-')[2]}")
 
 
 @dataclass(frozen=True)

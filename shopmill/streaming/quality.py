@@ -12,7 +12,7 @@ from shopmill.functions.dates import week_start
 from shopmill.lake import Lake
 from shopmill.operators.decoding import decode_messages
 from shopmill.operators.quality import METRIC_SCHEMA, add_tallies, metrics_from_tallies, tally_keys
-from shopmill.sources.topics import Topic
+from shopmill.sources.topics import Start, Topic
 from shopmill.streaming.consumer import Consumer
 from shopmill.tables import TableSpec
 
@@ -29,9 +29,13 @@ class WeeklyQuality(Consumer):
     schema = StructType([StructField(_WEEK, DateType()), *METRIC_SCHEMA])
 
     def __init__(
-        self, lake: Lake, table: TableSpec, topics: Mapping[str, Topic] | None = None
+        self,
+        lake: Lake,
+        table: TableSpec,
+        topics: Mapping[str, Topic] | None = None,
+        start: Start = Start.EARLIEST,
     ) -> None:
-        super().__init__(lake, topics)
+        super().__init__(lake, topics, start)
         self.name = f"weekly_{table.name}"
         self._table = table
 

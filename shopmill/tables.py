@@ -46,12 +46,13 @@ def extended(schema: StructType, **columns: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Everything a load needs to know about one table."""
+    """Everything a load needs to know about one table; facts also name their business date."""
 
     name: str
     schema: StructType
     keys: tuple[str, ...]
     strategy: Strategy = Strategy.APPEND
+    date_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -115,6 +116,7 @@ ORDERS = TableSpec(
         status=StringType(),
     ),
     keys=("order_id",),
+    date_column="order_date",
 )
 
 TRANSACTIONS = TableSpec(
@@ -128,6 +130,7 @@ TRANSACTIONS = TableSpec(
         transaction_date=DateType(),
     ),
     keys=("transaction_id",),
+    date_column="transaction_date",
 )
 
 TABLES = {table.name: table for table in (CUSTOMERS, PRODUCTS, ORDERS, TRANSACTIONS)}

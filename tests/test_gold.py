@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,18 +9,18 @@ import pytest
 from shopmill import cli
 from shopmill.jobs import gold
 from shopmill.jobs.medallion import run_medallion
+from shopmill.jobs.refresh import REFRESHABLE, refresh, refresh_months
 from shopmill.jobs.silver import FactLoad
 from shopmill.lake import Lake
-from shopmill.plans import kpis
 from shopmill.plans.star import Star
 from shopmill.queries import kpis_sql
 from shopmill.queries.staging import lake_with_silver
+from shopmill.sources.archive import Archive
 from shopmill.tables import ORDERS, TABLES, TRANSACTIONS
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     data_files,
-    frame,
     hours,
     land,
     message,
@@ -58,24 +57,35 @@ def test_a_planned_mart_without_a_kpi_is_reported_and_stops_no_other(spark, odd_
     assert published.record_count == gold.read_mart(lake, gold.DAILY_ORDERS).count() > 0
 
 
-def test_a_refresh_rewrites_only_the_touched_months_and_can_be_repeated(spark, lake):
-    def orders(*rows):
-        return frame(spark, rows, "customer_id string, order_date date")
+def test_a_refresh_rewrites_only_the_touched_months(lake):
+    def load_and_refresh(*orders):
+        payloads = [{"order_id": "O1", "customer_id": c, "order_date": day} for c, day in orders]
+        publish(lake, "orders", [message(0, hours(0), payload) for payload in payloads])
+        FactLoad(lake, ORDERS).run()
+        return refresh(lake, ORDERS).record_count
 
-    def summarize(rows):
-        return kpis.monthly_active_customers(Star.of(orders=rows))
-
-    old = orders(("C1", date(2024, 1, 31)), ("C1", date(2025, 1, 1)), ("C1", None))
-    new = orders(("C1", date(2025, 1, 31)), ("C2", date.max), ("C2", None))
-    mart = lake.mart("active")
-    mart.replace_periods(summarize(old))
+    mart = lake.mart("monthly_active_customers")
+    load_and_refresh(("C1", "2024-01-31"), ("C1", "2025-01-01"), ("C1", None))
     untouched = data_files(f"{mart.path}/year=2024")
-    for _ in range(2):
-        assert gold.refresh_months(mart, summarize, old.union(new), new, "order_date") == 3
+    assert load_and_refresh(("C1", "2025-01-31"), ("C2", "9999-12-31"), ("C2", None)) == 10
+    assert refresh(lake, ORDERS).record_count == 0
     assert untouched and data_files(f"{mart.path}/year=2024") == untouched
     assert_rows(mart.read(), [(1, 2024, 1), (1, 2025, 1), (1, 9999, 12), (2, None, None)])
 
 
+@pytest.mark.parametrize("table", [ORDERS, TRANSACTIONS], ids=lambda table: table.name)
+def test_a_repeated_refresh_equals_a_rebuild(spark, lake, odd_archive, table):
+    facts = Archive(spark, odd_archive).silver(table)
+    new = facts.where(f"{table.date_column} = '2025-01-02'")
+    marts = [gold.MARTS[name] for name in REFRESHABLE[table.name]]
+    for mart in marts:
+        gold.write_mart(lake, mart, Star.of(**{table.name: facts.exceptAll(new)}))
+    for _ in range(2):
+        refresh_months(lake, marts, table, facts, new)
+    for mart in marts:
+        assert_rows(gold.read_mart(lake, mart), mart.kpi(Star.of(**{table.name: facts})).collect())
+
+
 def test_the_flow_stops_before_gold_if_a_load_fails(lake):
     charge(lake, 0, "2025-04-01", 1.5)
     outcomes = run_medallion(lake)
@@ -109,7 +119,10 @@ def test_commands_continue_each_others_work_in_a_new_catalog(spark, tmp_path, ca
     assert command("tuesday", "ingest", "products") == 0
     assert command("tuesday", "load", "products", "transactions") == 0
     assert command("tuesday", "repair") == 0
-    assert command("tuesday", "stream", "live_daily_revenue") == 0
+    assert command("tuesday", "recover", "transactions") == 0
+    assert command("tuesday", "refresh", "orders") == 0
+    for job in ("live_daily_revenue", "receipts", "weekly_orders", "orders_messages"):
+        assert command("tuesday", "stream", job) == 0
     marts = ["revenue_by_category", "revenue_by_customer", "monthly_revenue_trend"]
     assert command("tuesday", "publish", *marts, "margin") == 1
     assert "margin\tfailed\t0\t" in capsys.readouterr().out

@@ -119,6 +119,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(written.removeprefix("file:")).is_relative_to(shared)
 
 
+def test_an_intermediate_result_outlives_everything_that_executors_hold(spark):
+    unrepeatable = "java_method('java.util.UUID', 'randomUUID') AS id"
+    rows = materialize(spark.range(50).repartition(4).selectExpr(unrepeatable))
+    before = rows.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    spark.catalog.clearCache()
+    assert_rows(rows.select("*"), before)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
