@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +14,15 @@ def quoted(name: str) -> str:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True where at least one condition holds; false without conditions."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """True where at least one condition holds; false without conditions.
+
+    Halving keeps the expression shallow, however many conditions there are.
+    """
+    conditions = list(conditions)
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
 def any_null(columns: Iterable[str]) -> Column:

@@ -8,6 +8,8 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopmill.functions.columns import any_of
+
 PERIOD = ("year", "month")
 
 
@@ -53,13 +55,5 @@ def within_days(column: str, ranges: Iterable[tuple[int, int]]) -> Column:
             merged[-1][1] = max(merged[-1][1], end)
         else:
             merged.append([start, end])
-    return _within(F.col(column), merged) if merged else F.lit(False)
-
-
-def _within(value: Column, ranges: list[list[int]]) -> Column:
-    """Halving keeps the expression shallow, however many ranges there are."""
-    if len(ranges) == 1:
-        start, end = (F.date_from_unix_date(F.lit(day)) for day in ranges[0])
-        return (value >= start) & (value < end)
-    middle = len(ranges) // 2
-    return _within(value, ranges[:middle]) | _within(value, ranges[middle:])
+    borders = [[F.date_from_unix_date(F.lit(day)) for day in days] for days in merged]
+    return any_of((F.col(column) >= start) & (F.col(column) < end) for start, end in borders)

@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 from shopmill.functions.columns import quoted
 from shopmill.functions.dates import time_literal, utc_now
 from shopmill.lake import Lake
-from shopmill.operators.decoding import FAULT, decode_csv, decode_json, reject_reason
+from shopmill.operators.decoding import FAULT, decode_csv, decode_json, file_layouts, reject_reason
 from shopmill.operators.joins import lookup
 from shopmill.operators.schemas import header_names, infer_columns, profile_files
 from shopmill.session import cached, concurrently, measured
@@ -127,11 +127,10 @@ def inferred_columns(lake: Lake, name: str) -> DataFrame:
 def _decoder(lake: Lake, feed: Feed) -> tuple[TableSpec, Decoder]:
     match feed.table, feed.file_format:
         case str(name), "csv":
-            schema, header_of = _inferred_schema(lake, name)
-            return TableSpec(name, schema, keys=()), partial(_decode_by_header, schema, header_of)
+            schema, headings = _inferred_schema(lake, name)
+            return TableSpec(name, schema, keys=()), partial(_decode_by_header, schema, headings)
         case TableSpec() as table, "csv" if feed.by_header:
-            header_of = {name: name for name in table.columns}
-            return table, partial(_decode_by_header, table.schema, header_of)
+            return table, partial(_decode_by_header, table.schema, table.columns)
         case TableSpec() as table, "csv":
             return table, lambda lines: decode_csv(landing.without_headers(lines), table.schema)
         case TableSpec() as table, "json":
@@ -140,26 +139,24 @@ def _decoder(lake: Lake, feed: Feed) -> tuple[TableSpec, Decoder]:
     raise ValueError(f"{feed.name} must be csv, or json with a declared table.")
 
 
-def _decode_by_header(schema: StructType, header_of: dict[str, str], lines: DataFrame) -> DataFrame:
+def _decode_by_header(schema: StructType, headings: list[str], lines: DataFrame) -> DataFrame:
     """Read each file by its own header, so its columns may come in any order."""
-    layouts = measured(header_names(landing.first_lines(lines)))
+    layouts = measured(file_layouts(header_names(landing.first_lines(lines)), headings))
     records = landing.without_headers(lines)
-    with_layout = lookup(records, layouts, [landing.PATH], "inner", skew_of=lines)
-    return decode_csv(with_layout, schema, header=(F.col("_names"), header_of))
+    with_layout = lookup(records, layouts, [landing.PATH], skew_of=lines)
+    return decode_csv(with_layout, schema, by_layout=True)
 
 
-def _inferred_schema(lake: Lake, name: str) -> tuple[StructType, dict[str, str]]:
-    """The schema to store, and what each of its columns is called in the headers."""
-    found = inferred_columns(lake, name).orderBy(F.desc("file_count"), "column_name")
+def _inferred_schema(lake: Lake, name: str) -> tuple[StructType, list[str]]:
+    """The schema to store, and what its columns are called in the headers."""
+    found = inferred_columns(lake, name).orderBy(F.desc("file_count"), "position", "column_name")
     columns = found.take(MAX_INFERRED_COLUMNS + 1)
     if len(columns) > MAX_INFERRED_COLUMNS:
         raise ValueError(f"The files of {name} name more than {MAX_INFERRED_COLUMNS} columns.")
-    schema, header_of = StructType(), {}
-    stored_names = _storable_names(column.column_name for column in columns)
-    for stored_name, column in zip(stored_names, columns, strict=True):
+    schema, headings = StructType(), [column.column_name for column in columns]
+    for stored_name, column in zip(_storable_names(headings), columns, strict=True):
         schema.add(stored_name, DataType.fromDDL(column.inferred_type))
-        header_of[stored_name] = column.column_name
-    return schema, header_of
+    return schema, headings
 
 
 def _storable_names(names: Iterable[str]) -> list[str]:

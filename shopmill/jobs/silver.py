@@ -18,7 +18,7 @@ from shopmill.functions.columns import any_null
 from shopmill.functions.dates import time_literal, utc_now
 from shopmill.lake import Lake
 from shopmill.operators import scd1, scd2
-from shopmill.operators.decoding import BAD_FIELDS, FAULT, decode_messages
+from shopmill.operators.decoding import BAD_FIELDS, FAULT, PAYLOAD, decode_messages
 from shopmill.operators.quality import METRIC_SCHEMA, quality_metrics
 from shopmill.operators.schemas import require_schema
 from shopmill.session import cached, concurrently, measured
@@ -32,6 +32,7 @@ from shopmill.streaming.runner import StreamJob
 from shopmill.tables import RESCUED_DATA, Strategy, TableSpec, extended
 
 QUALITY_SCHEMA = extended(METRIC_SCHEMA, batch=StringType(), measured_at=TimestampNTZType())
+REJECTED_SCHEMA = extended(MESSAGE_SCHEMA, reason=StringType(), bad_fields=StringType())
 
 
 def load_dimension(
@@ -149,24 +150,20 @@ class FactLoad(Consumer):
         messages = self.messages(self.table)
         require_schema(messages.schema, MESSAGE_SCHEMA)
         self.target.declare(StructType([*self.table.schema, *POSITION_SCHEMA]))
-        self.quarantine.declare(
-            extended(MESSAGE_SCHEMA, reason=StringType(), bad_fields=StringType())
-        )
+        self.quarantine.declare(REJECTED_SCHEMA)
         # Only rejected messages need their payload from here on.
-        payload = F.when(F.isnotnull(FAULT), F.col("value"))
-        return decode_messages(messages, self.table).withColumn("value", payload)
+        payload = F.when(F.isnotnull(FAULT), F.col(PAYLOAD))
+        return decode_messages(messages, self.table).withColumn(PAYLOAD, payload)
 
     def store(self, batch: DataFrame, label: str) -> None:
         with cached(batch):
             # Counting fills the cache, so the three writes do not each decode the messages.
             messages = batch.count()
             accepted = batch.where(F.isnull(FAULT)).select(*self.table.columns, *POSITION)
-            rejected = batch.where(F.isnotnull(FAULT)).selectExpr(
-                *MESSAGE_SCHEMA.names, f"{FAULT} AS reason", f"{BAD_FIELDS} AS bad_fields"
-            )
+            rejected = batch.where(F.isnotnull(FAULT)).select(*POSITION, PAYLOAD, FAULT, BAD_FIELDS)
             writes = [
                 lambda: self.target.write(accepted, label),
-                lambda: self.quarantine.write(rejected, label),
+                lambda: self.quarantine.write(rejected.toDF(*REJECTED_SCHEMA.names), label),
                 lambda: store_quality(self.lake.quality(self.name), self.table, batch, label),
             ]
             concurrently(self.lake.spark, writes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -54,6 +55,7 @@ class Lake:
         self.name = name
         self._zones = {zone: f"{root.rstrip('/')}/{zone}" for zone in ZONES} | dict(zones or {})
         self._namespaces: set[str] = set()
+        self._lock = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -66,9 +68,10 @@ class Lake:
     def table_name(self, layer: str, table: str) -> str:
         """The catalog name of a table; the layer's namespace is created if it is missing."""
         namespace = f"{self.name}_{layer}"
-        if namespace not in self._namespaces:
-            catalog.create_namespace(self.spark, namespace, self._zones[layer])
-            self._namespaces.add(namespace)
+        with self._lock:
+            if namespace not in self._namespaces:
+                catalog.create_namespace(self.spark, namespace, self._zones[layer])
+                self._namespaces.add(namespace)
         return f"{namespace}.{table}"
 
     def register(self, layer: str, table: str, path: str, schema: StructType | None = None) -> str:

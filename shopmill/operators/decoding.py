@@ -6,7 +6,7 @@ and says in ``_fault`` what is wrong with the row, if anything.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +21,30 @@ from shopmill.tables import TableSpec
 
 FAULT = "_fault"
 BAD_FIELDS = "_bad_fields"
+PAYLOAD = "_payload"
 
 
-def decode_csv(
-    lines: DataFrame, schema: StructType, header: tuple[Column, Mapping[str, str]] | None = None
-) -> DataFrame:
+def file_layouts(headers: DataFrame, header_names: Sequence[str]) -> DataFrame:
+    """For each file's ``_names``: the ``_positions`` of the wanted ones, and its lines' ``_width``.
+
+    No line fits a header that has further names, so that their values are rescued, not lost.
+    """
+    names, wanted = F.col("_names"), F.lit(list(header_names))
+    positions = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    all_wanted = F.size(F.array_intersect(names, wanted)) == F.size(names)
+    width = F.when(all_wanted, F.size(names)).otherwise(0)
+    return headers.withColumns({"_positions": positions, "_width": width}).drop("_names")
+
+
+def decode_csv(lines: DataFrame, schema: StructType, by_layout: bool = False) -> DataFrame:
     """Decode the CSV text in ``_line``; the fault is 'field_count' or 'bad_value'.
 
-    Fields map to columns by position. To map them by name, ``header`` gives the array of each
-    line's header names, and the header name of each column; a header with names beyond those
-    makes its lines a 'field_count' fault, so that no value is lost unseen.
+    Fields map to columns in order or, with ``by_layout``, as the columns of :func:`file_layouts`
+    say for each line.
     """
     split = lines.withColumn("_fields", split_fields(F.col(LINE)))
-    if header is None:
-        positions = list(range(len(schema)))
-        miscounted = F.size("_fields") != len(schema)
-    else:
-        names, name_of = header
-        positions = [F.array_position(names, name_of[name]) - 1 for name in schema.names]
-        known = F.size(F.array_intersect(names, F.lit(list(name_of.values()))))
-        miscounted = (F.size("_fields") != F.size(names)) | (known != F.size(names))
+    positions = [F.col("_positions")[n] if by_layout else n for n in range(len(schema))]
+    miscounted = F.size("_fields") != (F.col("_width") if by_layout else len(schema))
     texts = [field_text(F.get("_fields", position)) for position in positions]
     split = evaluate_once(split, "_texts", F.array(*texts))
 
@@ -92,19 +96,20 @@ def decode_json(records: DataFrame, text: Column, schema: StructType) -> DataFra
 
 
 def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
-    """Decode the binary ``value`` of topic messages.
+    """Decode the binary ``value`` of topic messages, which is kept as ``_payload``.
 
     The fault is the first that applies of 'no_payload', 'malformed', 'bad_field' and 'null_key'.
     """
-    decoded = decode_json(messages, F.col("value").cast("string"), table.schema)
-    empty = F.isnull("value") | (F.length("value") == 0)
+    payloads = messages.withColumnRenamed("value", PAYLOAD)
+    decoded = decode_json(payloads, F.col(PAYLOAD).cast("string"), table.schema)
+    empty = F.isnull(PAYLOAD) | (F.length(PAYLOAD) == 0)
     return decoded.withColumn(FAULT, F.when(empty, "no_payload").otherwise(reject_reason(table)))
 
 
 def accepted_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
     """The messages without a fault: their position and their declared columns."""
     decoded = decode_messages(messages, table)
-    return decoded.where(F.isnull(FAULT)).drop("value", FAULT, BAD_FIELDS)
+    return decoded.where(F.isnull(FAULT)).drop(PAYLOAD, FAULT, BAD_FIELDS)
 
 
 def reject_reason(table: TableSpec) -> Column:

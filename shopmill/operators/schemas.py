@@ -92,12 +92,13 @@ def profile_files(lines: DataFrame) -> DataFrame:
         .agg(
             F.bit_and("types").alias("types"),
             F.coalesce(F.sum("value_count"), F.lit(0)).alias("value_count"),
+            F.min("pos").alias("position"),
         )
     )
 
 
 def infer_columns(profile: DataFrame) -> DataFrame:
-    """The narrowest type of each column over all files; one misfit anywhere widens it."""
+    """Each column's mean position and narrowest type over all files; one misfit widens it."""
     return (
         profile.where(F.isnotnull("column_name"))
         .groupBy("column_name")
@@ -105,6 +106,7 @@ def infer_columns(profile: DataFrame) -> DataFrame:
             narrowest_type(F.bit_and("types")).alias("inferred_type"),
             F.count("*").alias("file_count"),
             F.sum("value_count").alias("value_count"),
+            F.avg("position").alias("position"),
         )
     )
 

@@ -18,9 +18,10 @@ from shopmill.operators.joins import pair_up
 from shopmill.plans.star import Star
 from shopmill.session import materialize
 
-# An order with at least this many rows is crowded. The number of crowded orders bounds the length
-# of a crowd's key; any beyond it are joined like ordinary orders, with the same result.
-CROWD_SIZE = 50
+# An order is crowded if it has this many rows, and joining them to its lines gives this many pairs.
+CROWD_SIZE = 10
+CROWD_PAIRS = 100_000
+# This bounds the length of a crowd's key. Further orders are joined like ordinary ones.
 MAX_CROWDED_ORDERS = 1_000
 
 
@@ -40,7 +41,7 @@ def find_purchases(star: Star) -> Purchases:
     """Match each customer's distinct orders with the transactions of those orders."""
     orders = star.orders.select("order_id", "customer_id").dropna()
     lines = star.transactions.select("order_id", "product_id", line_total().alias("revenue"))
-    crowded = _crowded_orders(orders)
+    crowded = _crowded_orders(orders, lines)
     is_crowded = F.col("order_id").isin(crowded)
 
     ordinary = (orders.where(~is_crowded), lines.where(~is_crowded))
@@ -65,7 +66,9 @@ def by_product(lines: DataFrame, buyer: str) -> DataFrame:
     return lines.groupBy(buyer, "product_id").agg(F.sum("revenue").alias("revenue"))
 
 
-def _crowded_orders(orders: DataFrame) -> list[str]:
+def _crowded_orders(orders: DataFrame, lines: DataFrame) -> list[str]:
+    """Orders that are cheap to join are left out, since each would only split the crowds."""
     sizes = orders.groupBy("order_id").count().where(F.col("count") >= CROWD_SIZE)
-    largest = sizes.orderBy(F.desc("count"), "order_id").take(MAX_CROWDED_ORDERS)
-    return [order.order_id for order in largest]
+    rows_of = dict(sizes.orderBy(F.desc("count"), "order_id").take(MAX_CROWDED_ORDERS))
+    lengths = lines.where(F.col("order_id").isin(list(rows_of))).groupBy("order_id").count()
+    return [order for order, length in lengths.collect() if rows_of[order] * length >= CROWD_PAIRS]

@@ -76,7 +76,7 @@ def ingest_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     land_files(lake, data_dir, feeds)
     require_success(*ingest_all(lake, feeds))
     remembered = {feed.name: inferred_columns(lake, feed.name) for feed in feeds}
-    return stack_labelled("table_name", remembered)
+    return stack_labelled("table_name", remembered).drop("position")
 
 
 def schema_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
-    system.mkdirs(location)
+    if not system.mkdirs(location):
+        raise OSError(f"Could not make {folder}.")
 
 
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.dates import PERIOD, period_of
-from shopmill.sources import catalog
+from shopmill.sources import catalog, files
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,7 @@ class MartTable:
         return self.spark.table(self.name)
 
     def _overwrite(self, rows: DataFrame, partition_by: Sequence[str], mode: str) -> int:
+        files.make_folder(self.spark, self.path)
         catalog.register_table(
             self.spark,
             self.name,

@@ -108,3 +108,10 @@ def test_an_inferred_schema_is_remembered_and_later_misfits_are_rescued(lake):
             (4, None, None, None, "4,Cy"),
         ],
     )
+
+
+def test_a_wide_file_can_be_inferred_and_loaded(lake):
+    numbers = range(400)
+    land(lake, "wide", "a.csv", ",".join(f"n {n}" for n in numbers), ",".join(map(str, numbers)))
+    assert ingest(lake, Feed("wide")) == 1
+    assert lake.bronze("wide").read().first()[:401] == (*numbers, None)

@@ -73,3 +73,14 @@ def test_orders_shared_by_a_crowd_are_not_multiplied_out(spark):
 
     summary = customers.customer_summary(star).select("customer_id", "revenue", "product_count")
     assert_rows(summary, map(expected, range(size)))
+
+
+def test_small_shared_orders_do_not_split_a_crowd(spark):
+    orders = spark.range(1_000).selectExpr(
+        "string(id) AS customer_id", "explode(array('A', string(id % 50))) AS order_id"
+    )
+    lines = spark.range(500).selectExpr(
+        "if(id < 50, string(id), 'A') order_id", "string(id) product_id", "1 quantity", "1d price"
+    )
+    purchases = find_purchases(Star.of(orders=orders, transactions=lines))
+    assert (purchases.own.count(), purchases.shared.count()) == (1_000, 450)

@@ -17,7 +17,7 @@ from shopmill.operators.schemas import SchemaIssue, schema_issues
 from shopmill.queries.messages import crash_before_commit
 from shopmill.session import materialize
 from shopmill.sources.archive import Archive
-from shopmill.tables import CUSTOMERS, ORDERS, PRODUCTS, TRANSACTIONS
+from shopmill.tables import CUSTOMERS, ORDERS, PRODUCTS, TRANSACTIONS, TableSpec, schema_of
 from tests.support import assert_rows, hours, land, message, publish
 
 
@@ -166,6 +166,16 @@ def test_a_backfill_adds_only_what_silver_lacks(lake):
     assert_rows(lake.silver(ORDERS).select("order_id"), [("O1",), ("O2",), ("O3",)])
 
 
+def test_a_declared_column_may_share_its_name_with_the_payload(lake):
+    settings = TableSpec("settings", schema_of(id=StringType(), value=StringType()), keys=("id",))
+    payloads = [{"id": "a", "value": "on"}, {"id": "b"}, {"value": "off"}]
+    publish(lake, "settings", [message(n, hours(0), each) for n, each in enumerate(payloads)])
+    assert FactLoad(lake, settings).run().succeeded
+    assert_rows(lake.silver(settings), [("a", "on"), ("b", None)])
+    rejected = lake.quarantine("silver", "settings").read()
+    assert_rows(rejected.select("value", "reason"), [(b'{"value": "off"}', "null_key")])
+
+
 def test_a_missing_topic_is_audited_as_a_failure(lake):
     assert not FactLoad(lake, ORDERS).run().succeeded
     assert_rows(lake.audit.read().select("table_name", "status"), [("orders", "failed")])
