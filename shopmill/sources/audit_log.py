@@ -20,6 +20,9 @@ log = logging.getLogger(__name__)
 SUCCESS = "success"
 FAILED = "failed"
 
+# From here on, a stream's error lists its whole plan and sources, which the trail has no use for.
+_STREAM_DUMP = "=== Streaming Query ==="
+
 AUDIT_SCHEMA = schema_of(
     audit_time=TimestampNTZType(),
     table_name=StringType(),
@@ -52,7 +55,7 @@ def attempt(table_name: str, job: Callable[[], tuple[str, int]]) -> Outcome:
     try:
         message, record_count = job()
     except Exception as error:
-        message = str(error).strip() or type(error).__name__
+        message = str(error).partition(_STREAM_DUMP)[0].strip() or type(error).__name__
         details = [message.splitlines()[0], *getattr(error, "__notes__", ())]
         log.error("The job for %s failed: %s", table_name, "; ".join(details))
         log.debug("Where the job for %s failed:", table_name, exc_info=True)

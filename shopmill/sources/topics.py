@@ -75,7 +75,9 @@ class FolderTopic:
         if start is Start.EARLIEST:
             return messages
         segment = F.regexp_extract("_metadata.file_path", f"/{SEGMENT}=([0-9]+)/[^/]+$", 1)
-        return messages.where(segment.try_cast("long") >= self._first_new(spark, checkpoint))
+        unordered = F.raise_error("To start from the latest, every file must be in a segment.")
+        number = F.coalesce(segment.try_cast("long"), unordered)
+        return messages.where(number >= self._first_new(spark, checkpoint))
 
     def publish(self, messages: DataFrame) -> None:
         """Add messages to the end of the topic."""

@@ -45,6 +45,8 @@ class UpsertTable:
         comparison with other rows.
         """
         if self._snapshot.last_batch() == batch:
+            # Already folded in. A stateful stream still needs its batch read, to commit its state.
+            rows.count()
             return
         replaces = F.lit(True) if is_new is None else ~is_new
         changes = self._changes()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -10,14 +11,14 @@ import pytest
 from shopmill.queries import streams_sql
 from shopmill.queries.messages import crash_before_commit
 from shopmill.sources.archive import Archive
-from shopmill.sources.topics import Start
+from shopmill.sources.topics import MESSAGE_SCHEMA, Start
 from shopmill.streaming.consumer import MessageLog
 from shopmill.streaming.keyed import CurrentOrders, UniqueTransactions
 from shopmill.streaming.payments import ChargedOrders, UnpaidOrders
 from shopmill.streaming.quality import WeeklyQuality
 from shopmill.streaming.totals import DailyRevenue, HourlyCategoryRevenue, LateArrivals
 from shopmill.tables import ORDERS, PRODUCTS, TRANSACTIONS
-from tests.support import assert_matches_sql, assert_rows, hours, message, publish
+from tests.support import assert_matches_sql, assert_rows, frame, hours, message, publish
 
 CASES = {
     "daily": (DailyRevenue, streams_sql.STREAM_DAILY_REVENUE),
@@ -66,6 +67,26 @@ def test_an_order_is_flagged_after_its_deadline_and_cleared_by_a_delayed_charge(
     assert_rows(after_charge(2, 168, "O1"), [])
 
 
+def test_a_crash_right_after_a_compaction_is_survived(lake):
+    class Compacting(UniqueTransactions):
+        @property
+        def table(self):
+            return replace(super().table, compact_after=1)
+
+    publish(lake, "transactions", [message(0, hours(2), {"transaction_id": "T1"})])
+    crash_before_commit(Compacting(lake).job)
+    publish(lake, "transactions", [message(1, hours(1), {"transaction_id": "T1"})])
+    Compacting(lake).drain()
+    assert_rows(Compacting(lake).read().select("transaction_id", "msg_time"), [("T1", hours(1))])
+
+
+def test_files_outside_a_segment_are_not_silently_taken_for_backlog(lake):
+    stray = frame(lake.spark, [message(0, hours(0), {"order_id": "O1"})], MESSAGE_SCHEMA)
+    stray.write.parquet(lake.topic("orders").path)
+    outcome = MessageLog(lake, ORDERS, start=Start.LATEST).run()
+    assert not outcome.succeeded and "segment" in outcome.message
+
+
 def test_starting_from_the_latest_skips_the_backlog_only_once(lake):
     def send(offset):
         publish(lake, "orders", [message(offset, hours(0), {"order_id": f"O{offset}"})])
