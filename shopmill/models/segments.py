@@ -29,7 +29,7 @@ def segment_customers(star: Star, as_of: date, segments: int = 5) -> DataFrame:
     point = _standardized(customers)
     distances = [
         sum((axis - value) * (axis - value) for axis, value in zip(point, centre, strict=True))
-        for centre in _centres(customers, point, segments)
+        for centre in sorted(_centres(customers, point, segments), key=lambda centre: centre[::-1])
     ]
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     return customers.withColumn("distances", F.array(*distances)).select(
@@ -75,8 +75,9 @@ def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[l
     cell = [F.floor(axis / CELL_WIDTH).alias(f"cell_{n}") for n, axis in enumerate(point)]
     means = [F.avg(axis).alias(name) for axis, name in zip(point, MEASURES, strict=True)]
     grid = materialize(customers.groupBy(*cell).agg(*means, F.count("*").alias("weight")))
-    if grid.isEmpty():
-        return [[0.0] * len(MEASURES)]
+    few = grid.select(*MEASURES).take(segments + 1)
+    if len(few) <= segments:
+        return [list(cell) for cell in few] or [[0.0] * len(MEASURES)]
     cells = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(grid)
 
     def fit(seed: int) -> KMeansModel:
@@ -84,4 +85,4 @@ def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[l
 
     models = concurrently(cells.sparkSession, [partial(fit, seed) for seed in range(RESTARTS)])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -47,6 +47,7 @@ def find_purchases(star: Star) -> Purchases:
     ordinary = (orders.where(~is_crowded), lines.where(~is_crowded))
     own = pair_up(ordinary[0].distinct(), ordinary[1], ["order_id"], skew_of=ordinary)
 
+    # Without crowded orders both tables below are empty, and the optimizer removes them.
     crowd = F.to_json(F.sort_array(F.collect_set("order_id"))).alias("crowd")
     crowds = orders.where(is_crowded).groupBy("customer_id").agg(crowd)
     crowds = materialize(crowds) if crowded else crowds

@@ -150,16 +150,16 @@ def monthly_net_revenue(star: Star) -> DataFrame:
         .groupBy("order_id", *period_of("transaction_date"))
         .agg(
             F.sum(line_total() * F.col("count")).alias("gross"),
-            F.sum(line_total() * copies).alias("resent"),
+            F.sum(F.when(copies > 0, line_total() * copies)).alias("resent"),
+            F.sum(line_total() * (F.col("count") - copies)).alias("once"),
         )
     )
     cancelled = order_outcomes(star).where(F.col("status") == "CANCELLED")
-    once = F.col("gross") - F.col("resent")
     steps = {
         "gross_revenue": F.col("gross"),
         "resent_revenue": F.col("resent"),
-        "cancelled_revenue": F.when(F.isnotnull("status"), once),
-        "net_revenue": F.when(F.isnull("status"), once),
+        "cancelled_revenue": F.when(F.isnotnull("status"), F.col("once")),
+        "net_revenue": F.when(F.isnull("status"), F.col("once")),
     }
     return (
         by_order.join(cancelled, "order_id", "left")
@@ -188,7 +188,7 @@ def _revenue_by_matches(transactions: DataFrame, parents: DataFrame, key: str) -
     )
     matches = parents.groupBy(key).agg(F.count("*").alias("matches"))
     kind = F.when(F.isnull("matches"), "none").when(F.col("matches") == 1, "one")
-    joined_revenue = F.sum(F.col("revenue") * F.col("matches"))
+    joined_revenue = F.sum(F.col("revenue") * F.coalesce("matches", F.lit(0)))
     return (
         sales.join(matches, key, "left")
         .groupBy(kind.otherwise("several").alias("match_kind"))

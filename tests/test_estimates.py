@@ -10,11 +10,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shopmill.models import forecast, recommend, repeat_purchase
+from shopmill.models import forecast, recommend, repeat_purchase, segments
 from shopmill.plans.star import Star
 from shopmill.queries import estimates
 from shopmill.queries.staging import star_of
-from tests.support import assert_rows
+from shopmill.tables import ORDERS, TRANSACTIONS
+from tests.support import assert_rows, frame
 
 QUERIES = [
     estimates.approx_active_customers,
@@ -52,6 +53,18 @@ def test_no_data_gives_no_rows(spark, empty_archive, query):
     assert query(spark, empty_archive).collect() == []
 
 
+@pytest.mark.parametrize("count", [1, 3])
+def test_a_handful_of_customers_get_a_segment_each(spark, count):
+    orders = [(f"O{n}", f"C{n}", None, date(2025, 1, 1), None) for n in range(count)]
+    lines = [(f"T{n}", f"O{n}", None, 1, 10.0**n, None) for n in range(count)]
+    star = Star.of(
+        orders=frame(spark, orders, ORDERS.schema),
+        transactions=frame(spark, lines, TRANSACTIONS.schema),
+    )
+    found = segments.segment_customers(star, date(2025, 2, 1)).select("customer_id", "segment")
+    assert_rows(found, [(f"C{n}", n) for n in range(count)])
+
+
 def test_active_customers_are_within_five_percent(spark, data_dir):
     orders = silver(data_dir, "orders").dropna(subset=["order_date", "customer_id"])
     exact = {
