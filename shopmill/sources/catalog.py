@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +33,13 @@ def register_table(
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Create an external table over ``path`` unless the name is taken. No file is touched.
+    """Create an external table over ``path`` unless it exists already. No file is touched.
 
-    Without ``schema``, Spark reads it and any partition columns from the files.
+    Without ``schema``, Spark reads it and any partition columns from the files. A name that
+    stands for other files is refused, so that nothing is read from or written to those by mistake.
     """
     if spark.catalog.tableExists(name):
+        _require_location(spark, name, path)
         return
     clauses = [f"CREATE TABLE IF NOT EXISTS {name}"]
     if schema is not None:
@@ -69,6 +73,14 @@ def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> N
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(missing)})")
 
 
+def _require_location(spark: SparkSession, name: str, path: str) -> None:
+    [(description,)] = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+    location = json.loads(description)["location"]
+    spellings = {files.absolute(spark, text) for text in (location, unquote(location))}
+    if files.absolute(spark, path) not in spellings:
+        raise ValueError(f"{name} already stands for {location}, not for {path}.")
+
+
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 

@@ -106,6 +106,14 @@ def test_registered_files_read_the_same_by_name(spark, lake, tmp_path, partition
     assert data_files(folder) == before
 
 
+def test_a_lake_cannot_overwrite_the_mart_of_another_with_the_same_name(spark, lake, tmp_path):
+    lake.mart("numbers").replace(spark.range(1))
+    namesake = Lake(spark, str(tmp_path / "elsewhere"), lake.name)
+    with pytest.raises(ValueError, match="already stands for"):
+        namesake.mart("numbers").replace(spark.range(5))
+    assert_rows(lake.mart("numbers").read(), [(0,)])
+
+
 def test_zones_can_be_moved_but_not_invented(spark):
     lake = Lake(spark, "/lake/", zones={"landing": "/drop"})
     assert [lake.folder(zone, "x") for zone in ("landing", "gold")] == ["/drop/x", "/lake/gold/x"]
