@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
-from shopmill.session import materialize
+from shopmill.session import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,10 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where("node != root").distinct())
-    while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links), skew_of=links))
-    return links
+    with Scratch(edges.sparkSession) as scratch:
+        links = scratch.store(links.where("node != root").distinct())
+        while not _forms_stars(links):
+            spent, links = links, scratch.store(_small_star(_large_star(links), skew_of=links))
+            scratch.release(spent)
+        return scratch.keep(links)
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
 
 _conf_lock = threading.RLock()
@@ -68,10 +69,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the optimizer the
     true size of the result.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class Scratch:
+    """The intermediate tables of a job of many steps, which frees each as soon as it is spent.
+
+    Leaving the ``with`` block releases every table but those handed to ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, and drop the shuffle files that the stored rows came through."""
+        folder = scratch_folder(self._spark)
+        with _settings(self._spark, {DROP_SHUFFLE_FILES: "true"}):
+            table = _write_and_read(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table live until the application ends."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove the files of tables that ``store`` returned."""
+        for table in tables:
+            files.remove_temporary_folder(self._spark, self._folders.pop(table))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -111,18 +149,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block, one thread at a time."""
-    with _conf_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    with _conf_lock, _settings(spark, settings):
+        yield
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:

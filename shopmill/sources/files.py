@@ -16,6 +16,8 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _BATCH_BYTES_PER_CORE = 2**30
 
+_temporary_folders: set[str] = set()
+
 
 def stream_options(spark: SparkSession, batch_bytes: int | None) -> dict[str, str]:
     """Options for a file stream that takes a long backlog in batches the cluster can hold."""
@@ -75,6 +77,17 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(folder)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove, ahead of time, a folder that ``make_temporary_folder`` made in this application."""
+    if folder not in _temporary_folders:
+        raise ValueError(f"{folder} is not a temporary folder of this application.")
+    _temporary_folders.remove(folder)
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -97,12 +110,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
@@ -128,7 +145,10 @@ class Journal:
         while not is_missing(beyond):
             beyond *= 2
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-        return read_json(self.spark, self._path(last)) if last else {}
+        return self.note(last) if last else {}
+
+    def note(self, number: int) -> dict[str, Any]:
+        return read_json(self.spark, self._path(number))
 
     def add(self, note: dict[str, Any], *, after: dict[str, Any]) -> None:
         """Add the note that follows ``after``; fails if another writer got there first."""
