@@ -109,10 +109,13 @@ class TextEncoder:
 
 def _word_cuts(texts: Texts) -> np.ndarray:
     data = texts.data.tobytes()
+    gap, opens_word, letter, stop = (
+        np.frombuffer(data.translate(kind), bool) for kind in (_GAP, _OPENS_WORD, _LETTER, _STOP)
+    )
     cut = np.zeros(len(data) + 1, bool)
-    for before, after in ((_GAP, _OPENS_WORD), (_LETTER, _STOP)):
-        left, right = (np.frombuffer(data.translate(side), bool) for side in (before, after))
-        cut[1:-1] |= left[:-1] & right[1:]
+    cut[:-2] = gap[:-1] & opens_word[1:]
+    cut[texts.offsets - 1] = False
+    cut[1:-1] |= letter[:-1] & stop[1:]
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
 
