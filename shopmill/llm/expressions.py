@@ -22,10 +22,10 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 
     Going through ``inline`` keeps the optimizer from computing the struct again for a filter.
     """
-    columns = F.inline(F.array(fields))
-    added = {name.lower() for name in rows.select(columns).columns}
-    others = [rows[at] for at, name in enumerate(rows.columns) if name.lower() not in added]
-    return rows.select(*others, columns)
+    name = unused_name(rows, "fields")
+    packed = rows.withColumn(name, F.array(fields))
+    added = packed.schema[name].dataType.elementType.names
+    return packed.drop(*added).select("*", F.inline(name)).drop(name)
 
 
 def ascii_lower(text: Column) -> Column:
