@@ -19,11 +19,13 @@ from pyspark.sql.types import StructType
 
 from shopmill.llm.arrays import Texts, offsets_of, run_offsets, slices
 from shopmill.llm.expressions import with_fields
-from shopmill.session import scratch_folder
+from shopmill.session import scratch_folder, unless_set
 from shopmill.sources import files
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
+# Spark's batches of 64 MB leave hundreds of megabytes of buffers outside each executor's heap.
+BATCH_BYTES = 2**22
 SLICE_BYTES = 2**19
 # What a row counts for besides its text, which bounds the number of rows in a slice.
 _ROW_BYTES = 128
@@ -44,7 +46,7 @@ def per_text(
         ]
         return pa.chunked_array(results, pa.struct(fields)).combine_chunks()
 
-    supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
     return F.arrow_udf(run, schema)(text)
 
 
@@ -67,7 +69,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(columns, fields) for columns in compute(batches))
 
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -95,7 +97,15 @@ def whole_groups(
     yield from held
 
 
-def supply_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Plans run later than they are built, so the batch size stays set, unless the user has one."""
+    batch_size = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    for key, value in unless_set(spark, batch_size).items():
+        spark.conf.set(key, value)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed there."""
     if spark.sparkContext in _supplied:
         return
