@@ -15,14 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shopmill.llm.arrays import Texts, offsets_of
+from shopmill.llm.arrays import Texts, hash_spans, mix, offsets_of
 from shopmill.llm.words import byte_class
 
-# Large slices let a task look its known words up seldom.
+# The larger a slice, the more of its words are looked up together.
 SLICE_BYTES = 2**23
 
 _REMEMBERED_BYTES = 2**25
-_WORDS_AT_ONCE = 2**12
+_SLOTS = 2**22
+_WORDS_AT_ONCE = 2**10
 
 _GAP = byte_class(rb"[ \n]")
 # The first bytes of characters that cannot be white space.
@@ -64,8 +65,10 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        # Free slots point at row 0, which no piece equals.
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._words = pa.array([b""], pa.binary())
+        self._ids = pa.array([[]], pa.list_(pa.int32()))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = Texts.of(pa.array([" a ".join([_PROBE, *added])]))
         self.cuts_words = True
@@ -83,19 +86,32 @@ class TextEncoder:
     def _look_up(self, texts: Texts) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """A table of ids, the row in it of every piece, and where each text's ids begin."""
         cuts = _word_cuts(texts) if self.cuts_words else np.unique(texts.offsets)
-        known = len(self._words)
-        pieces = Texts(texts.data, cuts).to_arrow()
-        numbered = pa.concat_arrays([self._words, pieces]).dictionary_encode()
-        words, rows = numbered.dictionary, numbered.indices.to_numpy()[known:]
-        table = pa.concat_arrays([self._ids, self._encode_each(words[known:])])
-
-        # Frequent words come early, so it is the latest that are forgotten.
-        share = min(1.0, _REMEMBERED_BYTES / (1 + words.nbytes + table.nbytes))
-        remembered = int(share * len(words))
-        self._words, self._ids = words[:remembered], table[:remembered]
-        lengths = pc.list_value_length(table).to_numpy()[rows]
+        numbered = Texts(texts.data, cuts).to_arrow().dictionary_encode()
+        table, rows = self._ids_of(numbered.dictionary), numbered.indices.to_numpy()
+        lengths = pc.list_value_length(table).to_numpy().take(rows)
         return table, rows, offsets_of(lengths)[np.searchsorted(cuts, texts.offsets)]
 
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """A word is sought in two slots of a hash table, and taken only if its bytes are equal."""
+        spelled = Texts.of(words)
+        hashes = mix(hash_spans(spelled.data, spelled.offsets[:-1], np.diff(spelled.offsets)))
+        first, second = ((hashes >> shift).astype(np.int64) % _SLOTS for shift in (1, 32))
+        rows = np.full(len(words), -1)
+        for guess in (self._slots[first], self._slots[second]):
+            found = pc.equal(self._words.take(guess), words).to_numpy(zero_copy_only=False)
+            rows[found] = guess[found]
+
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._words) + np.arange(len(new))
+        table = pa.concat_arrays([self._ids, self._encode_each(words.take(new))])
+        # Frequent words come early, so little is lost by remembering no more once memory is full.
+        if self._words.nbytes + table.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), table
+            slots = np.where(self._slots[first[new]], second[new], first[new])
+            free = self._slots[slots] == 0
+            self._slots[slots[free]] = rows[new[free]]
+        return table.take(rows)
+
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
         encoded = [self._ids[:0]]
         for start in range(0, len(pieces), _WORDS_AT_ONCE):
