@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which
 is not the case once one side has been aggregated by the join key. So the joins here find hot keys
-in a sample and salt them. The sample decides only how rows are spread, never which rows match.
+beforehand and salt them. That decides only how rows are spread, never which rows match.
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.functions.columns import any_null, quoted
 from shopmill.functions.dates import interval
 from shopmill.session import is_small, shuffle_partitions
 
-# Session setting: a key with fewer rows than this is never worth splitting.
+# Session setting: a key that gives fewer rows than this is never worth splitting.
 HOT_KEY_ROWS = "spark.shopmill.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 200_000
 _SAMPLED_ROWS_OF_HOT_KEY = 100
@@ -25,8 +26,10 @@ _SAMPLED_ROWS_OF_HOT_KEY = 100
 _MAX_HOT_KEYS = 1_000
 # Hot keys are cut so finely that a task can get a few pieces without standing out.
 _PIECES_PER_TASK = 4
+_CELLS_PER_TASK = 32
 
 _SALT = "_salt"
+_OTHER_SALT = "_other_salt"
 
 # The ``xxhash64`` of each hot key, and the number of pieces to cut it into.
 HotKeys = dict[int, int]
@@ -50,7 +53,11 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     hot = {} if is_small(table) else hot_keys(rows if skew_of is None else skew_of, keys)
-    return _salted_join(rows, table, keys, how, hot, {})
+    if not hot:
+        return rows.join(table, list(keys), how)
+    # The salt is the input partition: it tells equal rows apart and is the same on a retry.
+    cut = rows.withColumn(_SALT, F.spark_partition_id() % _pieces(keys, hot))
+    return cut.join(_copied(table, keys, hot, _SALT), [*keys, _SALT], how).drop(_SALT)
 
 
 def pair_up(
@@ -60,15 +67,20 @@ def pair_up(
     *,
     skew_of: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """An inner join in which either side may have many rows for a key."""
-    if is_small(left) or is_small(right):
+    """An inner join in which either side may have many rows for a key.
+
+    A key is hot by the number of its pairs, however small the tables are. Its pairs are cut into a
+    grid: each row is sent to one line of cells, so that two rows meet in exactly one cell.
+    """
+    of_left, of_right = _grids(*(skew_of or (left, right)), keys)
+    if not of_left:
         return left.join(right, list(keys))
-    hot_left, hot_right = (hot_keys(side, keys) for side in skew_of or (left, right))
-    for key in hot_left.keys() & hot_right.keys():
-        # Its pairs far outnumber its rows, so all tasks have to share them.
-        hot_left[key] = shuffle_partitions(left.sparkSession) * _PIECES_PER_TASK
-        del hot_right[key]
-    return _salted_join(left, right, keys, "inner", hot_left, hot_right)
+    left = _copied(_cut(left, keys, of_left, _SALT), keys, of_right, _OTHER_SALT)
+    right = _copied(_cut(right, keys, of_right, _OTHER_SALT), keys, of_left, _SALT)
+    # A fixed number of tasks, because Spark would size them by their rows and not their pairs.
+    cell, tasks = [*keys, _SALT, _OTHER_SALT], shuffle_partitions(left.sparkSession)
+    pairs = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell)
+    return pairs.drop(_SALT, _OTHER_SALT)
 
 
 def pair_within(
@@ -104,7 +116,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     if is_small(rows):
         return {}
     spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = _hot_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS_OF_HOT_KEY / hot_rows)
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     large = sample.rollup("key").count().where(F.col("count") >= hot_rows * fraction)
@@ -117,29 +129,54 @@ def is_among(keys: Sequence[str], hot: HotKeys) -> Column:
     return F.xxhash64(*keys).isin(list(hot))
 
 
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot_left: HotKeys,
-    hot_right: HotKeys,
-) -> DataFrame:
-    if not hot_left and not hot_right:
-        return left.join(right, list(keys), how)
-    left = _with_salt(left, keys, cut=hot_left, copied=hot_right)
-    right = _with_salt(right, keys, cut=hot_right, copied=hot_left)
-    return left.join(right, [*keys, _SALT], how).drop(_SALT)
-
-
-def _with_salt(rows: DataFrame, keys: Sequence[str], cut: HotKeys, copied: HotKeys) -> DataFrame:
-    """The salt is the input partition: it tells equal rows apart and is the same on a retry."""
-    salt = F.spark_partition_id() % _pieces(keys, cut) if cut else F.lit(0)
-    salted = rows.withColumn(_SALT, salt)
-    if not copied:
-        return salted
-    last = F.col(_SALT) + _pieces(keys, copied) - 1
-    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+    """Into how many pieces to cut each side of the keys with the most pairs.
+
+    Rows are counted, by the hash of their key, because a sample would miss a key's smaller side.
+    """
+    spark = left.sparkSession
+
+    def hashed(rows: DataFrame, is_left: bool) -> DataFrame:
+        keyed = rows.where(~any_null(keys))
+        return keyed.select(F.xxhash64(*keys).alias("key"), F.lit(is_left).alias("is_left"))
+
+    on_left, on_right = (F.expr(f"double(count_if({side}))") for side in ("is_left", "!is_left"))
+    found = (
+        hashed(left, True)
+        .union(hashed(right, False))
+        .groupBy("key")
+        .agg(on_left.alias("left_rows"), (on_left * on_right).alias("pairs"))
+        .withColumn("key", F.explode(F.array(F.lit(None), "key")))
+        .where(F.isnull("key") | (F.col("pairs") >= _hot_rows(spark)))
+        .groupBy("key")
+        .agg(F.sum("left_rows"), F.sum("pairs").alias("pairs"))
+        .orderBy(F.desc("pairs"), "key")
+        .take(_MAX_HOT_KEYS + 1)
+    )
+    of_left, of_right = {}, {}
+    # The first row has no key, and the pairs of all keys.
+    for key, left_rows, pairs in found[1:]:
+        tasks = shuffle_partitions(spark) * pairs / found[0].pairs
+        if tasks * _PIECES_PER_TASK > 1:
+            cells = tasks * _CELLS_PER_TASK
+            of_left[key] = math.ceil(min(cells, left_rows * math.sqrt(cells / pairs)))
+            of_right[key] = math.ceil(cells / of_left[key])
+    return of_left, of_right
+
+
+def _hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def _cut(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    """Salt by a row's content and input partition, both of which are the same on a retry."""
+    content = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
+    identity = F.hash(*content, F.spark_partition_id())
+    return rows.withColumn(salt, F.pmod(identity, _pieces(keys, hot)))
+
+
+def _copied(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), _pieces(keys, hot) - 1)))
 
 
 def _pieces(keys: Sequence[str], hot: HotKeys) -> Column:

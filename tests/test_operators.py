@@ -17,7 +17,7 @@ from shopmill.operators.itemsets import frequent_itemsets
 from shopmill.operators.joins import hot_keys, lookup, pair_up, pair_within
 from shopmill.operators.picking import greatest_per_key
 from shopmill.operators.rows import number_rows, with_count_rank, with_nearest_time
-from shopmill.session import scoped_settings
+from shopmill.session import materialize, scoped_settings
 from tests.support import assert_rows, executed_plan, frame, hours
 
 
@@ -73,6 +73,22 @@ def test_pairing_is_exact_with_hot_keys_on_both_sides(shuffling_spark, hot_on_th
     assert_rows(pair_up(left, right, ["key"]), left.join(right, "key").collect())
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+@pytest.mark.parametrize("sizes", [(3_000, 3_000), (150_000, 20)])
+def test_a_key_with_many_pairs_in_one_file_is_shared_by_all_tasks(spark, threshold, sizes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    left, right = (
+        materialize(session.range(0, size, 1, 1).selectExpr("7 AS key", f"id AS {side}"))
+        for side, size in zip("ab", sizes)
+    )
+    pairs = pair_up(left, right, ["key"])
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(a * b)")).collect()
+    _, counts, sums = zip(*tasks)
+    assert sum(counts) == sizes[0] * sizes[1] > 4 * max(counts)
+    assert sum(sums) == sum(range(sizes[0])) * sum(range(sizes[1]))
+
+
 @pytest.mark.parametrize("before, after", [(24, 168), (0, 1), (30, 0)])
 def test_pairing_within_a_window_includes_both_ends(shuffling_spark, before, after):
     chance = random.Random(3)
