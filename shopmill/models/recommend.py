@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
-from shopmill.operators.rows import number_rows, with_count_rank
+from shopmill.operators.rows import number_rows, tie_cell, with_count_rank
 from shopmill.plans.purchases import Purchases, find_purchases
 from shopmill.plans.star import Star
 from shopmill.session import materialize, measured
@@ -29,21 +29,22 @@ _ALL_PRODUCTS = "all"
 def recommend_products(star: Star, count: int = 10) -> DataFrame:
     """For each customer with an order, the ``count`` best current products they have not bought.
 
-    ``score`` is the model's probability that the product is the customer's next pick. An order
-    that a whole crowd shares rules its products out for all of them, but shapes nobody's taste.
+    ``score`` is the model's probability that the product is the customer's next pick. Equal
+    scores fall in the order of a hash of the product id.
     """
     purchases = find_purchases(star)
-    named = star.orders.select("customer_id", "product_id")
-    bought = materialize(named.unionByName(purchases.own.drop("revenue")).dropna().distinct())
-    shelves = materialize(_stocked_shelves(star, bought))
+    bought = materialize(_beyond_crowd(star, purchases))
+    shelves = materialize(_stocked_shelves(star, bought, purchases))
     # Among a shelf's first (bought + count) products, at least ``count`` have not been bought.
-    tastes = _tastes(star, bought, shelves).withColumn("depth", F.col("bought") + count)
+    tastes = _tastes(star, bought, purchases, shelves).withColumn("depth", F.col("bought") + count)
     tastes = materialize(tastes.drop("bought"))
     if not purchases.crowds.isEmpty():
         tastes, shelves = _with_shelves_for_crowds(tastes, shelves, purchases)
 
     score = F.col("weight") * F.col("buyers")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    best_first = Window.partitionBy("customer_id").orderBy(
+        F.desc("score"), tie_cell("product_id"), "product_id"
+    )
     return (
         _read_shelves(_with_score_to_beat(tastes, shelves), shelves)
         .where(score >= F.col("to_beat"))
@@ -56,13 +57,31 @@ def recommend_products(star: Star, count: int = 10) -> DataFrame:
     )
 
 
-def _stocked_shelves(star: Star, bought: DataFrame) -> DataFrame:
+def _beyond_crowd(star: Star, purchases: Purchases) -> DataFrame:
+    """The distinct products of each customer, except those that their crowd has bought."""
+    named = star.orders.select("customer_id", "product_id")
+    bought = named.unionByName(purchases.own.drop("revenue")).dropna().distinct()
+    return (
+        lookup(bought, purchases.crowds, ["customer_id"], skew_of=star.orders)
+        .join(purchases.shared, ["crowd", "product_id"], "left_anti")
+        .select(*named.columns)
+    )
+
+
+def _stocked_shelves(star: Star, bought: DataFrame, purchases: Purchases) -> DataFrame:
     """Each current product on its category's shelf and on the overall one.
 
     Every product starts with one buyer, so that one that never sold can still be recommended.
     """
     category_shelf = F.to_json(F.array("category"))
-    sold = bought.groupBy("product_id").count()
+    members = purchases.crowds.groupBy("crowd").count()
+    sold = (
+        lookup(purchases.shared, members, ["crowd"], "inner")
+        .select("product_id", "count")
+        .union(bought.select("product_id", F.lit(1)))
+        .groupBy("product_id")
+        .agg(F.sum("count").alias("count"))
+    )
     stock = star.catalogue.join(sold, "product_id", "left").select(
         F.explode(F.array(F.lit(_ALL_PRODUCTS), category_shelf)).alias("shelf"),
         "product_id",
@@ -93,8 +112,15 @@ def _shelved(purchased: DataFrame, shelves: DataFrame) -> DataFrame:
     return lookup(purchased, shelves.select("product_id", "shelf"), ["product_id"], "inner")
 
 
-def _tastes(star: Star, bought: DataFrame, shelves: DataFrame) -> DataFrame:
-    """For each customer and shelf: the products ``bought``, and the ``weight`` of one buyer."""
+def _taken_by_crowds(purchases: Purchases, shelves: DataFrame) -> DataFrame:
+    return _shelved(purchases.shared, shelves).groupBy("crowd", "shelf").count()
+
+
+def _tastes(star: Star, bought: DataFrame, purchases: Purchases, shelves: DataFrame) -> DataFrame:
+    """For each customer and shelf: the ``weight`` of one buyer, and their own products ``bought``.
+
+    The weight follows all of the customer's products, those of their crowd included.
+    """
     sizes = measured(shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers")))
     is_overall = F.col("shelf") == _ALL_PRODUCTS
     all_buyers = sizes.agg(F.max("shelf_buyers")).first()[0] or 1
@@ -102,18 +128,23 @@ def _tastes(star: Star, bought: DataFrame, shelves: DataFrame) -> DataFrame:
     everyone = star.orders.where(F.isnotnull("customer_id")).select(
         "customer_id", F.lit(_ALL_PRODUCTS).alias("shelf")
     )
+    categories = shelves.where(~is_overall)
+    by_crowd = lookup(purchases.crowds, _taken_by_crowds(purchases, categories), ["crowd"], "inner")
     counts = (
-        _shelved(bought, shelves.where(~is_overall))
+        _shelved(bought, categories)
+        .unionByName(by_crowd, allowMissingColumns=True)
         .unionByName(everyone, allowMissingColumns=True)
         .groupBy("customer_id", "shelf")
-        .agg(F.count("product_id").alias("in_category"))
+        .agg(F.count("product_id").alias("own"), F.sum("count").alias("shared"))
+        .withColumn("in_category", F.col("own") + F.coalesce("shared", F.lit(0)))
     )
-    in_all = F.sum("in_category").over(Window.partitionBy("customer_id"))
+    customer = Window.partitionBy("customer_id")
+    in_all = F.sum("in_category").over(customer)
     liking = F.col("in_category") / F.col("shelf_buyers") + PRIOR_PURCHASES / all_buyers
     return lookup(counts, sizes, ["shelf"], "inner", skew_of=everyone).select(
         "customer_id",
         "shelf",
-        F.when(is_overall, in_all).otherwise(F.col("in_category")).alias("bought"),
+        F.when(is_overall, F.sum("own").over(customer)).otherwise(F.col("own")).alias("bought"),
         (liking / (in_all + PRIOR_PURCHASES)).alias("weight"),
     )
 

@@ -40,6 +40,11 @@ def number_rows(rows: DataFrame, copies: str, name: str, chunk: int = _CHUNK_ROW
     )
 
 
+def tie_cell(item: str) -> Column:
+    """What :func:`with_count_rank` orders equal counts by, before the item itself."""
+    return F.pmod(F.xxhash64(item), F.lit(_TIE_CELLS))
+
+
 def with_count_rank(rows: DataFrame, group: str, count: str, item: str, name: str) -> DataFrame:
     """Number the items of each group from 1, the greatest ``count`` first.
 
@@ -47,7 +52,7 @@ def with_count_rank(rows: DataFrame, group: str, count: str, item: str, name: st
     and each cell is offset by the sizes of those before it. Ties fall in the order of the hash.
     """
     cell = [group, count, "_tie"]
-    celled = rows.withColumn("_tie", F.pmod(F.xxhash64(item), F.lit(_TIE_CELLS)))
+    celled = rows.withColumn("_tie", tie_cell(item))
     earlier_cells = (
         Window.partitionBy(group)
         .orderBy(F.desc(count), "_tie")

@@ -3,7 +3,7 @@
 An order id that a faulty client sends for thousands of customers also gathers thousands of
 products, and joining the two would give every pair. So customers with the same crowded orders
 form a *crowd*, whose products are listed once. A customer has bought their own products and those
-of their crowd.
+of their crowd. Which orders count as crowded changes how purchases are listed, never what they are.
 """
 
 from __future__ import annotations
@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.money import line_total
-from shopmill.operators.joins import pair_up
+from shopmill.operators.joins import lookup, pair_up
 from shopmill.plans.star import Star
-from shopmill.session import materialize
+from shopmill.session import materialize, measured
 
 # An order is crowded if it has this many rows, and joining them to its lines gives this many pairs.
 CROWD_SIZE = 10
 CROWD_PAIRS = 100_000
-# This bounds the length of a crowd's key. Further orders are joined like ordinary ones.
-MAX_CROWDED_ORDERS = 1_000
 
 
 @dataclass(frozen=True)
@@ -41,25 +39,25 @@ def find_purchases(star: Star) -> Purchases:
     """Match each customer's distinct orders with the transactions of those orders."""
     orders = star.orders.select("order_id", "customer_id").dropna()
     lines = star.transactions.select("order_id", "product_id", line_total().alias("revenue"))
-    crowded = _crowded_orders(orders, lines)
-    is_crowded = F.col("order_id").isin(crowded)
+    crowded = materialize(_crowded_orders(orders, lines))
+    # Tables that are visibly empty are removed by the optimizer, along with the joins to them.
+    stored = _visibly_empty if crowded.isEmpty() else materialize
+    crowded = stored(crowded)
 
-    ordinary = (orders.where(~is_crowded), lines.where(~is_crowded))
+    def of_orders(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, crowded, ["order_id"], how)
+
+    ordinary = (of_orders(orders, "left_anti"), of_orders(lines, "left_anti"))
     own = pair_up(ordinary[0].distinct(), ordinary[1], ["order_id"], skew_of=ordinary)
 
-    # Without crowded orders both tables below are empty, and the optimizer removes them.
-    crowd = F.to_json(F.sort_array(F.collect_set("order_id"))).alias("crowd")
-    crowds = orders.where(is_crowded).groupBy("customer_id").agg(crowd)
-    crowds = materialize(crowds) if crowded else crowds
-    order_of_crowd = F.explode(F.from_json("crowd", "array<string>"))
-    shared = by_product(
-        crowds.select("crowd")
-        .distinct()
-        .withColumn("order_id", order_of_crowd)
-        .transform(pair_up, by_product(lines.where(is_crowded), "order_id"), ["order_id"]),
-        "crowd",
-    )
-    shared = materialize(shared) if crowded else shared
+    # A crowd is named by a 128-bit digest of its orders, however many they are.
+    attendance = stored(of_orders(orders, "left_semi").distinct())
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in range(2)]
+    crowds = stored(attendance.groupBy("customer_id").agg(F.concat_ws(" ", *halves).alias("crowd")))
+    delegates = crowds.groupBy("crowd").agg(F.min("customer_id").alias("customer_id"))
+    crowd_orders = stored(lookup(attendance, delegates, ["customer_id"], "inner"))
+    products = stored(by_product(of_orders(lines, "left_semi"), "order_id"))
+    shared = stored(by_product(pair_up(crowd_orders, products, ["order_id"]), "crowd"))
     return Purchases(own.drop("order_id"), shared, crowds)
 
 
@@ -67,9 +65,18 @@ def by_product(lines: DataFrame, buyer: str) -> DataFrame:
     return lines.groupBy(buyer, "product_id").agg(F.sum("revenue").alias("revenue"))
 
 
-def _crowded_orders(orders: DataFrame, lines: DataFrame) -> list[str]:
+def _crowded_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders that are cheap to join are left out, since each would only split the crowds."""
-    sizes = orders.groupBy("order_id").count().where(F.col("count") >= CROWD_SIZE)
-    rows_of = dict(sizes.orderBy(F.desc("count"), "order_id").take(MAX_CROWDED_ORDERS))
-    lengths = lines.where(F.col("order_id").isin(list(rows_of))).groupBy("order_id").count()
-    return [order for order, length in lengths.collect() if rows_of[order] * length >= CROWD_PAIRS]
+    sizes = orders.groupBy("order_id").agg(F.count("*").alias("size"))
+    large = measured(sizes.where(F.col("size") >= CROWD_SIZE))
+    return (
+        lookup(lines.select("order_id"), large, ["order_id"], "inner")
+        .groupBy("order_id")
+        .agg(F.sum(F.col("size").cast("double")).alias("pairs"))
+        .where(F.col("pairs") >= CROWD_PAIRS)
+        .select("order_id")
+    )
+
+
+def _visibly_empty(rows: DataFrame) -> DataFrame:
+    return rows.limit(0)

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from shopmill.models import forecast, recommend, repeat_purchase, segments
+from shopmill.plans import purchases
 from shopmill.plans.star import Star
 from shopmill.queries import estimates
 from shopmill.queries.staging import star_of
@@ -151,6 +152,16 @@ def test_repeat_purchases_are_predicted_better_than_by_simple_rules(spark, data_
     assert ((found.probability - again) ** 2).mean() <= 0.9 * again.var(ddof=0)
 
 
+def test_a_model_is_fitted_even_if_only_two_customers_ever_came_back(spark):
+    days = {f"C{n}": [date(2024, 1 + n % 6, 1 + n)] for n in range(20)}
+    days |= {name: [date(2024, month, 20) for month in (8, 9, 12)] for name in ("A", "B")}
+    orders = [(f"{c}{day}", c, None, day, None) for c, some in days.items() for day in some]
+    star = Star.of(orders=frame(spark, orders, ORDERS.schema))
+    found = repeat_purchase.predict_repeat_purchase(star, date(2025, 1, 1), training_periods=1)
+    probability = dict(found.select("customer_id", "probability").collect())
+    assert probability["A"] > 0.5 > max(probability[f"C{n}"] for n in range(20))
+
+
 def test_segmented_customers_have_their_exact_measures(spark, data_dir):
     orders = silver(data_dir, "orders").dropna(subset=["order_id", "customer_id"])
     orders = orders[orders.order_date < "2025-04-01"]
@@ -181,22 +192,35 @@ def purchases_in(orders: pd.DataFrame, transactions: pd.DataFrame) -> dict[str,
     return defaultdict(set, pairs.groupby("customer_id").product_id.apply(set).to_dict())
 
 
+def with_shared_orders(star: Star) -> Star:
+    """A third of all orders get the same id, and a ninth another."""
+    merged = """CASE WHEN hash(order_id) % 3 = 0 THEN 'shared' WHEN pmod(hash(order_id), 9) = 1
+                THEN 'other' ELSE order_id END AS order_id"""
+    return Star.of(
+        products=star.product_history,
+        orders=star.orders.selectExpr(merged, "customer_id", "product_id"),
+        transactions=star.transactions.selectExpr(merged, "product_id", "price", "quantity"),
+    )
+
+
+def test_recommendations_are_the_same_at_any_crowd_threshold(spark, data_root, monkeypatch):
+    star, found = with_shared_orders(star_of(spark, str(data_root / "sf0.001"))), []
+    for rows, pairs in [(2, 12), (10, 1_000), (10**9, 10**18)]:
+        monkeypatch.setattr(purchases, "CROWD_SIZE", rows)
+        monkeypatch.setattr(purchases, "CROWD_PAIRS", pairs)
+        found.append(recommend.recommend_products(star).collect())
+    assert_rows(found[0], found[2])
+    assert_rows(found[1], found[2])
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_recommendations_equal_scoring_every_product(spark, data_root, crowded):
-    data_dir = str(data_root / "sf0.001")
-    star = star_of(spark, data_dir)
-    if crowded:
-        merged = "if(hash(order_id) % 3 = 0, 'shared', order_id) AS order_id"
-        star = Star.of(
-            products=star.product_history,
-            orders=star.orders.selectExpr(merged, "customer_id", "product_id"),
-            transactions=star.transactions.selectExpr(merged, "product_id", "price", "quantity"),
-        )
+    star = star_of(spark, str(data_root / "sf0.001"))
+    star = with_shared_orders(star) if crowded else star
     orders, transactions = star.orders.toPandas(), star.transactions.toPandas()
     category = {row.product_id: row.category for row in star.catalogue.collect()}
     bought = purchases_in(orders, transactions)
-    own = purchases_in(orders, transactions[transactions.order_id != "shared"])
-    buyers = {product: 1 + sum(product in each for each in own.values()) for product in category}
+    buyers = {product: 1 + sum(product in some for some in bought.values()) for product in category}
     shelf_buyers = Counter()
     for product, count in buyers.items():
         shelf_buyers[category[product]] += count
@@ -204,7 +228,7 @@ def test_recommendations_equal_scoring_every_product(spark, data_root, crowded):
     expected, prior = [], recommend.PRIOR_PURCHASES
     found = recommend.recommend_products(star).collect()
     for customer in orders.customer_id.dropna().unique():
-        taste = Counter(category[product] for product in own[customer] if product in category)
+        taste = Counter(category[product] for product in bought[customer] if product in category)
         scores = [
             buyers[product] * (taste[shelf] / shelf_buyers[shelf] + prior / shelf_buyers.total())
             for product, shelf in category.items()
