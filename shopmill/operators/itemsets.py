@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
 from shopmill.operators.rows import stack
-from shopmill.session import materialize, measured
+from shopmill.session import Scratch, materialize, measured
 
 
 def frequent_itemsets(purchases: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
@@ -41,22 +41,23 @@ def frequent_itemsets(purchases: DataFrame, min_baskets: int, min_share: Fractio
     )
 
     levels = []
-    projected = _merged(baskets)
-    while True:
-        grown = _grow(projected)
-        extended = grown.select("prefix", F.explode("suffix").alias("item"), "baskets")
-        levels.append(materialize(_add_up(extended).where(is_frequent)))
-        allowed = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
-        pruned = lookup(grown, allowed, ["prefix"], "inner").select(
-            "prefix", F.array_intersect("suffix", "allowed").alias("suffix"), "baskets"
-        )
-        projected = _merged(pruned)
-        if projected.isEmpty():
-            return stack(levels).select(
-                F.array_append("prefix", F.col("item")).alias("items"),
-                "baskets",
-                F.try_divide("baskets", F.lit(total)).alias("support"),
+    with Scratch(purchases.sparkSession) as scratch:
+        projected = scratch.store(_merged(baskets))
+        while not levels or not projected.isEmpty():
+            grown = _grow(projected)
+            extended = grown.select("prefix", F.explode("suffix").alias("item"), "baskets")
+            levels.append(materialize(_add_up(extended).where(is_frequent)))
+            allowed = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
+            pruned = lookup(grown, allowed, ["prefix"], "inner").select(
+                "prefix", F.array_intersect("suffix", "allowed").alias("suffix"), "baskets"
             )
+            spent, projected = projected, scratch.store(_merged(pruned))
+            scratch.release(spent)
+    return stack(levels).select(
+        F.array_append("prefix", F.col("item")).alias("items"),
+        "baskets",
+        F.try_divide("baskets", F.lit(total)).alias("support"),
+    )
 
 
 def _grow(projected: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def _grow(projected: DataFrame) -> DataFrame:
 
 
 def _merged(projected: DataFrame) -> DataFrame:
-    return materialize(_add_up(projected.where(F.size("suffix") > 1)))
+    return _add_up(projected.where(F.size("suffix") > 1))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
