@@ -3,10 +3,15 @@
 ``from_json`` stops after the first value and ignores what follows it. To notice trailing text,
 the record is parsed as the first item of an array whose second item is a seal: the seal arrives
 in its place only if the record ended where the text did.
+
+It also respells numbers that it reads as text. To keep their digits, and to tell them from quoted
+numbers, they can be turned into marked strings beforehand.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -14,6 +19,8 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 _ITEMS = "_sealed_items"
 _SEAL = "_end_of_record"
 _FAULT = "_fault"
+# The value of the seal and the mark of a number. It is drawn anew, so no sender can forge them.
+_SECRET = f"x{secrets.token_hex(8)}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -21,18 +28,35 @@ _STRICT = {
     "columnNameOfCorruptRecord": _FAULT,
 }
 
+# The quantifiers are possessive, so a long record needs neither backtracking nor stack.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)"
+
 
 def parse_sealed(text: Column, record_type: StructType | MapType) -> Column:
-    """Parse ``text``; pass the result to :func:`sealed_record` to get the object."""
+    """Parse ``text``, with its numbers marked; :func:`sealed_record` gets the object from that."""
     if isinstance(record_type, StructType):
         record_type = StructType([*record_type, StructField(_SEAL, StringType())])
     frame = StructType().add(_ITEMS, ArrayType(record_type)).add(_FAULT, StringType())
-    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    # A number in the place of a name stays as it is, or quoting it would mend the record.
+    marked = F.regexp_replace(text, rf"{_UP_TO_NUMBER}{_NUMBER}(?!\s*+:)", f'$1"{_SECRET}$2"')
+    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), marked, F.lit(f',{{"{_SEAL}":"{_SECRET}"}}]}}'))
     return F.from_json(F.when(F.is_valid_utf8(text), sealed), frame, _STRICT)
 
 
 def sealed_record(parsed: Column) -> Column:
-    """The parsed object, or null unless the text was one object whose fields fit their types."""
+    """The parsed object, or null unless the text was exactly one object."""
     items = parsed[_ITEMS]
-    intact = parsed[_FAULT].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+    intact = parsed[_FAULT].isNull() & (F.size(items) == 2) & (F.get(items, 1)[_SEAL] == _SECRET)
     return F.when(intact, F.get(items, 0))
+
+
+def number_text(value: Column) -> Column:
+    """A field of a parsed record as it was written, if it is a number; else null."""
+    return F.when(value.startswith(_SECRET), F.substr(value, F.lit(len(_SECRET) + 1)))
+
+
+def value_text(value: Column) -> Column:
+    """A field of a parsed record: the string, or the JSON text of any other value."""
+    nested = F.regexp_replace(value, f'"{_SECRET}([^"]*+)"', "$1")
+    return F.when(value.contains(_SECRET), F.coalesce(number_text(value), nested)).otherwise(value)

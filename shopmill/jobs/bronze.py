@@ -14,7 +14,14 @@ from pyspark.sql.types import DataType, StringType, StructType, TimestampNTZType
 from shopmill.functions.columns import quoted
 from shopmill.functions.dates import time_literal, utc_now
 from shopmill.lake import Lake
-from shopmill.operators.decoding import FAULT, decode_csv, decode_json, file_layouts, reject_reason
+from shopmill.operators.decoding import (
+    FAULT,
+    decode_csv,
+    decode_csv_by_layout,
+    decode_json,
+    file_layouts,
+    reject_reason,
+)
 from shopmill.operators.joins import lookup
 from shopmill.operators.schemas import header_names, infer_columns, profile_files
 from shopmill.session import cached, concurrently, measured
@@ -23,9 +30,6 @@ from shopmill.sources.audit_log import Outcome, attempt
 from shopmill.streaming.runner import StreamJob
 from shopmill.tables import INGEST_TIME, RESCUED_DATA, SOURCE_FILE, TableSpec, schema_of
 
-# More distinct header names than this mean that the files have no real headers.
-MAX_INFERRED_COLUMNS = 2_000
-
 QUARANTINE_SCHEMA = schema_of(
     file_name=StringType(),
     line_text=StringType(),
@@ -120,7 +124,7 @@ def inferred_columns(lake: Lake, name: str) -> DataFrame:
         with cached(infer_columns(profile_files(lines))) as columns:
             if columns.isEmpty():
                 return columns
-            remembered.replace(columns.coalesce(1))
+            remembered.replace(columns)
     return remembered.read()
 
 
@@ -144,15 +148,13 @@ def _decode_by_header(schema: StructType, headings: list[str], lines: DataFrame)
     layouts = measured(file_layouts(header_names(landing.first_lines(lines)), headings))
     records = landing.without_headers(lines)
     with_layout = lookup(records, layouts, [landing.PATH], skew_of=lines)
-    return decode_csv(with_layout, schema, by_layout=True)
+    return decode_csv_by_layout(with_layout, schema)
 
 
 def _inferred_schema(lake: Lake, name: str) -> tuple[StructType, list[str]]:
     """The schema to store, and what its columns are called in the headers."""
     found = inferred_columns(lake, name).orderBy(F.desc("file_count"), "position", "column_name")
-    columns = found.take(MAX_INFERRED_COLUMNS + 1)
-    if len(columns) > MAX_INFERRED_COLUMNS:
-        raise ValueError(f"The files of {name} name more than {MAX_INFERRED_COLUMNS} columns.")
+    columns = found.collect()
     schema, headings = StructType(), [column.column_name for column in columns]
     for stored_name, column in zip(_storable_names(headings), columns, strict=True):
         schema.add(stored_name, DataType.fromDDL(column.inferred_type))

@@ -6,15 +6,16 @@ and says in ``_fault`` what is wrong with the row, if anything.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from shopmill.functions.columns import any_null, any_of, names_where, quoted
 from shopmill.functions.csv_text import field_text, split_fields
-from shopmill.functions.json_text import parse_sealed, sealed_record
+from shopmill.functions.json_text import number_text, parse_sealed, sealed_record, value_text
 from shopmill.functions.text_values import read_as
 from shopmill.sources.landing import LINE
 from shopmill.tables import TableSpec
@@ -36,16 +37,10 @@ def file_layouts(headers: DataFrame, header_names: Sequence[str]) -> DataFrame:
     return headers.withColumns({"_positions": positions, "_width": width}).drop("_names")
 
 
-def decode_csv(lines: DataFrame, schema: StructType, by_layout: bool = False) -> DataFrame:
-    """Decode the CSV text in ``_line``; the fault is 'field_count' or 'bad_value'.
-
-    Fields map to columns in order or, with ``by_layout``, as the columns of :func:`file_layouts`
-    say for each line.
-    """
+def decode_csv(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Decode the CSV fields in ``_line`` in order; the fault is 'field_count' or 'bad_value'."""
     split = lines.withColumn("_fields", split_fields(F.col(LINE)))
-    positions = [F.col("_positions")[n] if by_layout else n for n in range(len(schema))]
-    miscounted = F.size("_fields") != (F.col("_width") if by_layout else len(schema))
-    texts = [field_text(F.get("_fields", position)) for position in positions]
+    texts = [field_text(F.get("_fields", position)) for position in range(len(schema))]
     split = evaluate_once(split, "_texts", F.array(*texts))
 
     values, unreadable = {}, []
@@ -54,45 +49,64 @@ def decode_csv(lines: DataFrame, schema: StructType, by_layout: bool = False) ->
         values[field.name] = read_as(text, field.dataType.simpleString())
         if not isinstance(field.dataType, StringType):
             unreadable.append(text.isNotNull() & F.isnull(quoted(field.name)))
-    fault = F.when(miscounted, "field_count").when(any_of(unreadable), "bad_value")
+    fault = _csv_fault(F.lit(len(schema)), unreadable)
     return split.withColumns(values).withColumn(FAULT, fault).drop("_fields", "_texts")
 
 
+def decode_csv_by_layout(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Like :func:`decode_csv`, with each line's fields where :func:`file_layouts` says they are.
+
+    All columns of one type are read as one array, so a table may have thousands of columns.
+    """
+    numbers_of: dict[str, list[int]] = defaultdict(list)
+    columns = []
+    for number, field in enumerate(schema):
+        kind = field.dataType.simpleString()
+        columns.append(f"_as_{kind}[{len(numbers_of[kind])}] AS {quoted(field.name)}")
+        numbers_of[kind].append(number)
+
+    split, unreadable = lines.withColumn("_fields", split_fields(F.col(LINE))), []
+    for kind, numbers in numbers_of.items():
+        listed = F.from_json(F.lit(str(numbers)), "array<int>")
+        texts = F.transform(listed, lambda n: field_text(F.get("_fields", F.col("_positions")[n])))
+        split = evaluate_once(split, f"_texts_{kind}", texts)
+        values = F.transform(f"_texts_{kind}", lambda text: read_as(text, kind))
+        split = evaluate_once(split, f"_as_{kind}", values)
+        given, read = (F.size(F.array_compact(f"_{name}_{kind}")) for name in ("texts", "as"))
+        unreadable.append(read < given)
+    judged = split.withColumn(FAULT, _csv_fault(F.col("_width"), unreadable))
+    return judged.selectExpr(*map(quoted, lines.columns), *columns, FAULT)
+
+
+def _csv_fault(width: Column, unreadable: Sequence[Column]) -> Column:
+    return F.when(F.size("_fields") != width, "field_count").when(any_of(unreadable), "bad_value")
+
+
 def decode_json(records: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Decode one JSON object from ``text``; the fault is 'malformed' or 'bad_field'.
 
     For 'bad_field', ``_bad_fields`` names the unreadable fields and the others keep their values.
     """
-    parsed = records.withColumn("_parsed", parse_sealed(text, _parse_type(schema)))
-    parsed = evaluate_once(parsed, "_typed", sealed_record(F.col("_parsed")))
-    if any(map(_is_number, schema)):
-        # A number of the wrong kind fails the typed parse. Only those records are parsed again,
-        # with numbers as variants: slower, but it tells each field's fate.
-        again = parse_sealed(text, _parse_type(schema, numbers_as_variants=True))
-        parsed = parsed.withColumn("_parsed", F.when(F.isnull("_typed"), again))
-        parsed = evaluate_once(parsed, "_loose", sealed_record(F.col("_parsed")))
-    else:
-        parsed = parsed.withColumn("_loose", F.col("_typed"))
+    # Every field is parsed as text, so that one of the wrong kind cannot spoil the others.
+    as_text = StructType([StructField(field.name, StringType()) for field in schema])
+    parsed = records.withColumn("_parsed", parse_sealed(text, as_text))
+    parsed = evaluate_once(parsed, "_record", sealed_record(F.col("_parsed")))
 
     values, unreadable = {}, {}
     for field in schema:
-        typed, loose = F.col("_typed")[field.name], F.col("_loose")[field.name]
-        type_name = field.dataType.simpleString()
-        if _is_number(field):
-            values[field.name] = F.coalesce(typed, _variant_number(loose, type_name))
-            present = loose.isNotNull() & ~F.is_variant_null(loose)
+        written = F.col("_record")[field.name]
+        if isinstance(field.dataType, StringType):
+            values[field.name] = value_text(written)
+            continue
+        if isinstance(field.dataType, NumericType):
+            values[field.name] = number_text(written).try_cast(field.dataType)
         else:
-            written = F.coalesce(typed, loose)
-            values[field.name] = read_as(written, type_name)
-            present = written.isNotNull()
-        if type_name != "string":
-            unreadable[field.name] = present & F.isnull(quoted(field.name))
-
-    fault = F.when(F.isnull("_typed") & F.isnull("_loose"), "malformed").when(
-        any_of(unreadable.values()), "bad_field"
-    )
+            values[field.name] = read_as(written, field.dataType.simpleString())
+        unreadable[field.name] = written.isNotNull() & F.isnull(quoted(field.name))
+
+    fault = F.when(F.isnull("_record"), "malformed").when(any_of(unreadable.values()), "bad_field")
     verdict = {FAULT: fault, BAD_FIELDS: names_where(unreadable)}
-    return parsed.withColumns(values).withColumns(verdict).drop("_parsed", "_typed", "_loose")
+    return parsed.withColumns(values).withColumns(verdict).drop("_parsed", "_record")
 
 
 def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
@@ -123,21 +137,3 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     A pushed-down filter would repeat the expression for every mention of the column.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def _is_number(field: StructField) -> bool:
-    return isinstance(field.dataType, NumericType)
-
-
-def _parse_type(schema: StructType, numbers_as_variants: bool = False) -> StructType:
-    """Everything but numbers is parsed as text, and converted strictly afterwards."""
-    parse_type = StructType()
-    for field in schema:
-        number_type = VariantType() if numbers_as_variants else field.dataType
-        parse_type.add(field.name, number_type if _is_number(field) else StringType())
-    return parse_type
-
-
-def _variant_number(value: Column, type_name: str) -> Column:
-    kinds = "^(BIGINT|DECIMAL|DOUBLE)" if type_name == "double" else "^BIGINT"
-    return F.when(F.schema_of_variant(value).rlike(kinds), value.try_cast(type_name))

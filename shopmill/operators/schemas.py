@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopmill.functions.csv_text import field_text, split_fields
+from shopmill.functions.csv_text import field_text, is_blank, split_fields
 from shopmill.functions.text_values import fitting_types, narrowest_type
-from shopmill.sources.landing import LINE, PATH, first_lines, non_blank, with_source_file
+from shopmill.sources.landing import IS_FIRST, LINE, PATH, mark_first_lines, with_source_file
 from shopmill.tables import SOURCE_FILE
 
 MISSING = "missing"
@@ -66,28 +66,31 @@ def header_names(headers: DataFrame) -> DataFrame:
 def profile_files(lines: DataFrame) -> DataFrame:
     """For each CSV file and column name: the ``types`` that fit all its ``value_count`` values.
 
-    The fields of all lines are counted by position and type, and those of the header are counted
-    off again, so only a few rows for each file are shuffled. Of a name that a header repeats, the
-    first position counts. A header without names gives one row with a null ``column_name``.
+    One scan counts the fields of all lines by position and type, so only a few rows for each file
+    are shuffled. Of a name that a header repeats, the first position counts. Positions without a
+    name give one row with a null ``column_name``.
     """
-    headers = first_lines(lines)
-    counted = non_blank(lines).withColumn("weight", F.lit(1))
-    counted_off = non_blank(headers).withColumn("weight", F.lit(-1))
+    is_header, text = F.col(IS_FIRST), F.col("text")
     by_position = (
-        counted.unionByName(counted_off)
-        .select(PATH, "weight", F.posexplode(split_fields(F.col(LINE))).alias("pos", "field"))
+        mark_first_lines(lines)
+        .where(is_header | ~is_blank(F.col(LINE)))
+        .select(PATH, IS_FIRST, F.posexplode(split_fields(F.col(LINE))).alias("pos", "field"))
         .withColumn("text", field_text(F.col("field")))
-        .groupBy(PATH, "pos", fitting_types(F.col("text")).alias("types"))
-        .agg(F.sum(F.when(F.isnotnull("text"), F.col("weight"))).alias("value_count"))
-        .where("value_count > 0")
+        .withColumns({"name": F.when(is_header, text), "text": F.when(~is_header, text)})
+        .groupBy(PATH, "pos", "name")
+        .agg(
+            F.bit_and(F.when(text.isNotNull(), fitting_types(text))).alias("types"),
+            F.count(text).alias("value_count"),
+        )
     )
-    names = (
-        header_names(headers)
-        .select("*", F.posexplode_outer("_names").alias("pos", "column_name"))
-        .where("column_name IS NULL OR array_position(_names, column_name) = pos + 1")
+    named = (
+        by_position.repartition(PATH)
+        .withColumn("column_name", F.max("name").over(Window.partitionBy(PATH, "pos")))
+        .withColumn("first", F.min("pos").over(Window.partitionBy(PATH, "column_name")))
+        .where("pos = first")
     )
     return (
-        with_source_file(names.join(by_position, [PATH, "pos"], "left"))
+        with_source_file(named)
         .groupBy(SOURCE_FILE, "column_name")
         .agg(
             F.bit_and("types").alias("types"),

@@ -22,6 +22,16 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CONCURRENT_ACTIONS = 8
 
+# For throw-away sessions on one machine, such as tests: stream checkpoints without Spark's own
+# safeguards, which start several processes for every file on a local disk.
+FAST_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _conf_lock = threading.RLock()
 
 
@@ -168,6 +178,14 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session that keeps some other settings for good."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
     """``defaults``, except where the session has been given a value of its own."""
     with _conf_lock:

@@ -1,35 +1,41 @@
 """Reading the text files of a landing folder, line by line.
 
 Lines are read as plain text so that a line that does not fit its schema can be kept exactly as
-it came. Large files are split between tasks as usual.
+it came. Large files are split between tasks as usual, but no task takes more than one block. The
+header is then the first line that the task with a file's first block reads, and one scan tells
+headers from records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.csv_text import is_blank
-from shopmill.session import measured
+from shopmill.session import with_settings
 from shopmill.sources import files
 from shopmill.tables import SOURCE_FILE
 
 # A large delivery may come in parts, in a folder called ``delivery=<its name>``.
 DELIVERY = "delivery"
 
-# The text of a line, and the file or part that it is in.
+# The text of a line, the file or part that it is in, and whether it is line 1 there.
 LINE = "_line"
 PATH = "_path"
+IS_FIRST = "_is_first"
+
+# ``monotonically_increasing_id`` counts the rows of a task in its lowest 33 bits.
+_ROWS_PER_TASK = 2**33
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file under ``folder``."""
-    return _located(spark.read.text(folder, recursiveFileLookup=True))
+    return _located(_reading_session(spark).read.text(folder, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, as a stream that delivers each file once."""
-    reader = spark.readStream.options(**files.stream_options(spark, batch_bytes))
+    reader = _reading_session(spark).readStream.options(**files.stream_options(spark, batch_bytes))
     return _located(reader.text(folder, recursiveFileLookup=True))
 
 
@@ -37,21 +43,19 @@ def non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col(LINE))).select(PATH, LINE)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Line 1 of each file, given the lines as they come from the scan."""
-    return _openings(_numbered(lines)).agg(F.min_by(LINE, "position").alias(LINE))
+def mark_first_lines(lines: DataFrame) -> DataFrame:
+    """Add ``_is_first``, given the lines of a read or a micro-batch as they come from the scan."""
+    opens_task = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    return lines.withColumn(IS_FIRST, opens_task & F.col("in_first_block"))
 
 
-def without_headers(batch: DataFrame) -> DataFrame:
-    """The non-blank lines of a micro-batch, except line 1 of each file.
+def first_lines(lines: DataFrame) -> DataFrame:
+    return mark_first_lines(lines).where(IS_FIRST).select(PATH, LINE)
 
-    A header is known by its position alone, so a copy of it further down stays a record. The
-    batch is scanned twice, which is sound because its partitions were fixed when it was planned.
-    An ordinary read will not do: it is split anew whenever the number of executors changes.
-    """
-    numbered = _numbered(batch)
-    starts = measured(_openings(numbered).agg(F.min("position").alias("position")).drop(PATH))
-    return non_blank(numbered.join(starts, "position", "left_anti"))
+
+def without_headers(lines: DataFrame) -> DataFrame:
+    """The non-blank lines except line 1 of each file. A copy of it further down stays a record."""
+    return non_blank(mark_first_lines(lines).where(~F.col(IS_FIRST)))
 
 
 def with_source_file(rows: DataFrame) -> DataFrame:
@@ -68,6 +72,18 @@ def with_source_file(rows: DataFrame) -> DataFrame:
     )
 
 
+def _reading_session(spark: SparkSession) -> SparkSession:
+    """A scan is split by the settings of the session that began it, wherever it is used later.
+
+    Opening a file is made to cost a whole block, so that there is never room for a second one.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    return with_settings(spark, settings)
+
+
 def _located(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         f"_metadata.file_path AS {PATH}",
@@ -76,15 +92,6 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """A task reads its lines in the same order every time, so a retry numbers them alike."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
-
-
-def _openings(numbered: DataFrame) -> GroupedData:
-    return numbered.where("in_first_block").groupBy(PATH)
-
-
 def _unescape(text: Column) -> Column:
     """Undo %-escapes; unlike in a web form, a plus sign stays what it is."""
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -68,6 +69,29 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that holds, after the ``with`` block, the plans of all actions run within it."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        return [recent.apply(at) for at in range(recent.size())]
+
+    plans, last = [], max((each.executionId() for each in executions()), default=-1)
+    yield plans
+    plans += [each.physicalPlanDescription() for each in executions() if each.executionId() > last]
+
+
+def ruin(paths: Iterable[Path]) -> None:
+    """Overwrite files with made-up garbage, so that any job that opens one fails."""
+    paths = list(paths)
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not a table")
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows in any order; floats may differ by rounding error."""
     found = actual.collect() if isinstance(actual, DataFrame) else actual

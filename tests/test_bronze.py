@@ -7,11 +7,13 @@ import os
 from datetime import date
 
 from shopmill.jobs.bronze import Feed, inferred_columns, ingest, ingest_all
+from shopmill.operators.schemas import gate_files, profile_files
 from shopmill.session import scoped_settings
+from shopmill.sources import landing
 from shopmill.sources.archive import LINE_SCHEMA
 from shopmill.sources.replay import FileReplay
 from shopmill.tables import CUSTOMERS, ORDERS, PRODUCTS
-from tests.support import assert_rows, data_files, frame, hours, land
+from tests.support import assert_rows, data_files, executed_plan, frame, hours, land, plans_run
 
 HEADER = "customer_id,name,email,join_date"
 
@@ -52,6 +54,25 @@ def test_split_compressed_and_windows_files_lose_only_their_header(lake):
     assert lake.bronze("customers").read().where("_rescued_data IS NOT NULL").isEmpty()
 
 
+def test_files_are_scanned_once_and_large_ones_by_several_tasks(lake):
+    land(lake, "customers", "large.csv", HEADER, *[f"C{number},,," for number in range(1_000)])
+    for number in range(20):
+        land(lake, "customers", f"small{number}.csv", "" if number % 2 else HEADER, "C1,,,")
+    with scoped_settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = landing.read_lines(lake.spark, lake.folder("landing", "customers"))
+    records = landing.without_headers(lines)
+    assert records.count() == 1_020
+    tasks = lines.selectExpr("_path", "spark_partition_id()").distinct().collect()
+    assert sum(path.endswith("large.csv") for path, _ in tasks) == 4
+    for rows in (records, gate_files(profile_files(lines), CUSTOMERS.schema)):
+        assert executed_plan(rows).count("FileScan") == 1
+
+    with plans_run(lake.spark) as plans:
+        assert ingest(lake, Feed(CUSTOMERS)) == 1_020
+    assert sum("Scan text" in plan for plan in plans) == 1
+    assert sum("ExistingRDD" in plan for plan in plans) == 1
+
+
 def test_a_replayed_file_in_parts_reads_as_one_delivery(lake):
     texts = [HEADER, *(f"C{number},,," for number in range(25))]
     lines = frame(lake.spark, [("a.csv", *line) for line in enumerate(texts, 1)], LINE_SCHEMA)
@@ -111,7 +132,7 @@ def test_an_inferred_schema_is_remembered_and_later_misfits_are_rescued(lake):
 
 
 def test_a_wide_file_can_be_inferred_and_loaded(lake):
-    numbers = range(400)
+    numbers = range(2_500)
     land(lake, "wide", "a.csv", ",".join(f"n {n}" for n in numbers), ",".join(map(str, numbers)))
     assert ingest(lake, Feed("wide")) == 1
-    assert lake.bronze("wide").read().first()[:401] == (*numbers, None)
+    assert lake.bronze("wide").read().first()[:2_501] == (*numbers, None)

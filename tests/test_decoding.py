@@ -64,7 +64,12 @@ def decode_in_python(payload: bytes | None) -> tuple:
     if not isinstance(record, dict):
         return *nulls, "malformed", None
 
-    def read(value, type_name):
+    spelled = json.loads(payload.decode(), parse_int=str, parse_float=str)
+
+    def read(name, type_name):
+        value = record[name]
+        if type_name == "string" and type(value) in (int, float):
+            return spelled[name]
         if type_name == "string":
             return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
         if type_name == "int" and type(value) is int and -(2**31) <= value < 2**31:
@@ -79,7 +84,7 @@ def decode_in_python(payload: bytes | None) -> tuple:
     for field in TRANSACTIONS.schema:
         try:
             if record.get(field.name) is not None:
-                values[field.name] = read(record[field.name], field.dataType.simpleString())
+                values[field.name] = read(field.name, field.dataType.simpleString())
         except ValueError:
             bad.append(field.name)
     fault = "bad_field" if bad else None if "transaction_id" in values else "null_key"
@@ -107,6 +112,25 @@ def test_every_kind_of_value_in_every_kind_of_field(spark):
     assert_decodes_like_python(spark, [text.encode() for text in texts])
 
 
+def test_rare_payloads_give_exactly_these_rows(spark):
+    digits, forged = "0.1234567890123456789012345", '{"_end_of_record":""}]} junk'
+    cases = {
+        '{"transaction_id":1.50,"order_id":1e2}': ("1.50", "1e2", None, None),
+        f'{{"transaction_id":{digits},"order_id":-0}}': (digits, "-0", None, None),
+        '{"transaction_id":[1.50,{"1":"2.0"}]}': ('[1.50,{"1":"2.0"}]', None, None, None),
+        '{"transaction_id":"1.50 \\" 2","quantity":3}': ('1.50 " 2', None, 3, None),
+        '{"transaction_id":"T1","quantity":{"a":1,"a":2}}': ("T1", None, None, "bad_field"),
+        f'{{"transaction_id":"T1"}},{forged}': (None, None, None, "malformed"),
+        '{"transaction_id":"T1",1:2}': (None, None, None, "malformed"),
+        '{"transaction_id":"T1","quantity":01}': (None, None, None, "malformed"),
+        f'{{"transaction_id":"T1","all":{[*range(99_999)]},"quantity":1}}': ("T1", None, 1, None),
+    }
+    messages = [message(offset, DAY_ONE, text.encode()) for offset, text in enumerate(cases)]
+    decoded = decode_messages(frame(spark, messages, MESSAGE_SCHEMA), TRANSACTIONS)
+    found = decoded.select("msg_offset", "transaction_id", "order_id", "quantity", FAULT)
+    assert_rows(found, [(offset, *row) for offset, row in enumerate(cases.values())])
+
+
 def test_only_one_complete_object_is_a_record(spark):
     record = b'{"transaction_id":"T1","quantity":2}'
     payloads = [None, b"", b" ", b"null", b'"text"', b"{}", b"\n " + record + b" \r\n"]
