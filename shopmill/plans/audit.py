@@ -33,16 +33,26 @@ def unusual_volumes(trail: DataFrame, days: int = 28) -> DataFrame:
 
     The expected range reaches one and a half interquartile ranges beyond the quartiles of the
     previous ``days`` days with records, on a logarithmic scale, so it is tight for a steady table
-    and wide for an erratic one. This finds loads that succeed on a cut-off or doubled delivery.
+    and wide for an erratic one. This finds loads that succeed on an empty, cut-off or doubled
+    delivery. Days without a successful run are outages, and are left to :func:`outages`.
     """
-    previous = Window.partitionBy("table_name").orderBy("run_date").rowsBetween(-days, -1)
-    low, high = (F.percentile("records_loaded", share).over(previous) for share in (0.25, 0.75))
-    margin = F.when(F.count("*").over(previous) >= MIN_DAYS_TO_COMPARE, F.pow(high / low, 1.5))
+    has_records = F.col("records_loaded") > 0
+    recent = Window.partitionBy("table_name", has_records).orderBy("run_date")
+    recent = recent.rowsBetween(1 - days, Window.currentRow)
+    low, high = (F.percentile("records_loaded", share).over(recent) for share in (0.25, 0.75))
+    margin = F.pow(F.try_divide(high, low), 1.5)
+    expected = F.when(
+        has_records & (F.count("*").over(recent) >= MIN_DAYS_TO_COMPARE),
+        F.struct((low / margin).alias("least_expected"), (high * margin).alias("most_expected")),
+    )
+    before = Window.partitionBy("table_name").orderBy("run_date")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
     return (
         daily_history(trail)
-        .where("records_loaded > 0")
-        .select("table_name", "run_date", "records_loaded")
-        .withColumns({"least_expected": low / margin, "most_expected": high * margin})
+        .where("runs > failed_runs")
+        .withColumn("expected_next", expected)
+        .withColumn("expected", F.last("expected_next", ignorenulls=True).over(before))
+        .select("table_name", "run_date", "records_loaded", "expected.*")
         .where("records_loaded NOT BETWEEN least_expected AND most_expected")
     )
 

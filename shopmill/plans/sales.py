@@ -139,14 +139,29 @@ def monthly_order_outcomes(star: Star) -> DataFrame:
 def monthly_net_revenue(star: Star) -> DataFrame:
     """From the revenue that the KPIs report to the revenue that the shop keeps.
 
-    The copies of a transaction row beyond the first are taken off, and then the lines of cancelled
-    orders. Rows without a transaction id are never taken for copies. Returns need no step of their
-    own, because refunds are lines with a negative quantity.
+    First all but one row of each transaction id are taken off as re-sent, whether they are copies
+    or corrections. Silver does not say which came last, so the row with the latest date counts,
+    and then that with the greatest quantity, price, order and product. Rows without an id all
+    count. Then the lines of cancelled orders are taken off. Returns need no step of their own,
+    because refunds are lines with a negative quantity.
     """
-    copies = F.when(F.isnotnull("transaction_id"), F.col("count") - 1).otherwise(0)
+    version = F.struct("transaction_date", "quantity", "price", "order_id", "product_id")
+    corrected = measured(
+        star.transactions.where(F.isnotnull("transaction_id"))
+        .groupBy("transaction_id")
+        .agg(F.min(version).alias("least"), F.max(version).alias("in_force"))
+        .where("least != in_force")
+        .drop("least")
+    )
+    copies = (
+        F.when(F.isnull("transaction_id"), 0)
+        .when(version != F.col("in_force"), F.col("count"))
+        .otherwise(F.col("count") - 1)
+    )
     by_order = (
         star.transactions.groupBy(*TRANSACTIONS.columns)
         .count()
+        .transform(lookup, corrected, ["transaction_id"], skew_of=star.transactions)
         .groupBy("order_id", *period_of("transaction_date"))
         .agg(
             F.sum(line_total() * F.col("count")).alias("gross"),

@@ -69,9 +69,11 @@ DQ_RULE_VIOLATIONS = " UNION ALL ".join(
         ("products", "price", "positive", "> 0"),
         ("orders", "order_id", "format", "SIMILAR TO 'O[0-9]+'"),
         ("orders", "customer_id", "format", "SIMILAR TO 'C[0-9]+'"),
+        ("orders", "product_id", "format", "SIMILAR TO 'P[0-9]+'"),
         ("orders", "status", "known", "SIMILAR TO 'PLACED|SHIPPED|DELIVERED|CANCELLED|RETURNED'"),
         ("orders", "order_date", "range", _PLAUSIBLE),
         ("transactions", "transaction_id", "format", "SIMILAR TO 'T[0-9]+'"),
+        ("transactions", "order_id", "format", "SIMILAR TO 'O[0-9]+'"),
         ("transactions", "product_id", "format", "SIMILAR TO 'P[0-9]+'"),
         ("transactions", "quantity", "not_zero", "!= 0"),
         ("transactions", "price", "positive", "> 0"),
@@ -122,16 +124,22 @@ GROUP BY ALL
 """
 
 AUDIT_UNUSUAL_VOLUMES = f"""
+WITH days AS (FROM ({AUDIT_HISTORY}) WHERE runs > failed_runs),
+compared AS (
+    SELECT day.table_name, day.run_date, day.records_loaded, earlier.records_loaded AS usual
+    FROM days day
+    JOIN days earlier ON earlier.table_name = day.table_name AND earlier.run_date < day.run_date
+    WHERE earlier.records_loaded > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY day.table_name, day.run_date ORDER BY earlier.run_date DESC
+    ) <= 28
+)
 SELECT table_name, run_date, records_loaded, low / pow(high / low, 1.5) AS least_expected,
        high * pow(high / low, 1.5) AS most_expected
 FROM (
-    SELECT *, quantile_cont(records_loaded, 0.25) OVER previous AS low,
-           quantile_cont(records_loaded, 0.75) OVER previous AS high
-    FROM ({AUDIT_HISTORY}) WHERE records_loaded > 0
-    WINDOW previous AS (
-        PARTITION BY table_name ORDER BY run_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING
-    )
-    QUALIFY count(*) OVER previous >= 7
+    SELECT table_name, run_date, records_loaded,
+           quantile_cont(usual, 0.25) AS low, quantile_cont(usual, 0.75) AS high
+    FROM compared GROUP BY ALL HAVING count(*) >= 7
 )
 WHERE records_loaded NOT BETWEEN least_expected AND most_expected
 """

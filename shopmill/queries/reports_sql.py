@@ -67,8 +67,11 @@ SELECT year(transaction_date)::INT AS year, month(transaction_date)::INT AS mont
            AS net_revenue
 FROM (
     SELECT *, price * quantity AS total,
-           transaction_id IS NOT NULL AND row_number() OVER (PARTITION BY t) > 1 AS is_copy
-    FROM silver_transactions t
+           transaction_id IS NOT NULL AND row_number() OVER (
+               PARTITION BY transaction_id
+               ORDER BY transaction_date DESC, quantity DESC, price DESC, order_id DESC
+           ) > 1 AS is_copy
+    FROM silver_transactions
 )
 LEFT JOIN ({_ORDER_OUTCOMES}) USING (order_id)
 GROUP BY ALL
