@@ -19,10 +19,21 @@ ROW_COUNT = "row_count"
 
 METRIC_SCHEMA = schema_of(metric=StringType(), column_name=StringType(), metric_value=LongType())
 
+_REPEATED_KEYS = (DUPLICATE_KEYS, "", "count_if(_rows > 1)")
+
 
 def quality_metrics(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Nulls for each declared column, key values that repeat, and rows, all from one scan."""
-    return metrics_from_tallies(tally_keys(rows, table), table)
+    """Nulls for each declared column, key values that repeat, and rows.
+
+    Each column is read once, and only the key is shuffled.
+    """
+    counts = [(NULL_COUNTS, name, f"count_if({name} IS NULL)") for name in table.values]
+    of_values = _metric_rows(rows, [*counts, (ROW_COUNT, "", "count(*)")])
+    if not table.keys:
+        return of_values
+    per_key = rows.groupBy(*table.keys).agg(F.count("*").alias("_rows"))
+    counts = [(NULL_COUNTS, name, f"sum(if({name} IS NULL, _rows, 0))") for name in table.keys]
+    return _metric_rows(per_key, [*counts, _REPEATED_KEYS]).union(of_values)
 
 
 def tally_keys(rows: DataFrame, table: TableSpec, by: Sequence[str] = ()) -> DataFrame:
@@ -40,13 +51,19 @@ def metrics_from_tallies(tallies: DataFrame, table: TableSpec, by: Sequence[str]
     """Rows of ``METRIC_SCHEMA`` for each group. All null keys together are one key value."""
     metrics = [(NULL_COUNTS, name, f"sum(_nulls_{name})") for name in table.columns]
     if table.keys:
-        metrics.append((DUPLICATE_KEYS, "", "count_if(_rows > 1)"))
-    metrics.append((ROW_COUNT, "", "sum(_rows)"))
+        metrics.append(_REPEATED_KEYS)
+    return _metric_rows(tallies, [*metrics, (ROW_COUNT, "", "sum(_rows)")], by)
+
+
+def _metric_rows(
+    rows: DataFrame, metrics: Sequence[tuple[str, str, str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """One row for each group and each triple of metric, column name and SQL aggregate."""
     entries = ", ".join(
         f"struct('{metric}', nullif('{column}', ''), coalesce({value}, 0))"
         for metric, column, value in metrics
     )
-    totals = tallies.groupBy(*by).agg(F.expr(f"array({entries}) AS metrics"))
+    totals = rows.groupBy(*by).agg(F.expr(f"array({entries}) AS metrics"))
     return totals.select(*by, F.inline("metrics").alias(*METRIC_SCHEMA.names))
 
 

@@ -93,7 +93,7 @@ def new_customers_per_month(star: Star) -> DataFrame:
 
 
 def orders_per_customer(star: Star) -> DataFrame:
-    return _order_rows(star, "orders_per_customer", "customer_id")
+    return star.orders_by_customer.selectExpr("customer_id", "order_rows AS orders_per_customer")
 
 
 def repeat_customers(star: Star) -> DataFrame:
@@ -103,7 +103,7 @@ def repeat_customers(star: Star) -> DataFrame:
 
 
 def first_order_per_customer(star: Star) -> DataFrame:
-    return star.orders.groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    return star.orders_by_customer.select("customer_id", "first_order_date")
 
 
 def monthly_active_customers(star: Star) -> DataFrame:
@@ -155,7 +155,8 @@ def daily_transaction_volume(star: Star) -> DataFrame:
 
 def avg_transaction_price(star: Star) -> DataFrame:
     """The mean unit price, not weighted by quantity."""
-    return star.transactions.agg(F.avg("price").alias("avg_transaction_price"))
+    mean = F.try_divide(F.sum("price"), F.sum("prices"))
+    return star.sales.agg(mean.alias("avg_transaction_price"))
 
 
 def total_products(star: Star) -> DataFrame:

@@ -57,10 +57,11 @@ class Star:
 
     @property
     def lines(self) -> DataFrame:
-        """The transactions with three measures: ``revenue``, ``quantity`` and ``transactions``."""
-        return self.transactions.withColumns(
-            {"revenue": line_total(), "transactions": F.isnotnull("transaction_id").cast("long")}
-        )
+        """The transactions with additive measures: ``revenue``, ``quantity``, ``transactions``,
+        and ``price`` with the number of ``prices``."""
+        counted = {"transactions": "transaction_id", "prices": "price"}
+        counts = {name: F.isnotnull(column).cast("long") for name, column in counted.items()}
+        return self.transactions.withColumns({"revenue": line_total(), **counts})
 
     @property
     def sales(self) -> DataFrame:
@@ -68,9 +69,21 @@ class Star:
         return self.lines
 
     def sales_by(self, key: str) -> DataFrame:
-        """The measures summed for each transaction date, product id or order id."""
-        sums = [F.sum(name).alias(name) for name in ("revenue", "quantity", "transactions")]
-        return self.lines.groupBy(key).agg(*sums)
+        """The measures summed for each transaction date or, without prices, product or order id."""
+        measures = ["revenue", "quantity", "transactions"]
+        measures += ["price", "prices"] if key == "transaction_date" else []
+        sums = [F.sum(name).alias(name) for name in measures]
+        return self._summary(key, lambda: self.lines.groupBy(key).agg(*sums))
+
+    @property
+    def orders_by_customer(self) -> DataFrame:
+        """Each customer's number of ``order_rows`` and their ``first_order_date``."""
+        rows = F.count("order_id").alias("order_rows")
+        first = F.min("order_date").alias("first_order_date")
+        return self._summary("orders", lambda: self.orders.groupBy("customer_id").agg(rows, first))
+
+    def _summary(self, name: str, summarise: Callable[[], DataFrame]) -> DataFrame:
+        return summarise()
 
 
 class SharedStar(Star):
@@ -81,15 +94,15 @@ class SharedStar(Star):
 
     def __init__(self, read: Callable[[TableSpec], DataFrame]) -> None:
         super().__init__(read)
-        self._sums: dict[str, DataFrame] = {}
+        self._summaries: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
 
     @property
     def sales(self) -> DataFrame:
         return self.sales_by("transaction_date")
 
-    def sales_by(self, key: str) -> DataFrame:
-        with self._locks.setdefault(key, threading.Lock()):
-            if key not in self._sums:
-                self._sums[key] = materialize(super().sales_by(key))
-        return self._sums[key]
+    def _summary(self, name: str, summarise: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._summaries:
+                self._summaries[name] = materialize(summarise())
+        return self._summaries[name]

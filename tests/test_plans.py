@@ -7,10 +7,13 @@ import re
 
 import pytest
 
+from shopmill.jobs.gold import MARTS
 from shopmill.plans import customers
 from shopmill.plans.purchases import find_purchases
-from shopmill.plans.star import Star
+from shopmill.plans.star import SharedStar, Star
 from shopmill.queries import dimensions, kpis, quality, reports
+from shopmill.sources.archive import Archive
+from shopmill.tables import TABLES
 from tests.support import assert_rows, executed_plan
 
 BATCH_QUERIES = [dimensions.scd1_change_feed, dimensions.scd2_validity_intervals] + [
@@ -34,8 +37,22 @@ def test_category_revenue_prunes_filters_and_sums_before_the_join(shuffling_spar
     assert "HashAggregate(keys=[product_id" in plan.partition("SortMergeJoin")[2]
 
 
-def test_the_quality_report_scans_each_table_once(spark, odd_archive):
-    assert executed_plan(quality.dq_report(spark, odd_archive)).count("FileScan") == 4
+def test_the_quality_report_reads_each_column_once_and_shuffles_only_keys(spark, odd_archive):
+    plan = executed_plan(quality.dq_report(spark, odd_archive))
+    scanned = re.findall(r"(\w+)#", "".join(re.findall(r"FileScan parquet (\[.*?\])", plan)))
+    assert sorted(scanned) == sorted(name for table in TABLES.values() for name in table.columns)
+    by_key = re.findall(r"HashAggregate\(keys=\[(\w+)#\d+\], functions=\[(partial_.*?)\]", plan)
+    assert by_key == [(*table.keys, "partial_count(1)") for table in TABLES.values()]
+
+
+def test_marts_of_one_grain_share_one_aggregate(spark, odd_archive):
+    star = SharedStar(Archive(spark, odd_archive).silver)
+    for names in (
+        ["orders_per_customer", "repeat_customers", "first_order_per_customer"],
+        ["revenue_by_day", "total_revenue", "avg_transaction_price"],
+    ):
+        [read] = {frozenset(MARTS[name].kpi(star).inputFiles()) for name in names}
+        assert read and not any(odd_archive in path for path in read)
 
 
 def test_top_products_are_cut_down_before_the_shuffle(spark, odd_archive):
