@@ -52,7 +52,14 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print its outcomes. The exit code is 1 if any of them is a failure."""
     options = _parser().parse_args(argv)
-    lake = Lake(build_session(options.master), options.root, options.name, dict(options.zone))
+    lake = Lake(
+        build_session(options.master),
+        options.root,
+        options.name,
+        dict(options.zone),
+        file_format=options.table_format,
+        catalog_name=options.catalog,
+    )
     outcomes = options.command(lake, options)
     for outcome in outcomes:
         summary = outcome.message.partition("\n")[0]
@@ -129,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--zone", type=_zone, action="append", default=[], help="ZONE=FOLDER, to move one zone"
     )
+    parser.add_argument("--catalog", help="catalog of its tables; default: the current one")
+    parser.add_argument("--table-format", default="parquet", help="file format of its tables")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC; default: now")
     parser.add_argument("--broker", help="Kafka servers; default: the lake's folder topics")

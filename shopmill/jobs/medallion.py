@@ -15,7 +15,6 @@ from shopmill.jobs.bronze import Feed, ingest_all
 from shopmill.jobs.silver import FactLoad, load_dimension
 from shopmill.lake import Lake
 from shopmill.session import concurrently
-from shopmill.sources import files
 from shopmill.sources.audit_log import Outcome
 from shopmill.sources.topics import Topic
 from shopmill.tables import TABLES, Strategy, TableSpec
@@ -27,8 +26,8 @@ def run_medallion(
     """Bring all layers up to date and return the outcome of every step.
 
     The four tables go to silver side by side. If any of them fails, gold keeps its previous
-    state. Every step remembers its progress, so the flow can be run again at any time, and a run
-    that finds nothing new rewrites nothing.
+    state. The loads remember their progress and the marts are published anew, so the flow can be
+    run again at any time, and then also mends a damaged mart.
     """
     run_time = run_time or utc_now()
 
@@ -43,7 +42,7 @@ def run_medallion(
     loads = [partial(to_silver, table) for table in TABLES.values()]
     outcomes = list(chain.from_iterable(concurrently(lake.spark, loads)))
     if all(outcome.succeeded for outcome in outcomes):
-        outcomes += _publish_if_stale(lake)
+        outcomes += gold.publish(lake)
     return outcomes
 
 
@@ -57,20 +56,3 @@ def inventory(lake: Lake) -> DataFrame:
     for mart in gold.SAVE_PLAN:
         tables["gold", mart.name] = gold.read_mart(lake, mart)
     return gold.table_totals(tables, ("layer", "table_name"))
-
-
-def _publish_if_stale(lake: Lake) -> list[Outcome]:
-    """Silver only ever gains files, so their sizes tell whether gold has seen all of it."""
-    publications = files.Journal(lake.spark, lake.folder("state", "publications"))
-    last = publications.latest()
-    state = {
-        "silver_bytes": [files.total_bytes(lake.spark, lake.folder("silver", n)) for n in TABLES],
-        "marts": [mart.name for mart in gold.SAVE_PLAN],
-    }
-    has_names = all(lake.mart(mart.name).exists() for mart in gold.SAVE_PLAN)
-    if has_names and state.items() <= last.items():
-        return []
-    outcomes = gold.publish(lake)
-    if all(outcome.succeeded for outcome in outcomes):
-        publications.add(state, after=last)
-    return outcomes

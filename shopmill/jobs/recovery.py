@@ -12,7 +12,7 @@ from shopmill.jobs.silver import FactLoad
 from shopmill.lake import Lake
 from shopmill.operators.joins import lookup
 from shopmill.operators.schemas import require_schema
-from shopmill.session import measured
+from shopmill.session import materialize, measured
 from shopmill.sources.audit_log import Outcome
 from shopmill.sources.batches import BatchTable
 from shopmill.sources.topics import POSITION, Start
@@ -66,6 +66,17 @@ class Recovery(FactLoad):
         rejected = MendedMessages(lake.quarantine("silver", table.name), table)
         super().__init__(lake, table, {table.name: rejected}, name=f"recovered_{table.name}")
 
+    def store(self, batch: DataFrame, label: str) -> None:
+        """A load that restarts writes its rejects again, so a message may come here twice."""
+        place = ["msg_partition", "msg_offset"]
+        messages = materialize(batch.dropDuplicates(place))
+        months = self.target.periods_of(messages) if self.target.period else None
+        stored = self.target.read_without(label, months).select(*place)
+        earlier = stored.union(self.quarantine.read_without(label).select(*place))
+        # Silver is filtered by the batch first, so that it need not be shuffled whole.
+        known = measured(earlier.join(messages.select(*place), place, "left_semi"))
+        super().store(messages.join(known, place, "left_anti"), label)
+
 
 def backfill(lake: Lake, table: TableSpec) -> Outcome:
     """Append the facts from bronze exports whose key never reached silver through the topic.
@@ -73,7 +84,7 @@ def backfill(lake: Lake, table: TableSpec) -> Outcome:
     Exports overlap, so equal rows are added once. Rows that were rescued or lack a key stay behind
     in bronze. The outcome counts the rows added.
     """
-    target, added = lake.facts(table.name), []
+    target, added = lake.facts(table.name, table.date_column), []
 
     def store(batch: DataFrame, label: str) -> None:
         sound = batch.where(F.isnull(RESCUED_DATA) & ~any_null(table.keys))

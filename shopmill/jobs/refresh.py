@@ -30,12 +30,14 @@ def refresh(lake: Lake, table: TableSpec) -> Outcome:
     The outcome counts the mart rows written.
     """
     marts, written = [MARTS[name] for name in REFRESHABLE[table.name]], []
+    facts = lake.facts(table.name, table.date_column)
 
     def store(new_facts: DataFrame, label: str) -> None:
-        written.append(refresh_months(lake, marts, table, lake.silver(table), new_facts))
+        touched = facts.read(facts.periods_of(new_facts))
+        written.append(refresh_months(lake, marts, table, touched, new_facts))
 
     def job() -> tuple[str, int]:
-        new_dates = lake.facts(table.name).stream().select(table.date_column)
+        new_dates = facts.stream().select(table.date_column)
         StreamJob(new_dates, store, lake.checkpoint(f"refreshed_{table.name}")).drain()
         return "Refreshed monthly marts", sum(written)
 

@@ -7,11 +7,11 @@ ends with an audit row. It reports a failure as an :class:`Outcome` instead of r
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from shopmill.functions.columns import any_null
@@ -29,7 +29,7 @@ from shopmill.sources.snapshots import SnapshotTable
 from shopmill.sources.topics import MESSAGE_SCHEMA, POSITION, POSITION_SCHEMA, Start, Topic
 from shopmill.streaming.consumer import Consumer
 from shopmill.streaming.runner import StreamJob
-from shopmill.tables import RESCUED_DATA, Strategy, TableSpec, extended
+from shopmill.tables import INGEST_TIME, RESCUED_DATA, Strategy, TableSpec, extended
 
 QUALITY_SCHEMA = extended(METRIC_SCHEMA, batch=StringType(), measured_at=TimestampNTZType())
 REJECTED_SCHEMA = extended(MESSAGE_SCHEMA, reason=StringType(), bad_fields=StringType())
@@ -47,21 +47,22 @@ def load_dimension(
 
     The dimension changes in one step or not at all, and is created if it is missing. Rows without
     a key go to the quarantine; with ``reject_rescued``, so do rows that did not fit the schema.
-    ``source`` names another bronze folder than the lake's own. Files that a later run finds count
-    as later deliveries.
+    ``source`` names another bronze folder than the lake's own. The latest delivery of a key
+    wins, in whichever run it was found.
     """
     if table.strategy is Strategy.APPEND:
         raise ValueError(f"{table.name} is not a dimension.")
     run_time = run_time or utc_now()
-    bronze = BatchTable(lake.spark, source) if source else lake.bronze(table.name)
+    bronze = lake.bronze(table.name)
+    bronze = replace(bronze, path=source or bronze.path)
     target, quarantine = lake.dimension(table.name), lake.quarantine("silver", table.name)
     reason = F.when(any_null(table.keys), "null_key")
     if reject_rescued:
         reason = reason.when(F.isnotnull(RESCUED_DATA), "rescued")
     source_rows = []
 
-    def merged(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        latest = measured(scd1.latest_deliveries(batch.where(reason.isNull()), table))
+    def merged(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
+        latest = measured(scd1.latest_deliveries(deliveries.where(reason.isNull()), table))
         if table.strategy is Strategy.SCD1:
             return scd1.merge(stored, latest, table)
         return scd2.merge(stored, latest, table, run_time)
@@ -69,12 +70,15 @@ def load_dimension(
     def store(batch: DataFrame, label: str) -> None:
         rejected = batch.where(reason.isNotNull()).withColumn("reason", reason)
         checks = [
-            batch.count,
+            batch.agg(F.count("*"), F.min(INGEST_TIME).cast("string")).first,
             lambda: quarantine.write(rejected, label),
             lambda: store_quality(lake.quality(table.name), table, batch, label),
         ]
-        source_rows.append(concurrently(lake.spark, checks)[0])
-        target.update(lambda stored: merged(stored, batch), table.silver_schema, label)
+        count, oldest = concurrently(lake.spark, checks)[0]
+        source_rows.append(count)
+        # The batch competes with all that was delivered since, even if that is merged already.
+        since = bronze.read().where(F.isnull(INGEST_TIME) | (F.col(INGEST_TIME) >= F.lit(oldest)))
+        target.update(lambda stored: merged(stored, since), table.silver_schema, label)
 
     def load() -> tuple[str, int]:
         rows = bronze.stream()
@@ -137,14 +141,15 @@ class FactLoad(Consumer):
         super().__init__(lake, topics, start)
         self.name = name or table.name
         self.table = table
-        self.target = lake.facts(table.name)
+        self.target = lake.facts(table.name, table.date_column)
         self.quarantine = lake.quarantine("silver", self.name)
         self._messages = 0
 
-    def count_messages(self, query: StreamingQuery) -> int:
-        """Exactly the messages stored or set aside since the last count."""
-        counted, self._messages = self._messages, 0
-        return counted
+    def consume(self, every: str | None) -> int:
+        """Counts exactly the messages that are stored or set aside."""
+        self._messages = 0
+        self.run_to_end(every)
+        return self._messages
 
     def rows(self) -> DataFrame:
         messages = self.messages(self.table)

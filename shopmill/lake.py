@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopmill.functions.columns import quoted
 from shopmill.session import scratch_folder
 from shopmill.sources import catalog
 from shopmill.sources.audit_log import AuditLog
@@ -16,6 +17,7 @@ from shopmill.sources.batches import BatchTable
 from shopmill.sources.marts import MartTable
 from shopmill.sources.snapshots import SnapshotTable
 from shopmill.sources.topics import FolderTopic
+from shopmill.sources.upserts import UpsertTable
 from shopmill.tables import Strategy, TableSpec
 
 ZONES = (
@@ -36,7 +38,9 @@ class Lake:
     """The folders and catalog names of one shop.
 
     A table lives in ``<root>/<zone>/<table>`` unless ``zones`` gives its zone another base
-    folder. Named tables are called ``<name>_<layer>.<table>``.
+    folder. Named tables are called ``<name>_<layer>.<table>``, in the catalog ``catalog_name`` or
+    else the current one. Tables are stored in ``file_format``: 'parquet', 'orc' or any other file
+    source of Spark's that keeps types.
     """
 
     def __init__(
@@ -45,6 +49,9 @@ class Lake:
         root: str,
         name: str = "shop",
         zones: Mapping[str, str] | None = None,
+        *,
+        file_format: str = catalog.DEFAULT_FORMAT,
+        catalog_name: str | None = None,
     ) -> None:
         unknown = set(zones or ()) - set(ZONES)
         if unknown:
@@ -53,6 +60,8 @@ class Lake:
             raise ValueError(f"{name!r} is not a plain identifier.")
         self.spark = spark
         self.name = name
+        self.file_format = file_format
+        self._qualifier = f"{quoted(catalog_name)}." if catalog_name else ""
         self._zones = {zone: f"{root.rstrip('/')}/{zone}" for zone in ZONES} | dict(zones or {})
         self._namespaces: set[str] = set()
         self._lock = threading.Lock()
@@ -67,7 +76,7 @@ class Lake:
 
     def table_name(self, layer: str, table: str) -> str:
         """The catalog name of a table; the layer's namespace is created if it is missing."""
-        namespace = f"{self.name}_{layer}"
+        namespace = f"{self._qualifier}{self.name}_{layer}"
         with self._lock:
             if namespace not in self._namespaces:
                 catalog.create_namespace(self.spark, namespace, self._zones[layer])
@@ -75,9 +84,9 @@ class Lake:
         return f"{namespace}.{table}"
 
     def register(self, layer: str, table: str, path: str, schema: StructType | None = None) -> str:
-        """Give existing Parquet files a name in a layer and return it. Safe to repeat."""
+        """Give existing files a name in a layer and return it. Safe to repeat."""
         name = self.table_name(layer, table)
-        catalog.register_table(self.spark, name, path, schema)
+        catalog.register_table(self.spark, name, path, schema, self.file_format)
         return name
 
     def checkpoint(self, job: str) -> str:
@@ -92,12 +101,15 @@ class Lake:
     def dimension(self, table: str) -> SnapshotTable:
         return self.snapshots("silver", table)
 
-    def facts(self, table: str) -> BatchTable:
-        folder = self.folder("silver", table)
-        return BatchTable(self.spark, folder, self.table_name("silver", table))
+    def facts(self, table: str, date_column: str | None = None) -> BatchTable:
+        """A silver fact table, which stores new rows by the month of ``date_column``."""
+        folder, name = self.folder("silver", table), self.table_name("silver", table)
+        month = date_column and f"trunc({quoted(date_column)}, 'month')"
+        return BatchTable(self.spark, folder, name, month, self.file_format)
 
     def mart(self, table: str) -> MartTable:
-        return MartTable(self.spark, self.table_name("gold", table), self.folder("gold", table))
+        name = self.table_name("gold", table)
+        return MartTable(self.spark, name, self.folder("gold", table), self.file_format)
 
     def quarantine(self, layer: str, table: str) -> BatchTable:
         """The rows that were refused on their way into a layer."""
@@ -107,11 +119,17 @@ class Lake:
         """The quality counts of every load of a table."""
         return self.batches("quality", table)
 
-    def batches(self, zone: str, table: str) -> BatchTable:
-        return BatchTable(self.spark, self.folder(zone, table))
+    def batches(self, zone: str, table: str, period: str | None = None) -> BatchTable:
+        return BatchTable(self.spark, self.folder(zone, table), None, period, self.file_format)
 
     def snapshots(self, zone: str, table: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.folder(zone, table))
+        return SnapshotTable(self.spark, self.folder(zone, table), self.file_format)
+
+    def upserts(
+        self, zone: str, table: str, schema: StructType, keys: Sequence[str], version: Sequence[str]
+    ) -> UpsertTable:
+        folder = self.folder(zone, table)
+        return UpsertTable(self.spark, folder, schema, keys, version, file_format=self.file_format)
 
     @property
     def audit(self) -> AuditLog:

@@ -2,30 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from shopmill.sources import catalog, files
 
+# A period is known by the ``unix_date`` of its first day; None stands for rows without a date.
+Periods = Iterable[int | None]
+
 _BATCH = "_batch"
+_PERIOD = "_period"
+_UNDATED = "none"
 _ALL_FILES = {"recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet folder with one subfolder for each batch.
+    """A folder with one subfolder for each batch, or for each period and then each batch.
 
     A stream repeats the batch it was working on when it crashed. The repeat carries the same
-    label, so it replaces the first attempt instead of adding to it. Plain Parquet files and
-    folders written by other tools can be read through this class too.
+    label, so it replaces the first attempt instead of adding to it. Plain files and folders
+    written by other tools can be read through this class too.
+
+    ``period`` is SQL for the first day of a row's period. Reading some periods then neither lists
+    nor opens the files of any other.
     """
 
     spark: SparkSession
     path: str
     name: str | None = None
+    period: str | None = None
+    file_format: str = catalog.DEFAULT_FORMAT
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -38,7 +49,9 @@ class BatchTable:
         if merged != stored:
             self._schemas.add({"schema": merged.jsonValue()}, after=note)
         if self.name:
-            catalog.register_table(self.spark, self.name, self.path, merged, options=_ALL_FILES)
+            catalog.register_table(
+                self.spark, self.name, self.path, merged, self.file_format, options=_ALL_FILES
+            )
             catalog.add_missing_columns(self.spark, self.name, merged)
 
     def schema(self) -> StructType:
@@ -46,44 +59,67 @@ class BatchTable:
         note = self._schemas.latest()
         if note:
             return StructType.fromJson(note["schema"])
-        return self.spark.read.options(**_ALL_FILES).parquet(self.path).schema
+        return self.spark.read.load(self.path, self.file_format, **_ALL_FILES).schema
 
     def write(self, rows: DataFrame, batch: str) -> int:
         """Store ``rows`` as the batch with this label, and return how many they were."""
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").parquet(self._folder(batch))
+        if self.period:
+            period = F.expr(f"coalesce(string(unix_date({self.period})), '{_UNDATED}')")
+            writer = counted.withColumns({_PERIOD: period, _BATCH: F.lit(batch)}).write
+            writer = writer.partitionBy(_PERIOD, _BATCH).option("partitionOverwriteMode", "dynamic")
+            writer.save(self.path, self.file_format, "overwrite")
+        else:
+            counted.write.save(f"{self.path}/{_BATCH}={batch}", self.file_format, "overwrite")
         if self.name:
             self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema()).options(**_ALL_FILES).parquet(self.path)
+    def periods_of(self, rows: DataFrame) -> list[int | None]:
+        return [day for (day,) in rows.selectExpr(f"unix_date({self.period})").distinct().collect()]
+
+    def read(self, periods: Periods | None = None) -> DataFrame:
+        """All rows, or those of ``periods`` along with any that are not stored by period."""
+        paths = [self.path] if periods is None else self._folders(periods)
+        return self.spark.read.load(paths, self.file_format, self.schema(), **_ALL_FILES)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self._folder(batch))
+    def read_batch(self, batch: str, periods: Periods | None = None) -> DataFrame:
+        return self.read(periods).where(_is_of(batch))
 
-    def read_without(self, batch: str) -> DataFrame:
+    def read_without(self, batch: str, periods: Periods | None = None) -> DataFrame:
         """The rows of all other batches."""
-        labelled = self.spark.read.schema(self.schema().add(_BATCH, StringType()))
-        return labelled.parquet(self.path).where(F.col(_BATCH) != batch).drop(_BATCH)
+        return self.read(periods).where(~_is_of(batch))
 
     def stream(self) -> DataFrame:
-        """The rows as a stream that delivers each file once."""
+        """The rows as a stream that delivers each file once.
+
+        A batch that is written again comes again in new files, in place of any not yet read.
+        """
         path = self.path
         if files.is_file(self.spark, path):
             # A file stream wants a folder or a pattern, so name the one file by a pattern.
             folder, _, name = path.rpartition("/")
             path = f"{folder}/{{{name}}}"
-        reader = self.spark.readStream.schema(self.schema())
-        return reader.options(**_ALL_FILES, **files.ANY_FILE_AGE).parquet(path)
+        options = {**_ALL_FILES, **files.ANY_FILE_AGE, "ignoreMissingFiles": "true"}
+        return self.spark.readStream.load(path, self.file_format, self.schema(), **options)
 
     @property
     def _schemas(self) -> files.Journal:
         return files.Journal(self.spark, f"{self.path}/_schemas")
 
-    def _folder(self, batch: str) -> str:
-        return f"{self.path}/{_BATCH}={batch}"
+    def _folders(self, periods: Periods) -> list[str]:
+        wanted = {f"{_PERIOD}={_UNDATED if day is None else day}" for day in periods}
+        return [
+            f"{self.path}/{name}"
+            for name in files.children(self.spark, self.path)
+            if name in wanted or name.startswith(_BATCH) or not name.startswith(("_", "."))
+        ]
+
+
+def _is_of(batch: str) -> Column:
+    """Spark applies a condition on the path before it opens a file."""
+    return F.col("_metadata.file_path").contains(f"/{_BATCH}={batch}/")
 
 
 def _merge(stored: StructType, wanted: StructType) -> StructType:

@@ -1,9 +1,10 @@
-"""Giving folders of Parquet files a name in the session's catalog."""
+"""Giving folders of files a name in a catalog."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructField, StructType
 from shopmill.functions.columns import quoted
 from shopmill.sources import files
 
+DEFAULT_FORMAT = "parquet"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from the plans that use it."""
@@ -29,6 +32,7 @@ def register_table(
     name: str,
     path: str,
     schema: StructType | None = None,
+    file_format: str = DEFAULT_FORMAT,
     *,
     partition_by: Sequence[str] = (),
     options: Mapping[str, str] | None = None,
@@ -39,12 +43,12 @@ def register_table(
     stands for other files is refused, so that nothing is read from or written to those by mistake.
     """
     if spark.catalog.tableExists(name):
-        _require_location(spark, name, path)
+        require_location(spark, name, path)
         return
     clauses = [f"CREATE TABLE IF NOT EXISTS {name}"]
     if schema is not None:
         clauses.append(f"({_column_list(schema.fields)})")
-    clauses.append("USING parquet")
+    clauses.append(f"USING {quoted(file_format)}")
     if options:
         pairs = ", ".join(f"{_text(key)} {_text(value)}" for key, value in options.items())
         clauses.append(f"OPTIONS ({pairs})")
@@ -56,13 +60,26 @@ def register_table(
         spark.catalog.recoverPartitions(name)
 
 
-def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+def point_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    file_format: str = DEFAULT_FORMAT,
+    partition_by: Sequence[str] = (),
+) -> None:
     """Make ``name`` stand for the files at ``path``, whatever files it stood for before."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(spark, path)}")
-        add_missing_columns(spark, name, schema)
-    else:
-        register_table(spark, name, path, schema)
+        described = _describe(spark, name)
+        if not (partition_by or described.get("partition_columns")):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(spark, path)}")
+            add_missing_columns(spark, name, schema)
+            return
+        # Partitions have locations of their own, so the name is given anew. No file is touched.
+        if described["type"] != "EXTERNAL":
+            raise ValueError(f"{name} owns its files, and cannot be pointed at others.")
+        spark.sql(f"DROP TABLE {name}")
+    register_table(spark, name, path, schema, file_format, partition_by=partition_by)
 
 
 def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> None:
@@ -73,14 +90,21 @@ def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> N
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(missing)})")
 
 
-def _require_location(spark: SparkSession, name: str, path: str) -> None:
-    [(description,)] = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
-    location = json.loads(description)["location"]
-    spellings = {files.absolute(spark, text) for text in (location, unquote(location))}
+def require_location(spark: SparkSession, name: str, path: str, *, or_below: bool = False) -> None:
+    """Refuse a name that stands for another folder than ``path``, or than one right below it."""
+    location = _describe(spark, name)["location"]
+    spellings = {files.absolute(spark, text) for text in {location, unquote(location)}}
+    if or_below:
+        spellings |= {text.rpartition("/")[0] for text in spellings}
     if files.absolute(spark, path) not in spellings:
         raise ValueError(f"{name} already stands for {location}, not for {path}.")
 
 
+def _describe(spark: SparkSession, name: str) -> dict[str, Any]:
+    [(description,)] = spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+    return json.loads(description)
+
+
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 

@@ -10,26 +10,36 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.dates import PERIOD, period_of
 from shopmill.sources import catalog, files
+from shopmill.sources.snapshots import SnapshotTable
 
 
 @dataclass(frozen=True)
 class MartTable:
-    """A named table in the catalog over its own Parquet folder. Writes return their row count."""
+    """A named table in the catalog over its own folder. Writes return their row count."""
 
     spark: SparkSession
     name: str
     path: str
+    file_format: str = catalog.DEFAULT_FORMAT
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Make ``rows`` the whole content of the table.
+        """Make ``rows`` the whole content of the table, or leave it as it was if that fails.
 
+        The rows go to a new folder, and only then is the name pointed at them.
         A folder name cannot tell an empty string from null, so such a partition value is refused.
         """
         for name in partition_by:
             refuse = F.raise_error(f"{self.name} cannot be partitioned by an empty {name}.")
             is_empty = F.col(name).cast("string") == ""
             rows = rows.withColumn(name, F.when(is_empty, refuse).otherwise(F.col(name)))
-        return self._overwrite(rows, partition_by, "static")
+        if self.exists():
+            catalog.require_location(self.spark, self.name, self.path, or_below=True)
+            rows = self._in_stored_order(rows)
+        versions = SnapshotTable(self.spark, self.path, self.file_format, partition_by)
+        written = Observation()
+        versions.replace(_for_writing(rows, partition_by, written))
+        versions.register(self.name)
+        return written.get["rows"]
 
     def replace_periods(self, rows: DataFrame, date_column: str | None = None) -> int:
         """Replace the months that occur in ``rows`` and leave the files of all others alone.
@@ -39,31 +49,40 @@ class MartTable:
         """
         if date_column:
             rows = rows.select("*", *period_of(date_column))
-        return self._overwrite(rows, PERIOD, "dynamic")
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def read(self) -> DataFrame:
-        return self.spark.table(self.name)
-
-    def _overwrite(self, rows: DataFrame, partition_by: Sequence[str], mode: str) -> int:
         files.make_folder(self.spark, self.path)
         catalog.register_table(
             self.spark,
             self.name,
             self.path,
             rows.schema,
-            partition_by=partition_by,
-            options={"partitionOverwriteMode": mode},
+            self.file_format,
+            partition_by=PERIOD,
+            options={"partitionOverwriteMode": "dynamic"},
         )
-        columns = self.read().columns
-        if set(columns) != set(rows.columns):
-            raise ValueError(f"{self.name} has the columns {columns}, not {rows.columns}.")
-        if partition_by:
-            # Unlike repartition, rebalance splits a large partition between several tasks.
-            rows = rows.hint("rebalance", *partition_by)
         written = Observation()
-        counted = rows.select(*columns).observe(written, F.count("*").alias("rows"))
+        counted = _for_writing(self._in_stored_order(rows), PERIOD, written)
         counted.write.insertInto(self.name, overwrite=True)
         return written.get["rows"]
+
+    def superseded(self) -> list[str]:
+        """The folders that :meth:`replace` has left behind, which a retention policy may delete."""
+        return SnapshotTable(self.spark, self.path).superseded()
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def _in_stored_order(self, rows: DataFrame) -> DataFrame:
+        columns = self.read().columns
+        if set(columns) != set(rows.columns):
+            raise ValueError(f"{self.name} has the columns {columns}, not {rows.columns}.")
+        return rows.select(*columns)
+
+
+def _for_writing(rows: DataFrame, partition_by: Sequence[str], written: Observation) -> DataFrame:
+    if partition_by:
+        # Unlike repartition, rebalance splits a large partition between several tasks.
+        rows = rows.hint("rebalance", *partition_by)
+    return rows.observe(written, F.count("*").alias("rows"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,7 +15,7 @@ from shopmill.sources import catalog, files
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """Each version is a Parquet folder of its own, and a small note names the one in force.
+    """Each version is a folder of its own, and a small note names the one in force.
 
     The note is written after the data, so a run that fails leaves the previous version readable,
     and a plan may safely read the version it replaces. One writer at a time is assumed.
@@ -23,6 +23,8 @@ class SnapshotTable:
 
     spark: SparkSession
     path: str
+    file_format: str = catalog.DEFAULT_FORMAT
+    partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         return bool(self._notes.latest())
@@ -36,7 +38,7 @@ class SnapshotTable:
         return self._notes.latest().get("batch")
 
     def location(self) -> str:
-        """The Parquet folder of the version in force."""
+        """The folder of the version in force."""
         return self._location(self._note_in_force())
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
@@ -46,8 +48,8 @@ class SnapshotTable:
         return self._read(self._note_in_force())
 
     def adopt(self, location: str, schema: StructType | None = None) -> None:
-        """Make existing Parquet files the first version, without copying or changing them."""
-        schema = schema or self.spark.read.parquet(location).schema
+        """Make existing files the first version, without copying or changing them."""
+        schema = schema or self.spark.read.load(location, self.file_format).schema
         note = {"adopted": files.absolute(self.spark, location), "schema": schema.jsonValue()}
         self._notes.add(note, after={})
 
@@ -71,7 +73,8 @@ class SnapshotTable:
         """Let a name in the catalog stand for the version in force."""
         note = self._note_in_force()
         schema = StructType.fromJson(note["schema"])
-        catalog.point_table(self.spark, name, self._location(note), schema)
+        location = self._location(note)
+        catalog.point_table(self.spark, name, location, schema, self.file_format, self.partition_by)
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which a retention policy may delete."""
@@ -94,11 +97,11 @@ class SnapshotTable:
 
     def _read(self, note: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(note["schema"])
-        return self.spark.read.schema(schema).parquet(self._location(note))
+        return self.spark.read.load(self._location(note), self.file_format, schema)
 
     def _publish(self, rows: DataFrame, batch: str | None, previous: dict[str, Any]) -> None:
         folder = f"{_prefix(previous.get('number', 0) + 1)}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{folder}", self.file_format)
         note = {"folder": folder, "schema": rows.schema.jsonValue(), "batch": batch}
         self._notes.add(note, after=previous)
 

@@ -33,9 +33,10 @@ class UpsertTable:
     keys: Sequence[str]
     version: Sequence[str]
     compact_after: int = 100
+    file_format: str = catalog.DEFAULT_FORMAT
 
     def adopt(self, location: str) -> None:
-        """Start from existing Parquet files. Rows without a version lose against any change."""
+        """Start from existing files. Rows without a version lose against any change."""
         self._snapshot.adopt(location, self.schema)
 
     def upsert(self, rows: DataFrame, batch: str, is_new: Column | None = None) -> None:
@@ -72,7 +73,8 @@ class UpsertTable:
 
     @property
     def _snapshot(self) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path)
+        return SnapshotTable(self.spark, self.path, self.file_format)
 
     def _changes(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/v{self._snapshot.version():010d}-changes")
+        folder = f"{self.path}/v{self._snapshot.version():010d}-changes"
+        return BatchTable(self.spark, folder, file_format=self.file_format)

@@ -13,9 +13,11 @@ from shopmill.lake import Lake
 from shopmill.operators.decoding import accepted_messages, decode_messages
 from shopmill.sources.audit_log import Outcome
 from shopmill.sources.topics import POSITION, Start, Topic
-from shopmill.streaming.runner import StreamJob
+from shopmill.streaming.runner import StreamJob, count_input_rows
 from shopmill.tables import TableSpec
 
+_LOADED = "Loaded from the topic"
+
 
 class Consumer(ABC):
     """A job that keeps one result of a lake up to date from message topics.
@@ -53,17 +55,16 @@ class Consumer(ABC):
 
     def run(self, every: str | None = None) -> Outcome:
         """Work off the backlog, or with ``every`` go on until stopped; then audit the outcome."""
+        return self.lake.audit.run(self.name, lambda: (_LOADED, self.consume(every)))
 
-        def consume() -> tuple[str, int]:
-            query = self.start(every) if every else self.drain()
-            query.awaitTermination()
-            return "Loaded from the topic", self.count_messages(query)
-
-        return self.lake.audit.run(self.name, consume)
+    def consume(self, every: str | None) -> int:
+        """Run to the end, and return the number of messages read."""
+        return count_input_rows(self.lake.spark, lambda: self.run_to_end(every))
 
-    def count_messages(self, query: StreamingQuery) -> int:
-        """The messages that a run has read, as far as Spark's recent progress reports reach."""
-        return sum(progress.numInputRows for progress in query.recentProgress)
+    def run_to_end(self, every: str | None) -> StreamingQuery:
+        query = self.start(every) if every else self.drain()
+        query.awaitTermination()
+        return query
 
     def drain(self) -> StreamingQuery:
         """Work off what has arrived since the last run, and return the finished query."""

@@ -28,8 +28,7 @@ class UniqueTransactions(Consumer):
     @property
     def table(self) -> UpsertTable:
         schema = extended(StructType([*TRANSACTIONS.schema, *POSITION_SCHEMA]), messages=LongType())
-        folder = self.lake.folder("silver", self.name)
-        return UpsertTable(self.lake.spark, folder, schema, TRANSACTIONS.keys, ["messages"])
+        return self.lake.upserts("silver", self.name, schema, TRANSACTIONS.keys, ["messages"])
 
     def settings(self) -> dict[str, str]:
         return keyed_state(self.lake.spark)
@@ -62,8 +61,7 @@ class CurrentOrders(Consumer):
     @property
     def table(self) -> UpsertTable:
         schema = StructType([*ORDERS.schema, *POSITION_SCHEMA])
-        folder = self.lake.folder("silver", self.name)
-        return UpsertTable(self.lake.spark, folder, schema, ORDERS.keys, MESSAGE_ORDER)
+        return self.lake.upserts("silver", self.name, schema, ORDERS.keys, MESSAGE_ORDER)
 
     def rows(self) -> DataFrame:
         return self.accepted(ORDERS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
-from shopmill.functions.dates import interval, time_literal, within_days
+from shopmill.functions.dates import interval, time_literal
 from shopmill.functions.money import line_total
 from shopmill.operators.joins import pair_within
 from shopmill.session import cached
@@ -47,9 +47,9 @@ class ChargedOrders(OrdersAndCharges):
     """Appends a row for each order message and charge that belong together in id and time.
 
     A stream-to-stream join must either drop messages behind a watermark or keep all of them in
-    executor state, with each order id in a single task. Here, messages wait in a Parquet table
-    instead, so no pair is lost however late a message is. A batch reads only the days in which it
-    can have partners.
+    executor state, with each order id in a single task. Here, messages wait in a table instead,
+    so no pair is lost however late a message is. The table is stored by day, and a batch opens
+    only the days in which it can have partners.
     """
 
     name = "charged_orders"
@@ -62,15 +62,15 @@ class ChargedOrders(OrdersAndCharges):
         return messages
 
     def store(self, batch: DataFrame, label: str) -> None:
-        seen = self.lake.batches("state", self.name)
+        seen = self.lake.batches("state", self.name, period="date(msg_time)")
         written = Observation()
-        days = F.collect_set(F.unix_date(F.col("msg_time").cast("date")))
-        seen.write(batch.observe(written, F.to_json(days).alias("days")), label)
+        by_day = batch.withColumn("day", F.col("msg_time").cast("date")).hint("rebalance", "day")
+        days = F.to_json(F.collect_set(F.unix_date("day"))).alias("days")
+        seen.write(by_day.observe(written, days).drop("day"), label)
 
-        reach = max(EARLY_CHARGE, PAYMENT_TERM).days + 1
-        around = [(day - reach, day + reach + 1) for day in json.loads(written.get["days"])]
-        near = within_days("msg_time", around)
-        new, earlier = seen.read_batch(label), seen.read_without(label).where(near)
+        touched, reach = json.loads(written.get["days"]), max(EARLY_CHARGE, PAYMENT_TERM).days + 1
+        near = {day + step for day in touched for step in range(-reach, reach + 1)}
+        new, earlier = seen.read_batch(label, touched), seen.read_without(label, near)
         pairs = _pairs(new, earlier.unionByName(new)).unionByName(_pairs(earlier, new))
         self.lake.batches("silver", self.name).write(pairs, label)
 
@@ -99,8 +99,7 @@ class UnpaidOrders(OrdersAndCharges):
 
     @property
     def flags(self) -> UpsertTable:
-        folder = self.lake.folder("gold", self.name)
-        return UpsertTable(self.lake.spark, folder, self.schema, ["order_id"], ["messages"])
+        return self.lake.upserts("gold", self.name, self.schema, ["order_id"], ["messages"])
 
     def settings(self) -> dict[str, str]:
         return keyed_state(self.lake.spark)

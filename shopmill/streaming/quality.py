@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -22,8 +23,8 @@ _WEEK = "batch_week"
 class WeeklyQuality(Consumer):
     """Nulls, repeated keys and rows among each week's messages, unreadable ones included.
 
-    A week may arrive in any number of micro-batches. Each stores its tallies by key, and the
-    metrics of the weeks it touches are computed again from all their tallies.
+    A week may arrive in any number of micro-batches. Each stores its tallies by week and key,
+    and the metrics of the weeks it touches are computed again from their tallies alone.
     """
 
     schema = StructType([StructField(_WEEK, DateType()), *METRIC_SCHEMA])
@@ -44,14 +45,15 @@ class WeeklyQuality(Consumer):
         return decoded.select(week_start("msg_time").alias(_WEEK), *self._table.columns)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        tallies = self.lake.batches("state", self.name)
-        new = tally_keys(batch, self._table, [_WEEK])
+        tallies = self.lake.batches("state", self.name, period=_WEEK)
+        new, written = tally_keys(batch, self._table, [_WEEK]), Observation()
         tallies.declare(new.schema)
-        tallies.write(new, label)
+        first_days = F.to_json(F.collect_set(F.unix_date(_WEEK))).alias("weeks")
+        tallies.write(new.observe(written, first_days), label)
 
-        weeks = tallies.read_batch(label).select(_WEEK).distinct().collect()
-        touched = F.col(_WEEK).isin([week for (week,) in weeks])
-        whole_weeks = add_tallies(tallies.read().where(touched), self._table, [_WEEK])
+        weeks = json.loads(written.get["weeks"])
+        touched = F.unix_date(_WEEK).isin(weeks)
+        whole_weeks = add_tallies(tallies.read(weeks).where(touched), self._table, [_WEEK])
         fresh = metrics_from_tallies(whole_weeks, self._table, [_WEEK])
         self.lake.snapshots("quality", self.name).update(
             lambda metrics: metrics.where(~touched).unionByName(fresh), self.schema, label

@@ -2,34 +2,32 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from queue import Queue
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+)
 
 from shopmill.session import SHUFFLE_PARTITIONS, scoped_settings, unless_set
-from shopmill.sources import files
 
 # State with one row for each calendar day stays tiny however many messages there are, and every
 # partition of it costs files in every batch.
 SMALL_STATE = {SHUFFLE_PARTITIONS: "2"}
 
-# On a mounted file system, renames are atomic and files have checksums already. Spark's own
-# safeguards would start several processes for every checkpoint file there.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
+_REPORT_WAIT_SECONDS = 60
 
 
 def keyed_state(spark: SparkSession) -> dict[str, str]:
     """Settings for state with one row for each id: it lives on disk, in RocksDB."""
     defaults = {
-        SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
@@ -77,8 +75,38 @@ class StreamJob:
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        is_mounted = files.absolute(spark, self.checkpoint).startswith("file:")
-        defaults = unless_set(spark, _MOUNTED_CHECKPOINT) if is_mounted else {}
         # A stream copies the session's settings when it starts.
-        with scoped_settings(spark, {**defaults, **self.settings}):
+        with scoped_settings(spark, self.settings):
             return writer.start()
+
+
+def count_input_rows(spark: SparkSession, run: Callable[[], StreamingQuery]) -> int:
+    """The rows that a stream reads while ``run`` takes it to its end, in however many batches."""
+    counter = _RowCounter()
+    spark.streams.addListener(counter)
+    try:
+        return counter.total(str(run().runId))
+    finally:
+        spark.streams.removeListener(counter)
+
+
+class _RowCounter(StreamingQueryListener):
+    """Adds up progress reports as they come, because a query keeps only its last hundred."""
+
+    def __init__(self) -> None:
+        self._rows: Counter[str] = Counter()
+        self._ended: Queue[str] = Queue()
+
+    def total(self, run_id: str) -> int:
+        while self._ended.get(timeout=_REPORT_WAIT_SECONDS) != run_id:
+            pass
+        return self._rows[run_id]
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        pass
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        self._rows[str(event.progress.runId)] += event.progress.numInputRows
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        self._ended.put(str(event.runId))

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from shopmill.lake import Lake
 from shopmill.operators.joins import HOT_KEY_ROWS
-from shopmill.session import build_session
+from shopmill.session import FAST_LOCAL_CHECKPOINTS, build_session
 from tests.archives import write_empty_archive, write_odd_archive
 
 
@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        **FAST_LOCAL_CHECKPOINTS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -39,6 +40,8 @@ def shuffling_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -25,6 +25,7 @@ from tests.support import (
     land,
     message,
     publish,
+    ruin,
 )
 
 
@@ -93,17 +94,39 @@ def test_the_flow_stops_before_gold_if_a_load_fails(lake):
     assert not Path(lake.folder("gold", "total_revenue")).exists()
 
 
-def test_the_flow_publishes_again_only_when_silver_has_changed(lake):
+def test_the_flow_restores_an_emptied_mart_and_follows_silver(lake):
     deliver_everything(lake)
     run_medallion(lake)
-    published = data_files(lake.folder("gold", ""))
+    mart, loaded = lake.mart("total_revenue"), data_files(lake.folder("silver", ""))
+    mart.replace(mart.read().limit(0))
     run_medallion(lake)
-    assert data_files(lake.folder("gold", "")) == published
+    assert_rows(mart.read(), [(3.0,)])
+    assert data_files(lake.folder("silver", "")) == loaded
 
     charge(lake, 1, "2025-05-01", 2.5)
     FactLoad(lake, TRANSACTIONS).run()
     run_medallion(lake)
-    assert_rows(lake.mart("total_revenue").read(), [(8.0,)])
+    assert_rows(mart.read(), [(8.0,)])
+
+
+def test_the_flow_runs_in_another_file_format_and_a_named_catalog(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), "in_orc", file_format="orc", catalog_name="spark_catalog")
+    deliver_everything(lake)
+    assert all(outcome.succeeded for outcome in run_medallion(lake))
+    assert lake.mart("total_revenue").name == "`spark_catalog`.in_orc_gold.total_revenue"
+    assert_rows(spark.table("in_orc_gold.revenue_by_category"), [("Home", 3.0)])
+    for zone in ("bronze", "silver", "gold"):
+        assert any((tmp_path / zone).rglob("*.orc")) and not data_files(tmp_path / zone)
+
+
+def test_a_refresh_opens_no_file_of_an_untouched_month(lake):
+    for offset, day in enumerate(["2025-03-31", "2025-04-01"]):
+        if offset:
+            ruin(data_files(lake.folder("silver", "transactions")))
+        charge(lake, offset, day, 1.5)
+        assert FactLoad(lake, TRANSACTIONS).run().succeeded
+        assert refresh(lake, TRANSACTIONS).succeeded
+    assert_rows(lake.mart("monthly_revenue_trend").read(), [(3.0, 2025, 3), (3.0, 2025, 4)])
 
 
 def test_commands_continue_each_others_work_in_a_new_catalog(spark, tmp_path, capsys):

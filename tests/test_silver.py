@@ -154,6 +154,40 @@ def test_mendable_messages_are_recovered_once_and_the_others_stay_out(lake):
     assert_rows(Recovery(lake, TRANSACTIONS).quarantine.read().select("msg_offset"), [(2,), (3,)])
 
 
+def test_recovery_stores_each_message_once_when_the_load_repeats_its_batch(lake):
+    payloads = [
+        {"transaction_id": "T0", "price": "$4", "transaction_date": "2025-04-02"},
+        {"transaction_id": "T1", "price": "$5"},
+        {"transaction_id": "T2", "price": "free"},
+        {"transaction_id": "T3"},
+    ]
+    publish(lake, "transactions", [message(n, hours(0), each) for n, each in enumerate(payloads)])
+    crash_before_commit(FactLoad(lake, TRANSACTIONS).job)
+    assert Recovery(lake, TRANSACTIONS).run().record_count == 3
+    assert FactLoad(lake, TRANSACTIONS).run().record_count == 4
+    recovery = Recovery(lake, TRANSACTIONS)
+    outcome = recovery.run()
+    assert (outcome.succeeded, outcome.record_count) == (True, 0)
+    assert_rows(recovery.target.read().select("msg_offset"), [(0,), (1,), (3,)])
+    assert_rows(recovery.quarantine.read().select("msg_offset"), [(2,)])
+
+
+def test_recovery_survives_crashing_along_with_the_load(lake):
+    publish(lake, "transactions", [message(0, hours(0), {"transaction_id": "T0", "price": "$4"})])
+    crash_before_commit(FactLoad(lake, TRANSACTIONS).job)
+    crash_before_commit(Recovery(lake, TRANSACTIONS).job)
+    assert FactLoad(lake, TRANSACTIONS).run().succeeded
+    assert Recovery(lake, TRANSACTIONS).run().succeeded
+    assert_rows(lake.silver(TRANSACTIONS).select("transaction_id", "price"), [("T0", 4.0)])
+
+
+@pytest.mark.parametrize("table", [CUSTOMERS, PRODUCTS], ids=lambda table: table.name)
+def test_an_older_delivery_that_a_later_run_finds_does_not_win(lake, table):
+    deliver(lake, table, 5, "X1,new,,")
+    deliver(lake, table, 2, "X1,old,,", "X2,only,,")
+    assert_rows(lake.silver(table).select(*table.columns[:2]), [("X1", "new"), ("X2", "only")])
+
+
 def test_a_backfill_adds_only_what_silver_lacks(lake):
     publish(lake, "orders", [message(0, hours(0), {"order_id": "O1"})])
     FactLoad(lake, ORDERS).run()

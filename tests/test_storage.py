@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopmill.lake import Lake
-from shopmill.session import materialize, scoped_settings, shared_folder
-from shopmill.sources.files import Journal
+from shopmill.session import Scratch, materialize, scoped_settings, shared_folder
+from shopmill.sources.files import Journal, remove_temporary_folder
 from shopmill.sources.upserts import UpsertTable
 from tests.support import assert_rows, data_files, frame
 
@@ -95,6 +95,19 @@ def test_a_partitioned_mart_is_replaced_whole_but_refuses_empty_partition_values
         mart.replace(frame(spark, [(5, "")], schema), ["status"])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["parity"]])
+def test_a_mart_keeps_its_rows_when_a_replacement_fails_halfway(spark, lake, partition_by):
+    mart, broken = lake.mart("numbers"), "if(id < 8, id, raise_error('broken')) AS id"
+    mart.replace(spark.range(3).selectExpr("id", "id % 2 AS parity"), partition_by)
+    with pytest.raises(PySparkException):
+        mart.replace(spark.range(0, 9, 1, 2).selectExpr(broken, "id % 2 AS parity"), partition_by)
+    assert_rows(spark.table(mart.name), [(0, 0), (1, 1), (2, 0)])
+
+    mart.replace(mart.read().where("id = 1"), partition_by)
+    assert_rows(spark.table(mart.name), [(1, 1)])
+    assert len(mart.superseded()) == 1
+
+
 @pytest.mark.parametrize("partition_by", [[], ["parity"]])
 def test_registered_files_read_the_same_by_name(spark, lake, tmp_path, partition_by):
     folder = str(tmp_path / "it's here")
@@ -137,6 +150,24 @@ def test_an_intermediate_result_outlives_everything_that_executors_hold(spark):
     assert_rows(rows.select("*"), before)
 
 
+def test_scratch_tables_go_when_released_unless_they_are_kept(spark):
+    def is_stored(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    with Scratch(spark) as scratch:
+        early, late, result = (scratch.store(spark.range(count)) for count in (1, 2, 3))
+        scratch.release(early)
+        scratch.keep(result)
+        assert not is_stored(early) and is_stored(late)
+    assert not is_stored(late) and result.count() == 3
+
+
+def test_a_folder_that_the_library_did_not_make_is_never_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

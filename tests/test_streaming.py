@@ -10,6 +10,7 @@ import pytest
 
 from shopmill.queries import streams_sql
 from shopmill.queries.messages import crash_before_commit
+from shopmill.session import scoped_settings
 from shopmill.sources.archive import Archive
 from shopmill.sources.topics import MESSAGE_SCHEMA, Start
 from shopmill.streaming.consumer import MessageLog
@@ -18,7 +19,16 @@ from shopmill.streaming.payments import ChargedOrders, UnpaidOrders
 from shopmill.streaming.quality import WeeklyQuality
 from shopmill.streaming.totals import DailyRevenue, HourlyCategoryRevenue, LateArrivals
 from shopmill.tables import ORDERS, PRODUCTS, TRANSACTIONS
-from tests.support import assert_matches_sql, assert_rows, frame, hours, message, publish
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    hours,
+    message,
+    publish,
+    ruin,
+)
 
 CASES = {
     "daily": (DailyRevenue, streams_sql.STREAM_DAILY_REVENUE),
@@ -105,6 +115,27 @@ def test_starting_from_the_latest_skips_the_backlog_only_once(lake):
     assert not lake.spark.streams.active
 
 
+def test_a_run_audits_all_its_messages_however_few_reports_spark_keeps(lake):
+    for offset in range(5):
+        publish(lake, "orders", [message(offset, hours(0), {"order_id": "O1"})] * 2)
+    file_by_file = {"orders": replace(lake.topic("orders"), batch_bytes=1)}
+    with scoped_settings(lake.spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
+        assert MessageLog(lake, ORDERS, file_by_file).run().record_count == 10
+
+
+@pytest.mark.parametrize("case", ["charged", "quality"])
+def test_a_batch_opens_no_stored_file_of_an_untouched_period(lake, case):
+    consumer, counts = CASES[case][0], []
+    for offset, time in enumerate([hours(0), hours(24 * 30)]):
+        if offset:
+            ruin(data_files(lake.folder("state", "")))
+        for topic in ("orders", "transactions"):
+            publish(lake, topic, [message(offset, time, {"order_id": "O1", "transaction_id": "T"})])
+        consumer(lake).drain()
+        counts.append(consumer(lake).read().count())
+    assert counts[1] == 2 * counts[0] > 0
+
+
 def test_a_stream_leaves_the_session_settings_as_they_were(lake):
     before = lake.spark.conf.getAll
     publish(lake, "transactions", [message(0, hours(0), {"transaction_id": "T1"})])
