@@ -139,11 +139,11 @@ def stream_resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def message_broker_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What subscribers of both topics receive, starting from the earliest and the latest offset.
+def folder_topic_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What subscribers of both folder topics receive, from the earliest and the latest offset.
 
-    They subscribe when half of the archive has been published, and restart for the rest. An
-    archive is served by folder topics; the same job reads a broker when given ``BrokerTopic``s.
+    They subscribe when half of the archive has been published, and restart for the rest. No
+    broker takes part; the same job reads one when it is given ``BrokerTopic``s.
     """
     lake, tables = Lake.scratch(spark), (ORDERS, TRANSACTIONS)
     subscribers = [Receipts(lake, tables, start=start) for start in Start]

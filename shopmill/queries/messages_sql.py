@@ -78,7 +78,7 @@ FROM (
 GROUP BY ALL
 """
 
-MESSAGE_BROKER_SOURCE = """
+FOLDER_TOPIC_RECEIPTS = """
 WITH published AS (
     SELECT 'orders' AS topic, * FROM order_messages
     UNION ALL SELECT 'transactions', * FROM transaction_messages
