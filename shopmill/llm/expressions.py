@@ -20,12 +20,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names.
 
-    Going through ``inline`` keeps the optimizer from computing the struct again for a filter.
+    Going through ``inline`` keeps the optimizer from computing the struct again for a filter. The
+    array is made in place, because for an array column it would add just such a filter itself.
     """
     name = unused_name(rows, "fields")
-    packed = rows.withColumn(name, F.array(fields))
-    added = packed.schema[name].dataType.elementType.names
-    return packed.drop(*added).select("*", F.inline(name)).drop(name)
+    packed = rows.withColumn(name, fields)
+    added = packed.schema[name].dataType.names
+    return packed.drop(*added).select("*", F.inline(F.array(name))).drop(name)
 
 
 def ascii_lower(text: Column) -> Column:

@@ -130,13 +130,14 @@ def text_statistics(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Col
 
 def _repeated_words(words: Column) -> Column:
     """Hashes clear the many texts without a repeat; in the others, the windows are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW)
+    def window(start: Column) -> list[Column]:
+        # Inside a lambda, ``slice`` costs several times as much as getting each word.
+        return [F.get(words, start + ahead) for ahead in range(REPEAT_WINDOW)]
 
     def phrase_at(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window(start)).alias("phrase"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     def repeated(ordered: Column) -> Column:
         def has_twin(each: Column, index: Column) -> Column:
@@ -150,7 +151,7 @@ def _repeated_words(words: Column) -> Column:
 
         return total(F.transform(ascending, newly_covered))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     all_differ = F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WINDOW
     count = let(let(F.sort_array(F.transform(starts, phrase_at)), repeated), covered)
     return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(all_differ, 0).otherwise(count)

@@ -61,7 +61,7 @@ def test_a_filter_on_the_verdict_splits_each_text_once_and_shuffles_nothing(spar
     kept = apply_rules(read_table(spark, corpus_dir, "documents")).where("kept")
     assert_runs_no_python(kept)
     plan = executed_plan(kept)
-    assert plan.count("regexp_extract_all(coalesce(text") <= 3 and "Exchange" not in plan
+    assert plan.count("split(") == 1 and "Exchange" not in plan
 
 
 def test_empty_tables_repeated_rows_null_ids_and_clashing_columns(spark):

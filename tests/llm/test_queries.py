@@ -38,7 +38,8 @@ def test_url_verdicts(spark, corpus_dir):
 
 
 def test_quality_rule_verdicts(spark, corpus_dir, docs):
-    verdicts = {row.doc_id: row for row in queries.quality_rule_verdicts(spark, corpus_dir).collect()}
+    rows = queries.quality_rule_verdicts(spark, corpus_dir).collect()
+    verdicts = {row.doc_id: row for row in rows}
     assert len(verdicts) == len(docs)
     for doc_id, text in docs:
         row, expected = verdicts[doc_id], brute_force.text_statistics(text)
@@ -107,7 +108,9 @@ def test_benchmark_overlap(spark, corpus_dir, docs):
     ]
     overlap = queries.benchmark_overlap(spark, corpus_dir)
     assert_rows(overlap, expected)
-    assert any(row[-1] for row in expected) and "Exchange" not in executed_plan(overlap)
+    assert any(row[-1] for row in expected)
+    plan = executed_plan(overlap.where("contaminated"))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_near_duplicate_components(spark, corpus_dir, docs):
