@@ -34,13 +34,11 @@ _NUMBER = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)"
 
 
 def parse_sealed(text: Column, record_type: StructType | MapType) -> Column:
-    """Parse ``text``, with its numbers marked; :func:`sealed_record` gets the object from that."""
+    """Parse ``text``; pass the result to :func:`sealed_record` to get the object."""
     if isinstance(record_type, StructType):
         record_type = StructType([*record_type, StructField(_SEAL, StringType())])
     frame = StructType().add(_ITEMS, ArrayType(record_type)).add(_FAULT, StringType())
-    # A number in the place of a name stays as it is, or quoting it would mend the record.
-    marked = F.regexp_replace(text, rf"{_UP_TO_NUMBER}{_NUMBER}(?!\s*+:)", f'$1"{_SECRET}$2"')
-    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), marked, F.lit(f',{{"{_SEAL}":"{_SECRET}"}}]}}'))
+    sealed = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_SEAL}":"{_SECRET}"}}]}}'))
     return F.from_json(F.when(F.is_valid_utf8(text), sealed), frame, _STRICT)
 
 
@@ -51,12 +49,23 @@ def sealed_record(parsed: Column) -> Column:
     return F.when(intact, F.get(items, 0))
 
 
+def may_be_respelled(value: Column) -> Column:
+    """Whether a field that was parsed as text may have been a fraction, a zero or nested."""
+    return value.rlike(r'\A(?:[\[{"]|0\z|-?[0-9]++\.)')
+
+
+def with_marked_numbers(text: Column) -> Column:
+    """A number in the place of a name stays as it is, because quoting it would mend the record."""
+    marked = F.regexp_replace(text, rf"{_UP_TO_NUMBER}{_NUMBER}(?!\s*+:)", f'$1"{_SECRET}$2"')
+    return F.when(F.is_valid_utf8(text), marked)
+
+
 def number_text(value: Column) -> Column:
-    """A field of a parsed record as it was written, if it is a number; else null."""
+    """A field of a marked record as it was written, if it is a number; else null."""
     return F.when(value.startswith(_SECRET), F.substr(value, F.lit(len(_SECRET) + 1)))
 
 
 def value_text(value: Column) -> Column:
-    """A field of a parsed record: the string, or the JSON text of any other value."""
+    """A field of a marked record: the string, or the JSON text of any other value."""
     nested = F.regexp_replace(value, f'"{_SECRET}([^"]*+)"', "$1")
     return F.when(value.contains(_SECRET), F.coalesce(number_text(value), nested)).otherwise(value)

@@ -15,7 +15,14 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from shopmill.functions.columns import any_null, any_of, names_where, quoted
 from shopmill.functions.csv_text import field_text, split_fields
-from shopmill.functions.json_text import number_text, parse_sealed, sealed_record, value_text
+from shopmill.functions.json_text import (
+    may_be_respelled,
+    number_text,
+    parse_sealed,
+    sealed_record,
+    value_text,
+    with_marked_numbers,
+)
 from shopmill.functions.text_values import read_as
 from shopmill.sources.landing import LINE
 from shopmill.tables import TableSpec
@@ -87,26 +94,34 @@ def decode_json(records: DataFrame, text: Column, schema: StructType) -> DataFra
 
     For 'bad_field', ``_bad_fields`` names the unreadable fields and the others keep their values.
     """
-    # Every field is parsed as text, so that one of the wrong kind cannot spoil the others.
-    as_text = StructType([StructField(field.name, StringType()) for field in schema])
-    parsed = records.withColumn("_parsed", parse_sealed(text, as_text))
-    parsed = evaluate_once(parsed, "_record", sealed_record(F.col("_parsed")))
+    parsed = records.withColumn("_parsed", parse_sealed(text, _parse_type(schema, numbers=True)))
+    parsed = evaluate_once(parsed, "_typed", sealed_record(F.col("_parsed")))
+    # A number field of the wrong kind fails the typed parse, and a number in a text field loses
+    # its spelling. Only such records are parsed again, all as text: slower, but field by field.
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    doubtful = F.isnull("_typed") | any_of(may_be_respelled(F.col("_typed")[n]) for n in texts)
+    parsed = evaluate_once(parsed, "_text", F.when(doubtful, with_marked_numbers(text)))
+    parsed = parsed.withColumn("_parsed", parse_sealed(F.col("_text"), _parse_type(schema)))
+    parsed = evaluate_once(parsed, "_marked", sealed_record(F.col("_parsed")))
 
     values, unreadable = {}, {}
     for field in schema:
-        written = F.col("_record")[field.name]
-        if isinstance(field.dataType, StringType):
-            values[field.name] = value_text(written)
+        typed, marked = F.col("_typed")[field.name], F.col("_marked")[field.name]
+        if field.name in texts:
+            values[field.name] = F.coalesce(value_text(marked), typed)
             continue
         if isinstance(field.dataType, NumericType):
-            values[field.name] = number_text(written).try_cast(field.dataType)
+            values[field.name] = F.coalesce(typed, number_text(marked).try_cast(field.dataType))
         else:
-            values[field.name] = read_as(written, field.dataType.simpleString())
-        unreadable[field.name] = written.isNotNull() & F.isnull(quoted(field.name))
+            values[field.name] = read_as(F.coalesce(typed, marked), field.dataType.simpleString())
+        is_written = typed.isNotNull() | marked.isNotNull()
+        unreadable[field.name] = is_written & F.isnull(quoted(field.name))
 
-    fault = F.when(F.isnull("_record"), "malformed").when(any_of(unreadable.values()), "bad_field")
+    is_whole = F.isnotnull("_typed") | F.isnotnull("_marked")
+    fault = F.when(~is_whole, "malformed").when(any_of(unreadable.values()), "bad_field")
     verdict = {FAULT: fault, BAD_FIELDS: names_where(unreadable)}
-    return parsed.withColumns(values).withColumns(verdict).drop("_parsed", "_record")
+    decoded = parsed.withColumns(values).withColumns(verdict)
+    return decoded.drop("_parsed", "_typed", "_text", "_marked")
 
 
 def decode_messages(messages: DataFrame, table: TableSpec) -> DataFrame:
@@ -137,3 +152,12 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     A pushed-down filter would repeat the expression for every mention of the column.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _parse_type(schema: StructType, numbers: bool = False) -> StructType:
+    """Fields are parsed as text and converted strictly afterwards, unless they are ``numbers``."""
+    parse_type = StructType()
+    for field in schema:
+        is_typed = numbers and isinstance(field.dataType, NumericType)
+        parse_type.add(field.name, field.dataType if is_typed else StringType())
+    return parse_type

@@ -160,4 +160,6 @@ def test_randomly_damaged_records(spark):
 
 def test_filtering_accepted_messages_does_not_repeat_the_parse(spark, data_root):
     messages = spark.read.parquet(str(data_root / "sf0.001" / "order_messages.parquet"))
-    assert executed_plan(accepted_messages(messages, ORDERS)).count("from_json") == 1
+    # One parse is for all messages, and one for the few that the first leaves in doubt.
+    for decode in (decode_messages, accepted_messages):
+        assert executed_plan(decode(messages, ORDERS)).count("from_json") == 2
