@@ -106,7 +106,7 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, and drop the shuffle files that the stored rows came through."""
         folder = scratch_folder(self._spark)
-        with _settings(self._spark, {DROP_SHUFFLE_FILES: "true"}):
+        with _dropping_shuffle_files(self._spark):
             table = _write_and_read(rows, folder)
         self._folders[table] = folder
         return table
@@ -159,23 +159,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block, one thread at a time."""
-    with _conf_lock, _settings(spark, settings):
-        yield
+    with _conf_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Unlike ``scoped_settings``, this holds up no other thread, and yields to a user's choice."""
+    with _conf_lock:
+        was_unset = spark.conf.get(DROP_SHUFFLE_FILES, None) is None
+        if was_unset:
+            spark.conf.set(DROP_SHUFFLE_FILES, "true")
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        if was_unset:
+            spark.conf.unset(DROP_SHUFFLE_FILES)
 
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
