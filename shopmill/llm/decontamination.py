@@ -240,14 +240,14 @@ def _scan(
 
 
 def _parts(items: DataFrame, limit: int) -> list[DataFrame]:
-    """Split the items by hash until each part is within ``limit`` bytes or is a single item."""
+    """Split the items by hash until each part, less its largest item, is within ``limit``."""
     size = F.octet_length("text") + _BYTES_PER_ITEM
     count = 1
     while True:
         part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(part).agg(F.sum(size), F.count("*")).collect()
-        if all(part_bytes <= limit or rows == 1 for _, part_bytes, rows in sizes):
-            return [items.where(part == number) for number, _, _ in sizes] or [items]
+        sizes = items.groupBy(part).agg(F.sum(size) - F.max(size)).collect()
+        if all(part_bytes <= limit for _, part_bytes in sizes):
+            return [items.where(part == number) for number, _ in sizes] or [items]
         count *= 2
 
 
