@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from shopmill.functions.columns import any_null, any_of, names_where, quoted
 from shopmill.functions.csv_text import field_text, split_fields
