@@ -12,6 +12,7 @@ from tests.llm.corpora import ODD_TEXTS, assert_runs_no_python, prose, with_extr
 from tests.support import assert_rows, executed_plan, frame
 
 MESSAGE = "conv_id long, turn long, role string"
+WITH_PARTS = f"{MESSAGE}, parts array<{chat.PART}>"
 
 
 def plain(spark, rows):
@@ -37,7 +38,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         {"type": "image", "width": -1, "height": 5},
     ]
     rows = [(1, 1, "assistant", answer), (1, 0, "user", question)]
-    [row] = format_conversations(frame(spark, rows, f"{MESSAGE}, parts array<{chat.PART}>")).collect()
+    [row] = format_conversations(frame(spark, rows, WITH_PARTS)).collect()
     assert row.formatted == (
         "<|turn|>user<|body|>Sée\n<|image|>\n<|audio|><|end|>\n"
         "<|turn|>assistant<|body|><|document|>\n<\\|image|>\n<|image|><|end|>\n"
@@ -88,7 +89,7 @@ def test_nulls_ties_and_repeated_rows(spark):
 def test_missing_and_unknown_parts_are_text(spark):
     parts = [None, [], [None], [{"type": "video", "text": "clip"}]]
     rows = [(1, turn, "assistant", each) for turn, each in enumerate(parts)]
-    formatted = format_conversations(frame(spark, rows, f"{MESSAGE}, parts array<{chat.PART}>"))
+    formatted = format_conversations(frame(spark, rows, WITH_PARTS))
     assert read_back(formatted) == {1: ([("assistant", "")] * 3 + [("assistant", "clip")], "clip")}
 
 

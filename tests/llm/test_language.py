@@ -54,7 +54,7 @@ def test_a_vector_is_the_sum_of_the_products_of_rotated_letters(ngram):
 
 
 def test_unseen_texts_get_their_language(spark, model):
-    unseen = [(prose(n, 8, parts), lang) for lang, parts in SYLLABLES.items() for n in range(50, 99)]
+    unseen = [(prose(n, 8, own), lang) for lang, own in SYLLABLES.items() for n in range(50, 99)]
     assert model.languages == ("east", "north", "south")
     assert_rows(model.predict(frame(spark, unseen, EXAMPLE)).select("text", "lang_pred"), unseen)
 

@@ -97,6 +97,7 @@ def test_ties_are_placed_alike_however_the_input_is_partitioned(spark, vocabular
 
 def test_empty_tables_repeated_rows_null_ids_and_clashing_columns(spark, vocabulary):
     assert pack(corpus(spark, []), vocabulary, 2).isEmpty()
-    docs = with_extra_columns(corpus(spark, [(1, "one"), (1, "one"), (None, None)]), "ids", "length")
+    rows = [(1, "one"), (1, "one"), (None, None)]
+    docs = with_extra_columns(corpus(spark, rows), "ids", "length")
     pieces = pack(docs, vocabulary, 2).select("doc_id", "start", "length", "offset")
     assert_rows(pieces, [(1, 0, 2, 0), (1, 0, 2, 2), (None, 0, 1, 4)])

@@ -27,7 +27,8 @@ def test_statistics_equal_counting_by_hand(spark):
     texts += [" ".join(random.choices("ab", k=random.randrange(60))) for _ in range(200)]
     texts += [*ODD_TEXTS, *("x " * count for count in (7, 8, 9)), prose(1, 60_000) * 2, "y" * 10**6]
     expected = [(at, *brute_force.text_statistics(text)) for at, text in enumerate(texts)]
-    assert_rows(apply_rules(corpus(spark, enumerate(texts))).select("doc_id", *STATISTICS), expected)
+    judged = apply_rules(corpus(spark, enumerate(texts)))
+    assert_rows(judged.select("doc_id", *STATISTICS), expected)
 
 
 def test_each_rule_catches_its_kind_of_junk_and_no_other(spark):
