@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shopmill.llm.arrays import Texts, changes, hash_spans, overlapping, ranges, run_offsets
+from shopmill.llm.arrays import GOLDEN, Texts, changes, mix, overlapping, ranges, run_offsets
 
 MAX_WINDOW = 10_000
 
@@ -37,6 +37,15 @@ class Runs(NamedTuple):
         heads = np.flatnonzero(changes(self.owner, self.anchor, self.start // _JOINED_WINDOWS))
         return self.where(heads)._replace(windows=np.add.reduceat(self.windows, heads))
 
+    def gaps(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Owner, start and length of what the runs leave out of texts with so many windows."""
+        texts = np.arange(len(windows))
+        before, after = (np.searchsorted(self.owner, texts, side) for side in ("left", "right"))
+        owners = np.insert(self.owner, before, texts)
+        starts = np.insert(self.start + self.windows, before, 0)
+        lengths = np.insert(self.start, after, windows) - starts
+        return owners[lengths > 0], starts[lengths > 0], lengths[lengths > 0]
+
 
 def anchor_runs(texts: Texts, window: int, anchor_length: int) -> Runs:
     """Divide all windows of the texts into runs that share one occurrence of their anchor."""
@@ -46,11 +55,19 @@ def anchor_runs(texts: Texts, window: int, anchor_length: int) -> Runs:
     bounds = run_offsets(chosen)
     inside = chosen[bounds[:-1]] >= 0
     starts, windows = bounds[:-1][inside], np.diff(bounds)[inside]
-    anchors = hash_spans(texts.data, chosen[starts], np.full(len(starts), anchor_length))
+    anchors = _hash_strings(texts.data, chosen[starts].astype(np.int64), anchor_length)
     owners = texts.owners(starts)
     return Runs(owners, starts - texts.offsets[owners], windows, anchors.view(np.int64))
 
 
+def _hash_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    eights, hashes = overlapping(data, "<u8"), np.full(len(starts), GOLDEN)
+    for skipped in range(0, length, 8):
+        within = np.uint64(256 ** min(8, length - skipped) - 1)
+        hashes = mix(hashes + (eights[starts + skipped] & within))
+    return hashes
+
+
 def _anchor_positions(data: np.ndarray, window: int, anchor_length: int) -> np.ndarray:
     """Where the anchor of the window at each position starts; the leftmost wins a tie."""
     choices = window - anchor_length + 1

@@ -1,4 +1,8 @@
-"""Column expressions that the text operators share."""
+"""Column expressions that the text operators share.
+
+*Spans* are an array of ascending, disjoint stretches of a text's UTF-8 bytes. Each runs from
+``start``, counted from 0, up to but not including ``stop``.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ascending, disjoint stretches of a text's UTF-8 bytes, from 0 and without ``stop``.
-SPANS = "array<struct<start: int, stop: int>>"
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often or deeply ``body`` uses it."""

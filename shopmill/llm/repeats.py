@@ -4,18 +4,20 @@ A *window* is a string of ``min_length`` bytes. The suffix array that finds equa
 in blocks, and windows are dealt to blocks by their anchor, so that equal ones always meet:
 
 1. A census of all anchors tells each document which of its anchors occur twice or more. Windows
-   with any other anchor have no equal, and their bytes go nowhere.
-2. The other runs of windows are cut out as *fragments*. Of equal fragments, only the earliest
-   leaves a task. An anchor that still has too many is cut again by longer anchors.
-3. In each block, interval expansion on the Burrows-Wheeler transform finds the classes of equal
-   windows, and the earliest window of each class is reported as its first occurrence.
-4. Every window of a fragment that was not reported is a repeat.
+   with any other anchor have no equal, so they are first occurrences and their bytes go nowhere.
+2. The other runs of windows are cut out as *fragments*, and equal ones are reduced to the earliest.
+3. The edge of a common passage leaves one anchor with too many fragments for a block. Those go
+   through steps 1 and 2 again with each whole window as its own anchor, which cannot be crowded.
+4. In each block, interval expansion on the Burrows-Wheeler transform finds the classes of equal
+   windows, and the earliest window of each class is its first occurrence.
+
+Every window that is not a first occurrence is a repeat.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +27,21 @@ from pyspark.sql import functions as F
 from shopmill.llm import bwt
 from shopmill.llm.anchors import MAX_WINDOW, anchor_runs
 from shopmill.llm.arrays import Texts, changes, lists, ranges, run_offsets
-from shopmill.llm.expressions import SPANS, cut_out, span, unused_name
+from shopmill.llm.expressions import cut_out, let, span, unused_name
 from shopmill.llm.tasks import Columns, map_batches, text_slices, whole_groups
-from shopmill.operators.joins import lookup
 from shopmill.session import Scratch, shuffle_partitions
 
 MIN_LENGTH = 100
 BLOCK_BYTES = 2**19
 
-# Anchor lengths as shares of a window. At the last one, an anchor has a single fragment.
-_ANCHOR_SHARES = (0.4, 0.85, 1.0)
-_SCAN_BYTES = 2**22
-_TEXT_BYTES_PER_CENSUS_BUCKET = 2**24
+_ANCHOR_SHARE = 0.4
+_SCAN_BYTES = 2**23
+_ANCHORS_PER_CENSUS_BUCKET = 2**19
 _CENSUS_BUCKETS_PER_TASK = 4
-_SIGHTING = np.dtype([("anchor", "<i4"), ("text_key", "<i8"), ("repeated", "?")])
+_SIGHTING = np.dtype([("anchor", "<i4"), ("key", "<i8"), ("repeated", "?")])
 
 _DOCUMENT = ["position", "text_key"]
+_CORPUS_ORDER = [(name, "ascending") for name in (*_DOCUMENT, "start")]
 _WINDOWS = "position long, text_key long, start int, windows int"
 
 
@@ -65,33 +66,31 @@ def find_repeats(
         raise ValueError(f"block_bytes must be at most {bwt.MAX_BLOCK_BYTES}.")
     position = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     text_key = F.xxhash64("doc_id", "text")
+    windows = F.greatest(F.octet_length("text") - min_length + 1, F.lit(0))
     texts = docs.select(
         position.alias("position"),
         text_key.alias("text_key"),
         F.lit(0).alias("start"),
+        windows.alias("windows"),
         F.col("text").alias("data"),
     )
-    anchor_lengths = sorted({max(1, round(min_length * share)) for share in _ANCHOR_SHARES})
-
     with Scratch(docs.sparkSession) as scratch:
-        wanted = scratch.store(_repeated_anchors(texts, min_length, anchor_lengths[0]))
-        fragments = scratch.store(
-            _fragments(texts.join(wanted, "text_key"), min_length, anchor_lengths[0])
+        firsts = _first_occurrences(scratch, texts.where("windows > 0"), min_length, block_bytes)
+        starts, stops = F.collect_set("start"), F.collect_set(F.col("start") + F.col("windows"))
+        edges = firsts.groupBy(*_DOCUMENT).agg(
+            F.array_except(starts, stops).alias("starts"),
+            F.array_except(stops, starts).alias("stops"),
         )
-        scratch.release(wanted)
-        dealt = _spread(scratch, fragments, min_length, anchor_lengths[1:], block_bytes // 4)
-        blocks = dealt.repartition("anchor").sortWithinPartitions("anchor")
-        firsts = map_batches(blocks, _WINDOWS, partial(_first_windows, min_length, block_bytes))
-        spans = scratch.keep(scratch.store(_repeated_spans(fragments, firsts, min_length)))
+        edges = scratch.keep(scratch.store(edges))
 
     name = unused_name(docs, f"{into}_found")
     found = F.col(name)
     joined = docs.join(
-        spans.select(F.struct("*").alias(name)),
+        edges.select(F.struct("*").alias(name)),
         (found["position"] == position) & (found["text_key"] == text_key),
         "left",
     )
-    return joined.withColumn(into, F.coalesce(found["spans"], F.array().cast(SPANS))).drop(name)
+    return joined.withColumn(into, _repeated_spans(found, windows, min_length)).drop(name)
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -100,25 +99,62 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return cut_out(find_repeats(docs, min_length, into=spans), spans)
 
 
-def _repeated_anchors(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """For each ``text_key``, the low 32 bits of its anchors that occur more than once.
+def _first_occurrences(
+    scratch: Scratch, texts: DataFrame, window: int, block_bytes: int
+) -> DataFrame:
+    """The runs of windows that do not start anywhere earlier."""
+    unique, fragments = _sift(scratch, texts, window, max(1, round(window * _ANCHOR_SHARE)))
+    fragments = scratch.store(fragments)
+    sizes = fragments.groupBy("anchor").agg(F.sum(F.col("windows") + window - 1).alias("size"))
+    crowded = scratch.store(sizes.where(F.col("size") > block_bytes // 4).select("anchor"))
+    if not crowded.isEmpty():
+        too_many = fragments.join(crowded, "anchor", "left_semi").select(*texts.columns)
+        also_unique, single_windows = _sift(scratch, scratch.store(too_many), window, window)
+        unique = unique.union(also_unique)
+        fragments = fragments.join(crowded, "anchor", "left_anti").unionByName(single_windows)
+    blocks = fragments.repartition("anchor").sortWithinPartitions("anchor")
+    return unique.union(map_batches(blocks, _WINDOWS, partial(_index, window, block_bytes)))
+
+
+def _sift(
+    scratch: Scratch, texts: DataFrame, window: int, anchor_length: int
+) -> tuple[DataFrame, DataFrame]:
+    """The runs of windows whose anchor occurs once, and the distinct fragments of all others."""
+    keyed = texts.withColumn("key", F.xxhash64("text_key", "start"))
+    hinted = keyed.join(scratch.store(_census(keyed, window, anchor_length)), "key", "left")
+    hinted = hinted.drop("key").withColumn("data", F.when(F.isnotnull("repeated"), F.col("data")))
+    schema = f"{_WINDOWS}, anchor long, data binary"
+    runs = scratch.store(map_batches(hinted, schema, partial(_cut, window, anchor_length)))
+    fragments = (
+        runs.where(F.isnotnull("anchor"))
+        .groupBy("anchor", "data")
+        .agg(F.min(F.struct(*_DOCUMENT, "start", "windows")).alias("earliest"))
+        .select("earliest.*", "anchor", "data")
+    )
+    return runs.where(F.isnull("anchor")).drop("anchor", "data"), fragments
+
+
+def _census(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    """For each ``key``, the low 32 bits of its text's anchors that occur more than once.
 
     A collision of hashes only adds fragments, whose windows then turn out to be first occurrences.
     """
-    text_bytes = texts.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    anchors = 2 * (texts.agg(F.sum("windows")).first()[0] or 0) // (window - anchor_length + 2)
     buckets = max(
-        text_bytes // _TEXT_BYTES_PER_CENSUS_BUCKET,
+        anchors // _ANCHORS_PER_CENSUS_BUCKET,
         shuffle_partitions(texts.sparkSession) * _CENSUS_BUCKETS_PER_TASK,
     )
     sightings = map_batches(
-        texts, "bucket int, sightings binary", partial(_sight, window, anchor_length, buckets)
+        texts.select("key", "data"),
+        "bucket int, sightings binary",
+        partial(_sight, window, anchor_length, buckets),
     )
-    repeated = map_batches(
+    counted = map_batches(
         sightings.repartition("bucket").sortWithinPartitions("bucket"),
-        "text_key long, anchors array<int>",
+        "key long, anchors array<int>",
         _count_sightings,
     )
-    return repeated.groupBy("text_key").agg(F.flatten(F.collect_list("anchors")).alias("wanted"))
+    return counted.groupBy("key").agg(F.flatten(F.collect_set("anchors")).alias("repeated"))
 
 
 def _sight(
@@ -129,11 +165,12 @@ def _sight(
     Only one sighting of an anchor goes to the anchor's bucket. Further ones are known to be
     repeated, and are spread over all buckets.
     """
+    slice_bytes = min(_SCAN_BYTES, 2**19 * (window - anchor_length + 1))
     for batch in batches:
-        for rows in text_slices(batch["data"], _SCAN_BYTES):
+        for rows in text_slices(batch["data"], slice_bytes):
             runs = anchor_runs(Texts.of(batch["data"][rows]), window, anchor_length)
             order = np.argsort(runs.anchor)
-            anchors, keys = runs.anchor[order], batch["text_key"][rows].to_numpy()[runs.owner[order]]
+            anchors, keys = runs.anchor[order], batch["key"][rows].to_numpy()[runs.owner[order]]
             sightings = np.rec.fromarrays([anchors, keys, _has_equal(anchors)], _SIGHTING)
             bucket = np.where(changes(anchors), anchors >> 32, keys) % buckets
             distinct = np.flatnonzero(changes(anchors, keys))
@@ -144,12 +181,12 @@ def _sight(
 
 
 def _count_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block in whole_groups(batches, "bucket", "sightings", _SCAN_BYTES):
+    for block in whole_groups(batches, "bucket", "sightings", _SCAN_BYTES // 2):
         sightings = Texts.of(block["sightings"]).data.view(_SIGHTING)
         order = np.argsort(sightings["anchor"])
         repeated = sightings["repeated"].copy()
         repeated[order[_has_equal(sightings["anchor"][order])]] = True
-        keys, anchors = sightings["text_key"][repeated], sightings["anchor"][repeated]
+        keys, anchors = sightings["key"][repeated], sightings["anchor"][repeated]
         order = np.lexsort((anchors, keys))
         order = order[changes(keys[order], anchors[order])]
         keys, owners = np.unique(keys[order], return_inverse=True)
@@ -161,26 +198,23 @@ def _has_equal(ascending: np.ndarray) -> np.ndarray:
     return ~(new & np.roll(new, -1))
 
 
-def _fragments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """Cut texts, or longer fragments, into runs of windows: those ``wanted``, or else all."""
-
-    def cut(part: pa.RecordBatch) -> Columns:
-        data = Texts.of(part["data"])
-        runs = anchor_runs(data, window, anchor_length).joined()
-        if "wanted" in part.schema.names:
-            wanted = part["wanted"].flatten().to_numpy()
-            runs = runs.where(np.isin(runs.anchor.astype(np.int32), wanted))
-        excerpts = data.excerpts(data.offsets[runs.owner] + runs.start, runs.windows + window - 1)
-        places = _places(part, runs.owner, runs.start)
-        return *places, runs.windows, runs.anchor, excerpts.to_arrow()
-
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        # Fragments overlap more, the fewer places an anchor can take in its window.
-        slice_bytes = _SCAN_BYTES * (window - anchor_length + 1) // (4 * window)
-        for batch in batches:
-            yield from (cut(batch[rows]) for rows in text_slices(batch["data"], slice_bytes))
+def _cut(window: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Report the runs with a ``repeated`` anchor as fragments, and the rest without an anchor."""
+    # Fragments overlap more, the fewer places an anchor can take in its window.
+    slice_bytes = _SCAN_BYTES * min(8, window - anchor_length + 1) // max(window, 64)
+    for batch in batches:
+        for rows in text_slices(batch["data"], slice_bytes):
+            part = batch[rows].sort_by(_CORPUS_ORDER)
+            texts, repeated = Texts.of(part["data"]), part["repeated"].flatten().to_numpy()
+            runs = anchor_runs(texts, window, anchor_length).joined()
+            runs = runs.where(np.isin(runs.anchor.astype(np.int32), repeated))
+            owners, starts, counts = runs.gaps(part["windows"].to_numpy())
+            yield *_places(part, owners, starts), counts, *[[None] * len(counts)] * 2
 
-    return map_batches(texts, f"{_WINDOWS}, anchor long, data binary", cut_all)
+            starts = texts.offsets[runs.owner] + runs.start
+            data = texts.excerpts(starts, runs.windows + window - 1).to_arrow().dictionary_encode()
+            runs = runs.where(np.unique(data.indices.to_numpy(), return_index=True)[1])
+            yield *_places(part, runs.owner, runs.start), runs.windows, runs.anchor, data.dictionary
 
 
 def _places(rows: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray) -> Columns:
@@ -189,34 +223,10 @@ def _places(rows: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray) -> Col
     return position, text_key, start + starts
 
 
-def _spread(
-    scratch: Scratch, fragments: DataFrame, window: int, anchor_lengths: list[int], limit: int
-) -> DataFrame:
-    """The earliest of each set of equal fragments, with at most ``limit`` bytes for an anchor."""
-    ready = []
-    for anchor_length in anchor_lengths:
-        distinct = scratch.store(_earliest(fragments))
-        sizes = distinct.groupBy("anchor").agg(F.sum(F.col("windows") + window - 1).alias("size"))
-        crowded = scratch.store(sizes.where(F.col("size") > limit).select("anchor"))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, ready, distinct)
-        ready.append(lookup(distinct, crowded, ["anchor"], "left_anti"))
-        too_many = lookup(distinct, crowded, ["anchor"], "left_semi")
-        fragments = _fragments(too_many, window, anchor_length)
-    return reduce(DataFrame.unionByName, ready, _earliest(fragments))
-
-
-def _earliest(fragments: DataFrame) -> DataFrame:
-    place = F.min(F.struct(*_DOCUMENT, "start", "windows")).alias("place")
-    return fragments.groupBy("anchor", "data").agg(place).select("place.*", "anchor", "data")
-
-
-def _first_windows(
-    window: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    """Index each block of fragments, and report the runs of windows that occur there first."""
+def _index(window: int, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Transform each block of fragments, and report the runs of windows that occur there first."""
     for block in whole_groups(batches, "anchor", "data", block_bytes):
-        block = block.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+        block = block.sort_by(_CORPUS_ORDER)
         texts = Texts.of(block["data"])
         starts = ranges(texts.offsets[:-1], block["windows"].to_numpy())
         firsts = bwt.first_occurrences(texts.data, starts, window)
@@ -226,36 +236,23 @@ def _first_windows(
         yield *_places(block, owners, firsts - texts.offsets[owners]), np.diff(bounds)
 
 
-def _repeated_spans(fragments: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
-    """For each document, the bytes under the windows of ``fragments`` that are not ``firsts``."""
-    start, stop = F.col("start"), F.col("start") + F.col("windows")
+def _repeated_spans(firsts: Column, windows: Column, window: int) -> Column:
+    """The bytes under those of a text's ``windows`` that lie between its stretches of firsts."""
 
-    def stretches(runs: DataFrame, opens: str, closes: str) -> DataFrame:
-        starts, stops = F.collect_set(start), F.collect_set(stop)
-        return runs.groupBy(*_DOCUMENT).agg(
-            F.array_except(starts, stops).alias(opens), F.array_except(stops, starts).alias(closes)
-        )
+    def cover(starts: Column, stops: Column) -> Column:
+        # Stretches of repeated windows that are less than a window apart cover one span of bytes.
+        def apart(stop: Column, start: Column) -> Column:
+            return F.coalesce(start - stop >= window, F.lit(True))
 
-    def unmatched(*pairs: tuple[str, str]) -> Column:
-        return F.sort_array(F.concat(*[F.array_except(*pair) for pair in pairs]))
+        return F.zip_with(
+            F.filter(starts, lambda start, i: apart(F.get(stops, i - 1), start)),
+            F.filter(stops, lambda stop, i: apart(stop, F.get(starts, i + 1))),
+            lambda start, stop: span(start, stop + window - 1),
+        )
 
     nothing = F.array().cast("array<int>")
-    edges = (
-        stretches(fragments, "opens", "closes")
-        .join(stretches(firsts, "pauses", "resumes"), _DOCUMENT, "left")
-        .withColumns({name: F.coalesce(name, nothing) for name in ("pauses", "resumes")})
-        .select(
-            *_DOCUMENT,
-            unmatched(("opens", "pauses"), ("resumes", "closes")).alias("starts"),
-            unmatched(("closes", "resumes"), ("pauses", "opens")).alias("stops"),
-        )
-    )
-    # Stretches of repeated windows that are less than a window apart cover one span of bytes.
-    starts = F.filter(
-        "starts", lambda at, i: F.coalesce(at - F.get("stops", i - 1) >= window, F.lit(True))
-    )
-    stops = F.filter(
-        "stops", lambda at, i: F.coalesce(F.get("starts", i + 1) - at >= window, F.lit(True))
-    )
-    spans = F.zip_with(starts, stops, lambda first, last: span(first, last + window - 1))
-    return edges.where(F.size("starts") > 0).select(*_DOCUMENT, spans.alias("spans"))
+    opens = F.array_append(F.coalesce(firsts["stops"], nothing), 0)
+    closes = F.array_append(F.coalesce(firsts["starts"], nothing), windows)
+    starts = F.sort_array(F.array_except(opens, closes))
+    stops = F.sort_array(F.array_except(closes, opens))
+    return let(starts, lambda sorted_starts: let(stops, partial(cover, sorted_starts)))
