@@ -144,8 +144,9 @@ def _census(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
         anchors // _ANCHORS_PER_CENSUS_BUCKET,
         shuffle_partitions(texts.sparkSession) * _CENSUS_BUCKETS_PER_TASK,
     )
+    # Where a sighting goes depends on its slice, so a task that is run again needs the same order.
     sightings = map_batches(
-        texts.select("key", "data"),
+        texts.select("key", "data").sortWithinPartitions("key"),
         "bucket int, sightings binary",
         partial(_sight, window, anchor_length, buckets),
     )
@@ -169,7 +170,7 @@ def _sight(
     for batch in batches:
         for rows in text_slices(batch["data"], slice_bytes):
             runs = anchor_runs(Texts.of(batch["data"][rows]), window, anchor_length)
-            order = np.argsort(runs.anchor)
+            order = np.argsort(runs.anchor, kind="stable")
             anchors, keys = runs.anchor[order], batch["key"][rows].to_numpy()[runs.owner[order]]
             sightings = np.rec.fromarrays([anchors, keys, _has_equal(anchors)], _SIGHTING)
             bucket = np.where(changes(anchors), anchors >> 32, keys) % buckets
