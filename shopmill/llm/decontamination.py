@@ -224,7 +224,7 @@ def _scan(
     def found_in(part: DataFrame) -> Column:
         item_ids, texts = (column.combine_chunks() for column in part.toArrow().columns)
         windows = spark.sparkContext.broadcast(WindowSet.of(item_ids, Texts.of(texts), ngram))
-        return per_text(F.col("text"), schema, lambda some: windows.value.scan(some))
+        return per_text(docs, schema, lambda some: windows.value.scan(some))
 
     first, *further = _parts(items, broadcast_bytes)
     scanned = docs.withColumn(name, found_in(first))

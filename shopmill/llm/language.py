@@ -166,7 +166,7 @@ class LanguageModel:
         """The rows whose score is above ``min_score``: by default, above what chance gives."""
         if min_score is None:
             min_score = _NOISE_DEVIATIONS / self.encoder.dimensions**0.5
-        prediction = per_text(F.col("text"), _PREDICTION, self._nearest, _SLICE_BYTES)
+        prediction = per_text(docs, _PREDICTION, self._nearest, _SLICE_BYTES)
         return docs.where(prediction["score"] > min_score)
 
     def _nearest(self, texts: Texts) -> Columns:

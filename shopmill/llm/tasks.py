@@ -34,9 +34,12 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def per_text(
-    text: Column, schema: str, compute: Callable[[Texts], Columns], slice_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    schema: str,
+    compute: Callable[[Texts], Columns],
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A struct for each text. ``compute`` gets a slice of texts and returns a column per field."""
+    """A struct for each ``text``. ``compute`` turns a slice of texts into one column per field."""
     fields = _arrow_schema(schema)
 
     def run(column: pa.Array) -> pa.Array:
@@ -46,8 +49,8 @@ def per_text(
         ]
         return pa.chunked_array(results, pa.struct(fields)).combine_chunks()
 
-    _prepare(SparkSession.active())
-    return F.arrow_udf(run, schema)(text)
+    _prepare(docs.sparkSession)
+    return F.arrow_udf(run, schema)("text")
 
 
 def annotate(
@@ -57,7 +60,7 @@ def annotate(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from ``text``. No other column leaves the JVM."""
-    return with_fields(docs, per_text(F.col("text"), schema, compute, slice_bytes))
+    return with_fields(docs, per_text(docs, schema, compute, slice_bytes))
 
 
 def map_batches(

@@ -39,7 +39,7 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
         counts = np.column_stack([encoder().count(texts) for encoder in encoders])
         return [pa.FixedSizeListArray.from_arrays(counts.reshape(-1), len(encoders))]
 
-    counts = per_text(F.col("text"), "counts array<long>", count, SLICE_BYTES)["counts"]
+    counts = per_text(docs, "counts array<long>", count, SLICE_BYTES)["counts"]
     versions = F.lit([vocabulary.version for vocabulary in vocabularies])
     return docs.select(
         "doc_id",
