@@ -189,7 +189,8 @@ def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A copy of the session that keeps some other settings for good."""
-    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    with _conf_lock:
+        copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for key, value in settings.items():
         copy.conf.set(key, value)
     return copy
