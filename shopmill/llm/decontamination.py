@@ -221,20 +221,21 @@ def _scan(
     id_type = items.schema[0].dataType.simpleString()
     schema = f"n_words long, hits {_HITS}, item_ids array<{id_type}>"
 
-    def found_in(part: DataFrame) -> Column:
+    def scan_for(part: DataFrame, rows: DataFrame, into: str) -> DataFrame:
         item_ids, texts = (column.combine_chunks() for column in part.toArrow().columns)
         windows = spark.sparkContext.broadcast(WindowSet.of(item_ids, Texts.of(texts), ngram))
-        return per_text(docs, schema, lambda some: windows.value.scan(some))
+        return per_text(rows, into, schema, lambda some: windows.value.scan(some))
 
     first, *further = _parts(items, broadcast_bytes)
-    scanned = docs.withColumn(name, found_in(first))
+    scanned = scan_for(first, docs, name)
     if not further:
         return scanned, name
     with Scratch(spark) as scratch:
-        scanned = scratch.store(scanned)
+        scanned, more = scratch.store(scanned), unused_name(scanned, name)
+        both = _combined(F.col(name), F.col(more))
         for part in further:
-            both = let(found_in(part), lambda found: _combined(F.col(name), found))
-            spent, scanned = scanned, scratch.store(scanned.withColumn(name, both))
+            rescanned = scan_for(part, scanned, more).withColumn(name, both).drop(more)
+            spent, scanned = scanned, scratch.store(rescanned)
             scratch.release(spent)
         return scratch.keep(scanned), name
 

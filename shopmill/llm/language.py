@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.llm.arrays import GOLDEN, Texts, mix, run_offsets
+from shopmill.llm.expressions import unused_name
 from shopmill.llm.tasks import Columns, annotate, map_batches, per_text, text_slices
 
 UNDETERMINED = "und"
@@ -166,8 +167,9 @@ class LanguageModel:
         """The rows whose score is above ``min_score``: by default, above what chance gives."""
         if min_score is None:
             min_score = _NOISE_DEVIATIONS / self.encoder.dimensions**0.5
-        prediction = per_text(docs, _PREDICTION, self._nearest, _SLICE_BYTES)
-        return docs.where(prediction["score"] > min_score)
+        name = unused_name(docs, "prediction")
+        predicted = per_text(docs, name, _PREDICTION, self._nearest, _SLICE_BYTES)
+        return predicted.where(F.col(name)["score"] > min_score).drop(name)
 
     def _nearest(self, texts: Texts) -> Columns:
         if not self.languages:

@@ -12,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopmill.llm.arrays import Texts, offsets_of, run_offsets, slices
-from shopmill.llm.expressions import with_fields
+from shopmill.llm.expressions import unused_name, with_fields
+from shopmill.operators.decoding import evaluate_once
 from shopmill.session import scratch_folder, unless_set
 from shopmill.sources import files
 
@@ -35,11 +36,12 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 def per_text(
     docs: DataFrame,
+    name: str,
     schema: str,
     compute: Callable[[Texts], Columns],
     slice_bytes: int = SLICE_BYTES,
-) -> Column:
-    """A struct for each ``text``. ``compute`` turns a slice of texts into one column per field."""
+) -> DataFrame:
+    """Add a struct as ``name``. ``compute`` turns a slice of texts into one column per field."""
     fields = _arrow_schema(schema)
 
     def run(column: pa.Array) -> pa.Array:
@@ -50,7 +52,9 @@ def per_text(
         return pa.chunked_array(results, pa.struct(fields)).combine_chunks()
 
     _prepare(docs.sparkSession)
-    return F.arrow_udf(run, schema)("text")
+    # Spark fails on a Python function into whose argument it has merged a lambda expression.
+    settled = evaluate_once(docs, "text", F.col("text"))
+    return settled.withColumn(name, F.arrow_udf(run, schema)("text"))
 
 
 def annotate(
@@ -60,7 +64,8 @@ def annotate(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from ``text``. No other column leaves the JVM."""
-    return with_fields(docs, per_text(docs, schema, compute, slice_bytes))
+    name = unused_name(docs, "result")
+    return with_fields(per_text(docs, name, schema, compute, slice_bytes), F.col(name)).drop(name)
 
 
 def map_batches(

@@ -39,15 +39,16 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
         counts = np.column_stack([encoder().count(texts) for encoder in encoders])
         return [pa.FixedSizeListArray.from_arrays(counts.reshape(-1), len(encoders))]
 
-    counts = per_text(docs, "counts array<long>", count, SLICE_BYTES)["counts"]
+    texts = docs.select("doc_id", "source", "lang", "text")
+    counted = per_text(texts, "tokens", "counts array<long>", count, SLICE_BYTES)
     versions = F.lit([vocabulary.version for vocabulary in vocabularies])
-    return docs.select(
+    return counted.select(
         "doc_id",
         F.col("source").cast("string"),
         F.col("lang").cast("string"),
         F.lit(1).cast("long").alias("n_docs"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.inline(F.arrays_zip(versions, counts)).alias("tokenizer", "n_tokens"),
+        F.inline(F.arrays_zip(versions, "tokens.counts")).alias("tokenizer", "n_tokens"),
     ).select("doc_id", *KEYS, *MEASURES)
 
 

@@ -15,6 +15,7 @@ from shopmill.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
+from shopmill.llm.repeats import remove_repeats
 from shopmill.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -75,6 +76,13 @@ def test_spans_or_whole_documents_are_removed(spark):
     assert_extra_columns_kept(cut)
 
 
+def test_a_text_that_another_operator_has_just_cut_can_be_scanned(spark):
+    passage, items = prose(1, 40), frame(spark, [(1, "leak")], ITEM)
+    docs = remove_repeats(corpus(spark, [(1, f"{passage} leak"), (2, f"{passage} leak!")]))
+    assert_rows(drop_contaminated(docs, items), [(2, "!")])
+    assert_rows(find_contamination(docs, items).select("doc_id", "n_hit"), [(1, 1), (2, 0)])
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert_finds_all_hits(spark, [], [(1, "a")], 10)
     assert_finds_all_hits(spark, [(1, "a b")], [], 10)
