@@ -3,8 +3,8 @@
 1. One pass gives each document a SetSketch. Documents with equal sets go on as one.
 2. Sets that agree in a whole band of registers share a *bucket*.
 3. Sets are compared in *meetings* of a bounded size: first by the sketches' likelihood estimate,
-   then on their full shingle sets. A meeting skips pairs that are already connected, so it reports
-   fewer links than it has members.
+   then on their full shingle sets. A meeting skips pairs that are already connected, and reports
+   each member's group instead of pairs.
 4. At first every set attends one meeting, around the pivot of one of its buckets. That connects a
    large group of copies with linear work. Then all pairs that share a bucket and are still apart
    meet, tile by tile, so no bucket is ever cut short.
@@ -28,18 +28,31 @@ from pyspark.sql import functions as F
 from shopmill.llm import setsketch
 from shopmill.llm.arrays import GOLDEN, Texts, changes, mix, offsets_of, ranges, run_offsets
 from shopmill.llm.expressions import unused_name
-from shopmill.llm.tasks import SLICE_BYTES, Columns, annotate, map_batches, whole_groups
+from shopmill.llm.links import components_of
+from shopmill.llm.tasks import (
+    SLICE_BYTES,
+    Columns,
+    annotate,
+    map_batches,
+    text_slices,
+    whole_groups,
+)
 from shopmill.llm.words import NOT_SPACE, Words
-from shopmill.operators.components import connected_components
-from shopmill.operators.joins import lookup
 from shopmill.session import Scratch
 
-TILE_DOCS = 128
+TILE_DOCS = 512
 
 # A document with more shingles than this takes several places in a tile.
-_SHINGLES_PER_PLACE = 4096
-# A pair is verified unless its estimate is this many standard errors below the threshold.
-_STANDARD_ERRORS = 6
+_SHINGLES_PER_PLACE = 1024
+# A pair is verified unless its estimate is this many standard errors below the threshold. It is
+# not even estimated if its share of equal registers is lower still.
+_ERRORS_OF_ESTIMATE = 6
+_ERRORS_OF_AGREEMENT = 11
+
+_MET = (
+    "doc_id long, n_shingles long, buckets array<long>, is_home boolean,"
+    " former_group long, group long"
+)
 
 
 @dataclass(frozen=True)
@@ -67,10 +80,9 @@ class Resemblance:
     def registers(self) -> int:
         return self.bands * self.band_registers
 
-    @property
-    def least_estimate(self) -> float:
+    def below_threshold(self, standard_errors: float) -> float:
         error = math.sqrt(self.threshold * (1 - self.threshold) / self.registers)
-        return self.threshold - _STANDARD_ERRORS * max(error, 2 / self.registers)
+        return self.threshold - standard_errors * max(error, 2 / self.registers)
 
 
 def near_duplicate_groups(
@@ -87,7 +99,7 @@ def near_duplicate_groups(
         profiles = scratch.store(_profiles(docs, resemblance))
         roots = _components(scratch, docs, profiles, resemblance, tile_docs)
         sizes = scratch.keep(scratch.store(profiles.select("doc_id", "n_shingles")))
-    return lookup(sizes, roots.withColumnRenamed("node", "doc_id"), ["doc_id"]).select(
+    return sizes.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -141,106 +153,143 @@ def _profiles(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
         sketches = setsketch.sketch(shingles, offsets, resemblance.registers)
         return np.diff(offsets), digests, [row.tobytes() for row in sketches]
 
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    keyed = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_key", "text")
     return annotate(keyed, "n_shingles long, digest binary, sketch binary", profile).drop("text")
 
 
 def _components(
     scratch: Scratch, docs: DataFrame, profiles: DataFrame, resemblance: Resemblance, tile: int
 ) -> DataFrame:
-    """The least id of its group, as ``root``, for every ``node`` that is not that id itself."""
+    """The least id of its group, as ``root``, for every ``node`` that is not that id itself.
+
+    Every join on a key that may be hot is between two stored tables, so that Spark splits the key.
+    """
     linkable = profiles.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     first = F.min(F.struct("doc_id", "text_key", "n_shingles", "sketch")).alias("first")
     sets = linkable.groupBy("digest").agg(first, F.count("*").alias("copies"))
     sets = scratch.store(sets.select("digest", "copies", "first.*"))
-    originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("root"))
-    copies = lookup(linkable.select("digest", "doc_id"), originals, ["digest"], "inner")
-
-    members = scratch.store(_bucket_members(scratch, sets, resemblance))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    candidates = scratch.store(
-        sets.join(members, "doc_id", "left_semi")
-        .join(texts, ["doc_id", "text_key"])
-        .dropDuplicates(["doc_id", "text_key"])
-        .select("doc_id", "n_shingles", "sketch", "text")
-    )
+    originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
+    links = linkable.join(originals, "digest").select("doc_id", "original")
 
-    links = scratch.store(copies.select(F.col("doc_id").alias("node"), "root"))
-    labelled = members.withColumn("group", F.col("doc_id"))
+    candidates = scratch.store(_candidates(scratch, docs, sets, resemblance))
+    members = candidates.withColumn("group", F.col("doc_id"))
     work_before = math.inf
     for attempt in count():
-        buckets = scratch.store(_open_buckets(labelled, attempt, tile))
-        seats = lookup(labelled, buckets, ["bucket"], "inner", skew_of=members)
-        tiles, work = buckets.agg(
-            F.sum("tiles"), F.sum(F.col("tiles").cast("double") * F.col("outer_tiles"))
-        ).first()
+        lot = F.xxhash64("doc_id", F.lit(attempt))
+        seats = members.selectExpr("doc_id", "n_shingles", "group", "explode(buckets) AS bucket")
+        buckets = scratch.store(_open_buckets(seats, lot, tile))
+        tiles, work = buckets.selectExpr("sum(tiles)", "sum(double(tiles) * outer_tiles)").first()
         if not tiles:
-            return links if attempt else connected_components(links)
+            break
         # Pivots are tried for as long as they save much of the work of comparing all that is left.
-        last = attempt > 0 and (work <= 2 * tiles or work > work_before / 2)
-        meetings = _tile_meetings(seats) if last else _pivot_meetings(seats)
-        links = connected_components(links.union(_meet(meetings, candidates, resemblance)))
-        if last:
-            return links
-        roots = links.withColumnRenamed("node", "doc_id")
-        labelled = members.join(roots, "doc_id", "left")
-        labelled = labelled.select(*members.columns, F.coalesce("root", "doc_id").alias("group"))
-        work_before = work
-
-
-def _bucket_members(scratch: Scratch, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The members of all buckets with more than one. Buckets with the same members become one."""
+        is_last = attempt > 0 and (work <= 2 * tiles or work > work_before / 2)
+        if is_last:
+            seats = scratch.store(_pooled(seats.join(buckets, "bucket")))
+            buckets = scratch.store(_open_buckets(seats, lot, tile))
+        invite = _tile_meetings if is_last else _pivot_meetings
+        attendees = invite(seats.join(buckets, "bucket")).join(candidates, "doc_id")
+        in_order = attendees.repartition("meeting").sortWithinPartitions("meeting", lot)
+        met = scratch.store(map_batches(in_order, _MET, partial(_hold_meetings, resemblance)))
+        links = links.union(met.select("former_group", "group"))
+        if is_last:
+            break
+        members, work_before = met.where("is_home"), work
+    return components_of(scratch, links)
+
+
+def _candidates(
+    scratch: Scratch, docs: DataFrame, sets: DataFrame, resemblance: Resemblance
+) -> DataFrame:
+    """The sets that share buckets, with those ``buckets`` and their text.
+
+    A bucket is named by a hash of its members, so bands that gather the same sets count once.
+    """
     width = resemblance.band_registers * setsketch.REGISTER.itemsize
     keys = [
         F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width))
         for band in range(resemblance.bands)
     ]
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    bands = sets.select("doc_id", places, F.explode(F.array(*keys)).alias("band"))
-    shared = (
+    bands = sets.select("doc_id", F.explode(F.array(*keys)).alias("band"))
+    shared = scratch.store(
         bands.groupBy("band")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("bucket"))
         .where("size > 1")
     )
-    joined = lookup(bands, scratch.store(shared.drop("size")), ["band"], "inner")
-    return joined.select("bucket", "doc_id", "places").distinct()
+    buckets = bands.join(shared, "band").groupBy("doc_id")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    # As a difference, this is checked after the join and needs no shuffle by a second key.
+    is_its_text = F.col("text_key").bitwiseXOR(F.xxhash64("text")) == 0
+    return (
+        buckets.agg(F.collect_set("bucket").alias("buckets"))
+        .join(sets, "doc_id")
+        .join(texts, (F.col("doc_id") == F.col("id")) & is_its_text)
+        .dropDuplicates(["doc_id", "text_key"])
+        .select("doc_id", "n_shingles", "buckets", "sketch", "text")
+    )
 
 
-def _open_buckets(members: DataFrame, seed: int, tile: int) -> DataFrame:
+def _open_buckets(seats: DataFrame, lot: Column, tile: int) -> DataFrame:
     """The buckets whose members are in several groups.
 
-    Each has a random ``pivot`` and a ``main`` group, its largest. Its members fill ``tiles`` tiles,
-    of which the first ``outer_tiles`` hold those outside the main group.
+    Each has a ``pivot``, which drew the least lot, and a ``main`` group, its largest. Its members
+    fill ``pivot_meetings`` meetings, or ``tiles`` tiles of which the first ``outer_tiles`` hold
+    those outside the main group. Meetings are only as large as is worth it for the copies they
+    need of the pivot or the outsiders, so that a large group is spread over many tasks.
     """
-    lot = F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("lot"), "doc_id", "group")
-    groups = members.groupBy("bucket", "group").agg(
-        F.sum("places").alias("places"), F.min(lot).alias("pivot")
+    groups = seats.groupBy("bucket", "group").agg(
+        F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)).alias("places"),
+        F.min(F.struct(lot.alias("lot"), "doc_id")).alias("pivot"),
     )
     buckets = groups.groupBy("bucket").agg(
         F.sum("places").alias("places"),
         F.min("pivot").alias("pivot"),
         F.max(F.struct("places", "group")).alias("main"),
     )
-    outer_tiles = F.ceil((F.col("places") - F.col("main.places")) / tile)
+    outside = F.col("places") - F.col("main.places")
+    outer_tiles = F.ceil(outside / tile)
+
+    def parts(places: str, *worthwhile: Column) -> Column:
+        size = F.greatest(F.lit(tile / 16), F.sqrt(places), *worthwhile)
+        return F.ceil(F.col(places) / F.least(size, F.lit(tile)))
+
     return buckets.where(outer_tiles > 0).select(
         "bucket",
         "pivot",
         F.col("main.group").alias("main"),
+        (2 * F.col("main.places") > F.col("places")).alias("has_majority"),
         outer_tiles.alias("outer_tiles"),
-        (outer_tiles + F.ceil(F.col("main.places") / tile)).alias("tiles"),
+        (outer_tiles + parts("main.places", outside)).alias("tiles"),
+        parts("places").alias("pivot_meetings"),
     )
 
 
+def _pooled(seats: DataFrame) -> DataFrame:
+    """Make one bucket of all that one group dominates, so that it meets each outsider once."""
+    pool = F.when(F.col("has_majority"), F.xxhash64("main")).otherwise(F.col("bucket"))
+    return seats.select("doc_id", "n_shingles", "group", pool.alias("bucket")).distinct()
+
+
 def _one_of(number: Column) -> Column:
     return F.pmod(F.xxhash64("bucket", "doc_id"), number)
 
 
 def _pivot_meetings(seats: DataFrame) -> DataFrame:
-    """Send each document to one meeting with the pivot that drew the least lot in its buckets."""
-    meeting = F.xxhash64("bucket", _one_of(F.col("tiles") - 1)).alias("meeting")
-    chosen = seats.groupBy("doc_id", "group").agg(F.min(F.struct("pivot", meeting)).alias("at"))
-    both = F.array(F.struct("doc_id", "group"), F.struct("at.pivot.doc_id", "at.pivot.group"))
-    return chosen.select("at.meeting", F.inline(both)).distinct()
+    """Each set is at home in one meeting of the pivot that drew the least lot in its buckets.
+
+    A pivot also hosts as many meetings as its largest bucket needs.
+    """
+    needed = F.col("pivot_meetings")
+    plans = seats.groupBy("doc_id").agg(
+        F.min("group").alias("group"),
+        F.min(F.struct("pivot", _one_of(needed).alias("number"))).alias("home"),
+        F.max(F.when(F.col("pivot.doc_id") == F.col("doc_id"), needed)).alias("hosted"),
+    )
+    home = F.xxhash64("home.pivot.doc_id", "home.number")
+    hosted = F.transform(F.expr("sequence(0, hosted - 1)"), lambda n: F.xxhash64("doc_id", n))
+    meetings = F.coalesce(F.array_union(F.array(home), hosted), F.array(home))
+    return plans.withColumn("meeting", F.explode(meetings)).select(
+        "meeting", "doc_id", "group", (F.col("meeting") == home).alias("is_home")
+    )
 
 
 def _tile_meetings(seats: DataFrame) -> DataFrame:
@@ -252,37 +301,45 @@ def _tile_meetings(seats: DataFrame) -> DataFrame:
         F.when(in_main, outer_tiles + _one_of(tiles - outer_tiles)).otherwise(_one_of(outer_tiles)),
     )
     partners = F.sequence(F.lit(0), F.when(in_main, outer_tiles).otherwise(tiles) - 1)
-    paired = placed.withColumn("other", F.explode(partners)).where(own != F.col("other"))
+    paired = placed.withColumn("other", F.explode(F.array_remove(partners, own)))
     meeting = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    return paired.select(meeting.alias("meeting"), "doc_id", "group")
-
-
-def _meet(meetings: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
-    attendees = meetings.join(candidates, "doc_id").repartition("meeting")
-    attendees = attendees.sortWithinPartitions("meeting", "doc_id")
-    return map_batches(attendees, "node long, root long", partial(_confirm_links, resemblance))
+    return paired.select(meeting.alias("meeting"), "doc_id", "group", F.lit(False).alias("is_home"))
 
 
-def _confirm_links(
+def _hold_meetings(
     resemblance: Resemblance, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
+    """Report the sets that are at home, and those that change their group."""
     for block in whole_groups(batches, "meeting", "text", SLICE_BYTES):
-        pairs = np.array(list(_linked_rows(block, resemblance)), np.int64).reshape(-1, 2)
-        ids = block["doc_id"].to_numpy()
-        yield ids[pairs[:, 0]], ids[pairs[:, 1]]
+        former, groups = block["group"].to_numpy(), _regroup(block, resemblance)
+        reported = (groups != former) | block["is_home"].to_numpy(zero_copy_only=False)
+        rows = block.select(["doc_id", "n_shingles", "buckets", "is_home"]).filter(reported)
+        yield *rows.columns, former[reported], groups[reported]
 
 
-def _linked_rows(block: pa.RecordBatch, resemblance: Resemblance) -> Iterator[tuple[int, int]]:
-    """Enough confirmed pairs to connect all that can be connected within each meeting."""
+def _regroup(block: pa.RecordBatch, resemblance: Resemblance) -> np.ndarray:
+    """Merge the groups that a confirmed pair connects, into the one whose member sits first."""
     groups, sizes = block["group"].to_numpy().copy(), block["n_shingles"].to_numpy()
     sketches = Texts.of(block["sketch"]).data.view(setsketch.REGISTER).reshape(len(block), -1)
-    shingles, offsets = shingle_sets(Texts.of(block["text"]), resemblance.shingle_words)
-    sets = np.split(shingles, offsets[1:-1])
-    threshold = Fraction(str(resemblance.threshold))
+    sets = []
+    for rows in text_slices(block["text"], SLICE_BYTES):
+        shingles, offsets = shingle_sets(Texts.of(block["text"][rows]), resemblance.shingle_words)
+        sets += np.split(shingles, offsets[1:-1])
+    shared, of_all = Fraction(str(resemblance.threshold)).as_integer_ratio()
+    least_estimate = resemblance.below_threshold(_ERRORS_OF_ESTIMATE)
+    least_agreement = resemblance.below_threshold(_ERRORS_OF_AGREEMENT) * resemblance.registers
+
+    def likely(one: int, others: np.ndarray) -> np.ndarray:
+        agreement = np.count_nonzero(sketches[others] == sketches[one], axis=1)
+        others = others[agreement >= least_agreement]
+        if not len(others):
+            return others
+        estimates = setsketch.similarity(sketches[one], sizes[one], sketches[others], sizes[others])
+        return others[estimates >= least_estimate]
 
     def is_linked(one: int, other: int) -> bool:
         common = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-        return common >= threshold * (len(sets[one]) + len(sets[other]) - common)
+        return of_all * common >= shared * (len(sets[one]) + len(sets[other]) - common)
 
     for start, stop in pairwise(run_offsets(block["meeting"].to_numpy())):
         present = groups[start:stop]
@@ -290,10 +347,8 @@ def _linked_rows(block: pa.RecordBatch, resemblance: Resemblance) -> Iterator[tu
             others = one + np.flatnonzero(groups[one:stop] != groups[one])
             if not len(others):
                 break
-            estimates = setsketch.similarity(
-                sketches[one], sizes[one], sketches[others], sizes[others]
-            )
-            for other in others[estimates >= resemblance.least_estimate]:
+            for other in likely(one, others):
                 if groups[other] != groups[one] and is_linked(one, other):
-                    present[present == groups[other]] = groups[one]
-                    yield one, other
+                    merged = (present == groups[one]) | (present == groups[other])
+                    present[merged] = present[merged.argmax()]
+    return groups
