@@ -33,7 +33,9 @@ class Mart:
 
     An overwrite mart is replaced whole. An append mart is stored by year and month: new months
     are added, a month that is published again replaces its earlier rows, and other months stay. A
-    daily mart names the ``date_column`` that its months come from.
+    daily mart names the ``date_column`` that its months come from. A monthly mart ``shrinks`` if
+    its source rows can move to another month; all its months are then replaced together, so that
+    one that has lost all its rows goes. ``keys`` identify a row; a mart of one row has none.
     """
 
     name: str
@@ -41,14 +43,26 @@ class Mart:
     save_mode: SaveMode = SaveMode.OVERWRITE
     date_column: str | None = None
     partition_by: Sequence[str] = ()
+    keys: Sequence[str] = ()
+    shrinks: bool = False
 
     @classmethod
-    def whole(cls, kpi: Callable[[Star], DataFrame]) -> Mart:
-        return cls(kpi.__name__, kpi)
+    def whole(cls, kpi: Callable[[Star], DataFrame], *keys: str) -> Mart:
+        return cls(kpi.__name__, kpi, keys=keys)
 
     @classmethod
-    def by_month(cls, kpi: Callable[[Star], DataFrame], date_column: str | None = None) -> Mart:
-        return cls(kpi.__name__, kpi, SaveMode.APPEND, date_column)
+    def by_month(
+        cls, kpi: Callable[[Star], DataFrame], date_column: str | None = None, shrinks: bool = False
+    ) -> Mart:
+        keys = (date_column,) if date_column else tuple(PERIOD)
+        return cls(kpi.__name__, kpi, SaveMode.APPEND, date_column, keys=keys, shrinks=shrinks)
+
+    def as_computed(self, stored: DataFrame) -> DataFrame:
+        """The mart's stored rows, without the columns that only serve their storage."""
+        if self.date_column:
+            return stored.drop(*PERIOD)
+        leading = PERIOD if self.save_mode is SaveMode.APPEND else self.partition_by
+        return stored.select(*leading, *(name for name in stored.columns if name not in leading))
 
 
 # No mart is partitioned by an id: that would make a folder for every customer, order or product.
@@ -58,29 +72,29 @@ SAVE_PLAN = (
     Mart.by_month(kpis.daily_transaction_volume, "transaction_date"),
     Mart.by_month(kpis.monthly_revenue_trend),
     Mart.by_month(kpis.monthly_active_customers),
-    Mart.by_month(kpis.new_customers_per_month),
+    Mart.by_month(kpis.new_customers_per_month, shrinks=True),
     Mart.by_month(kpis.monthly_orders),
     Mart.whole(kpis.total_revenue),
-    Mart.whole(kpis.revenue_by_product),
-    Mart.whole(kpis.revenue_by_category),
-    Mart.whole(kpis.revenue_by_customer),
-    Mart.whole(kpis.revenue_per_order),
+    Mart.whole(kpis.revenue_by_product, "product_id"),
+    Mart.whole(kpis.revenue_by_category, "category"),
+    Mart.whole(kpis.revenue_by_customer, "customer_id"),
+    Mart.whole(kpis.revenue_per_order, "order_id"),
     Mart.whole(kpis.average_order_value),
     Mart.whole(kpis.total_customers),
     Mart.whole(kpis.repeat_customers),
-    Mart.whole(kpis.first_order_per_customer),
+    Mart.whole(kpis.first_order_per_customer, "customer_id"),
     Mart.whole(kpis.total_orders),
-    Mart.whole(kpis.orders_by_status),
-    Mart.whole(kpis.orders_per_customer),
+    Mart.whole(kpis.orders_by_status, "status"),
+    Mart.whole(kpis.orders_per_customer, "customer_id"),
     Mart.whole(kpis.average_items_per_order),
     Mart.whole(kpis.total_quantity_sold),
-    Mart.whole(kpis.best_selling_products),
+    Mart.whole(kpis.best_selling_products, "product_id"),
     Mart.whole(kpis.total_transactions),
     Mart.whole(kpis.avg_transaction_price),
     Mart.whole(kpis.total_products),
     Mart.whole(kpis.avg_product_price),
-    Mart.whole(kpis.top_categories_by_sales),
-    Mart.whole(kpis.product_price_distribution),
+    Mart.whole(kpis.top_categories_by_sales, "category"),
+    Mart.whole(kpis.product_price_distribution, "summary"),
 )
 
 DAILY_ORDERS = Mart.by_month(kpis.daily_orders_and_customers, "order_date")
@@ -110,18 +124,16 @@ def write_mart(lake: Lake, mart: Mart, star: Star) -> int:
     if mart.kpi is None:
         raise LookupError(f"The save plan has no KPI for {mart.name}.")
     table, rows = lake.mart(mart.name), mart.kpi(star)
-    if mart.save_mode is SaveMode.APPEND:
-        return table.replace_periods(rows, mart.date_column)
-    return table.replace(rows, mart.partition_by)
+    if mart.save_mode is SaveMode.OVERWRITE:
+        return table.replace(rows, mart.partition_by)
+    if mart.shrinks:
+        return table.replace(rows, PERIOD)
+    return table.replace_periods(rows, mart.date_column)
 
 
 def read_mart(lake: Lake, mart: Mart) -> DataFrame:
     """A published mart, without the columns that only serve its storage."""
-    rows = lake.mart(mart.name).read()
-    if mart.date_column:
-        return rows.drop(*PERIOD)
-    leading = PERIOD if mart.save_mode is SaveMode.APPEND else mart.partition_by
-    return rows.select(*leading, *(name for name in rows.columns if name not in leading))
+    return mart.as_computed(lake.mart(mart.name).read())
 
 
 def manifest(lake: Lake, plan: Iterable[Mart] = SAVE_PLAN) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     data_files,
+    frame,
     hours,
     land,
     message,
@@ -58,6 +60,14 @@ def test_a_planned_mart_without_a_kpi_is_reported_and_stops_no_other(spark, odd_
     assert published.record_count == gold.read_mart(lake, gold.DAILY_ORDERS).count() > 0
 
 
+def test_a_month_that_has_lost_all_its_customers_is_emptied(lake):
+    mart = gold.MARTS["new_customers_per_month"]
+    for days in ([date(1970, 1, 1), None], [date(2025, 1, 1)] * 2):
+        customers = frame(lake.spark, zip(["C1", "C2"], days), "customer_id string, join_date date")
+        gold.write_mart(lake, mart, Star.of(customers=customers))
+    assert_rows(gold.read_mart(lake, mart), [(2025, 1, 2)])
+
+
 def test_a_refresh_rewrites_only_the_touched_months(lake):
     def load_and_refresh(*orders):
         payloads = [{"order_id": "O1", "customer_id": c, "order_date": day} for c, day in orders]
