@@ -38,7 +38,9 @@ def refresh(lake: Lake, table: TableSpec) -> Outcome:
 
     def job() -> tuple[str, int]:
         new_dates = facts.stream().select(table.date_column)
-        StreamJob(new_dates, store, lake.checkpoint(f"refreshed_{table.name}")).drain()
+        # Progress is a list of files, so it starts afresh when the table moves to another folder.
+        folder = facts.path.rpartition("/")[2]
+        StreamJob(new_dates, store, lake.checkpoint(f"refreshed_{folder}")).drain()
         return "Refreshed monthly marts", sum(written)
 
     return lake.audit.run(f"{table.name}_marts", job)

@@ -14,6 +14,7 @@ from shopmill.session import scratch_folder
 from shopmill.sources import catalog
 from shopmill.sources.audit_log import AuditLog
 from shopmill.sources.batches import BatchTable
+from shopmill.sources.files import Journal
 from shopmill.sources.marts import MartTable
 from shopmill.sources.snapshots import SnapshotTable
 from shopmill.sources.topics import FolderTopic
@@ -26,6 +27,7 @@ ZONES = (
     "bronze",
     "silver",
     "gold",
+    "warehouse",
     "quarantine",
     "quality",
     "audit",
@@ -40,7 +42,7 @@ class Lake:
     A table lives in ``<root>/<zone>/<table>`` unless ``zones`` gives its zone another base
     folder. Named tables are called ``<name>_<layer>.<table>``, in the catalog ``catalog_name`` or
     else the current one. Tables are stored in ``file_format``: 'parquet', 'orc' or any other file
-    source of Spark's that keeps types.
+    source of Spark's that keeps types. A silver table that was migrated keeps its own format.
     """
 
     def __init__(
@@ -61,6 +63,7 @@ class Lake:
         self.spark = spark
         self.name = name
         self.file_format = file_format
+        self._catalog_name = catalog_name
         self._qualifier = f"{quoted(catalog_name)}." if catalog_name else ""
         self._zones = {zone: f"{root.rstrip('/')}/{zone}" for zone in ZONES} | dict(zones or {})
         self._namespaces: set[str] = set()
@@ -74,6 +77,11 @@ class Lake:
     def folder(self, zone: str, table: str) -> str:
         return f"{self._zones[zone]}/{table}"
 
+    def namespace(self, layer: str) -> catalog.Namespace:
+        """Where the tables of a layer are named."""
+        catalog_name = self._catalog_name or self.spark.catalog.currentCatalog()
+        return catalog.Namespace(catalog_name, f"{self.name}_{layer}")
+
     def table_name(self, layer: str, table: str) -> str:
         """The catalog name of a table; the layer's namespace is created if it is missing."""
         namespace = f"{self._qualifier}{self.name}_{layer}"
@@ -103,9 +111,15 @@ class Lake:
 
     def facts(self, table: str, date_column: str | None = None) -> BatchTable:
         """A silver fact table, which stores new rows by the month of ``date_column``."""
-        folder, name = self.folder("silver", table), self.table_name("silver", table)
+        home = self._moves(table).latest() or {"folder": table, "format": self.file_format}
+        folder, name = self.folder("silver", home["folder"]), self.table_name("silver", table)
         month = date_column and f"trunc({quoted(date_column)}, 'month')"
-        return BatchTable(self.spark, folder, name, month, self.file_format)
+        return BatchTable(self.spark, folder, name, month, home["format"])
+
+    def move_facts(self, table: str, folder: str, file_format: str) -> None:
+        """Record, for all later runs, that a fact table now lives in another folder of silver."""
+        moves = self._moves(table)
+        moves.add({"folder": folder, "format": file_format}, after=moves.latest())
 
     def mart(self, table: str) -> MartTable:
         name = self.table_name("gold", table)
@@ -139,9 +153,16 @@ class Lake:
         """A silver table: dimensions are read by folder, facts by name."""
         if table.strategy is not Strategy.APPEND:
             return self.dimension(table.name).read()
-        facts = self.facts(table.name)
+        return self.named_facts(table.name).select(*table.columns)
+
+    def named_facts(self, table: str) -> DataFrame:
+        """All stored columns of a fact table, from the files that its name stands for now."""
+        facts = self.facts(table)
         if self.spark.catalog.tableExists(facts.name):
             self.spark.catalog.refreshTable(facts.name)
         else:
             facts.declare(facts.schema())
-        return self.spark.table(facts.name).select(*table.columns)
+        return self.spark.table(facts.name)
+
+    def _moves(self, table: str) -> Journal:
+        return Journal(self.spark, self.folder("silver", f"_moves/{table}"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -17,6 +17,7 @@ Periods = Iterable[int | None]
 _BATCH = "_batch"
 _PERIOD = "_period"
 _UNDATED = "none"
+_UNLABELLED = "adopted"
 _ALL_FILES = {"recursiveFileLookup": "true"}
 
 
@@ -59,16 +60,18 @@ class BatchTable:
         note = self._schemas.latest()
         if note:
             return StructType.fromJson(note["schema"])
-        return self.spark.read.load(self.path, self.file_format, **_ALL_FILES).schema
+        return self.read_files().schema
+
+    def read_files(self) -> DataFrame:
+        """All rows, typed as the files say instead of as declared."""
+        return self.spark.read.load(self.path, self.file_format, **_ALL_FILES)
 
     def write(self, rows: DataFrame, batch: str) -> int:
         """Store ``rows`` as the batch with this label, and return how many they were."""
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         if self.period:
-            period = F.expr(f"coalesce(string(unix_date({self.period})), '{_UNDATED}')")
-            writer = counted.withColumns({_PERIOD: period, _BATCH: F.lit(batch)}).write
-            writer = writer.partitionBy(_PERIOD, _BATCH).option("partitionOverwriteMode", "dynamic")
+            writer = self._writer(counted, F.lit(batch)).option("partitionOverwriteMode", "dynamic")
             writer.save(self.path, self.file_format, "overwrite")
         else:
             counted.write.save(f"{self.path}/{_BATCH}={batch}", self.file_format, "overwrite")
@@ -76,6 +79,25 @@ class BatchTable:
             self.spark.catalog.refreshTable(self.name)
         return written.get["rows"]
 
+    def copy_from(self, source: DataFrame) -> None:
+        """Create this table from a plain read of another's files, without a shuffle.
+
+        Rows keep their batch label, so a batch that is repeated after the move is still stored
+        once. The table's name is not touched; see :meth:`take_name`.
+        """
+        # A file without rows records the types even if the table is empty.
+        source.limit(0).write.save(f"{self.path}/{_BATCH}=empty", self.file_format)
+        label = F.regexp_extract("_metadata.file_path", f"/{_BATCH}=([^/]+)/[^/]+$", 1)
+        batch = F.when(label != "", label).otherwise(_UNLABELLED)
+        self._writer(source, batch).save(self.path, self.file_format, "append")
+        self._schemas.add({"schema": _merge(StructType(), source.schema).jsonValue()}, after={})
+
+    def take_name(self) -> None:
+        """Let the table's name stand for these files, whichever it stood for before."""
+        catalog.point_table(
+            self.spark, self.name, self.path, self.schema(), self.file_format, options=_ALL_FILES
+        )
+
     def periods_of(self, rows: DataFrame) -> list[int | None]:
         return [day for (day,) in rows.selectExpr(f"unix_date({self.period})").distinct().collect()]
 
@@ -108,6 +130,13 @@ class BatchTable:
     def _schemas(self) -> files.Journal:
         return files.Journal(self.spark, f"{self.path}/_schemas")
 
+    def _writer(self, rows: DataFrame, batch: Column) -> DataFrameWriter:
+        folders = {_BATCH: batch}
+        if self.period:
+            period = F.expr(f"coalesce(string(unix_date({self.period})), '{_UNDATED}')")
+            folders = {_PERIOD: period, **folders}
+        return rows.withColumns(folders).write.partitionBy(*folders)
+
     def _folders(self, periods: Periods) -> list[str]:
         wanted = {f"{_PERIOD}={_UNDATED if day is None else day}" for day in periods}
         return [

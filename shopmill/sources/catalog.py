@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -17,6 +18,20 @@ from shopmill.sources import files
 DEFAULT_FORMAT = "parquet"
 
 
+@dataclass(frozen=True)
+class Namespace:
+    """A namespace with its catalog, so that its tables are found whichever catalog is current."""
+
+    catalog: str
+    name: str
+
+    def __str__(self) -> str:
+        return f"{quoted(self.catalog)}.{quoted(self.name)}"
+
+    def table(self, name: str) -> str:
+        return f"{self}.{quoted(name)}"
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from the plans that use it."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -67,19 +82,44 @@ def point_table(
     schema: StructType,
     file_format: str = DEFAULT_FORMAT,
     partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Make ``name`` stand for the files at ``path``, whatever files it stood for before."""
-    if spark.catalog.tableExists(name):
-        described = _describe(spark, name)
-        if not (partition_by or described.get("partition_columns")):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(spark, path)}")
-            add_missing_columns(spark, name, schema)
-            return
-        # Partitions have locations of their own, so the name is given anew. No file is touched.
-        if described["type"] != "EXTERNAL":
-            raise ValueError(f"{name} owns its files, and cannot be pointed at others.")
-        spark.sql(f"DROP TABLE {name}")
-    register_table(spark, name, path, schema, file_format, partition_by=partition_by)
+    """Make ``name`` stand for the files at ``path``; if that fails, it keeps its earlier ones."""
+
+    def register() -> None:
+        register_table(
+            spark, name, path, schema, file_format, partition_by=partition_by, options=options
+        )
+
+    if not spark.catalog.tableExists(name):
+        register()
+        return
+    described = _describe(spark, name)
+    was_partitioned = bool(described.get("partition_columns"))
+    same_format = described["provider"].lower() == file_format.lower()
+    if same_format and not (partition_by or was_partitioned or options):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(spark, path)}")
+        add_missing_columns(spark, name, schema)
+        return
+    # Format and options cannot be altered, and partitions have locations of their own, so the name
+    # is given anew. No file is touched.
+    if described["type"] != "EXTERNAL":
+        raise ValueError(f"{name} owns its files, and cannot be pointed at others.")
+    [(earlier_definition,)] = spark.sql(f"SHOW CREATE TABLE {name}").collect()
+    spark.sql(f"DROP TABLE {name}")
+    try:
+        register()
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(earlier_definition)
+        if was_partitioned:
+            spark.catalog.recoverPartitions(name)
+        raise
+
+
+def format_of(spark: SparkSession, name: str) -> str:
+    """The file format that a named table is read in."""
+    return _describe(spark, name)["provider"].lower()
 
 
 def add_missing_columns(spark: SparkSession, name: str, schema: StructType) -> None:

@@ -19,6 +19,7 @@ class SnapshotTable:
 
     The note is written after the data, so a run that fails leaves the previous version readable,
     and a plan may safely read the version it replaces. One writer at a time is assumed.
+    ``file_format`` is that of a new table; an existing one keeps the format it is stored in.
     """
 
     spark: SparkSession
@@ -37,6 +38,9 @@ class SnapshotTable:
         """The label of the stream batch that made the version in force."""
         return self._notes.latest().get("batch")
 
+    def stored_format(self) -> str:
+        return self._format(self._notes.latest())
+
     def location(self) -> str:
         """The folder of the version in force."""
         return self._location(self._note_in_force())
@@ -51,7 +55,7 @@ class SnapshotTable:
         """Make existing files the first version, without copying or changing them."""
         schema = schema or self.spark.read.load(location, self.file_format).schema
         note = {"adopted": files.absolute(self.spark, location), "schema": schema.jsonValue()}
-        self._notes.add(note, after={})
+        self._notes.add({**note, "format": self.file_format}, after={})
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         self._publish(rows, batch, self._notes.latest())
@@ -69,12 +73,25 @@ class SnapshotTable:
             stored = self._read(note) if note else catalog.empty_table(self.spark, schema)
             self._publish(change(stored), batch, note)
 
+    def convert(self, file_format: str, verify: Callable[[DataFrame, DataFrame], int]) -> int:
+        """Store the same rows in another format, which later versions keep.
+
+        ``verify`` gets the table and its copy, typed as the new files say, and returns the row
+        count. If it raises an error, the copy does not come into force.
+        """
+        previous = self._note_in_force()
+        rows = self._read(previous)
+        note = self._write(rows, previous.get("batch"), previous, file_format)
+        count = verify(rows, self.spark.read.load(self._location(note), file_format))
+        self._notes.add(note, after=previous)
+        return count
+
     def register(self, name: str) -> None:
         """Let a name in the catalog stand for the version in force."""
         note = self._note_in_force()
         schema = StructType.fromJson(note["schema"])
-        location = self._location(note)
-        catalog.point_table(self.spark, name, location, schema, self.file_format, self.partition_by)
+        location, file_format = self._location(note), self._format(note)
+        catalog.point_table(self.spark, name, location, schema, file_format, self.partition_by)
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which a retention policy may delete."""
@@ -95,15 +112,24 @@ class SnapshotTable:
     def _location(self, note: dict[str, Any]) -> str:
         return note.get("adopted") or f"{self.path}/{note['folder']}"
 
+    def _format(self, note: dict[str, Any]) -> str:
+        return note.get("format", self.file_format)
+
     def _read(self, note: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(note["schema"])
-        return self.spark.read.load(self._location(note), self.file_format, schema)
+        return self.spark.read.load(self._location(note), self._format(note), schema)
 
     def _publish(self, rows: DataFrame, batch: str | None, previous: dict[str, Any]) -> None:
+        self._notes.add(self._write(rows, batch, previous, self._format(previous)), after=previous)
+
+    def _write(
+        self, rows: DataFrame, batch: str | None, previous: dict[str, Any], file_format: str
+    ) -> dict[str, Any]:
+        """Write the files of the next version, and return the note that would put it in force."""
         folder = f"{_prefix(previous.get('number', 0) + 1)}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{folder}", self.file_format)
-        note = {"folder": folder, "schema": rows.schema.jsonValue(), "batch": batch}
-        self._notes.add(note, after=previous)
+        rows.write.partitionBy(*self.partition_by).save(f"{self.path}/{folder}", file_format)
+        schema = rows.schema.jsonValue()
+        return {"folder": folder, "format": file_format, "schema": schema, "batch": batch}
 
 
 def _prefix(version: int) -> str:
