@@ -11,13 +11,16 @@ from functools import partial
 from shopmill.jobs import gold
 from shopmill.jobs.bronze import Feed, ingest_all
 from shopmill.jobs.medallion import run_medallion
+from shopmill.jobs.migration import migrate
 from shopmill.jobs.recovery import Recovery, backfill
 from shopmill.jobs.refresh import refresh
 from shopmill.jobs.silver import FactLoad, load_dimension, repair_dimension
+from shopmill.jobs.warehouse import synchronise
 from shopmill.lake import ZONES, Lake
 from shopmill.session import build_session
 from shopmill.sources.audit_log import Outcome
 from shopmill.sources.broker import Broker, BrokerTopic
+from shopmill.sources.catalog import Namespace
 from shopmill.sources.topics import Start, Topic
 from shopmill.streaming.consumer import MessageLog
 from shopmill.streaming.keyed import CurrentOrders, UniqueTransactions
@@ -107,6 +110,17 @@ def _publish(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     return gold.publish(lake, chosen or gold.SAVE_PLAN)
 
 
+def _sync(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
+    published = gold.publish(lake) if options.publish else []
+    source = lake.namespace("gold")
+    target = Namespace(options.to_catalog or source.catalog, options.namespace)
+    return [*published, *synchronise(lake, source, target)]
+
+
+def _migrate(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
+    return migrate(lake, [TABLES[name] for name in dict.fromkeys(options.tables)], options.to)
+
+
 def _stream(lake: Lake, options: argparse.Namespace) -> list[Outcome]:
     consumer = _STREAMS[options.job](lake, topics=_topics(options), start=Start(options.start))
     return [consumer.run(options.every)]
@@ -176,6 +190,17 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("marts", nargs="*")
     publish.set_defaults(command=_publish)
 
+    sync = commands.add_parser("sync", help="ship the changed rows of the KPI marts to a warehouse")
+    sync.add_argument("namespace", help="namespace of the warehouse tables")
+    sync.add_argument("--to-catalog", help="catalog of that namespace; default: the lake's")
+    sync.add_argument("--publish", action="store_true", help="publish the marts first")
+    sync.set_defaults(command=_sync)
+
+    convert = commands.add_parser("migrate", help="move silver tables to another file format")
+    convert.add_argument("tables", nargs="+", choices=list(TABLES))
+    convert.add_argument("--to", required=True, metavar="FORMAT", help="such as orc")
+    convert.set_defaults(command=_migrate)
+
     stream = commands.add_parser("stream", help="run a stream job over the topics")
     stream.add_argument("job", choices=list(_STREAMS))
     stream.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
