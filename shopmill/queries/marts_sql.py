@@ -6,7 +6,7 @@ from shopmill.queries.formats_sql import CUSTOMER_LINES, PRODUCT_LINES
 from shopmill.queries.messages_sql import LOAD_ORDERS, LOAD_TRANSACTIONS
 
 # The measure of each mart, by save mode.
-_MEASURES = {
+MEASURES = {
     "append": {
         "revenue_by_day": "daily_revenue",
         "daily_revenue_growth": "growth_rate",
@@ -47,7 +47,7 @@ PUBLISH_MARTS = " UNION ALL ".join(
            sum({measure}::DOUBLE) AS measure_total
     FROM ({getattr(kpis_sql, name.upper())})
     """
-    for save_mode, measures in _MEASURES.items()
+    for save_mode, measures in MEASURES.items()
     for name, measure in measures.items()
 )
 

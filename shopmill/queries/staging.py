@@ -9,10 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmill.jobs.bronze import Feed
+from shopmill.jobs.silver import FactLoad, load_dimension
 from shopmill.lake import Lake
 from shopmill.plans.star import Star
 from shopmill.session import concurrently
 from shopmill.sources.archive import Archive
+from shopmill.sources.audit_log import Outcome, require_success
 from shopmill.sources.replay import FileReplay, MessageReplay, even_cuts
 from shopmill.streaming.consumer import Consumer
 from shopmill.tables import TABLES, Strategy, TableSpec
@@ -72,6 +74,19 @@ def publish_messages(lake: Lake, data_dir: str, tables: Sequence[TableSpec]) ->
     next(arrivals(lake, data_dir, tables, groups=[]))
 
 
+def load_pending(lake: Lake, data_dir: str) -> None:
+    """Merge the archive's bronze tables into the dimensions, and append its messages as facts."""
+    archive = Archive(lake.spark, data_dir)
+
+    def load(table: TableSpec) -> Outcome:
+        if table.strategy is Strategy.APPEND:
+            publish_messages(lake, data_dir, [table])
+            return FactLoad(lake, table).run()
+        return load_dimension(lake, table, source=archive.path("bronze", table), run_time=RUN_TIME)
+
+    require_success(*concurrently(lake.spark, [partial(load, table) for table in TABLES.values()]))
+
+
 def consume_with_restart(consumer: Consumer, data_dir: str, *tables: TableSpec) -> DataFrame:
     """Run a consumer over the first half of the messages, stop it, and restart it for the rest."""
     for _ in arrivals(consumer.lake, data_dir, tables):

@@ -13,7 +13,17 @@ from pyspark.sql import SparkSession
 
 from tests.support import assert_matches_sql
 
-MODULES = ("marts", "streams", "messages", "ingestion", "dimensions", "reports", "quality", "kpis")
+MODULES = (
+    "transfers",
+    "marts",
+    "streams",
+    "messages",
+    "ingestion",
+    "dimensions",
+    "reports",
+    "quality",
+    "kpis",
+)
 ARCHIVES = ("realistic", "odd", "empty")
 
 QUERIES = {
