@@ -38,7 +38,10 @@ _ANCHOR_SHARE = 0.4
 _SCAN_BYTES = 2**23
 _ANCHORS_PER_CENSUS_BUCKET = 2**19
 _CENSUS_BUCKETS_PER_TASK = 4
+_ANCHORS_PER_ROUTE = 2**22
+_MIN_ROUTES = 2**10
 _SIGHTING = np.dtype([("anchor", "<i4"), ("key", "<i8"), ("repeated", "?")])
+_ANSWER = np.dtype([("anchor", "<i4"), ("key", "<i8")])
 
 _DOCUMENT = ["position", "text_key"]
 _CORPUS_ORDER = [(name, "ascending") for name in (*_DOCUMENT, "start")]
@@ -138,6 +141,8 @@ def _census(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
     """For each ``key``, the low 32 bits of its text's anchors that occur more than once.
 
     A collision of hashes only adds fragments, whose windows then turn out to be first occurrences.
+    A text has anchors in many buckets, so a row for each text from each block of buckets would
+    multiply the two. Instead, the answers return packed, along routes that many texts share.
     """
     anchors = 2 * (texts.agg(F.sum("windows")).first()[0] or 0) // (window - anchor_length + 2)
     buckets = max(
@@ -150,12 +155,16 @@ def _census(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
         "bucket int, sightings binary",
         partial(_sight, window, anchor_length, buckets),
     )
-    counted = map_batches(
+    answers = map_batches(
         sightings.repartition("bucket").sortWithinPartitions("bucket"),
-        "key long, anchors array<int>",
-        _count_sightings,
+        "route int, answers binary",
+        partial(_count_sightings, max(anchors // _ANCHORS_PER_ROUTE, _MIN_ROUTES)),
+    )
+    return map_batches(
+        answers.repartition("route").sortWithinPartitions("route"),
+        "key long, repeated array<int>",
+        _gather_answers,
     )
-    return counted.groupBy("key").agg(F.flatten(F.collect_set("anchors")).alias("repeated"))
 
 
 def _sight(
@@ -176,24 +185,40 @@ def _sight(
             bucket = np.where(changes(anchors), anchors >> 32, keys) % buckets
             distinct = np.flatnonzero(changes(anchors, keys))
             order = distinct[np.argsort(bucket[distinct])]
-            bounds = run_offsets(bucket[order])
-            packed = np.frombuffer(sightings.take(order).tobytes(), np.uint8)
-            yield bucket[order[bounds[:-1]]], Texts(packed, bounds * _SIGHTING.itemsize).to_arrow()
+            yield _packed(bucket[order], sightings.take(order))
 
 
-def _count_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_sightings(routes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Pack the sightings of repeated anchors in each block into one row for each route."""
     for block in whole_groups(batches, "bucket", "sightings", _SCAN_BYTES // 2):
         sightings = Texts.of(block["sightings"]).data.view(_SIGHTING)
         order = np.argsort(sightings["anchor"])
         repeated = sightings["repeated"].copy()
         repeated[order[_has_equal(sightings["anchor"][order])]] = True
         keys, anchors = sightings["key"][repeated], sightings["anchor"][repeated]
+        route = keys % routes
+        order = np.lexsort((keys, route))
+        yield _packed(route[order], np.rec.fromarrays([anchors[order], keys[order]], _ANSWER))
+
+
+def _gather_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One row for each key, since all of a key's answers take the same route."""
+    for block in whole_groups(batches, "route", "answers", _SCAN_BYTES // 2):
+        answers = Texts.of(block["answers"]).data.view(_ANSWER)
+        keys, anchors = answers["key"], answers["anchor"]
         order = np.lexsort((anchors, keys))
         order = order[changes(keys[order], anchors[order])]
         keys, owners = np.unique(keys[order], return_inverse=True)
         yield keys, lists(owners, len(keys), pa.array(anchors[order]))
 
 
+def _packed(groups: np.ndarray, records: np.ndarray) -> Columns:
+    """One row for each run of equal ``groups``, with the bytes of its records."""
+    bounds = run_offsets(groups)
+    data = np.frombuffer(records.tobytes(), np.uint8)
+    return groups[bounds[:-1]], Texts(data, bounds * records.itemsize).to_arrow()
+
+
 def _has_equal(ascending: np.ndarray) -> np.ndarray:
     new = changes(ascending)
     return ~(new & np.roll(new, -1))

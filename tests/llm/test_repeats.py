@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from shopmill.llm import bwt
 from shopmill.llm.anchors import anchor_runs
 from shopmill.llm.arrays import Texts
-from shopmill.llm.repeats import find_repeats, remove_repeats
+from shopmill.llm.repeats import _census, find_repeats, remove_repeats
+from shopmill.session import with_settings
 from tests.llm import brute_force
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -23,7 +24,7 @@ from tests.llm.corpora import (
     prose,
     with_extra_columns,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"a" * 9])).map(b"".join)
 
@@ -79,6 +80,24 @@ def test_copies_and_a_passage_in_a_third_of_all_documents(shuffling_spark, block
     assert_finds_all_repeats(shuffling_spark, docs, 100, block_bytes=block_bytes)
 
 
+def test_the_census_does_not_shuffle_a_row_for_each_text_from_each_task(spark):
+    session = with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def shuffled(count: int) -> int:
+        # Each text occurs twice, so all of its anchors are repeated.
+        twins = "concat(sha2(string(id div 2), 512), sha2(string(id div 2), 384)) AS data"
+        texts = session.range(count).selectExpr("id AS key", twins, "125 AS windows")
+        runs = anchor_runs(Texts.of(texts.toArrow()["data"].combine_chunks()), 100, 40)
+        census = _census(texts, 100, 40)
+        rows = census.collect()
+        assert sorted(row.key for row in rows) == list(range(count))
+        found = {(row.key, anchor) for row in rows for anchor in row.repeated}
+        assert found == set(zip(runs.owner, runs.anchor.astype(np.int32)))
+        return shuffled_rows(census)
+
+    assert shuffled(20_000) - shuffled(4_000) < 16_000
+
+
 def test_removal_leaves_characters_whole_and_other_columns_alone(spark):
     # The closing characters share their first byte, and the opening ones their last two.
     passage = prose(1, 30)

@@ -123,3 +123,19 @@ def _same(left: Any, right: Any) -> bool:
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)
     return left == right
+
+
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows went through the shuffles of a DataFrame that has been collected."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        rows = written.get().value() if written.isDefined() else 0
+        return rows + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
