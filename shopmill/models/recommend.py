@@ -7,6 +7,10 @@ the shop's overall shares, so someone without purchases gets the best sellers.
 Under this model a customer's best products are among the most popular ones they have not bought,
 either overall or in a category they have bought from. Reading those *shelves* just far enough
 gives the exact top products, in time proportional to the purchases, not customers x products.
+
+Nearly everyone finds enough at the *front* of each shelf. The fronts are small enough to broadcast
+and one bit for each place says what a customer has bought there, so these candidates are made and
+ranked without being shuffled. Only customers who have bought most of a front read further.
 """
 
 from __future__ import annotations
@@ -18,12 +22,15 @@ from shopmill.operators.joins import lookup
 from shopmill.operators.rows import number_rows, tie_cell, with_count_rank
 from shopmill.plans.purchases import Purchases, find_purchases
 from shopmill.plans.star import Star
-from shopmill.session import materialize, measured
+from shopmill.session import materialize, measured, shuffle_partitions
 
 # The shop's overall taste weighs as much as this many of a customer's own purchases.
 PRIOR_PURCHASES = 8.0
 
 _ALL_PRODUCTS = "all"
+# The bits of a long. This decides how a customer's products are found, never which they are.
+_FRONT_PLACES = 64
+_CANDIDATES_PER_TASK = 2_000_000
 
 
 def recommend_products(star: Star, count: int = 10) -> DataFrame:
@@ -35,23 +42,65 @@ def recommend_products(star: Star, count: int = 10) -> DataFrame:
     purchases = find_purchases(star)
     bought = materialize(_beyond_crowd(star, purchases))
     shelves = materialize(_stocked_shelves(star, bought, purchases))
+    fronts = measured(shelves.where(F.col("place") <= _FRONT_PLACES))
+    tastes = materialize(_tastes(star, bought, purchases, shelves))
+
+    front_suffices = F.col("most_taken") + count <= _FRONT_PLACES
+    best = _best(_from_fronts(tastes.where(front_suffices), fronts, count), count)
+    heavy = tastes.where(~front_suffices)
+    if heavy.isEmpty():
+        return best
+    further = _from_whole_shelves(measured(heavy), shelves, bought, purchases, count)
+    return best.unionByName(_best(further, count))
+
+
+def _from_fronts(tastes: DataFrame, fronts: DataFrame, count: int) -> DataFrame:
+    """Scored candidates for customers who have left ``count`` places in each of their fronts."""
+    # Spark would size the tasks by their tastes, and not by the candidates that those turn into.
+    tasks = max(
+        shuffle_partitions(tastes.sparkSession), tastes.count() * count // _CANDIDATES_PER_TASK
+    )
+    depth = (F.bit_count("taken") + count).alias("depth")
+    readers = tastes.select("customer_id", "shelf", "weight", "taken")
+    readers = readers.repartition(tasks, "customer_id").select("*", depth).where("depth > 0")
+    places = (
+        _with_score_to_beat(readers, fronts)
+        .withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+        .where(F.bit_get("taken", F.col("place") - 1) == 0)
+    )
+    return _scored(lookup(places, fronts, ["shelf", "place"], "inner"))
+
+
+def _from_whole_shelves(
+    tastes: DataFrame, shelves: DataFrame, bought: DataFrame, purchases: Purchases, count: int
+) -> DataFrame:
+    """Scored candidates for any customers, however far down the shelves they have bought."""
+    customers = tastes.where(F.col("shelf") == _ALL_PRODUCTS).select("customer_id")
+    theirs = lookup(bought, customers, ["customer_id"], "left_semi")
     # Among a shelf's first (bought + count) products, at least ``count`` have not been bought.
-    tastes = _tastes(star, bought, purchases, shelves).withColumn("depth", F.col("bought") + count)
-    tastes = materialize(tastes.drop("bought"))
+    depth = (F.col("bought") + count).alias("depth")
+    readers = tastes.select("customer_id", "shelf", "weight", depth)
     if not purchases.crowds.isEmpty():
-        tastes, shelves = _with_shelves_for_crowds(tastes, shelves, purchases)
+        readers, shelves = _with_shelves_for_crowds(readers, shelves, purchases)
+    scored = _scored(_read_shelves(_with_score_to_beat(readers, shelves), shelves))
+    return scored.join(theirs, ["customer_id", "product_id"], "left_anti")
+
 
+def _scored(read: DataFrame) -> DataFrame:
     score = F.col("weight") * F.col("buyers")
+    return (
+        read.where(score >= F.col("to_beat"))
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(score).alias("score"))
+    )
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
     best_first = Window.partitionBy("customer_id").orderBy(
         F.desc("score"), tie_cell("product_id"), "product_id"
     )
     return (
-        _read_shelves(_with_score_to_beat(tastes, shelves), shelves)
-        .where(score >= F.col("to_beat"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(score).alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
-        .withColumn("rank", F.row_number().over(best_first))
+        candidates.withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= count)
         .select("customer_id", "rank", "product_id", "score")
     )
@@ -109,17 +158,23 @@ def _with_score_to_beat(tastes: DataFrame, shelves: DataFrame) -> DataFrame:
 
 
 def _shelved(purchased: DataFrame, shelves: DataFrame) -> DataFrame:
-    return lookup(purchased, shelves.select("product_id", "shelf"), ["product_id"], "inner")
+    return lookup(purchased, shelves.drop("buyers", "place"), ["product_id"], "inner")
 
 
-def _taken_by_crowds(purchases: Purchases, shelves: DataFrame) -> DataFrame:
-    return _shelved(purchases.shared, shelves).groupBy("crowd", "shelf").count()
+def _categories(shelves: DataFrame) -> DataFrame:
+    """Each product's category shelf, and its bits in that front and in the overall one, if any."""
+    is_overall, in_front = F.col("shelf") == _ALL_PRODUCTS, F.col("place") <= _FRONT_PLACES
+    bit = F.when(in_front, F.expr("shiftleft(1L, int(place) - 1)"))
+    overall = shelves.where(is_overall & in_front).select("product_id", bit.alias("taken_overall"))
+    categories = shelves.where(~is_overall).select("product_id", "shelf", bit.alias("taken"))
+    return categories.join(F.broadcast(overall), "product_id", "left")
 
 
 def _tastes(star: Star, bought: DataFrame, purchases: Purchases, shelves: DataFrame) -> DataFrame:
     """For each customer and shelf: the ``weight`` of one buyer, and their own products ``bought``.
 
-    The weight follows all of the customer's products, those of their crowd included.
+    ``taken`` has the bits of their products in the shelf's front, and ``most_taken`` counts those
+    of their fullest front. Like the weight, both include the products of the customer's crowd.
     """
     sizes = measured(shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers")))
     is_overall = F.col("shelf") == _ALL_PRODUCTS
@@ -128,25 +183,34 @@ def _tastes(star: Star, bought: DataFrame, purchases: Purchases, shelves: DataFr
     everyone = star.orders.where(F.isnotnull("customer_id")).select(
         "customer_id", F.lit(_ALL_PRODUCTS).alias("shelf")
     )
-    categories = shelves.where(~is_overall)
-    by_crowd = lookup(purchases.crowds, _taken_by_crowds(purchases, categories), ["crowd"], "inner")
+    categories = measured(_categories(shelves))
+    bits = [F.bit_or(name).alias(name) for name in ("taken", "taken_overall")]
+    of_crowds = (
+        _shelved(purchases.shared, categories)
+        .groupBy("crowd", "shelf")
+        .agg(F.count("*").alias("count"), *bits)
+    )
+    by_crowd = lookup(purchases.crowds, of_crowds, ["crowd"], "inner")
     counts = (
         _shelved(bought, categories)
         .unionByName(by_crowd, allowMissingColumns=True)
         .unionByName(everyone, allowMissingColumns=True)
         .groupBy("customer_id", "shelf")
-        .agg(F.count("product_id").alias("own"), F.sum("count").alias("shared"))
+        .agg(F.count("product_id").alias("own"), F.sum("count").alias("shared"), *bits)
         .withColumn("in_category", F.col("own") + F.coalesce("shared", F.lit(0)))
     )
     customer = Window.partitionBy("customer_id")
     in_all = F.sum("in_category").over(customer)
     liking = F.col("in_category") / F.col("shelf_buyers") + PRIOR_PURCHASES / all_buyers
-    return lookup(counts, sizes, ["shelf"], "inner", skew_of=everyone).select(
+    taken = F.when(is_overall, F.bit_or("taken_overall").over(customer)).otherwise(F.col("taken"))
+    tastes = lookup(counts, sizes, ["shelf"], "inner", skew_of=everyone).select(
         "customer_id",
         "shelf",
         F.when(is_overall, F.sum("own").over(customer)).otherwise(F.col("own")).alias("bought"),
         (liking / (in_all + PRIOR_PURCHASES)).alias("weight"),
+        F.coalesce(taken, F.lit(0)).alias("taken"),
     )
+    return tastes.withColumn("most_taken", F.max(F.bit_count("taken")).over(customer))
 
 
 def _with_shelves_for_crowds(

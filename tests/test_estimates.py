@@ -16,7 +16,7 @@ from shopmill.plans.star import Star
 from shopmill.queries import estimates
 from shopmill.queries.staging import star_of
 from shopmill.tables import ORDERS, TRANSACTIONS
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, shuffled_rows
 
 QUERIES = [
     estimates.approx_active_customers,
@@ -241,6 +241,41 @@ def test_recommendations_equal_scoring_every_product(spark, data_root, crowded):
     assert all(row.product_id in category.keys() - bought[row.customer_id] for row in found)
 
 
+def shop(spark, bought: dict[str, list[int]], products: int, categories: int) -> Star:
+    """A made-up shop in which each purchase is an order without transactions."""
+    orders = [(f"{c}-{n}", c, f"P{n}", None, None) for c, some in bought.items() for n in some]
+    return Star.of(
+        orders=frame(spark, orders, ORDERS.schema),
+        transactions=frame(spark, [], TRANSACTIONS.schema),
+        products=spark.range(products).selectExpr(
+            "concat('P', id) AS product_id",
+            f"string(id % {categories}) AS category",
+            "1D AS price",
+            "true AS is_current",
+            "timestamp_ntz'2025-01-01' AS updated_at",
+        ),
+    )
+
+
+def test_candidates_are_ranked_without_being_shuffled(spark):
+    bought = {f"C{n}": [n % 7, n % 150] for n in range(300)}
+    found = recommend.recommend_products(shop(spark, bought, 150, 3))
+    assert len(found.collect()) == 10 * len(bought)
+    assert shuffled_rows(found) <= 3 * len(bought)
+
+
+def test_customers_who_bought_the_best_sellers_get_the_next_ones(spark):
+    # Each product has one buyer fewer than the one before it.
+    bought = {f"C{n}": list(range(n)) for n in range(1, 91)} | {"gap": [*range(53), 63]}
+    bought["rest"] = list(range(53, 63))
+    expected = [
+        (customer, rank, f"P{product}")
+        for customer, some in bought.items()
+        for rank, product in enumerate(sorted({*range(90)} - {*some})[:10], 1)
+    ]
+    assert_rows(recommend.recommend_products(shop(spark, bought, 90, 1)).drop("score"), expected)
+
+
 def test_recommendations_beat_the_best_sellers_on_later_purchases(spark, data_root):
     data_dir, day = str(data_root / "sf0.01"), date(2024, 10, 1)
     star = until(star_of(spark, data_dir), day)
